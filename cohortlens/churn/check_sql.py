@@ -1,0 +1,160 @@
+"""DuckDB SQL that states what each churn query returns. The tests compare the two.
+
+Fitted models cannot be stated in SQL; the tests check them against plain NumPy fits instead.
+"""
+
+from cohortlens.churn.cohort import FACTORS
+from cohortlens.churn.job import ENCODED_COLUMNS
+from cohortlens.survival.check_sql import concordance_of, curves_of, logrank_of, medians_of
+
+_CODE = "CASE churn WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END"
+_CHARGES = r"""
+    if(regexp_full_match(total_charges, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'),
+       try_cast(total_charges AS DOUBLE), NULL)
+"""
+
+RAW_ROW_COUNT = "SELECT count(*) AS raw_rows FROM churn_accounts"
+
+INTERNET_CUSTOMERS = "SELECT * FROM churn_accounts WHERE internet_service <> 'No'"
+
+CHURN_CODES = f"SELECT customer_id, churn, {_CODE} AS churn_code FROM churn_accounts"
+
+ACCOUNTS_WITH_NUMERIC_CHARGES = f"SELECT *, {_CHARGES} AS total_charges_num FROM churn_accounts"
+
+ACCOUNT_MEASURES = f"""
+    SELECT customer_id, tenure::DOUBLE AS tenure,
+           if(isfinite(monthly_charges), monthly_charges, NULL) AS monthly_charges,
+           {_CHARGES} AS total_charges
+    FROM churn_accounts
+"""
+
+_LABELLED = f"""
+    SELECT * REPLACE (tenure::DOUBLE AS tenure, {_CODE} AS churn)
+    FROM ({ACCOUNTS_WITH_NUMERIC_CHARGES}) WHERE churn IN ('Yes', 'No') AND tenure IS NOT NULL
+"""
+
+KNOWN_OUTCOMES = f"SELECT customer_id, tenure, churn FROM ({_LABELLED})"
+
+SILVER_TABLE = f"{_LABELLED} AND contract = 'Month-to-month' AND internet_service <> 'No'"
+
+COHORT_OUTCOMES = f"""
+    SELECT customer_id AS subject, tenure AS duration, churn AS event FROM ({SILVER_TABLE})
+"""
+
+COHORT_FUNNEL = """
+    SELECT stage::INT AS stage, outcome, count(reached) AS row_count
+    FROM unnest(['other_contract', 'no_internet', 'missing_tenure', 'bad_label', 'negative_tenure',
+                 'zero_tenure', 'positive_tenure']) WITH ORDINALITY outcomes(outcome, stage)
+    LEFT JOIN (
+        SELECT CASE WHEN contract IS DISTINCT FROM 'Month-to-month' THEN 1
+                    WHEN coalesce(internet_service, 'No') = 'No' THEN 2
+                    WHEN tenure IS NULL THEN 3
+                    WHEN coalesce(churn, '') NOT IN ('Yes', 'No') THEN 4
+                    ELSE 6 + sign(tenure) END AS reached
+        FROM churn_accounts
+    ) ON reached = stage
+    GROUP BY ALL
+"""
+
+CATEGORY_LEVELS = """
+    SELECT column_name, level, count(*) AS row_count,
+           count(*) / (SELECT count(*) FROM churn_accounts) AS share
+    FROM (
+        SELECT * EXCLUDE (customer_id, total_charges, senior_citizen, tenure, monthly_charges)
+        FROM churn_accounts
+    ) UNPIVOT INCLUDE NULLS (level FOR column_name IN (COLUMNS(*)))
+    GROUP BY column_name, level
+"""
+
+_DIGITS = """
+    array_to_string([
+        ({0} IS NOT DISTINCT FROM level)::INT
+        FOR level IN (SELECT list_sort(list_distinct(list({0}))) FROM silver)
+    ], '')
+"""
+
+INDICATOR_STRINGS = f"""
+    WITH silver AS ({SILVER_TABLE})
+    SELECT customer_id, tenure, churn,
+           concat({", ".join(map(_DIGITS.format, ENCODED_COLUMNS))}) AS indicators
+    FROM silver
+"""
+
+_LEVELS = {
+    "internet_service_dsl": "internet_service = 'DSL'",
+    "payment_bank_transfer": "payment_method = 'Bank transfer (automatic)'",
+    "payment_credit_card": "payment_method = 'Credit card (automatic)'",
+}
+_COX = "dependents_yes internet_service_dsl online_backup_yes tech_support_yes"
+_AFT = """
+    partner_yes multiple_lines_yes internet_service_dsl online_security_yes online_backup_yes
+    device_protection_yes tech_support_yes payment_bank_transfer payment_credit_card
+"""
+
+
+def _design_matrix(rows: str, names: str) -> str:
+    tests = {
+        name: _LEVELS.get(name, f"{name.removesuffix('_yes')} = 'Yes'") for name in names.split()
+    }
+    columns = ", ".join(f"if({test}, 1, 0)::DOUBLE AS {name}" for name, test in tests.items())
+    return f"SELECT customer_id, churn::DOUBLE AS churn, tenure, {columns} FROM ({rows})"
+
+
+COX_DESIGN_MATRIX = _design_matrix(SILVER_TABLE, _COX)
+
+AFT_DESIGN_MATRIX = _design_matrix(SILVER_TABLE, _AFT)
+
+ALL_CONTRACTS_DESIGN_MATRIX = _design_matrix(_LABELLED, _COX + _AFT)
+
+_SUBJECTS = "SELECT *, tenure AS time, churn AS event FROM ({}) WHERE tenure >= 0"
+_COHORT = _SUBJECTS.format(SILVER_TABLE)
+_EVERYONE = _SUBJECTS.format(_LABELLED)
+_LEVEL = ["factor", "level"]
+_BY_FACTOR = f"""
+    FROM (SELECT time, event, {", ".join(FACTORS)} FROM ({_COHORT}))
+    UNPIVOT INCLUDE NULLS (level FOR factor IN ({", ".join(FACTORS)}))
+"""
+
+RETENTION_CURVE = curves_of(_COHORT, also_at=[0])
+
+STREAMED_CURVE = f"SELECT * EXCLUDE (ci_lower, ci_upper) FROM ({RETENTION_CURVE})"
+
+BANDS_BY_GENDER = f"""
+    SELECT gender, time, survival, ci_lower, ci_upper FROM ({curves_of(_COHORT, ["gender"], [0])})
+"""
+
+MEDIAN_TENURE = medians_of(_COHORT)
+
+CURVES_BY_FACTOR = f"""
+    SELECT factor, level, time, at_risk, events, survival
+    FROM ({curves_of(_BY_FACTOR, _LEVEL, [0])})
+"""
+
+MEDIANS_BY_FACTOR = f"""
+    {medians_of(_BY_FACTOR, _LEVEL)}
+    UNION ALL SELECT 'all', 'all', * FROM ({MEDIAN_TENURE}) WHERE subjects > 0
+"""
+
+_HORIZONS = (6, 12, 24, 36, 60)
+
+RETENTION_BY_CONTRACT = f"""
+    SELECT contract, internet_service, time::INT AS horizon, at_risk, survival
+    FROM ({curves_of(_EVERYONE, ["contract", "internet_service"], _HORIZONS)})
+    WHERE time IN {_HORIZONS}
+"""
+
+
+def _logrank(subjects: str, group: str) -> str:
+    levels = f"SELECT time, event, '' AS factor, {group} AS level FROM ({subjects})"
+    return f"SELECT * EXCLUDE (factor) FROM ({logrank_of(levels)})"
+
+
+LOGRANK_BY_GENDER = _logrank(_COHORT, "gender")
+
+LOGRANK_BY_CONTRACT = _logrank(_EVERYONE, "contract")
+
+LOGRANK_BY_FACTOR = logrank_of(_BY_FACTOR)
+
+CHARGE_CONCORDANCE = concordance_of(
+    f"SELECT time, event, monthly_charges AS risk FROM ({_COHORT}) WHERE isfinite(monthly_charges)"
+)

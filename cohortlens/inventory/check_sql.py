@@ -1,0 +1,33 @@
+"""DuckDB SQL that states what each inventory query returns. The tests compare the two."""
+
+from collections.abc import Sequence
+
+from cohortlens.inventory.queries import TABLES
+
+_SIZE = """
+    SELECT '{0}' AS table_name,
+           (SELECT count(*) FROM pragma_table_info('{0}'))::INT AS column_count,
+           count(*) AS row_count
+    FROM {0}
+"""
+
+_COLUMNS = """
+    SELECT '{0}' AS table_name, cid::INT AS column_position, name AS column_name,
+           replace(lower(type), 'varchar', 'string').replace('integer', 'int') AS data_type,
+           NOT "notnull" AS is_nullable,
+           (SELECT count(*) FROM {0}) AS row_count,
+           (SELECT count(*) FROM {0}) - filled AS null_count
+    FROM pragma_table_info('{0}')
+    JOIN (FROM (SELECT count(COLUMNS(*)) FROM {0}) UNPIVOT (filled FOR name IN (COLUMNS(*))))
+    USING (name)
+"""
+
+
+def columns_of(tables: Sequence[str]) -> str:
+    """The column profile of the named tables."""
+    return " UNION ALL ".join(map(_COLUMNS.format, tables))
+
+
+TABLE_SIZES = " UNION ALL ".join(map(_SIZE.format, TABLES))
+
+TABLE_COLUMNS = columns_of(TABLES)
