@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.churn.cohort import silver_table
 from cohortlens.churn.covariates import AFT, COX
 from cohortlens.churn.models import CohortCounts, cox_concordance, fit_churn_aft, fit_churn_cox
-from cohortlens.functions.names import with_standard_names
 from cohortlens.operators.encoding import Indicator, find_indicators, indicator_legend, one_hot
 from cohortlens.plans.literals import literal_table
 from cohortlens.sources.csv_files import write_csv
 from cohortlens.sources.files import write_text
-from cohortlens.sources.tables import read_table, write_table
+from cohortlens.sources.tables import read_export, write_table
 from cohortlens.survival.aft import LogLogisticModel
 from cohortlens.survival.cox import CoxModel
 from cohortlens.survival.kaplan_meier import kaplan_meier, median_survival
@@ -88,7 +87,7 @@ def run_study(
     * `silver`, `survival_curve`, `logrank_gender`, `cox_summary` and `aft_summary`, as CSV;
     * `median.txt` and `key_metrics.txt`.
     """
-    study = conduct_study(with_standard_names(read_table(spark, source, schema)))
+    study = conduct_study(read_export(spark, source, schema))
     save_csv(study.silver, output, "silver")
     save_csv(study.curve, output, "survival_curve", "time")
     save_csv(study.gender_tests, output, "logrank_gender", "group_a", "group_b")

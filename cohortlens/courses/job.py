@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from cohortlens.courses import search
 from cohortlens.courses.catalogue import typed_courses, with_instructors
-from cohortlens.functions.names import with_standard_names
 from cohortlens.operators.sql import register_views
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_export
 
 log = logging.getLogger(__name__)
 
@@ -26,11 +25,6 @@ class SearchReport:
     ranking: DataFrame
 
 
-def read_export(spark: SparkSession, source: str, schema: str | None = None) -> DataFrame:
-    """Read courses or instructors, whose text may hold line breaks."""
-    return with_standard_names(read_table(spark, source, schema, multiline=True))
-
-
 def search_courses(
     spark: SparkSession,
     courses_source: str,

@@ -47,7 +47,7 @@ def parse_instant(text: ColumnOrName) -> Column:
     """Read ISO 8601 text as a zoneless timestamp in UTC, or null if it cannot be read."""
     text = column(text)
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    since_epoch = text.try_cast("timestamp_ltz") - F.timestamp_seconds(F.lit(0))
+    since_epoch = F.unix_micros(text.try_cast("timestamp_ltz")) * F.expr("INTERVAL 1 MICROSECOND")
     return F.when(text.rlike(_ZONE_SUFFIX), epoch + since_epoch).otherwise(
         text.try_cast("timestamp_ntz")
     )

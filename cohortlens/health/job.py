@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.functions.names import with_standard_names
 from cohortlens.health.claims import CLAIMS, weigh_claims
 from cohortlens.health.profile import CLASS, class_profile, compare_means, means_from_sql
 from cohortlens.operators.classes import with_percentage
 from cohortlens.plans.storage import counted_snapshot
 from cohortlens.sources.csv_files import write_csv
 from cohortlens.sources.files import write_text
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_export
 
 PREVIEW_ROWS = 5
 _VERDICTS = {True: "holds", False: "does not hold", None: "cannot be judged"}
@@ -27,10 +26,9 @@ def profile_health(
     * `class_distribution`, `means_programmatic`, `means_sql` and `means_comparison`, as CSV;
     * `schema.txt`, `observations.txt` and `previews.txt`.
     """
-    raw = read_table(spark, source, schema)
-    write_text(spark, f"{output}/schema.txt", raw.schema.treeString())
+    answers = read_export(spark, source, schema)
+    write_text(spark, f"{output}/schema.txt", answers.schema.treeString())
 
-    answers = with_standard_names(raw)
     classes, _ = counted_snapshot(class_profile(answers))
     sql_means, _ = counted_snapshot(means_from_sql(answers))
     profile = with_percentage(classes).withColumnRenamed("row_count", "count")

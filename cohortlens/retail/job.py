@@ -11,7 +11,7 @@ from cohortlens.plans.storage import counted_snapshot
 from cohortlens.retail.orders import REMOVED, RULES, SCHEMA, section_report, section_totals
 from cohortlens.sources.csv_files import write_csv
 from cohortlens.sources.files import write_text
-from cohortlens.sources.tables import read_table, write_table
+from cohortlens.sources.tables import read_export, write_table
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ def clean_lines(
     spark: SparkSession, source: str, output: str, rules: CleaningRules = RULES
 ) -> CleanedLines:
     """Write the tables `clean` and, with a reason per line, `rejected`, replacing earlier ones."""
-    lines = read_table(spark, source, SCHEMA)
+    lines = read_export(spark, source, SCHEMA)
     return CleanedLines(
         clean=write_table(rules.kept(lines), f"{output}/clean"),
         rejected=write_table(rules.rejected(lines), f"{output}/rejected"),
@@ -54,7 +54,7 @@ def report_orders(
 
     `source` is Parquet, or CSV with a header and the columns of `SCHEMA`. It is scanned once.
     """
-    totals, _ = counted_snapshot(section_totals(read_table(spark, source, SCHEMA), rules))
+    totals, _ = counted_snapshot(section_totals(read_export(spark, source, SCHEMA), rules))
     removed = totals.where(F.col("section") == REMOVED).agg(F.sum("total")).first()[0] or 0
     log.info("Cleaning removed %d lines", removed)
     write_text(spark, f"{output}/cleaning.txt", f"Lines removed by cleaning: {removed}\n")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -10,11 +10,13 @@ from cohortlens.functions.names import ColumnOrName, column, quoted
 from cohortlens.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from cohortlens.operators.profiling import per_column
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -24,6 +26,7 @@ _MICROSECONDS = {
 }
 _TYPES = {"integer": LongType(), "double": DoubleType(), "string": StringType()}
 _LONG_DIGITS = 18
+_LEAVES_QUOTE_OPEN = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
 
 # Kinds are ranked so that the highest rank among a column's values fits them all. Most text is
 # told from a number by its first character, without running a pattern.
@@ -39,26 +42,35 @@ _KIND = rf"""
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read CSV files with headers. Empty fields are null.
 
-    Without a schema, types are inferred from all values, which costs one more scan. Set
-    `multiline` if values may hold line breaks; each file is then read by a single task.
+    `multiline` says whether values hold line breaks, in which case a file cannot be split among
+    tasks. That and the schema are found from the data unless given, at the cost of a scan each.
     """
     if schema is not None:
-        return spark.read.options(**DIALECT, multiLine=multiline).schema(schema).csv(path)
+        return _reader(spark, path, multiline).schema(schema).csv(path)
     texts = read_csv_as_text(spark, path, multiline)
     fields = infer_schema(texts)
     return texts.select(*(column(f.name).try_cast(f.dataType).alias(f.name) for f in fields))
 
 
-def read_csv_as_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_csv_as_text(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """Read CSV files with every column as text, named by the header."""
-    texts = spark.read.options(**DIALECT, multiLine=multiline).csv(path)
+    texts = _reader(spark, path, multiline).csv(path)
     return texts.toDF(*(name.removeprefix(BYTE_ORDER_MARK) for name in texts.columns))
 
 
+def _reader(spark: SparkSession, path: str, multiline: bool | None) -> DataFrameReader:
+    if multiline is None:
+        multiline = not spark.read.text(path).where(_LEAVES_QUOTE_OPEN).isEmpty()
+    return spark.read.options(**DIALECT, multiLine=multiline)
+
+
 def column_kinds(texts: DataFrame) -> DataFrame:
     """Judge each text column by all of its values: `integer`, `double` or `string`.
 

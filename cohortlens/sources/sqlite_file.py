@@ -1,0 +1,117 @@
+"""Tables of a SQLite file, read by many tasks at once and without a JDBC jar."""
+
+import math
+import sqlite3
+from collections.abc import Iterator, Mapping
+from contextlib import closing
+from dataclasses import dataclass
+from functools import partial
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import (
+    BinaryType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from cohortlens.sources.tables import starting_with
+
+_FETCH_ROWS = 10_000
+# Parts of a declared type and what they mean, in SQLite's order of precedence. Others are text.
+_DECLARED_TYPES = (
+    (("INT",), LongType()),
+    (("CHAR", "CLOB", "TEXT"), StringType()),
+    (("BLOB",), BinaryType()),
+    (("REAL", "FLOA", "DOUB", "NUMERIC", "DECIMAL"), DoubleType()),
+)
+# SQLite lets any value into any column. A number column's other values are read as null.
+_CONVERSIONS = {
+    LongType(): "CASE typeof({0}) WHEN 'integer' THEN {0} END",
+    DoubleType(): "CASE WHEN typeof({0}) IN ('integer', 'real') THEN CAST({0} AS REAL) END",
+    StringType(): "CAST({0} AS TEXT)",
+    BinaryType(): "CAST({0} AS BLOB)",
+}
+
+
+@dataclass(frozen=True)
+class SqliteFile:
+    """A database file that all executors see at `path`, and that does not change while it is read."""
+
+    spark: SparkSession
+    path: str
+    readers: int = 8
+
+    def table_names(self) -> list[str]:
+        """The names of the file's own tables, in order."""
+        listing = "SELECT name FROM sqlite_schema WHERE type = 'table' AND name NOT GLOB 'sqlite_*'"
+        return sorted(name for (name,) in self._ask(listing))
+
+    def schema(self, name: str) -> StructType:
+        """The columns of a table, as the file declares them."""
+        columns = self._ask('SELECT name, type, "notnull" FROM pragma_table_info(?)', name)
+        if not columns:
+            raise LookupError(f"there is no table {name!r} in {self.path}")
+        return StructType([StructField(c, _spark_type(t), not filled) for c, t, filled in columns])
+
+    def read(
+        self, name: str, split_on: str | None = None, prefixes: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Read a table. Readers share it by row id or, if it has none, by `split_on`."""
+        schema = self.schema(name)
+        values = ", ".join(_CONVERSIONS[f.dataType].format(_quoted(f.name)) for f in schema)
+        queries = [
+            f"SELECT {values} FROM {_quoted(name)} WHERE {share}"
+            for share in self._shares(name, split_on)
+        ]
+        fetch = partial(_fetch, self._uri(), queries, to_arrow_schema(schema))
+        readers = self.spark.range(0, len(queries), 1, len(queries))
+        return starting_with(readers.mapInArrow(fetch, schema), prefixes)
+
+    def _shares(self, name: str, split_on: str | None) -> list[str]:
+        """Conditions of which every row meets exactly one."""
+        without_row_id = self._ask("SELECT wr FROM pragma_table_list(?)", name)[0][0]
+        if without_row_id and split_on is None:
+            return ["true"]
+        key, table = _quoted(split_on) if without_row_id else "_rowid_", _quoted(name)
+        ends = f"SELECT (SELECT min({key}) FROM {table}), (SELECT max({key}) FROM {table})"
+        low, high = self._ask(ends)[0]
+        if not (isinstance(low, int) and isinstance(high, int)):
+            return ["true"]
+        step = math.ceil((high - low + 1) / self.readers)
+        shares = [f"{key} >= {at} AND {key} < {at + step}" for at in range(low, high + 1, step)]
+        return [*shares, f"{key} IS NULL"] if without_row_id else shares
+
+    def _ask(self, query: str, *values: str) -> list[tuple]:
+        with closing(sqlite3.connect(self._uri(), uri=True)) as connection:
+            return connection.execute(query, values).fetchall()
+
+    def _uri(self) -> str:
+        return f"{Path(self.path).absolute().as_uri()}?mode=ro"
+
+
+def _fetch(
+    uri: str, queries: list[str], schema: pa.Schema, readers: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    with closing(sqlite3.connect(uri, uri=True)) as connection:
+        for reader in (number for batch in readers for number in batch["id"].to_pylist()):
+            cursor = connection.execute(queries[reader])
+            while rows := cursor.fetchmany(_FETCH_ROWS):
+                yield pa.record_batch(list(zip(*rows, strict=True)), schema)
+
+
+def _spark_type(declared: str) -> DataType:
+    for parts, data_type in _DECLARED_TYPES:
+        if any(part in declared.upper() for part in parts):
+            return data_type
+    return StringType()
+
+
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'

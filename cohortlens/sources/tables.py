@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cohortlens.functions.names import column
+from cohortlens.functions.names import column, snake_case
 from cohortlens.sources.csv_files import read_csv
 from cohortlens.sources.files import exists, list_folder
 
@@ -59,7 +59,7 @@ class TableFolder:
             paths = (f"{self.folder}/{name}{suffix}" for suffix in _SUFFIXES)
             path = next((path for path in paths if exists(self.spark, path)), None)
             if path is None:
-                raise FileNotFoundError(f"there is no table {name!r} in {self.folder}")
+                raise LookupError(f"there is no table {name!r} in {self.folder}")
             self._opened[name] = read_table(self.spark, path)
         return self._opened[name]
 
@@ -88,13 +88,17 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return any(name.endswith(".parquet") for name in list_folder(spark, path))
 
 
-def read_table(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = False
-) -> DataFrame:
-    """Read a job's input: Parquet under its own schema, anything else as CSV with a header."""
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read Parquet under its own schema, and anything else as CSV with a header."""
     if is_parquet(spark, path):
         return spark.read.parquet(path)
-    return read_csv(spark, path, schema, multiline)
+    return read_csv(spark, path, schema)
+
+
+def read_export(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a job's input with its column names in snake case, whatever style they came in."""
+    rows = read_table(spark, path, schema)
+    return rows.toDF(*map(snake_case, rows.columns))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

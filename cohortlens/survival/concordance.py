@@ -71,10 +71,12 @@ def _inversions(line: OrderedTable) -> DataFrame:
     coarse = _merged(line.rows.withColumn("time", F.col(SLICE)), keys)
     by_risk = OrderedTable.of(coarse, ["risk"], line.by)
     grid = _merged(by_risk.rows.withColumn("risk", F.col(SLICE)), keys)
+    # A tie on the grid is a pair within one risk slice, which that slice has counted already.
+    across = _inversions(OrderedTable.of(grid, ["time", "risk"], line.by)).drop("tied_pairs")
     return (
         _within_slices(line, line.order)
         .unionByName(_within_slices(by_risk, ["time", "risk"]))
-        .unionByName(_inversions(OrderedTable.of(grid, ["time", "risk"], line.by)))
+        .unionByName(across, allowMissingColumns=True)
     )
 
 

@@ -50,8 +50,8 @@ def assert_same_rows(
 def executed_plan(result: DataFrame) -> str:
     """Run the query and return the plan that it ended up with."""
     result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return plan.split("== Initial Plan ==")[0]
+    plan = result._jdf.queryExecution().executedPlan()
+    return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
 @contextmanager
