@@ -42,7 +42,7 @@ class Scope:
 
 def bills_with_segment(bills: DataFrame, customers: DataFrame) -> DataFrame:
     """Each bill of a known customer, with that customer's segment."""
-    joined = join_lookup(bills, customers.select("customer_id", "segment"), "customer_id")
+    joined = join_lookup(bills, customers.select("customer_id", "segment"), ["customer_id"])
     return joined.select("customer_id", "segment", "year_month", "consumption")
 
 
@@ -95,7 +95,7 @@ def monthly_pivot(bills: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def total_quantiles(
-    totals: DataFrame, quantiles: tuple[float, ...], rank_error: float = 0.0005
+    totals: DataFrame, quantiles: tuple[float, ...], rank_error: float = 0.001
 ) -> DataFrame:
     """Approximate quantiles of each segment's non-null customer totals.
 

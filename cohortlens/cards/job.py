@@ -11,6 +11,8 @@ from cohortlens.cards import gaps
 from cohortlens.cards.consumption import Scope, bills_with_segment, customer_totals
 from cohortlens.functions.names import snake_case
 from cohortlens.operators.profiling import column_profile
+from cohortlens.plans.literals import literal_table
+from cohortlens.plans.overlap import run_together
 from cohortlens.plans.storage import counted_snapshot
 from cohortlens.sources.tables import TableSource
 
@@ -75,12 +77,22 @@ def extract_bills(tables: CardTables, scope: Scope) -> DataFrame:
 
 
 def report_gaps(tables: CardTables, scope: Scope) -> GapReport:
-    """Find each segment's lowest consumer in scope, and the gaps between the segments."""
+    """Find each segment's lowest consumer in scope, and the gaps between the segments.
+
+    The gaps are also worked out from SQL text. The sums are exact, so the two answers differ only
+    if the source changed while it was read, and then the job fails.
+    """
     bills, customers = tables.read(scope)
-    lowest, _ = counted_snapshot(gaps.lowest_consumers(customer_totals(bills, customers, scope)))
+    spark = bills.sparkSession
+    wide = gaps.wide_gaps_from_sql(bills, customers, scope)
+    consumers = gaps.lowest_consumers(customer_totals(bills, customers, scope))
+    (lowest, _), from_sql = run_together(spark, lambda: counted_snapshot(consumers), wide.first)
+    if (computed := gaps.wide_gaps(lowest).first()) != from_sql:
+        raise RuntimeError(f"the gaps are {computed}, but from SQL they are {from_sql}")
+
     averages = lowest.selectExpr("segment", "double(total) AS annual_avg_consumption")
     return GapReport(
         averages=averages.orderBy("segment"),
         gaps=gaps.long_gaps(lowest),
-        gaps_from_sql=gaps.wide_gaps_from_sql(bills, customers, scope),
+        gaps_from_sql=literal_table(spark, [from_sql], wide.schema),
     )

@@ -8,7 +8,7 @@ from cohortlens.cards.consumption import Scope
 from cohortlens.cards.lifetimes import account_lifetimes
 from cohortlens.operators.profiling import orphan_counts, union_all
 from cohortlens.plans.storage import run_folder
-from cohortlens.sources.tables import TableFolder, load, table_path
+from cohortlens.sources.tables import TableFolder, load, load_all, table_path
 from cohortlens.streaming.feeds import Feed
 from cohortlens.survival.kaplan_meier import kaplan_meier
 
@@ -58,9 +58,9 @@ def schema_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """For each foreign key, the rows that an inner join would silently drop."""
-    source = TableFolder(spark, folder)
+    tables = load_all(spark, folder, CARD_TABLES)
     return union_all(
-        orphan_counts(source.read(table), key, source.read(target)).select(
+        orphan_counts(tables[table], key, tables[target]).select(
             F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), "*"
         )
         for table, key, target in FOREIGN_KEYS

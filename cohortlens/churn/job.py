@@ -10,6 +10,7 @@ from cohortlens.churn.covariates import AFT, COX
 from cohortlens.churn.models import CohortCounts, cox_concordance, fit_churn_aft, fit_churn_cox
 from cohortlens.operators.encoding import Indicator, find_indicators, indicator_legend, one_hot
 from cohortlens.plans.literals import literal_table
+from cohortlens.plans.overlap import run_together
 from cohortlens.sources.csv_files import write_csv
 from cohortlens.sources.files import write_text
 from cohortlens.sources.tables import read_export, write_table
@@ -63,16 +64,26 @@ def conduct_study(accounts: DataFrame) -> Study:
     """
     silver = silver_table(accounts)
     counts = CohortCounts(silver, COX + AFT, "gender")
-    cox, aft = fit_churn_cox(counts), fit_churn_aft(counts)
-    curve = kaplan_meier(counts.from_zero, also_at=[0], alpha=0.05)
-    metrics = KeyMetrics(
-        raw_rows=accounts.count(),
-        silver_rows=counts.rows(),
-        km_median=median_survival(curve).first()["median"],
-        cox_concordance=cox_concordance(counts, cox).first()["concordance"],
-        aft_log_likelihood=aft.log_likelihood,
+
+    def judged_cox() -> tuple[CoxModel, float | None]:
+        model = fit_churn_cox(counts)
+        return model, cox_concordance(counts, model).first()["concordance"]
+
+    def curve_and_median() -> tuple[DataFrame, float | None]:
+        curve = kaplan_meier(counts.from_zero, also_at=[0], alpha=0.05)
+        return curve, median_survival(curve).first()["median"]
+
+    (cox, concordance), (curve, median), aft, gender_tests, raw_rows, silver_rows = run_together(
+        accounts.sparkSession,
+        judged_cox,
+        curve_and_median,
+        lambda: fit_churn_aft(counts),
+        lambda: pairwise_logrank(counts.from_zero, "gender"),
+        accounts.count,
+        counts.rows,
     )
-    return Study(silver, curve, pairwise_logrank(counts.from_zero, "gender"), cox, aft, metrics)
+    metrics = KeyMetrics(raw_rows, silver_rows, median, concordance, aft.log_likelihood)
+    return Study(silver, curve, gender_tests, cox, aft, metrics)
 
 
 def run_study(
@@ -88,11 +99,14 @@ def run_study(
     * `median.txt` and `key_metrics.txt`.
     """
     study = conduct_study(read_export(spark, source, schema))
-    save_csv(study.silver, output, "silver")
-    save_csv(study.curve, output, "survival_curve", "time")
-    save_csv(study.gender_tests, output, "logrank_gender", "group_a", "group_b")
-    save_csv(study.cox.summary(spark), output, "cox_summary")
-    save_csv(study.aft.summary(spark), output, "aft_summary")
+    run_together(
+        spark,
+        lambda: save_csv(study.silver, output, "silver"),
+        lambda: save_csv(study.curve, output, "survival_curve", "time"),
+        lambda: save_csv(study.gender_tests, output, "logrank_gender", "group_a", "group_b"),
+        lambda: save_csv(study.cox.summary(spark), output, "cox_summary"),
+        lambda: save_csv(study.aft.summary(spark), output, "aft_summary"),
+    )
 
     metrics = study.metrics
     median_line = f"Median tenure in months: {_four_decimals(metrics.km_median)}\n"

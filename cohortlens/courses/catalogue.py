@@ -24,6 +24,13 @@ def typed_courses(courses: DataFrame) -> DataFrame:
     return courses.withColumns({"rating": F.col("rating").try_cast("double"), "created": created})
 
 
+def course_details(courses: DataFrame) -> DataFrame:
+    """The course columns of the joined table, renamed where instructors have the same."""
+    return courses.selectExpr(
+        "id AS course_id", "title AS course_title", "created", "rating", "instructors_id"
+    )
+
+
 def instructor_names(instructors: DataFrame) -> DataFrame:
     """Each instructor row's name and job title, under the key that courses know it by."""
     return instructors.selectExpr("id AS instructors_id", "display_name", "job_title")
@@ -31,10 +38,8 @@ def instructor_names(instructors: DataFrame) -> DataFrame:
 
 def with_instructors(courses: DataFrame, instructors: DataFrame) -> DataFrame:
     """Every pair of a course row and a row of its instructor. Nothing is deduplicated."""
-    listed = courses.selectExpr(
-        "id AS course_id", "title AS course_title", "created", "rating", "instructors_id"
-    )
-    joined = join_lookup(listed, instructor_names(instructors), "instructors_id")
+    listed = course_details(courses)
+    joined = join_lookup(listed, instructor_names(instructors), ["instructors_id"])
     return joined.select(*listed.columns, "display_name", "job_title")
 
 

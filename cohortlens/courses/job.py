@@ -4,9 +4,15 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.courses import search
-from cohortlens.courses.catalogue import typed_courses, with_instructors
+from cohortlens.courses.catalogue import (
+    course_details,
+    instructor_names,
+    typed_courses,
+    with_instructors,
+)
 from cohortlens.operators.sql import register_views
 from cohortlens.sources.tables import read_export
 
@@ -14,6 +20,7 @@ log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
 LISTED_COURSES = 5
+_PREVIEW_COURSES = 100
 
 
 @dataclass(frozen=True)
@@ -44,7 +51,7 @@ def search_courses(
     instructors = read_export(spark, instructors_source, instructors_schema)
     joined = with_instructors(courses, instructors)
     register_views({"courses": courses, "joined_courses": joined})
-    preview = joined.take(PREVIEW_ROWS)
+    preview = _preview(courses, instructors, joined)
     log.info("First joined rows: %s", preview)
 
     recent = search.created_after(courses, cut_off)
@@ -53,3 +60,11 @@ def search_courses(
         top_course=search.top_instructors(recent, instructors, [keyword], 1, ["title", "created"]),
         ranking=search.rank_by_pattern(courses, pattern, LISTED_COURSES),
     )
+
+
+def _preview(courses: DataFrame, instructors: DataFrame, joined: DataFrame) -> list[Row]:
+    """Any few joined rows. The first courses nearly always yield them without the whole join."""
+    first = F.broadcast(course_details(courses).limit(_PREVIEW_COURSES))
+    pairs = first.join(instructor_names(instructors), "instructors_id").select(*joined.columns)
+    rows = pairs.take(PREVIEW_ROWS)
+    return rows if len(rows) == PREVIEW_ROWS else joined.take(PREVIEW_ROWS)

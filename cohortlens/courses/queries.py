@@ -140,7 +140,8 @@ def rounded_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def sorted_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """The whole catalogue sorted by rounded rating and then newest first."""
     listing = _courses(spark, folder).select("id", "title", search.rounded_rating(), "created")
-    return listing.orderBy(F.desc("course_rating"), F.desc("created"), "id", "title")
+    # The last key lets a large group of identical rows spread over several tasks.
+    return listing.orderBy(*search.ranking_order(), F.spark_partition_id())
 
 
 def course_listing(spark: SparkSession, folder: str) -> DataFrame:

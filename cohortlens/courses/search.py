@@ -76,11 +76,16 @@ def rank_by_pattern(courses: DataFrame, pattern: str, k: int | None = None) -> D
     matches = courses.where(matches_pattern("title", pattern)).select(
         "id", "title", rounded_rating(), "created"
     )
-    order = [F.desc_nulls_last("course_rating"), F.desc_nulls_last("created"), "id", "title"]
+    order = ranking_order()
     ranked = number_rows(matches, order, "place", 1) if k is None else top_k(matches, order, k)
     return ranked.select("place", *matches.columns)
 
 
+def ranking_order() -> list[Column]:
+    """Best `course_rating` first, then newest first, then by id and title."""
+    return [F.desc("course_rating"), F.desc("created"), F.asc("id"), F.asc_nulls_last("title")]
+
+
 def rounded_rating() -> Column:
     """`course_rating`: the rating rounded half up as it is written, so 4.35 gives 4.4."""
     return F.round(finite("rating"), 1).alias("course_rating")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.flights.isolation import HOT_ORIGIN, PARTITIONS, audit_hot_origin, place_lines
 from cohortlens.flights.lines import read_numbered_lines, typed_fields, with_status
 from cohortlens.operators.placement import Placement
+from cohortlens.plans.overlap import run_together
 from cohortlens.plans.storage import snapshot
 from cohortlens.sources.tables import write_table
 
@@ -59,8 +60,10 @@ def load_typed(lines: DataFrame, output: str) -> TypedLoad:
     All other lines go to `quarantine` unchanged, with the reason as `status`.
     """
     checked = with_status(lines)
-    flights = typed_fields(checked.where("status = 'ok'").drop("status"))
-    return TypedLoad(
-        flights=write_table(flights, f"{output}/flights"),
-        quarantine=write_table(checked.where("status != 'ok'"), f"{output}/quarantine"),
+    typed = typed_fields(checked.where("status = 'ok'").drop("status"))
+    flights, quarantine = run_together(
+        lines.sparkSession,
+        lambda: write_table(typed, f"{output}/flights"),
+        lambda: write_table(checked.where("status != 'ok'"), f"{output}/quarantine"),
     )
+    return TypedLoad(flights, quarantine)

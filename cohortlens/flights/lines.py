@@ -41,8 +41,8 @@ def origin() -> Column:
 def data_lines(table: DataFrame) -> DataFrame:
     """Drop the header, the line with the lowest `line_pos`, and every exact copy of it."""
     # Finding the position first reads one narrow column and then a single row group.
-    first = table.where(F.col("line_pos") == table.agg(F.min("line_pos")).first()[0])
-    return table.where(F.col("line") != first.agg(F.min("line")).first()[0])
+    header = table.where(F.col("line_pos") == table.agg(F.min("line_pos")).first()[0]).first()
+    return table if header is None else table.where(F.col("line") != header.line)
 
 
 def numbered_lines(lines: DataFrame) -> DataFrame:

@@ -12,18 +12,18 @@ _ZONE_SUFFIX = r":[0-9.]+ ?(Z|[+-][0-9]{2}(:?[0-9]{2})?) *$"
 
 
 def billing_year(year_month: ColumnOrName) -> Column:
-    """The year Y if the yyyyMM text sorts from `Y01` to `Y12`, else null."""
+    """The four-digit year Y if the yyyyMM text sorts from `Y01` to `Y12`, else null."""
     text = column(year_month)
-    year, rest = F.substring(text, 1, 4), F.substr(text, F.lit(5))
-    return F.when(rest.between("01", "12") & matches_fully(year, "[0-9]{4}"), year.try_cast("int"))
+    # Five characters that begin and end with a digit are a whole number only if all are digits.
+    in_range = (text >= "0") & F.substr(text, F.lit(5)).between("01", "12")
+    return F.when(in_range, F.floor(F.substring(text, 1, 5).try_cast("int") / 10).cast("int"))
 
 
 def month_number(year_month: ColumnOrName) -> Column:
     """Months since the year 0 for well-formed yyyyMM text, else null."""
     text = column(year_month)
-    year = F.substring(text, 1, 4).try_cast("int")
-    month = F.substring(text, 5, 2).try_cast("int")
-    return F.when(matches_fully(text, "[0-9]{4}(0[1-9]|1[0-2])"), year * 12 + month)
+    number = F.when(matches_fully(text, "[0-9]{4}(?:0[1-9]|1[0-2])"), text.try_cast("int"))
+    return F.floor(number / 100).cast("int") * 12 + number % 100
 
 
 def month_label(instant: ColumnOrName) -> Column:
@@ -32,10 +32,11 @@ def month_label(instant: ColumnOrName) -> Column:
 
 
 def hour_start(instant: ColumnOrName) -> Column:
-    """Cut a zoneless timestamp down to the hour; `date_trunc` would apply the session's zone."""
-    instant = column(instant)
-    midnight = instant.cast("date").cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(F.lit(0), F.hour(instant))
+    """Cut a zoneless timestamp down to the hour, dropping rows without one.
+
+    `date_trunc` would go through the session's time zone.
+    """
+    return F.window(column(instant), "1 hour")["start"]
 
 
 def whole_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -5,12 +5,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlens.functions.names import ColumnOrName, column
+from cohortlens.functions.names import ColumnOrName, column, quoted
 from cohortlens.functions.text import matches_fully
 
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-MONEY = "decimal(38,2)"
+_CENTS_PER_LOT = 1_000_000
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -20,12 +20,23 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
-def money_sum(value: ColumnOrName) -> Column:
-    """Sum finite values rounded half up to cents.
+def money_sum(name: str) -> Column:
+    """Sum a column's finite values, each rounded half up to cents, as an exact decimal.
 
-    The sum is a decimal, so it is exact and does not depend on how the rows are partitioned.
+    Summing decimals is three times slower than summing bigints, but one bigint of cents could
+    overflow. So whole lots of cents and the remaining cents are summed apart.
     """
-    return F.sum(finite(value).cast(MONEY))
+    amount = f"try_cast({quoted(name)} AS DOUBLE)"
+
+    def total(operator: str) -> str:
+        return f"""CAST(sum(CASE
+            WHEN abs({amount}) < 1e13 AND rint({amount} * 100) / 100 = {amount}
+                THEN bigint(rint({amount} * 100)) {operator} {_CENTS_PER_LOT}
+            WHEN abs({amount}) < double('infinity')
+                THEN bigint((CAST({amount} AS DECIMAL(30, 2)) * 100) {operator} {_CENTS_PER_LOT})
+        END) AS DECIMAL(19))"""
+
+    return F.expr(f"({total('DIV')} * {_CENTS_PER_LOT} + {total('%')}) * 0.01")
 
 
 def parse_decimal(text: ColumnOrName) -> Column:

@@ -1,6 +1,5 @@
 """Text: fields of a raw line, title matching and label coding."""
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -11,7 +10,10 @@ from cohortlens.functions.names import ColumnOrName, column
 
 def split_field(line: ColumnOrName, index: int, separator: str = ",") -> Column:
     """The field at a zero-based index, or null on a short line. Quotes are not special."""
-    return F.get(F.split(column(line), re.escape(separator), index + 2), index)
+    line = column(line)
+    # Unlike `split`, `substring_index` works on the bytes and builds no array.
+    field = F.substring_index(F.substring_index(line, separator, index + 1), separator, -1)
+    return F.when(F.substring_index(line, separator, index) != line, field) if index else field
 
 
 def matches_fully(text: ColumnOrName, pattern: str) -> Column:

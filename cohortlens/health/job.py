@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.health.claims import CLAIMS, weigh_claims
 from cohortlens.health.profile import CLASS, class_profile, compare_means, means_from_sql
 from cohortlens.operators.classes import with_percentage
+from cohortlens.plans.overlap import run_together
 from cohortlens.plans.storage import counted_snapshot
 from cohortlens.sources.csv_files import write_csv
 from cohortlens.sources.files import write_text
@@ -29,20 +30,27 @@ def profile_health(
     answers = read_export(spark, source, schema)
     write_text(spark, f"{output}/schema.txt", answers.schema.treeString())
 
-    classes, _ = counted_snapshot(class_profile(answers))
-    sql_means, _ = counted_snapshot(means_from_sql(answers))
+    (classes, _), (sql_means, _) = run_together(
+        spark,
+        lambda: counted_snapshot(class_profile(answers)),
+        lambda: counted_snapshot(means_from_sql(answers)),
+    )
     profile = with_percentage(classes).withColumnRenamed("row_count", "count")
     means = classes.drop("row_count")
-    tables = {
-        "class_distribution": profile.select(CLASS, "count", "percentage"),
-        "means_programmatic": means,
-        "means_sql": sql_means,
-    }
-    previews = [_preview(name, table) for name, table in tables.items()]
-    tables["means_comparison"] = compare_means(means, sql_means)
-    for name, table in tables.items():
+
+    def save(name: str, table: DataFrame) -> str:
         write_csv(table, f"{output}/{name}", order=[CLASS], byte_order_mark=True)
-    write_text(spark, f"{output}/observations.txt", _observations(means))
+        return _preview(name, table)
+
+    observations, *previews = run_together(
+        spark,
+        lambda: _observations(means),
+        lambda: save("class_distribution", profile.select(CLASS, "count", "percentage")),
+        lambda: save("means_programmatic", means),
+        lambda: save("means_sql", sql_means),
+        lambda: save("means_comparison", compare_means(means, sql_means)),
+    )
+    write_text(spark, f"{output}/observations.txt", observations)
     write_text(spark, f"{output}/previews.txt", "\n".join(previews))
     return profile
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators.profiling import column_profile, table_inventory
-from cohortlens.sources.tables import load
+from cohortlens.sources.tables import load_all
 
 TABLES = (
     "flight_lines",
@@ -23,9 +23,9 @@ TABLES = (
 
 def table_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """The width and exact size of every table."""
-    return table_inventory({name: load(spark, folder, name) for name in TABLES})
+    return table_inventory(load_all(spark, folder, TABLES))
 
 
 def table_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Every column of every table, with its type and number of nulls."""
-    return column_profile({name: load(spark, folder, name) for name in TABLES})
+    return column_profile(load_all(spark, folder, TABLES))

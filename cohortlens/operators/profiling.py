@@ -3,12 +3,13 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType
 
 from cohortlens.functions.names import quoted
 from cohortlens.functions.numbers import finite
+from cohortlens.operators.cells import by_position, cells, summarise_columns
 from cohortlens.plans.literals import literal_table
 
 
@@ -36,14 +37,19 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _column_profile(name: str, rows: DataFrame) -> DataFrame:
     fields = rows.schema.fields
-    return per_column(rows, "count({0}) AS filled").select(
-        F.lit(name).alias("table_name"),
-        "column_position",
-        "column_name",
-        _by_position([_type_name(field.dataType) for field in fields]).alias("data_type"),
-        _by_position([field.nullable for field in fields]).alias("is_nullable"),
-        "row_count",
-        F.expr("row_count - filled AS null_count"),
+    filled = ", ".join(f"count({quoted(field.name)})" for field in fields)
+    return (
+        rows.selectExpr("count(*) AS row_count", f"array({filled}) AS filled")
+        .selectExpr("row_count", "posexplode(filled) AS (column_position, filled)")
+        .select(
+            F.lit(name).alias("table_name"),
+            "column_position",
+            by_position(rows.columns).alias("column_name"),
+            by_position([_type_name(field.dataType) for field in fields]).alias("data_type"),
+            by_position([field.nullable for field in fields]).alias("is_nullable"),
+            "row_count",
+            F.expr("row_count - filled AS null_count"),
+        )
     )
 
 
@@ -53,46 +59,25 @@ def _type_name(data_type: DataType) -> str:
 
 def numeric_profile(rows: DataFrame) -> DataFrame:
     """Null, non-finite and valid counts of each numeric column, and its valid range and mean."""
-    pairs = rows.select(
-        *(F.struct(quoted(name), finite(name)).alias(name) for name in rows.columns)
-    ).selectExpr(
-        *(f"CAST({quoted(name)} AS STRUCT<raw DOUBLE, valid DOUBLE>)" for name in rows.columns)
-    )
-    statistics = """
-        count_if({0}.raw IS NULL) AS null_count,
-        count({0}.raw) - count({0}.valid) AS non_finite_count,
-        count({0}.valid) AS valid_count,
-        min({0}.valid) AS min_value, max({0}.valid) AS max_value, avg({0}.valid) AS mean_value
-    """
-    return per_column(pairs, statistics).drop("row_count")
-
-
-def per_column(rows: DataFrame, aggregates: str) -> DataFrame:
-    """One row per column, with SQL `aggregates` in which `{0}` stands for that column."""
-    structs = ", ".join(f"struct({aggregates.format(quoted(name))})" for name in rows.columns)
-    return (
-        rows.selectExpr("count(*) AS row_count", f"array({structs}) AS found")
-        .selectExpr("row_count", "posexplode(found) AS (column_position, found)")
-        .select(
-            "column_position",
-            _by_position(rows.columns).alias("column_name"),
-            "row_count",
-            "found.*",
-        )
-    )
-
-
-def _by_position(values: list) -> Column:
-    return F.get(F.lit(values), "column_position")
+    return summarise_columns(
+        cells(rows, rows.columns, "double").withColumn("valid", finite("value")),
+        rows.columns,
+        "count(*) - count(value) AS null_count",
+        "count(value) - count(valid) AS non_finite_count",
+        "count(valid) AS valid_count",
+        "min(valid) AS min_value",
+        "max(valid) AS max_value",
+        "avg(valid) AS mean_value",
+    ).fillna(0, ["null_count", "non_finite_count", "valid_count"])
 
 
 def level_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`row_count` for each `column_name` and `level` (as text, null included), in one scan."""
-    as_text = rows.selectExpr(*(f"CAST({quoted(name)} AS STRING)" for name in columns))
     return (
-        as_text.unpivot([], None, "column_name", "level")
-        .groupBy("column_name", "level")
+        cells(rows, columns, "string")
+        .groupBy("column_position", F.col("value").alias("level"))
         .agg(F.count("*").alias("row_count"))
+        .select(by_position(columns).alias("column_name"), "level", "row_count")
     )
 
 

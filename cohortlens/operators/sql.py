@@ -1,6 +1,7 @@
 """SQL text over named tables, and a check of machine-written SQL against a trusted query."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from cohortlens.operators.reconcile import bag_difference, same_shape
 from cohortlens.plans.literals import literal_table
+from cohortlens.plans.overlap import run_together
 from cohortlens.plans.storage import snapshot
 
 _VERDICTS = (
@@ -44,8 +46,9 @@ def check_candidates(
     """
     register_views(tables)
     expected = snapshot(_as_query(spark, trusted))
-    verdicts = [(name, *_verdict(expected, text)) for name, text in candidates.items()]
-    return literal_table(spark, verdicts, _VERDICTS)
+    checks = (partial(_verdict, expected, text) for text in candidates.values())
+    verdicts = zip(candidates, run_together(spark, *checks), strict=True)
+    return literal_table(spark, [(name, *verdict) for name, verdict in verdicts], _VERDICTS)
 
 
 def _as_query(spark: SparkSession, text: str) -> DataFrame:

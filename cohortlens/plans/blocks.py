@@ -14,15 +14,13 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from cohortlens.plans.storage import rows_per_task
-
 # Maps a block, sorted by its first column, to rows of sums whose first column is their key.
 Kernel = Callable[[np.ndarray], np.ndarray]
 # Applies a kernel to all blocks of a table and returns the total for each key, in key order.
 BlockSum = Callable[[Kernel], np.ndarray]
 
 # With more tasks than this, their results are merged by a shuffle before they are collected.
-MAX_COLLECTED_TASKS = 256
+MAX_COLLECTED_TASKS = 16
 _SUMS_SCHEMA = "key double, sums binary"
 
 
@@ -41,10 +39,10 @@ def single_block(matrix: np.ndarray) -> BlockSum:
 
 
 @contextmanager
-def cached_blocks(rows: DataFrame) -> Iterator[BlockSum]:
+def cached_blocks(rows: DataFrame, block_rows: int) -> Iterator[BlockSum]:
     """Pack numeric rows into cached blocks for the length of a `with` statement."""
-    pack = partial(_pack, rows_per_task(rows.sparkSession))
-    blocks = rows.mapInArrow(pack, "block binary").persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = rows.mapInArrow(partial(_pack, block_rows), "block binary")
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield partial(_sum_blocks, blocks, blocks.rdd.getNumPartitions())
     finally:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.names import quoted
+from cohortlens.functions.names import column, quoted
 from cohortlens.plans.literals import literal_table
 from cohortlens.plans.sketches import frequent_values
 from cohortlens.plans.storage import rows_per_task
@@ -30,7 +30,7 @@ def join_null_safe(
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, key: str, lookup_rows: int | None = None
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int | None = None
 ) -> DataFrame:
     """Inner join a large table that may have hot keys to a lookup table of any size.
 
@@ -39,23 +39,25 @@ def join_lookup(
     over several tasks, and only the lookup rows of those keys are copied.
     """
     if _is_small(lookup, lookup_rows):
-        return facts.join(F.broadcast(lookup), key)
-    plan = _salting_plan(facts, key)
+        return facts.join(F.broadcast(lookup), list(keys))
+    key_hash = F.xxhash64(*(column(key).try_cast(facts.schema[key].dataType) for key in keys))
+    plan = _salting_plan(facts.select(key_hash.alias("_hash")))
     if plan is None:
-        return facts.join(lookup, key)
+        return facts.join(lookup, list(keys))
+
+    def with_ways(rows: DataFrame) -> DataFrame:
+        planned = rows.withColumn("_hash", key_hash).join(F.broadcast(plan), "_hash", "left")
+        return planned.fillna(1, "_ways").drop("_hash")
 
-    ways = F.coalesce("_ways", F.lit(1))
     # The partition id splits even identical rows, and unlike a random number it survives a retry.
     spread = F.xxhash64(*map(quoted, facts.columns), F.spark_partition_id())
-    dealt = (
-        facts.withColumn("_salt", spread)
-        .join(F.broadcast(plan), key, "left")
-        .withColumn("_salt", F.pmod("_salt", ways).cast("int"))
+    dealt = with_ways(facts.withColumn("_spread", spread)).selectExpr(
+        "* EXCEPT (_spread, _ways)", "int(pmod(_spread, _ways)) AS _salt"
     )
-    copied = lookup.join(F.broadcast(plan), key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
+    copied = with_ways(lookup).selectExpr(
+        "* EXCEPT (_ways)", "explode(sequence(0, _ways - 1)) AS _salt"
     )
-    return dealt.drop("_ways").join(copied.drop("_ways"), [key, "_salt"]).drop("_salt")
+    return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
 
 
 def _is_small(rows: DataFrame, counted: int | None) -> bool:
@@ -67,13 +69,10 @@ def _is_small(rows: DataFrame, counted: int | None) -> bool:
     return int(str(estimate)) <= threshold
 
 
-def _salting_plan(facts: DataFrame, key: str) -> DataFrame | None:
+def _salting_plan(hashes: DataFrame) -> DataFrame | None:
     """The hot keys and how many ways to split each, aiming at a quarter of an average task."""
-    spark = facts.sparkSession
+    spark = hashes.sparkSession
     piece = 1 / (4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    hot = frequent_values(facts, key, max(piece, MIN_HOT_SHARE)).collect()
-    if not hot:
-        return None
-    key_type = facts.schema[key].dataType.simpleString()
-    splits = [(row[key], math.ceil(row.approx_share / piece)) for row in hot]
-    return literal_table(spark, splits, f"{quoted(key)} {key_type}, _ways int")
+    hot = frequent_values(hashes, "_hash", max(piece, MIN_HOT_SHARE)).collect()
+    splits = [(row["_hash"], math.ceil(row.approx_share / piece)) for row in hot]
+    return literal_table(spark, splits, "_hash bigint, _ways int") if splits else None

@@ -17,5 +17,10 @@ def literal_table(
     unknown size that starts Python workers whenever it is read.
     """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(rows, struct), struct)
+
+
+def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    """The rows as an Arrow table that matches a Spark schema."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))

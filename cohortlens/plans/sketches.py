@@ -1,42 +1,71 @@
-"""Approximate aggregates. Each task sends on a sketch of fixed size instead of its keys."""
+"""Approximate aggregates. Each task sends on a sketch of fixed size instead of its keys.
+
+A sketch from each of a million tasks would still swamp the one task that merges them, so they are
+merged in two levels.
+"""
 
 import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.names import ColumnOrName, column, quoted
+from cohortlens.functions.names import column, quoted
+
+_MERGE_GROUP = "spark_partition_id() % 1024"
 
 
 def frequent_values(rows: DataFrame, name: str, min_share: float) -> DataFrame:
     """The values of a column that hold at least `min_share` of its non-null rows.
 
-    Returns the value, `approx_rows` and `approx_share`. Estimates never fall short, and exceed
-    the true share by less than a quarter of `min_share`. So no frequent value is missed, none
-    below three quarters of `min_share` is listed, and there are under 2 / `min_share` rows.
+    Returns the value, `approx_rows` and `approx_share`, which is off by less than a quarter of
+    `min_share`. No frequent value is missed and none below half of `min_share` is listed, so
+    there are at most 2 / `min_share` rows.
     """
     listed = math.ceil(2 / min_share)
     # A Misra-Gries sketch of m counters is off by at most 3.5 / m of the rows.
     counters = math.ceil(14 / min_share)
-    top = F.expr(f"approx_top_k({quoted(name)}, {listed}, {counters})")
     return (
         rows.where(column(name).isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("total"))
-        .select(F.inline("top"), "total")
+        .withColumn("_group", F.expr(_MERGE_GROUP))
+        .groupBy("_group")
+        .agg(
+            F.expr(f"approx_top_k_accumulate({quoted(name)}, {counters}) AS sketch"),
+            F.count("*").alias("total"),
+        )
+        # Without a key, an empty partition would send a sketch of unknown type, which fails.
+        .groupBy(F.lit(True))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+            F.sum("total").alias("total"),
+        )
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {listed}))", "total")
         .selectExpr(
             f"item AS {quoted(name)}", "count AS approx_rows", "count / total AS approx_share"
         )
-        .where(F.col("approx_share") >= min_share)
+        .where(F.col("approx_share") >= 0.75 * min_share)
     )
 
 
-def approx_distinct(value: ColumnOrName, log2_size: int = 14) -> Column:
-    """Estimate the number of distinct non-null values with a theta sketch.
+def approx_distinct_counts(
+    rows: DataFrame, by: Sequence[str], counted: Mapping[str, str], log2_size: int = 14
+) -> DataFrame:
+    """Each group's exact `row_count`, and estimates of its distinct non-null values.
 
-    The count is exact up to 2 ** `log2_size` values. Beyond that, the default size has a standard
-    error of 0.8%. It depends on the set of values alone, not on their order or on repeats.
+    `counted` maps each new column to the column it counts. The theta sketch is exact up to
+    2 ** `log2_size` values, and beyond that the default size has a standard error of 0.8%. An
+    estimate depends on the set of values alone, not on their order or on repeats.
     """
-    value = column(value)
     # The sketch would skip empty text, but counts its hash.
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, log2_size))
+    sketch = f"theta_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {log2_size:d})"
+    sketches = (F.expr(sketch.format(quoted(of))).alias(name) for name, of in counted.items())
+    estimates = (
+        F.theta_sketch_estimate(F.theta_union_agg(name, log2_size)).alias(name) for name in counted
+    )
+    return (
+        rows.withColumn("_group", F.expr(_MERGE_GROUP))
+        .groupBy(*by, "_group")
+        .agg(F.count("*").alias("row_count"), *sketches)
+        .groupBy(*by)
+        .agg(F.sum("row_count").alias("row_count"), *estimates)
+    )

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.names import ColumnOrName
 from cohortlens.operators.cleaning import CleaningRules
+from cohortlens.plans.overlap import run_together
 from cohortlens.plans.storage import counted_snapshot
 from cohortlens.retail.orders import REMOVED, RULES, SCHEMA, section_report, section_totals
 from cohortlens.sources.csv_files import write_csv
@@ -41,10 +43,12 @@ def clean_lines(
 ) -> CleanedLines:
     """Write the tables `clean` and, with a reason per line, `rejected`, replacing earlier ones."""
     lines = read_export(spark, source, SCHEMA)
-    return CleanedLines(
-        clean=write_table(rules.kept(lines), f"{output}/clean"),
-        rejected=write_table(rules.rejected(lines), f"{output}/rejected"),
+    clean, rejected = run_together(
+        spark,
+        lambda: write_table(rules.kept(lines), f"{output}/clean"),
+        lambda: write_table(rules.rejected(lines), f"{output}/rejected"),
     )
+    return CleanedLines(clean, rejected)
 
 
 def report_orders(
@@ -52,19 +56,27 @@ def report_orders(
 ) -> OrderReport:
     """Clean the lines and write orders by hour, orders by country and top products as CSV.
 
-    `source` is Parquet, or CSV with a header and the columns of `SCHEMA`. It is scanned once.
+    `source` is Parquet, or CSV with a header and the columns of `SCHEMA`. All figures come from
+    one pass over it. How many lines cleaning removed goes to `cleaning.txt`.
     """
     totals, _ = counted_snapshot(section_totals(read_export(spark, source, SCHEMA), rules))
-    removed = totals.where(F.col("section") == REMOVED).agg(F.sum("total")).first()[0] or 0
-    log.info("Cleaning removed %d lines", removed)
-    write_text(spark, f"{output}/cleaning.txt", f"Lines removed by cleaning: {removed}\n")
-
-    reports = {
-        "orders_by_hour": section_report(totals, "hour"),
-        "orders_by_country": section_report(totals, "country"),
-        "top_products": section_report(totals, "product", LISTED_PRODUCTS),
-    }
-    for name, report in reports.items():
-        order = ["label"] if name == "orders_by_hour" else [F.desc("total"), "label"]
+
+    def count_removed() -> int:
+        removed = totals.where(F.col("section") == REMOVED).agg(F.sum("total")).first()[0] or 0
+        log.info("Cleaning removed %d lines", removed)
+        write_text(spark, f"{output}/cleaning.txt", f"Lines removed by cleaning: {removed}\n")
+        return removed
+
+    def save(name: str, report: DataFrame, *order: ColumnOrName) -> DataFrame:
         write_csv(report.drop("section"), f"{output}/{name}", order, byte_order_mark=True)
-    return OrderReport(removed, **reports)
+        return report.orderBy(*order)
+
+    by_size = F.desc("total"), "label"
+    results = run_together(
+        spark,
+        count_removed,
+        lambda: save("orders_by_hour", section_report(totals, "hour"), "label"),
+        lambda: save("orders_by_country", section_report(totals, "country"), *by_size),
+        lambda: save("top_products", section_report(totals, "product", LISTED_PRODUCTS), *by_size),
+    )
+    return OrderReport(*results)

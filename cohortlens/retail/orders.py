@@ -7,7 +7,9 @@ from cohortlens.functions.dates import month_label
 from cohortlens.operators.cleaning import CleaningRules, passes_all
 from cohortlens.operators.groups import with_share
 from cohortlens.operators.ranking import top_k
-from cohortlens.plans.sketches import approx_distinct
+from cohortlens.plans.joins import join_lookup
+from cohortlens.plans.sketches import approx_distinct_counts
+from cohortlens.plans.storage import counted_snapshot
 
 SCHEMA = (
     "invoice_no string, stock_code string, description string, quantity int, "
@@ -83,27 +85,29 @@ def peak_hours_by_country(clean: DataFrame) -> DataFrame:
 
 
 def monthly_top_products(clean: DataFrame, k: int) -> DataFrame:
-    """Each month's `k` products with the most units, with their orders and revenue."""
-    month = F.trunc(F.col("invoice_date").cast("date"), "month").alias("month")
-    products = clean.groupBy(month, "stock_code").agg(
-        F.sum("quantity").alias("units"),
-        F.count_distinct("invoice_no").alias("order_count"),
-        F.expr("sum(quantity * unit_price) AS revenue"),
-    )
-    return top_k(products, [F.desc("units"), "stock_code"], k, ["month"]).select(
-        month_label("month").alias("year_month"),
-        "place",
-        "stock_code",
-        "units",
-        "order_count",
-        "revenue",
+    """Each month's `k` products with the most units, with their orders and revenue.
+
+    Counting distinct orders for every product would shuffle nearly every line. So the products are
+    ranked first, and a second scan counts orders for the winners alone.
+    """
+    keys = ["month", "stock_code"]
+    lines = clean.withColumn("month", F.trunc(F.col("invoice_date").cast("date"), "month"))
+    products = lines.groupBy(*keys).agg(F.sum("quantity").alias("units"))
+    winners, size = counted_snapshot(top_k(products, [F.desc("units"), "stock_code"], k, ["month"]))
+    return (
+        join_lookup(lines, winners, keys, lookup_rows=size)
+        .groupBy("month", "place", "stock_code", "units")
+        .agg(
+            F.count_distinct("invoice_no").alias("order_count"),
+            F.expr("sum(quantity * unit_price) AS revenue"),
+        )
+        .withColumn("month", month_label("month"))
+        .withColumnRenamed("month", "year_month")
     )
 
 
 def approx_orders_by_country(clean: DataFrame) -> DataFrame:
     """Each country's lines, and sketched counts of its distinct orders and customers."""
-    return clean.groupBy("country").agg(
-        F.count("*").alias("line_count"),
-        approx_distinct("invoice_no").alias("approx_orders"),
-        approx_distinct("customer_id").alias("approx_customers"),
-    )
+    counted = {"approx_orders": "invoice_no", "approx_customers": "customer_id"}
+    counts = approx_distinct_counts(clean, ["country"], counted)
+    return counts.withColumnRenamed("row_count", "line_count")

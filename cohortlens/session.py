@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job compiles more than the default 100 classes, and a stream needs them every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs a millisecond each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from cohortlens.functions.names import ColumnOrName, column, quoted
 from cohortlens.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
-from cohortlens.operators.profiling import per_column
+from cohortlens.operators.cells import cells, summarise_columns
+from cohortlens.sources.files import check_replaceable
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -20,24 +21,27 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_MICROSECONDS = {
+_WRITING = {
+    "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    # A file with line breaks in its values is read by one task, so none may grow large.
+    "maxRecordsPerFile": 1_000_000,
 }
 _TYPES = {"integer": LongType(), "double": DoubleType(), "string": StringType()}
 _LONG_DIGITS = 18
 _LEAVES_QUOTE_OPEN = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
 
-# Kinds are ranked so that the highest rank among a column's values fits them all. Most text is
-# told from a number by its first character, without running a pattern.
+# Kinds are ranked so that the highest rank among a column's values fits them all. Words sort after
+# the digits, so most text is told from a number without running a pattern.
 _KIND = rf"""
-    element_at(array('integer', 'double', 'string'), coalesce(max(CASE
-        WHEN {{0}} IS NULL THEN NULL
-        WHEN NOT contains('0123456789+-.NnIi', left({{0}}, 1)) THEN 3
-        WHEN {{0}} RLIKE r'\A{INTEGER_PATTERN}\z' THEN 1
-        WHEN {{0}} RLIKE r'\A(?:{DECIMAL_PATTERN}|(?i:nan|[+-]?inf(?:inity)?))\z' THEN 2
-        ELSE 3
-    END), 3)) AS inferred_kind
+    element_at(array('integer', 'double', 'string'), max(CASE
+        WHEN value >= ':' THEN
+            if(octet_length(value) IN (3, 8) AND lower(value) IN ('nan', 'inf', 'infinity'), 2, 3)
+        WHEN value RLIKE r'\A{INTEGER_PATTERN}\z' THEN 1
+        WHEN value RLIKE r'\A(?:{DECIMAL_PATTERN}|[+-](?i:inf|infinity))\z' THEN 2
+        WHEN value IS NOT NULL THEN 3
+    END)) AS inferred_kind
 """
 
 
@@ -76,20 +80,24 @@ def column_kinds(texts: DataFrame) -> DataFrame:
 
     Spark's own inference is looser, in that it takes `7d` or a padded number for a double.
     """
-    return per_column(texts, f"{_KIND}, count({{0}}) AS filled_count").drop("row_count")
+    return _kinds_with(texts, "count(value) AS filled_count")
 
 
 def infer_schema(texts: DataFrame) -> StructType:
     """The types that the text columns convert to. Integers too long for a bigint stay text."""
-    kinds = per_column(texts, f"{_KIND}, max(octet_length({{0}})) AS width").collect()
     fields = []
-    for found in kinds:
+    for found in sorted(_kinds_with(texts, "max(octet_length(value)) AS width").collect()):
         too_long = found.inferred_kind == "integer" and found.width > _LONG_DIGITS
         kind = "string" if too_long else found.inferred_kind
         fields.append(StructField(found.column_name, _TYPES[kind]))
     return StructType(fields)
 
 
+def _kinds_with(texts: DataFrame, measure: str) -> DataFrame:
+    kinds = summarise_columns(cells(texts, texts.columns, "string"), texts.columns, _KIND, measure)
+    return kinds.fillna("string").fillna(0)
+
+
 def write_csv(
     rows: DataFrame, path: str, order: Sequence[ColumnOrName] = (), byte_order_mark: bool = False
 ) -> None:
@@ -99,13 +107,14 @@ def write_csv(
     break becomes a line feed. With `order`, the files taken by name hold the rows in that order.
     With `byte_order_mark`, each file starts with the mark that spreadsheets need to detect UTF-8.
     """
+    check_replaceable(rows.sparkSession, path)
     if order:
         rows = rows.orderBy(*order)
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
     rows = rows.withColumns({name: _with_line_feeds(quoted(name)) for name in texts})
     if byte_order_mark:
         rows = rows.toDF(BYTE_ORDER_MARK + rows.columns[0], *rows.columns[1:])
-    rows.write.options(**DIALECT, **_MICROSECONDS, emptyValue="").csv(path, mode="overwrite")
+    rows.write.options(**DIALECT, **_WRITING).csv(path, mode="overwrite")
 
 
 def _with_line_feeds(text: str) -> Column:

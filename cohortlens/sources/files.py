@@ -29,6 +29,15 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but the part files of an earlier run.
+
+    Spark's overwrite mode would clear the path whatever it holds.
+    """
+    if is_file(spark, path) or any(not n.startswith("part-") for n in list_folder(spark, path)):
+        raise FileExistsError(f"{path} holds something other than an earlier output")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short report as one UTF-8 file, replacing an earlier one."""
     file_system, location = _locate(spark, path)

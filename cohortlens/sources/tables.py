@@ -1,15 +1,17 @@
 """Named tables, whether they lie in a folder or in a database."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortlens.functions.names import column, snake_case
+from cohortlens.plans.overlap import run_together
 from cohortlens.sources.csv_files import read_csv
-from cohortlens.sources.files import exists, list_folder
+from cohortlens.sources.files import check_replaceable, exists, list_folder
 
 _SUFFIXES = (".parquet", ".csv")
 
@@ -81,6 +83,12 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def load_all(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Read several named tables, fetching their schemas side by side."""
+    tables = run_together(spark, *(partial(load, spark, folder, name) for name in names))
+    return dict(zip(names, tables, strict=True))
+
+
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether the path, or a file directly in it, is named as Parquet."""
     if path.rstrip("/").endswith(".parquet"):
@@ -103,5 +111,6 @@ def read_export(spark: SparkSession, path: str, schema: str | None = None) -> Da
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return the written rows."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -59,7 +59,8 @@ class BatchTable:
         return self._latest(rows) if self.keys and len(versions) > 1 else rows.drop("_version")
 
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        rows.write.parquet(f"{self.folder}/{_version(batch_id, kind)}", mode="overwrite")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.folder}/{_version(batch_id, kind)}", mode="overwrite")
 
     def _live_versions(self, before: int | None = None) -> list[str]:
         """The newest finished whole table and all finished changes since."""

@@ -68,7 +68,7 @@ class CoxModel:
             F.expr("max(cumulative_hazard) - min(cumulative_hazard) AS _ahead")
         )
         return (
-            join_lookup(subjects, ahead, "time", lookup_rows=timeline.size // 2)
+            join_lookup(subjects, ahead, ["time"], lookup_rows=timeline.size // 2)
             .withColumn("relative_hazard", F.exp(self.risk()))
             .withColumn("event_probability", F.expr("abs(expm1(-relative_hazard * _ahead))"))
             .drop("_ahead")

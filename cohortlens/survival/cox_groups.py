@@ -2,16 +2,17 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortlens.plans.blocks import to_matrix
-from cohortlens.plans.literals import literal_table
+from cohortlens.plans.literals import arrow_table, literal_table
+from cohortlens.plans.overlap import run_together
 from cohortlens.plans.storage import counted_snapshot, rows_per_task
 from cohortlens.survival.concordance import concordance
 from cohortlens.survival.cox import CoxModel, fit_cox, solve_cox
@@ -35,51 +36,45 @@ def fit_cox_by_group(
     counts = tally(table.where(F.col(group).isNotNull()), [group, *covariates])
     cells, size = counted_snapshot(model_columns(counts, covariates, group))
     schema = StructType([cells.schema[group], *StructType.fromDDL(_ESTIMATES)])
-    arrow_schema = to_arrow_schema(schema)
+
+    def estimates(fit: Callable[[], CoxModel], key: object, subjects: int, events: int) -> list:
+        if events < min_events:
+            return []
+        try:
+            model = fit()
+        except FitError:
+            return [(key, name, subjects, events, None, None) for name in covariates]
+        numbers = zip(covariates, model.coefficients, model.standard_errors, strict=True)
+        return [(key, name, subjects, events, coef, se) for name, coef, se in numbers]
 
     def fit_in_task(rows: pa.Table) -> pa.Table:
+        def fit() -> CoxModel:
+            return solve_cox(TrainingData.in_memory(to_matrix(rows.drop(group)), covariates))
+
         events, censored = (pc.sum(rows[name]).as_py() for name in ("events", "censored"))
-        matrix = to_matrix(rows.drop_columns(group))
-        estimates = _estimates(
-            lambda: solve_cox(TrainingData.in_memory(matrix, covariates)),
-            covariates if events >= min_events else [],
-            rows[group][0].as_py(),
-            events + censored,
-            events,
-        )
-        records = [dict(zip(arrow_schema.names, row, strict=True)) for row in estimates]
-        return pa.Table.from_pylist(records, arrow_schema)
-
-    if size <= limit:
-        return cells.groupBy(group).applyInArrow(fit_in_task, schema)
-
-    large = (
-        cells.groupBy(group)
-        .agg(F.expr("sum(events + censored)"), F.sum("events"), F.count("*").alias("cells"))
-        .where(F.col("cells") > limit)
-        .collect()
+        key = rows[group][0].as_py()
+        return arrow_table(estimates(fit, key, events + censored, events), schema)
+
+    def fit_on_cluster(key: object, subjects: int, events: int) -> list:
+        fit = partial(fit_cox, cells.where(F.col(group) == key), covariates, collapse=False)
+        return estimates(fit, key, subjects, events)
+
+    large = _large_groups(cells, group, limit) if size > limit else []
+    fitted = run_together(spark, *(partial(fit_on_cluster, *sizes) for sizes in large))
+    return (
+        cells.where(~F.col(group).isin([key for key, _, _ in large]))
+        .groupBy(group)
+        .applyInArrow(fit_in_task, schema)
+        .unionByName(literal_table(spark, chain(*fitted), schema))
+    )
+
+
+def _large_groups(cells: DataFrame, group: str, limit: int) -> list[tuple]:
+    """Key, subjects and events of the groups with over `limit` rows: one per `limit` at most."""
+    sizes = cells.groupBy(group).agg(
+        F.expr("sum(events + censored)"), F.sum("events"), F.count("*").alias("rows")
     )
-    estimates = []
-    for key, subjects, events, _ in large:
-        if events >= min_events:
-            fit = partial(fit_cox, cells.where(F.col(group) == key), covariates, collapse=False)
-            estimates += _estimates(fit, covariates, key, subjects, events)
-    small = cells.where(~F.col(group).isin([row[group] for row in large]))
-    fitted = small.groupBy(group).applyInArrow(fit_in_task, schema)
-    return fitted.unionByName(literal_table(spark, estimates, schema))
-
-
-def _estimates(
-    fit: Callable[[], CoxModel], covariates: Sequence[str], key: object, subjects: int, events: int
-) -> list[tuple]:
-    if not covariates:
-        return []
-    try:
-        model = fit()
-    except FitError:
-        return [(key, name, subjects, events, None, None) for name in covariates]
-    numbers = zip(covariates, model.coefficients, model.standard_errors, strict=True)
-    return [(key, name, subjects, events, coef, se) for name, coef, se in numbers]
+    return sizes.where(F.col("rows") > limit).drop("rows").collect()
 
 
 def cross_validate_cox(
@@ -92,13 +87,14 @@ def cross_validate_cox(
     """
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
+    spark, held_out = table.sparkSession, F.col(fold)
     cells, _ = counted_snapshot(tally(table, [fold, *covariates]))
-    held_out = F.col(fold)
-    models = [fit_cox(cells.where(held_out != number), covariates) for number in range(folds)]
+    fits = (partial(fit_cox, cells.where(held_out != n), covariates) for n in range(folds))
+    models = run_together(spark, *fits)
 
     everyone = sum(model.subjects for model in models) // (folds - 1)
     sizes = literal_table(
-        table.sparkSession,
+        spark,
         [(n, model.subjects, everyone - model.subjects) for n, model in enumerate(models)],
         f"{fold} int, train_rows bigint, test_rows bigint",
     )

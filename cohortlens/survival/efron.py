@@ -67,8 +67,9 @@ def partial_likelihood(data: TrainingData, beta: np.ndarray, powers: int = 1) ->
     with np.errstate(all="ignore"):
         onward = outline.onward(np.zeros((width, width)))
         sums = _terms(outline, onward, beta, profile.mean_time, powers)
-        later = {outline.time[i]: onward[i + 1] for i in np.flatnonzero(outline.lumped)}
-        if later:
+        lumps = np.flatnonzero(outline.lumped)
+        if len(lumps):
+            later = outline.time[lumps], onward[lumps + 1]
             sums += data.block_sum(partial(_inner_terms, profile, beta, later, powers))[:, 1:]
     return [Likelihood.unpack(row, len(beta)) for row in sums]
 
@@ -87,14 +88,18 @@ def _outline(profile: Profile, beta: np.ndarray, lump: bool, block: np.ndarray)
 
 
 def _inner_terms(
-    profile: Profile, beta: np.ndarray, later: dict, powers: int, block: np.ndarray
+    profile: Profile, beta: np.ndarray, later: tuple, powers: int, block: np.ndarray
 ) -> np.ndarray:
-    """Second pass: the terms of the block's inner times, latest first, keyed by power."""
+    """Second pass: the terms of the block's inner times, latest first, keyed by power.
+
+    `later` holds the first inner time of every block, and the moments of all that outlast them.
+    """
     size = len(beta)
     sums = np.zeros((powers, 1 + size + size**2))
     inner = block[_inner_rows(block)]
     if len(inner):
-        beyond = later[inner[0, 0]]
+        first_times, outlasting = later
+        beyond = outlasting[np.searchsorted(first_times, inner[0, 0])]
         starts = _time_starts(inner[:, 0])[:: max(_CHUNK_BUDGET // (size + 1) ** 2, 1)]
         for chunk in reversed(np.split(inner, starts[1:])):
             with np.errstate(all="ignore"):

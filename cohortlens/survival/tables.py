@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.names import ColumnOrName, column, quoted
+from cohortlens.operators.cells import by_position, cells
+
+OUTCOME = ("time", "events", "censored")
 
 
 def survival_table(rows: DataFrame, duration: str, event: str, *others: ColumnOrName) -> DataFrame:
@@ -39,5 +42,7 @@ def tally(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def by_factor(table: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Repeat the table for each text column as `factor` and `level`, to screen all in one scan."""
-    return table.unpivot(["time", "events", "censored"], list(factors), "factor", "level")
+    """Count the table by each of several columns, as `factor` and `level`, in one scan."""
+    counts = tally(cells(table, factors, "string", OUTCOME), ["column_position", "value"])
+    named = by_position(factors).alias("factor"), F.col("value").alias("level")
+    return counts.select(*named, *OUTCOME)

@@ -12,10 +12,7 @@ from cohortlens.plans.blocks import BlockSum, cached_blocks, single_block, to_ma
 from cohortlens.plans.ordered import slice_count
 from cohortlens.plans.storage import rows_per_task
 from cohortlens.survival.newton import FitError
-from cohortlens.survival.tables import tally
-
-# The leading columns of every block; the covariates follow.
-OUTCOME = ("time", "events", "censored")
+from cohortlens.survival.tables import OUTCOME, tally
 
 
 @dataclass(frozen=True)
@@ -96,41 +93,41 @@ def training_data(
     With more than `max_times` distinct times, the rows are partitioned into ranges of time.
     Otherwise they are packed where they lie, without a shuffle.
     """
-    spark = table.sparkSession
+    limit = rows_per_task(table.sparkSession)
     rows = model_columns(tally(table, covariates) if collapse else table, covariates)
     if collapse:
-        limit = rows_per_task(spark)
         cells = rows.limit(limit + 1).toArrow()
         if len(cells) <= limit:
             yield TrainingData.in_memory(to_matrix(cells), covariates)
             return
 
     profile, size, times = _measure(rows, covariates)
+    slices = slice_count(table.sparkSession, size)
     in_time_ranges = max_times is not None and times > max_times
     if in_time_ranges:
         # Further keys let a time that very many subjects share spread over several ranges.
         rows = (
             rows.selectExpr("*", "spark_partition_id() AS _origin")
-            .repartitionByRange(slice_count(spark, size), "time", "_origin")
+            .repartitionByRange(slices, "time", "_origin")
             .sortWithinPartitions("time")
             .drop("_origin")
         )
-    with cached_blocks(rows) as block_sum:
+    with cached_blocks(rows, max(limit, size // slices)) as block_sum:
         yield TrainingData(profile, block_sum, in_time_ranges)
 
 
 def _measure(rows: DataFrame, covariates: Sequence[str]) -> tuple[Profile, int, int]:
     """The profile, the number of rows and the rough number of distinct times, in one pass."""
     values = [f"double({quoted(name)})" for name in covariates]
-    mean = "sum({} * (events + censored)) / sum(events + censored)".format
+    weighted = (f"sum({value} * (events + censored))" for value in values)
     found = rows.selectExpr(
         "count(*) AS size",
-        "approx_count_distinct(time) AS times",
+        "approx_count_distinct(time, 0.2) AS times",
         "sum(events + censored) AS subjects",
         "sum(events) AS total_events",
         "min(time) AS min_time",
-        f"{mean('double(time)')} AS mean_time",
-        f"array({', '.join(map(mean, values))}) AS centre",
+        "sum(double(time) * (events + censored)) / sum(events + censored) AS mean_time",
+        f"array({', '.join(weighted)}) AS totals",
         f"array({', '.join(f'max({value}) - min({value})' for value in values)}) AS spread",
     ).first()
     profile = Profile(
@@ -139,7 +136,7 @@ def _measure(rows: DataFrame, covariates: Sequence[str]) -> tuple[Profile, int,
         events=found.total_events,
         min_time=found.min_time,
         mean_time=found.mean_time,
-        centre=np.array(found.centre, dtype=float),
+        centre=np.array(found.totals, dtype=float) / (found.subjects or 1),
         spread=np.array(found.spread, dtype=float),
     )
     return profile, found.size, found.times

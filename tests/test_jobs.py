@@ -144,7 +144,7 @@ def test_health_report(spark, run, export, tiny, tmp_path):
         assert classes == sorted(classes)
     assert "bmi: double" in (output / "schema.txt").read_text()
     assert (output / "observations.txt").read_text().count("Evidence: avg_") == 3
-    assert (output / "previews.txt").read_text().count("diabetes_012") == 3
+    assert (output / "previews.txt").read_text().count("diabetes_012") == 4
 
 
 @pytest.mark.parametrize("schema", [[], ["--schema", CHURN_SCHEMA]], ids=["inferred", "given"])

@@ -14,7 +14,7 @@ from cohortlens.courses import queries as courses
 from cohortlens.genes import queries as genes
 from cohortlens.plans.joins import join_lookup
 from cohortlens.plans.ordered import SLICE, OrderedTable
-from cohortlens.plans.sketches import approx_distinct, frequent_values
+from cohortlens.plans.sketches import approx_distinct_counts, frequent_values
 from cohortlens.plans.storage import run_folder, shared_folder
 from cohortlens.retail import check_sql as retail_sql
 from cohortlens.retail import queries as retail
@@ -50,7 +50,7 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, as_
     )
     lookup = spark.range(800).selectExpr("id % 400 AS k", "id AS label")
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
-        joined = join_lookup(facts, lookup, "k")
+        joined = join_lookup(facts, lookup, ["k"])
         assert_same_rows(joined, facts.join(lookup, "k"))
         assert largest_share(joined, F.spark_partition_id()) < 0.25
 
@@ -85,12 +85,15 @@ def test_shares_need_no_second_scan(spark, tiny, query):
     assert executed_plan(query(spark, tiny)).count("FileScan") == 1
 
 
-def test_frequent_values_among_very_many_rare_ones(spark):
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_frequent_values_among_very_many_rare_ones(spark, adaptive):
     shares = {-1: 0.3, -2: 0.01, -3: 0.0049}
     value = """CASE WHEN id % 10000 < 3000 THEN -1 WHEN id % 10000 < 3100 THEN -2
                     WHEN id % 10000 < 3149 THEN -3 ELSE id END AS v"""
     rows = spark.range(0, 400_000, 1, 16).selectExpr(value)
-    found = frequent_values(rows.union(rows.selectExpr("NULL")), "v", 0.01).collect()
+    spare_partitions = {"spark.sql.adaptive.enabled": adaptive, "spark.sql.shuffle.partitions": 50}
+    with settings(spark, spare_partitions):
+        found = frequent_values(rows.union(rows.selectExpr("NULL")), "v", 0.01).collect()
     assert {row.v for row in found} == {-1, -2}
     for row in found:
         assert 0 <= row.approx_rows - shares[row.v] * 400_000 <= 0.0025 * 400_000
@@ -98,9 +101,12 @@ def test_frequent_values_among_very_many_rare_ones(spark):
 
 def test_distinct_estimate_is_close_and_ignores_repeats_and_order(spark):
     rows = spark.range(300_000).selectExpr("string(id) AS v")
-    estimate = rows.coalesce(1).agg(approx_distinct("v")).first()[0]
-    assert estimate == pytest.approx(300_000, rel=0.03)
-    assert rows.union(rows).repartition(5).agg(approx_distinct("v")).first()[0] == estimate
+    once, twice = (
+        approx_distinct_counts(table, [], {"n": "v"}).first()
+        for table in (rows.coalesce(1), rows.union(rows).repartition(5))
+    )
+    assert once == (300_000, pytest.approx(300_000, rel=0.03))
+    assert twice == (600_000, once.n)
 
 
 def test_sketched_orders_are_exact_while_they_are_few(spark, awkward):
