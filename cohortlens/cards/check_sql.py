@@ -146,6 +146,16 @@ BILLING_DISAGREEMENTS = f"""
     WHERE b.n IS NULL OR t.n IS NULL OR b.total IS DISTINCT FROM t.total
 """
 
+DOUBLE_BOOKINGS = """
+    SELECT transaction_id, customer_id, transacted_at, count(*) OVER same AS bookings,
+           (bookings - 1) * price AS excess
+    FROM card_transactions WHERE transacted_at IS NOT NULL
+    WINDOW same AS (
+        PARTITION BY transacted_at, customer_id, card_id, station_id, product_id, amount, price
+    )
+    QUALIFY bookings > 1 AND transaction_id = min(transaction_id) OVER same
+"""
+
 TOP_PRODUCTS_BY_COUNTRY = """
     SELECT country,
            row_number() OVER (PARTITION BY country ORDER BY sum(amount) DESC, product_id)::INT

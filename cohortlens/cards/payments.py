@@ -46,6 +46,27 @@ def billing_disagreements(bills: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def double_bookings(payments: DataFrame) -> DataFrame:
+    """Payments that agree in everything but their id, which is a common cause of disagreements.
+
+    Each gets one row with its first id, its `bookings` and the `excess` that the repeats charge.
+    """
+    details = [name for name in payments.columns if name != "transaction_id"]
+    return (
+        payments.where("transacted_at IS NOT NULL")
+        .groupBy(*details)
+        .agg(F.min("transaction_id").alias("transaction_id"), F.count("*").alias("bookings"))
+        .where("bookings > 1")
+        .selectExpr(
+            "transaction_id",
+            "customer_id",
+            "transacted_at",
+            "bookings",
+            "(bookings - 1) * price AS excess",
+        )
+    )
+
+
 def top_products_by_country(
     payments: DataFrame, stations: DataFrame, products: DataFrame, k: int
 ) -> DataFrame:

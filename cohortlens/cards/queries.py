@@ -145,6 +145,11 @@ def billing_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     return payments.billing_disagreements(*tables)
 
 
+def double_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """The card payments that were booked more than once under different ids."""
+    return payments.double_bookings(load(spark, folder, "card_transactions"))
+
+
 def top_products_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """The five goods with the largest volume in each station country."""
     names = ("card_transactions", "gas_stations", "card_products")

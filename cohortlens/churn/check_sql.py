@@ -135,6 +135,15 @@ MEDIANS_BY_FACTOR = f"""
     UNION ALL SELECT 'all', 'all', * FROM ({MEDIAN_TENURE}) WHERE subjects > 0
 """
 
+MEAN_LIFETIMES_BY_FACTOR = f"""
+    SELECT factor, level, max(at_risk) AS subjects, sum(survival * months) AS restricted_mean
+    FROM (
+        SELECT *, lead(time, 1, 60) OVER (PARTITION BY factor, level ORDER BY time) - time AS months
+        FROM ({CURVES_BY_FACTOR}) WHERE time < 60
+    )
+    GROUP BY factor, level
+"""
+
 _HORIZONS = (6, 12, 24, 36, 60)
 
 RETENTION_BY_CONTRACT = f"""

@@ -76,6 +76,30 @@ def cox_concordance(counts: CohortCounts, model: CoxModel) -> DataFrame:
     return concordance(counts.from_zero.withColumn("risk", model.risk()), "risk")
 
 
+def cox_calibration(silver: DataFrame) -> DataFrame:
+    """For each fitted risk, the model's first-year retention beside Kaplan-Meier's and its band.
+
+    Concordance shows only that the model orders customers well. This shows whether its
+    probabilities can be taken at face value.
+    """
+    counts = CohortCounts(silver, COX)
+    model = fit_churn_cox(counts)
+    scored = counts.from_zero.withColumn("relative_hazard", F.exp(model.risk()))
+    curves = kaplan_meier(scored, ["relative_hazard"], also_at=[HORIZON_MONTHS], alpha=0.05)
+    first_year = model.baseline_hazard(counts.from_zero).where(F.col("time") <= HORIZON_MONTHS)
+    return with_group_values(
+        curves.where(F.col("time") == HORIZON_MONTHS),
+        {"baseline": F.sum("hazard")},
+        among=first_year,
+    ).selectExpr(
+        "relative_hazard",
+        "exp(-relative_hazard * coalesce(baseline, 0)) AS predicted",
+        "survival AS observed",
+        "ci_lower",
+        "ci_upper",
+    )
+
+
 def cross_validate(silver: DataFrame, folds: int = 4) -> DataFrame:
     """The Cox model's concordance on held-out folds.
 

@@ -84,7 +84,7 @@ def all_contracts_design_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generated_sql_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge four rewritings of "leavers by contract" against the trusted query."""
+    """Check four rewritings of "leavers by contract" against the trusted query."""
     return check_candidates(spark, TRUSTED_SQL, CANDIDATE_SQL, {TABLE: load(spark, folder, TABLE)})
 
 

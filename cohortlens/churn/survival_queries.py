@@ -17,7 +17,7 @@ from cohortlens.streaming.feeds import Feed
 from cohortlens.survival.concordance import concordance
 from cohortlens.survival.cox import check_proportional_hazards, fit_cox
 from cohortlens.survival.cox_groups import fit_cox_by_group
-from cohortlens.survival.kaplan_meier import kaplan_meier, median_survival
+from cohortlens.survival.kaplan_meier import kaplan_meier, median_survival, restricted_mean
 from cohortlens.survival.logrank import pairwise_logrank
 from cohortlens.survival.tables import by_factor
 
@@ -89,6 +89,12 @@ def medians_by_factor(spark: SparkSession, folder: str) -> DataFrame:
     return median_survival(curves, _LEVEL).withColumnRenamed("median", "median_tenure")
 
 
+def mean_lifetimes_by_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of their first 60 months customers stay, for every level of every factor."""
+    curves = kaplan_meier(by_factor(_cohort(spark, folder, *FACTORS), FACTORS), _LEVEL)
+    return restricted_mean(curves, max(HORIZONS), _LEVEL)
+
+
 def retention_by_contract(spark: SparkSession, folder: str) -> DataFrame:
     """Retention at fixed horizons for every contract type and internet service."""
     by = ["contract", "internet_service"]
@@ -157,6 +163,11 @@ def cox_baseline_hazard(spark: SparkSession, folder: str) -> DataFrame:
     return fit_churn_cox(counts).baseline_hazard(counts.from_zero)
 
 
+def cox_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against observed first-year retention, for each risk group of the Cox model."""
+    return models.cox_calibration(silver_table(spark, folder))
+
+
 def cox_wide_model(spark: SparkSession, folder: str) -> DataFrame:
     """A Cox model of all contracts on sixteen covariates, the monthly charge among them."""
     model = models.fit_wide_cox(load(spark, folder, TABLE))

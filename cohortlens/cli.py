@@ -141,7 +141,7 @@ def _add_feed(sub: ArgumentParser) -> None:
     sub.add_argument("source")
     sub.add_argument("output")
     sub.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-    sub.add_argument("--files-per-batch", type=int)
+    sub.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
     sub.add_argument("--interval", help="keep running, with a batch every '1 minute' or similar")
 
 

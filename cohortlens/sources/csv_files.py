@@ -76,7 +76,7 @@ def _reader(spark: SparkSession, path: str, multiline: bool | None) -> DataFrame
 
 
 def column_kinds(texts: DataFrame) -> DataFrame:
-    """Judge each text column by all of its values: `integer`, `double` or `string`.
+    """Classify each text column by all of its values: `integer`, `double` or `string`.
 
     Spark's own inference is looser, in that it takes `7d` or a padded number for a double.
     """

@@ -42,7 +42,7 @@ _CONVERSIONS = {
 
 @dataclass(frozen=True)
 class SqliteFile:
-    """A database file that all executors see at `path`, and that does not change while it is read."""
+    """A database file that all executors see at `path` and that nothing writes to meanwhile."""
 
     spark: SparkSession
     path: str

@@ -21,16 +21,15 @@ class Feed:
 
     path: str
     file_format: str = "parquet"
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     interval: str | None = None
 
     def read(self, spark: SparkSession, schema: str, multiline: bool = False) -> DataFrame:
         """The stream of rows, under a declared schema."""
         reader = spark.readStream.format(self.file_format).schema(schema)
+        reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if self.file_format == "csv":
             reader = reader.options(**DIALECT, multiLine=multiline)
-        if self.files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if is_file(spark, self.path):
             # Streams read folders and patterns only, so one file is named by a pattern.
             return reader.load(f"{self.path[:-1]}[{self.path[-1]}]")

@@ -71,3 +71,19 @@ def median_survival(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.sum("events").alias("events"),
         F.expr(f"min(time) FILTER (WHERE survival <= {_MEDIAN_LEVEL!r}D) AS median"),
     )
+
+
+def restricted_mean(curve: DataFrame, horizon: float, by: Sequence[str] = ()) -> DataFrame:
+    """Each curve's `subjects` and `restricted_mean`: the area under it from 0 to `horizon`.
+
+    Unlike the median, this exists for every curve. It is summed as the time that each drop of the
+    curve costs. A drop to 0 does not show its height, which is whatever the others left.
+    """
+    remaining = f"greatest({float(horizon)!r}D - time, 0)"
+    drop = "try_divide(survival * events, at_risk - events)"
+    lost = f"coalesce(sum({drop} * {remaining}), 0)"
+    lost_at_end = f"(1 - coalesce(sum({drop}), 0)) * max(if(survival = 0, {remaining}, 0))"
+    return curve.groupBy(*by).agg(
+        F.max("at_risk").alias("subjects"),
+        F.expr(f"{float(horizon)!r}D - {lost} - {lost_at_end} AS restricted_mean"),
+    )

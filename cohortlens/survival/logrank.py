@@ -6,7 +6,6 @@ and no grid of all groups by all times is built.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,17 +39,13 @@ def pairwise_logrank(table: DataFrame, group: str, by: Sequence[str] = ()) -> Da
     def sum_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _slice_sums(pa.Table.from_batches(batches), by)
 
+    pair = F.expr("least(own, rival) AS group_a"), F.expr("greatest(own, rival) AS group_b")
+    statistic = "try_divide(pow(sum(if(own < rival, score, -score)), 2), sum(variance))"
     return (
         cells.groupBy(SLICE, *by)
         .applyInArrow(sum_slice, schema)
-        .groupBy(
-            *by, F.expr("least(own, rival) AS group_a"), F.expr("greatest(own, rival) AS group_b")
-        )
-        .agg(
-            F.expr(
-                "try_divide(pow(sum(if(own < rival, score, -score)), 2), sum(variance))"
-            ).alias("test_statistic")
-        )
+        .groupBy(*by, *pair)
+        .agg(F.expr(statistic).alias("test_statistic"))
         .withColumns(significance("test_statistic"))
     )
 
@@ -89,7 +84,6 @@ def _slice_sums(cells: pa.Table, by: Sequence[str]) -> Iterator[pa.RecordBatch]:
     hit = np.flatnonzero(events)
     own, when, own_events = code[hit], time[hit], events[hit]
     own_at_risk = ended_before[edges[own + 1]] - ended_before[hit]
-    sum_by_group = partial(np.bincount, own, minlength=groups)
     keys = {name: pa.repeat(cells[name][0], groups - 1) for name in by}
 
     for rival in range(groups):
@@ -100,14 +94,15 @@ def _slice_sums(cells: pa.Table, by: Sequence[str]) -> Iterator[pa.RecordBatch]:
         both_events = own_events + events[nearest] * (time[nearest] == when)
         at_risk = own_at_risk + rival_at_risk
         score = own_events * rival_at_risk / at_risk
-        ties = (at_risk - both_events) / np.maximum(at_risk - 1, 1)
+        tie_correction = (at_risk - both_events) / np.maximum(at_risk - 1, 1)
+        variance = score * own_at_risk / at_risk * tie_correction
         others = np.arange(groups) != rival
         yield pa.record_batch(
             {
                 **keys,
                 "own": levels.dictionary.filter(others),
                 "rival": pa.repeat(levels.dictionary[rival], groups - 1),
-                "score": sum_by_group(score)[others].astype(float),
-                "variance": sum_by_group(score * ties * own_at_risk / at_risk)[others].astype(float),
+                "score": np.bincount(own, score, groups)[others].astype(float),
+                "variance": np.bincount(own, variance, groups)[others].astype(float),
             }
         )

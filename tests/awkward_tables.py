@@ -54,7 +54,7 @@ _TITLES = (
 )
 _RATINGS = (5.0, 4.35, 4.25, 4.26, 4.34, 4.949999999999999, 0.0, -1.0, nan, inf, -inf, None)
 _CREATED = (datetime(2018, 1, 1), datetime(2018, 1, 1, 0, 0, 0, 1), _SKIPPED_HOUR, None)
-_MONTHS = ("201301", "201312", "201312 ", "201300", "20131", "2013", "201305x", "abcd05", "", "+20105")
+_MONTHS = "201301|201312|201312 |201300|20131|2013|201305x|abcd05||+20105".split("|")
 _AMOUNTS = (1.005, 2.675, -0.005, 0.0049999, 1e12 + 0.01, -0.0, nan, inf, -inf, None)
 _CHARGES = ("1f", "0x1p3", "NaN", "Infinity", ".5", "5.", "+1e-2", "1e", "\t7", "7\n", "٣", "")
 _CALLS = ("RXV1*01", "RXV1,RXV2*01", "RXV1", " RXV1*02", "*01", ",RXV1", "", "😀*01", "\uffff", None)

@@ -97,8 +97,8 @@ def test_billing_year_compares_as_text(check):
 
 
 def test_month_number(check):
-    malformed = dict.fromkeys(["201313", "201300", "20131", "201305 ", "+20105", " 20105", "1e0005"])
-    check(dates.month_number("v"), {"201312": 24168, "201401": 24169} | malformed)
+    malformed = ["201313", "201300", "20131", "201305 ", "+20105", " 20105", "1e0005"]
+    check(dates.month_number("v"), {"201312": 24168, "201401": 24169} | dict.fromkeys(malformed))
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu"])

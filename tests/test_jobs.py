@@ -42,7 +42,15 @@ INTERVIEWING",4.26,2016-01-01T00:00:00Z,
 7,Interviews,4.35,soon,1
 '''
 INSTRUCTORS = "id,display_name,job_title\n1,Ada,Analyst\n2,Bo,Engineer\n"
-READS = "read_id,v_call,j_call\n1,V1*01,J1\n1,V1*01,J1\n2,V1,J1*02\n3,V2,J1\n4,,J1\n4,,J1\n5,V1,*01\n"
+READS = """read_id,v_call,j_call
+1,V1*01,J1
+1,V1*01,J1
+2,V1,J1*02
+3,V2,J1
+4,,J1
+4,,J1
+5,V1,*01
+"""
 
 
 @pytest.fixture
@@ -91,7 +99,8 @@ def test_flight_isolation_from_a_text_file(spark, file, run, tmp_path):
     assert result.first_lines == [lines[2], lines[6], lines[1], "", lines[4]]
     assert result.placed.rdd.getNumPartitions() == 4
 
-    shown = run("isolate-flights", source, "--hot-origin=BOS", "--partitions=2", "--output", tmp_path)
+    options = "--hot-origin=BOS", "--partitions=2", f"--output={tmp_path}"
+    shown = run("isolate-flights", source, *options)
     assert re.search(r"\|0 +\|1 +\|1 +\|\n\|1 +\|4 +\|0 ", shown)
     assert len(list(tmp_path.glob("placed/*.parquet"))) == 2
 
@@ -201,7 +210,8 @@ def test_order_report_and_cleaning(spark, run, export, tiny, tmp_path):
 
     run("report-orders", source, output)
     assert (output / "cleaning.txt").read_text().endswith(f": {rejected.count()}\n")
-    products = read_csv(spark, f"{output}/top_products", "stock_code string, units long, share double")
+    schema = "stock_code string, units bigint, share double"
+    products = read_csv(spark, f"{output}/top_products", schema)
     assert_matches_sql(products, retail_sql.TOP_PRODUCTS, tiny)
     for name in ("orders_by_hour", "orders_by_country"):
         assert sum(float(row["share"]) for row in records(output / name)) == pytest.approx(1)

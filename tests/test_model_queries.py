@@ -104,6 +104,18 @@ def test_cox_baseline_hazard(spark, awkward, cox):
     assert_same_rows(queries.cox_baseline_hazard(spark, awkward), expected, TOLERANCE)
 
 
+def test_cox_calibration(spark, awkward, cox):
+    _, subjects, beta, _, _ = cox
+    hazards = np.exp(risk_of(subjects, beta))
+    baseline = textbook.cumulative_hazard(subjects, beta, 12)
+    expected = [
+        (hazard, math.exp(-hazard * baseline), textbook.survival(subjects[hazards == hazard], 12))
+        for hazard in np.unique(hazards)
+    ]
+    calibration = queries.cox_calibration(spark, awkward).drop("ci_lower", "ci_upper")
+    assert_same_rows(calibration, expected, TOLERANCE)
+
+
 def test_cox_cross_validation(spark, awkward, cox):
     ids, subjects, *_ = cox
     folds = np.array([int(hashlib.md5(key.encode()).hexdigest()[0], 16) % 4 for key in ids])

@@ -94,7 +94,7 @@ def test_one_hot_keeps_levels_apart_that_differ_only_in_case(spark):
     levels = ["answer_", "answer_Yes", "answer_Yes ", "answer_a.b`c", "answer_yes_2"]
     assert encoded.columns == ["id", *levels]
     in_order = sorted(answers[:-1])
-    expected = [(i, *(int(answer == level) for level in in_order)) for i, answer in enumerate(answers)]
+    expected = [(i, *(int(held == level) for level in in_order)) for i, held in enumerate(answers)]
     assert_same_rows(encoded, expected)
 
 

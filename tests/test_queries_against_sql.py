@@ -55,6 +55,7 @@ EXPECTED = SIZE_DEPENDENT | {
     cards.customer_totals: cards_sql.CUSTOMER_TOTALS,
     cards.customer_year_totals: cards_sql.CUSTOMER_YEAR_TOTALS,
     cards.customers_in_scope: cards_sql.CUSTOMERS_IN_SCOPE,
+    cards.double_bookings: cards_sql.DOUBLE_BOOKINGS,
     cards.foreign_key_check: cards_sql.FOREIGN_KEY_CHECK,
     cards.gaps_by_year_and_currency: cards_sql.GAPS_BY_YEAR_AND_CURRENCY,
     cards.long_gaps: cards_sql.LONG_GAPS,
@@ -139,6 +140,7 @@ EXPECTED = SIZE_DEPENDENT | {
     retail.written_clean_lines: retail_sql.CLEAN_LINES,
     survival.bands_by_gender: churn_sql.BANDS_BY_GENDER,
     survival.logrank_by_contract: churn_sql.LOGRANK_BY_CONTRACT,
+    survival.mean_lifetimes_by_factor: churn_sql.MEAN_LIFETIMES_BY_FACTOR,
     survival.median_tenure: churn_sql.MEDIAN_TENURE,
     survival.saved_retention_curve: churn_sql.RETENTION_CURVE,
 }

@@ -40,7 +40,8 @@ CARDS = {
 @pytest.mark.parametrize("byte_order_mark", [False, True])
 def test_any_text_survives_csv(spark, tmp_path, byte_order_mark):
     # Made-up titles from the characters that CSV is most likely to trip over.
-    chance, alphabet = random.Random(3), ["a", "é", "😀", "\ufeff", "\x00", "\x85", *' ,"\\\n\r\t#\'']
+    chance = random.Random(3)
+    alphabet = ["a", "é", "😀", "\ufeff", "\x00", "\x85", *' ,"\\\n\r\t#\'']
     titles = ["".join(chance.choices(alphabet, k=chance.randrange(6))) for _ in range(4000)]
     instant = datetime(1500, 2, 28, 2, 30, 0, 123_456)
     rows = [(title, 0.1 + 0.2, instant, title) for title in [*titles, None, "x" * 100_000]]

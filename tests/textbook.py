@@ -1,4 +1,4 @@
-"""The estimators written out subject by subject, slowly and plainly, to check the Spark versions."""
+"""The estimators written out slowly, subject by subject, to check the Spark versions."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
