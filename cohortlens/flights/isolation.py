@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from cohortlens.flights.lines import numbered_lines, origin
 from cohortlens.operators.groups import with_group_values
 from cohortlens.operators.placement import Placement, audit_partitions
-from cohortlens.plans.storage import snapshot
 
 HOT_ORIGIN = "ATL"
 PARTITIONS = 4
@@ -35,13 +34,11 @@ def plan_isolation(
     """
     if not 0 < min_share <= 1:
         raise ValueError(f"min_share must lie above 0 and up to 1, not {min_share}")
-    counts = snapshot(lines.groupBy(origin()).agg(F.count("*").alias("flights")))
-    hot = (
-        with_group_values(counts, {"total": F.sum("flights")})
-        .where("origin IS NOT NULL")
-        .where(f"flights * {min_share.denominator} >= total * {min_share.numerator}")
-        .collect()
+    counts = lines.groupBy(origin()).agg(F.count("*").alias("flights"))
+    frequent = with_group_values(counts, {"total": F.sum("flights")}).where(
+        f"flights * {min_share.denominator} >= total * {min_share.numerator}"
     )
+    hot = [row for row in frequent.collect() if row.origin is not None]
     reserved = {
         row.origin: math.ceil(Fraction(row.flights * shared, row.total)) if balanced else 1
         for row in sorted(hot, key=lambda row: (-row.flights, row.origin))

@@ -65,7 +65,7 @@ def indicator_legend(spark: SparkSession, indicators: Sequence[Indicator]) -> Da
     """The position, source column and level of each indicator."""
     entries = [(i, each.name, each.source, str(each.level)) for i, each in enumerate(indicators)]
     schema = "position int, indicator string, source_column string, level string"
-    return literal_table(spark, entries, schema)
+    return literal_table(spark, entries, schema).coalesce(1)
 
 
 def design_matrix(

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +45,13 @@ class Placement:
 
     def partition_id(self, key: ColumnOrName, spread: ColumnOrName) -> Column:
         """A row's partition. The integer `spread` picks among those open to its key, in turn."""
-        key, spread = column(key), column(spread)
-        choices, first = [], 0
-        for value, count in self.hot.items():
-            choices.append(F.when(key == value, F.pmod(spread, count) + first))
-            first += count
-        return F.coalesce(*choices, F.pmod(spread, self.shared) + first).cast("int")
+        *firsts, first_shared = accumulate(self.hot.values(), initial=0)
+        # The key's place among the hot ones counts from 1, which leaves 0 for the shared rows.
+        place = F.array_position(F.lit(list(self.hot)), column(key)) if self.hot else F.lit(0)
+        place = F.coalesce(place.cast("int"), F.lit(0))
+        first = F.get(F.lit([first_shared, *firsts]), place)
+        count = F.get(F.lit([self.shared, *self.hot.values()]), place)
+        return (first + F.pmod(column(spread), count)).cast("int")
 
     def apply(self, rows: DataFrame, key: ColumnOrName, spread: ColumnOrName) -> DataFrame:
         """Move rows to exactly their partitions. Hash partitioning would merge some of them."""

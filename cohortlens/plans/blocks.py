@@ -1,59 +1,67 @@
 """Repeated numeric passes over one table, as model fitting needs.
 
 The rows are packed once into Arrow blocks that stay cached on the executors. A pass applies a
-NumPy kernel to every block and adds up the results, so only sums ever leave the executors. A
-lost block is rebuilt from its lineage.
+NumPy kernel to every block and merges the results, so only sums and extremes ever leave the
+executors. A lost block is rebuilt from its lineage.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import partial
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-# Maps a block, sorted by its first column, to rows of sums whose first column is their key.
+# Maps a block, sorted by its first column, to rows of results whose first column is their key.
 Kernel = Callable[[np.ndarray], np.ndarray]
-# Applies a kernel to all blocks of a table and returns the total for each key, in key order.
-BlockSum = Callable[[Kernel], np.ndarray]
 
 # With more tasks than this, their results are merged by a shuffle before they are collected.
 MAX_COLLECTED_TASKS = 16
-_SUMS_SCHEMA = "key double, sums binary"
+_RESULTS = "key double, result binary"
 
 
-def to_matrix(table: pa.Table) -> np.ndarray:
-    """Numeric or boolean Arrow columns as one matrix of doubles."""
-    matrix = np.empty(table.shape, order="F")
-    for index, values in enumerate(table.columns):
-        matrix[:, index] = values.to_numpy()
-    return matrix
+class Blocks(Protocol):
+    """A numeric table, held in blocks of rows."""
+
+    def reduce(self, kernel: Kernel, merge: np.ufunc = np.add) -> np.ndarray:
+        """Apply the kernel to all blocks and merge its results: one row per key, in key order."""
+
+
+class SingleBlock:
+    """A table that has been checked to be small enough for one block in memory."""
+
+    def __init__(self, table: pa.Table) -> None:
+        self._block = _to_matrix(_sorted(table))
+
+    def reduce(self, kernel: Kernel, merge: np.ufunc = np.add) -> np.ndarray:
+        return _merge_by_key(merge, [kernel(self._block)] if len(self._block) else [])
+
 
+@dataclass(frozen=True)
+class _CachedBlocks:
+    packed: DataFrame
+    tasks: int
 
-def single_block(matrix: np.ndarray) -> BlockSum:
-    """Passes over a table that is small enough to be one block in memory."""
-    block = np.asfortranarray(matrix[np.argsort(matrix[:, 0], kind="stable")])
-    return lambda kernel: kernel(block)
+    def reduce(self, kernel: Kernel, merge: np.ufunc = np.add) -> np.ndarray:
+        results = self.packed.mapInArrow(partial(_apply, kernel, merge), _RESULTS)
+        if self.tasks > MAX_COLLECTED_TASKS:
+            results = results.repartition("key").mapInArrow(partial(_gather, merge), _RESULTS)
+        return _merge_by_key(merge, [np.frombuffer(row.result)[None] for row in results.collect()])
 
 
 @contextmanager
-def cached_blocks(rows: DataFrame, block_rows: int) -> Iterator[BlockSum]:
-    """Pack numeric rows into cached blocks for the length of a `with` statement."""
-    blocks = rows.mapInArrow(partial(_pack, block_rows), "block binary")
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+def cached_blocks(rows: DataFrame, block_rows: int) -> Iterator[Blocks]:
+    """Pack numeric or boolean columns into cached blocks for the length of a `with` statement."""
+    packed = rows.mapInArrow(partial(_pack, block_rows), "block binary")
+    packed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield partial(_sum_blocks, blocks, blocks.rdd.getNumPartitions())
+        yield _CachedBlocks(packed, packed.rdd.getNumPartitions())
     finally:
-        blocks.unpersist()
-
-
-def _sum_blocks(blocks: DataFrame, tasks: int, kernel: Kernel) -> np.ndarray:
-    sums = blocks.mapInArrow(partial(_apply, kernel), _SUMS_SCHEMA)
-    if tasks > MAX_COLLECTED_TASKS:
-        sums = sums.repartition("key").mapInArrow(_merge, _SUMS_SCHEMA)
-    return _add_by_key(np.stack([np.frombuffer(row.sums) for row in sums.collect()]))
+        packed.unpersist()
 
 
 def _pack(block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,41 +69,55 @@ def _pack(block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in batches:
         pending.append(batch)
         if sum(map(len, pending)) >= block_rows:
-            yield _to_block(pending)
+            yield _serialise(pending)
             pending = []
     if pending:
-        yield _to_block(pending)
+        yield _serialise(pending)
 
 
-def _to_block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    table = pa.Table.from_batches(batches)
+def _serialise(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table.sort_by(table.column_names[0]))
+    with pa.ipc.new_stream(sink, batches[0].schema) as writer:
+        writer.write_table(_sorted(pa.Table.from_batches(batches)))
     return pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
 
 
-def _apply(kernel: Kernel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sorted(table: pa.Table) -> pa.Table:
+    return table.combine_chunks().sort_by(table.column_names[0])
+
+
+def _to_matrix(table: pa.Table) -> np.ndarray:
+    matrix = np.empty(table.shape, order="F")
+    for index, values in enumerate(table.columns):
+        matrix[:, index] = values.to_numpy()
+    return matrix
+
+
+def _apply(
+    kernel: Kernel, merge: np.ufunc, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     packed = (block.as_buffer() for batch in batches for block in batch["block"])
-    return _total(kernel(to_matrix(pa.ipc.open_stream(block).read_all())) for block in packed)
+    blocks = (_to_matrix(pa.ipc.open_stream(block).read_all()) for block in packed)
+    return _task_result(merge, map(kernel, blocks))
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _total(
-        np.stack([np.frombuffer(sums) for sums in batch["sums"].to_pylist()]) for batch in batches
-    )
+def _gather(merge: np.ufunc, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    packed = (batch["result"].to_pylist() for batch in batches)
+    return _task_result(merge, (np.stack([np.frombuffer(row) for row in rows]) for rows in packed))
 
 
-def _total(results: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    results = iter(results)
-    first = next(results, None)
-    if first is not None:
-        total = reduce(_add_by_key, results, _add_by_key(first))
-        yield pa.record_batch({"key": total[:, 0], "sums": [row.tobytes() for row in total]})
+def _task_result(merge: np.ufunc, results: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    so_far: list[np.ndarray] = []
+    for result in results:
+        so_far = [_merge_by_key(merge, [*so_far, result])]
+    for rows in so_far:
+        yield pa.record_batch({"key": rows[:, 0], "result": [row.tobytes() for row in rows]})
 
 
-def _add_by_key(*parts: np.ndarray) -> np.ndarray:
-    rows = np.concatenate(parts)
+def _merge_by_key(merge: np.ufunc, results: list[np.ndarray]) -> np.ndarray:
+    if not results:
+        return np.empty((0, 1))
+    rows = np.concatenate(results)
     rows = rows[np.argsort(rows[:, 0], kind="stable")]
     keys, starts = np.unique(rows[:, 0], return_index=True)
-    return np.column_stack([keys, np.add.reduceat(rows[:, 1:], starts)])
+    return np.column_stack([keys, merge.reduceat(rows[:, 1:], starts)])

@@ -10,7 +10,7 @@ from cohortlens.functions.names import ColumnOrName
 from cohortlens.operators.cleaning import CleaningRules
 from cohortlens.plans.overlap import run_together
 from cohortlens.plans.storage import counted_snapshot
-from cohortlens.retail.orders import REMOVED, RULES, SCHEMA, section_report, section_totals
+from cohortlens.retail.orders import RULES, SCHEMA, removed_lines, section_report, section_totals
 from cohortlens.sources.csv_files import write_csv
 from cohortlens.sources.files import write_text
 from cohortlens.sources.tables import read_export, write_table
@@ -62,7 +62,7 @@ def report_orders(
     totals, _ = counted_snapshot(section_totals(read_export(spark, source, SCHEMA), rules))
 
     def count_removed() -> int:
-        removed = totals.where(F.col("section") == REMOVED).agg(F.sum("total")).first()[0] or 0
+        removed = removed_lines(totals)
         log.info("Cleaning removed %d lines", removed)
         write_text(spark, f"{output}/cleaning.txt", f"Lines removed by cleaning: {removed}\n")
         return removed

@@ -20,47 +20,53 @@ RULES = CleaningRules(
     required=("invoice_no", "stock_code", "invoice_date"), positive=("quantity", "unit_price")
 )
 MIDDAY_HOURS = (10, 14)
-
-# What a line contributes to each section: its label, the order to count once, the units to add.
+# The sections of the order report, and the columns by which each one first groups the lines.
 SECTIONS = {
-    "hour": ("lpad(string(hour(invoice_date)), 2, '0')", "invoice_no", "0"),
-    "country": ("country", "invoice_no", "0"),
-    "product": ("stock_code", "NULL", "quantity"),
+    "hour": ("hour", "invoice_no"),
+    "country": ("country", "invoice_no"),
+    "product": ("stock_code",),
 }
-REMOVED = "removed"
 
 
 def section_totals(
     lines: DataFrame, rules: CleaningRules = RULES, sections: tuple[str, ...] = tuple(SECTIONS)
 ) -> DataFrame:
-    """Clean raw lines and total them by `section` and `label`, all in one scan.
+    """Total raw lines by `section`, `label` and whether they are `clean`, all in one scan.
 
     `total` is the number of distinct orders for an hour or a country, and the units for a product.
-    One more section, `REMOVED`, counts the lines that cleaning rejects.
+    `lines` counts the lines, each of which is in every section once.
     """
-
-    def entry(section: str, label: str, order: str, units: str) -> str:
-        return (
-            f"struct('{section}' AS section, string({label}) AS label, "
-            f"string({order}) AS counted_order, bigint({units}) AS units)"
-        )
-
-    if_clean = F.expr(f"array({', '.join(entry(name, *SECTIONS[name]) for name in sections)})")
-    if_rejected = F.expr(f"array({entry(REMOVED, 'NULL', 'NULL', '1')})")
+    clean = passes_all(rules.checks()).eqNullSafe(True)
+    sets = [["clean", *SECTIONS[name]] for name in sections]
+    section = "if(grouping(hour) = 0, 'hour', if(grouping(country) = 0, 'country', 'product'))"
+    label = "coalesce(lpad(string(hour), 2, '0'), country, stock_code)"
     return (
-        lines.select(F.inline(F.when(passes_all(rules.checks()), if_clean).otherwise(if_rejected)))
-        .groupBy("section", "label", "counted_order")
-        .agg(F.sum("units").alias("units"))
-        .groupBy("section", "label")
-        .agg(F.expr("count(counted_order) + sum(units) AS total"))
+        lines.withColumns({"clean": clean, "hour": F.hour("invoice_date")})
+        .groupingSets(sets, "clean", "hour", "country", "stock_code", "invoice_no")
+        .agg(
+            F.expr(section).alias("section"),
+            F.sum("quantity").alias("units"),
+            F.count("*").alias("lines"),
+        )
+        .groupBy("section", F.expr(label).alias("label"), "clean")
+        .agg(
+            F.expr("if(section = 'product', sum(units), count(invoice_no)) AS total"),
+            F.sum("lines").alias("lines"),
+        )
     )
 
 
 def section_report(totals: DataFrame, section: str, k: int | None = None) -> DataFrame:
-    """One section's rows, or its `k` largest, with their `share` of the whole section."""
-    rows = totals.where(F.col("section") == section)
-    listed = rows if k is None else top_k(rows, [F.desc("total"), "label"], k).drop("place")
-    return with_share(listed, "total", among=rows)
+    """One section's clean totals, or its `k` largest, with their `share` of the whole section."""
+    rows = totals.where(F.col("clean") & (F.col("section") == section))
+    listed = rows if k is None else top_k(rows, [F.desc("total"), "label"], k)
+    return with_share(listed, "total", among=rows).select("section", "label", "total", "share")
+
+
+def removed_lines(totals: DataFrame) -> int:
+    """How many lines cleaning removed."""
+    rejected = totals.where("NOT clean AND section = 'product'")
+    return rejected.agg(F.sum("lines")).first()[0] or 0
 
 
 def peak_hours_by_country(clean: DataFrame) -> DataFrame:

@@ -29,9 +29,7 @@ class Database:
 
     def table_names(self) -> list[str]:
         """The names of the database's own tables, in order."""
-        jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
-        settings = self.spark._jvm.PythonUtils.toScalaMap(self._options() | {"dbtable": "any"})
-        connection = self._dialect().createConnectionFactory(jdbc.JDBCOptions(settings)).apply(-1)
+        connection = self._connect()
         try:
             listing = connection.getMetaData().getTables(connection.getCatalog(), None, "%", None)
             names = []
@@ -85,11 +83,18 @@ class Database:
         query = f"SELECT min({key}) AS low_end, max({key}) AS high_end FROM {name}"
         return tuple(self._reader().option("query", query).load().first())
 
-    def _options(self) -> dict[str, str]:
-        return {"url": self.url, "driver": self.driver, **self.properties}
-
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(fetchsize=_FETCH_ROWS, **self._options())
+        options = {"url": self.url, "driver": self.driver, "fetchsize": _FETCH_ROWS}
+        return self.spark.read.format("jdbc").options(**{**options, **self.properties})
+
+    def _connect(self):
+        """A plain JDBC connection, since Spark's reader cannot list tables."""
+        java = self.spark._jvm.java
+        settings = java.util.Properties()
+        for key, value in self.properties.items():
+            settings.setProperty(key, value)
+        loaded = java.lang.Thread.currentThread().getContextClassLoader().loadClass(self.driver)
+        return loaded.newInstance().connect(self.url, settings)
 
     def _dialect(self):
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)

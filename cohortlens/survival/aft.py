@@ -104,7 +104,7 @@ def fit_log_logistic(
             raise FitError("a log-logistic model needs durations above 0")
 
         def evaluate(weights: np.ndarray) -> Likelihood:
-            sums = data.block_sum(partial(_block_likelihood, profile, weights))
+            sums = data.blocks.reduce(partial(_block_likelihood, profile, weights))
             return Likelihood.unpack(sums[0, 1:], size)
 
         return _to_model(profile, maximise(evaluate, np.eye(size)[-1], profile.events))

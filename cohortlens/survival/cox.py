@@ -12,7 +12,7 @@ from cohortlens.functions.distributions import significance
 from cohortlens.plans.joins import join_lookup
 from cohortlens.plans.literals import literal_table
 from cohortlens.plans.ordered import OrderedTable
-from cohortlens.survival.efron import max_collected_times, partial_likelihood
+from cohortlens.survival.efron import partial_likelihood
 from cohortlens.survival.newton import Likelihood, Optimum, is_singular, maximise
 from cohortlens.survival.summary import linear_predictor, wald_summary
 from cohortlens.survival.training import TrainingData, training_data
@@ -151,7 +151,7 @@ def _cox_data(
 ) -> AbstractContextManager[TrainingData]:
     if not covariates:
         raise ValueError("a Cox model needs at least one covariate")
-    return training_data(table, covariates, collapse, max_collected_times(len(covariates)))
+    return training_data(table, covariates, collapse, for_risk_sets=True)
 
 
 def _maximise(data: TrainingData) -> Optimum:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlens.plans.blocks import to_matrix
 from cohortlens.plans.literals import arrow_table, literal_table
 from cohortlens.plans.overlap import run_together
 from cohortlens.plans.storage import counted_snapshot, rows_per_task
@@ -49,7 +48,7 @@ def fit_cox_by_group(
 
     def fit_in_task(rows: pa.Table) -> pa.Table:
         def fit() -> CoxModel:
-            return solve_cox(TrainingData.in_memory(to_matrix(rows.drop(group)), covariates))
+            return solve_cox(TrainingData.in_memory(rows, covariates))
 
         events, censored = (pc.sum(rows[name]).as_py() for name in ("events", "censored"))
         key = rows[group][0].as_py()

@@ -16,10 +16,8 @@ from typing import NamedTuple
 import numpy as np
 
 from cohortlens.survival.newton import Likelihood
-from cohortlens.survival.training import Profile, TrainingData
+from cohortlens.survival.training import Layout, Profile, TrainingData
 
-# Up to this many numbers, the moments of all times are collected rather than left in ranges.
-_MOMENT_BUDGET = 200_000
 # How many numbers the moments of a block's inner times may take at once.
 _CHUNK_BUDGET = 2_000_000
 # Tied events beyond this many are summed in closed form.
@@ -50,28 +48,32 @@ class Moments(NamedTuple):
         return np.cumsum(ending[::-1], axis=0)[::-1]
 
 
-def max_collected_times(covariates: int) -> int:
-    """How many distinct times are few enough to collect the moments of each."""
-    return max(_MOMENT_BUDGET // (2 * (covariates + 1) ** 2), 1)
-
-
 def partial_likelihood(data: TrainingData, beta: np.ndarray, powers: int = 1) -> list[Likelihood]:
     """The likelihood at standardised coefficients `beta`, in one or two passes.
 
     Entry k of the result weights each event time's terms by its distance from the mean time to the
     power k. Entry 0 is the likelihood itself; the next two test for effects that change over time.
     """
+    if data.layout is Layout.ONE_BLOCK:
+        nobody = np.zeros((len(beta) + 1, len(beta) + 1))
+        sums = data.blocks.reduce(partial(_block_terms, data.profile, beta, powers, nobody))[:, 1:]
+    else:
+        sums = _terms_across_blocks(data, beta, powers)
+    return [Likelihood.unpack(row, len(beta)) for row in sums]
+
+
+def _terms_across_blocks(data: TrainingData, beta: np.ndarray, powers: int) -> np.ndarray:
     profile, width = data.profile, len(beta) + 1
-    reported = data.block_sum(partial(_outline, profile, beta, data.in_time_ranges))
-    outline = Moments.unpack(reported, width)
+    first_pass = partial(_outline, profile, beta, data.layout is Layout.TIME_RANGES)
+    outline = Moments.unpack(data.blocks.reduce(first_pass), width)
+    lumps = np.flatnonzero(outline.lumped)
     with np.errstate(all="ignore"):
         onward = outline.onward(np.zeros((width, width)))
         sums = _terms(outline, onward, beta, profile.mean_time, powers)
-        lumps = np.flatnonzero(outline.lumped)
         if len(lumps):
             later = outline.time[lumps], onward[lumps + 1]
-            sums += data.block_sum(partial(_inner_terms, profile, beta, later, powers))[:, 1:]
-    return [Likelihood.unpack(row, len(beta)) for row in sums]
+            sums += data.blocks.reduce(partial(_inner_terms, profile, beta, powers, *later))[:, 1:]
+    return sums
 
 
 def _outline(profile: Profile, beta: np.ndarray, lump: bool, block: np.ndarray) -> np.ndarray:
@@ -88,25 +90,32 @@ def _outline(profile: Profile, beta: np.ndarray, lump: bool, block: np.ndarray)
 
 
 def _inner_terms(
-    profile: Profile, beta: np.ndarray, later: tuple, powers: int, block: np.ndarray
+    profile: Profile,
+    beta: np.ndarray,
+    powers: int,
+    lump_times: np.ndarray,
+    beyond_lumps: np.ndarray,
+    block: np.ndarray,
 ) -> np.ndarray:
-    """Second pass: the terms of the block's inner times, latest first, keyed by power.
+    """Second pass: the terms of the block's inner times, given the moments beyond every lump."""
+    inner = block[_inner_rows(block)]
+    lump = np.searchsorted(lump_times, inner[0, 0]) if len(inner) else 0
+    return _block_terms(profile, beta, powers, beyond_lumps[lump], inner)
 
-    `later` holds the first inner time of every block, and the moments of all that outlast them.
-    """
+
+def _block_terms(
+    profile: Profile, beta: np.ndarray, powers: int, beyond: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
+    """The terms, keyed by power, of rows that share no time with any other block."""
     size = len(beta)
     sums = np.zeros((powers, 1 + size + size**2))
-    inner = block[_inner_rows(block)]
-    if len(inner):
-        first_times, outlasting = later
-        beyond = outlasting[np.searchsorted(first_times, inner[0, 0])]
-        starts = _time_starts(inner[:, 0])[:: max(_CHUNK_BUDGET // (size + 1) ** 2, 1)]
-        for chunk in reversed(np.split(inner, starts[1:])):
-            with np.errstate(all="ignore"):
-                moments = _moments(profile, beta, chunk)
-                onward = moments.onward(beyond)
-                sums += _terms(moments, onward, beta, profile.mean_time, powers)
-            beyond = onward[0]
+    starts = _time_starts(rows[:, 0])[:: max(_CHUNK_BUDGET // (size + 1) ** 2, 1)]
+    for stop, start in pairwise([len(rows), *starts[::-1]]):
+        with np.errstate(all="ignore"):
+            moments = _moments(profile, beta, rows[start:stop])
+            onward = moments.onward(beyond)
+            sums += _terms(moments, onward, beta, profile.mean_time, powers)
+        beyond = onward[0]
     return np.column_stack([np.arange(powers), sums])
 
 

@@ -58,7 +58,10 @@ def maximise(
         step *= min(1, max(reach, _FIRST_STEP_LIMIT) / length)
         parameters, current = _advance(evaluate, parameters, step, current.value)
         if is_singular(current.information, scale):
-            raise FitError("an estimate grows without bound: the data separate perfectly")
+            raise FitError(
+                "an estimate grows without bound: a covariate separates the outcomes perfectly, "
+                "or has an outlier millions of times beyond its other values"
+            )
     raise FitError(f"the fit did not converge in {MAX_STEPS} steps")
 
 

@@ -10,7 +10,10 @@ from cohortlens.functions.names import quoted
 
 
 def wald_summary(estimates: DataFrame, alpha: float = 0.05) -> DataFrame:
-    """Extend `coef` and `se` with their exponential, interval, z score and two-sided p-value."""
+    """Extend `coef` and `se` with their exponential, interval, z score and two-sided p-value.
+
+    The result has a row per parameter and is one partition, so it is saved as one file.
+    """
     labels = [name for name in estimates.columns if name not in ("coef", "se")]
     margin = f"{critical_value(alpha)}D * se"
     return (
@@ -28,6 +31,7 @@ def wald_summary(estimates: DataFrame, alpha: float = 0.05) -> DataFrame:
         )
         .withColumns(significance("chi_square"))
         .drop("chi_square")
+        .coalesce(1)
     )
 
 

@@ -1,41 +1,81 @@
-"""Getting a survival table ready for the repeated passes of a regression."""
+"""Getting a survival table ready for the repeated passes of a regression.
+
+The columns of a block are time, events and censored, followed by the covariates.
+"""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from enum import Enum, auto
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortlens.functions.names import quoted
-from cohortlens.plans.blocks import BlockSum, cached_blocks, single_block, to_matrix
+from cohortlens.plans.blocks import Blocks, SingleBlock, cached_blocks
 from cohortlens.plans.ordered import slice_count
 from cohortlens.plans.storage import rows_per_task
 from cohortlens.survival.newton import FitError
 from cohortlens.survival.tables import OUTCOME, tally
 
+# Distinct times are counted roughly, by how many of these slots their hashes fill.
+_TIME_SLOTS = 4096
+_FEW_TIMES = 400
+
+
+class Layout(Enum):
+    """How the rows of a table are divided into blocks."""
+
+    ONE_BLOCK = auto()
+    AS_READ = auto()
+    # Blocks overlap only at their first and last times.
+    TIME_RANGES = auto()
+
 
 @dataclass(frozen=True)
 class Profile:
-    """What a fit needs to know about its rows before the first pass."""
+    """What a fit needs to know about its rows before its first step."""
 
     covariates: tuple[str, ...]
+    rows: int
     subjects: int
     events: int
+    few_times: bool
     min_time: float
     mean_time: float
     centre: np.ndarray
     spread: np.ndarray
 
-    def __post_init__(self) -> None:
-        if not self.events:
+    @classmethod
+    def of(cls, blocks: Blocks, covariates: Sequence[str]) -> "Profile":
+        """Measure the rows, and raise `FitError` if it is plain that no model fits them."""
+        sums = blocks.reduce(_sums)
+        _, rows, subjects, events, *weighted = sums[0] if len(sums) else np.zeros(4)
+        if not events:
             raise FitError("there are no events to fit")
-        constant = [self.covariates[i] for i in np.flatnonzero(self.spread == 0)]
-        if constant:
-            raise FitError(f"constant covariates have no effect to estimate: {', '.join(constant)}")
-        infinite = [self.covariates[i] for i in np.flatnonzero(~np.isfinite(self.spread))]
-        if infinite:
-            raise FitError(f"covariates must be finite: {', '.join(infinite)}")
+        maxima = blocks.reduce(_maxima, np.maximum)[0, 1:]
+        highest, negated_lowest = maxima[_TIME_SLOTS:].reshape(2, -1)
+        spread = (highest + negated_lowest)[len(OUTCOME) :]
+        for fault, found in (
+            ("constant covariates have no effect to estimate", spread == 0),
+            ("covariates must be finite", ~np.isfinite(spread)),
+        ):
+            if found.any():
+                raise FitError(f"{fault}: {', '.join(np.array(covariates)[found])}")
+        means = np.array(weighted) / subjects
+        return cls(
+            covariates=tuple(covariates),
+            rows=int(rows),
+            subjects=int(subjects),
+            events=int(events),
+            few_times=maxima[:_TIME_SLOTS].sum() <= _FEW_TIMES,
+            min_time=-negated_lowest[0],
+            mean_time=means[0],
+            centre=means[len(OUTCOME) :],
+            spread=spread,
+        )
 
     def standardised(self, block: np.ndarray) -> np.ndarray:
         """A block's covariates, centred and scaled to a range of 1, behind a column of ones."""
@@ -47,96 +87,70 @@ class Profile:
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Rows ready for fitting. If `in_time_ranges`, blocks overlap only at their end times."""
+    """Rows ready for fitting."""
 
     profile: Profile
-    block_sum: BlockSum
-    in_time_ranges: bool = False
+    blocks: Blocks
+    layout: Layout
 
     @classmethod
-    def in_memory(cls, cells: np.ndarray, covariates: Sequence[str]) -> "TrainingData":
-        """Wrap a matrix of `OUTCOME` and covariates whose size has been checked."""
-        if not len(cells):
-            raise FitError("there are no events to fit")
-        time, events, censored = cells[:, : len(OUTCOME)].T
-        values, subjects = cells[:, len(OUTCOME) :], events + censored
-        with np.errstate(invalid="ignore"):
-            centre, spread = np.average(values, axis=0, weights=subjects), np.ptp(values, axis=0)
-        profile = Profile(
-            covariates=tuple(covariates),
-            subjects=int(subjects.sum()),
-            events=int(events.sum()),
-            min_time=time.min(),
-            mean_time=np.average(time, weights=subjects),
-            centre=centre,
-            spread=spread,
-        )
-        return cls(profile, single_block(cells))
+    def in_memory(cls, counts: pa.Table, covariates: Sequence[str]) -> "TrainingData":
+        """Wrap a table of counts whose size has been checked."""
+        block = SingleBlock(counts.select([*OUTCOME, *covariates]))
+        return cls(Profile.of(block, covariates), block, Layout.ONE_BLOCK)
 
 
 def model_columns(table: DataFrame, covariates: Sequence[str], *others: str) -> DataFrame:
-    """`OUTCOME`, the covariates and `others`, for rows where no covariate is null or NaN."""
+    """The columns of a block and `others`, for rows where no covariate is null or NaN."""
     names = [quoted(name) for name in covariates]
     return table.dropna(subset=names).select(*OUTCOME, *names, *others)
 
 
 @contextmanager
 def training_data(
-    table: DataFrame, covariates: Sequence[str], collapse: bool, max_times: int | None = None
+    table: DataFrame, covariates: Sequence[str], collapse: bool, for_risk_sets: bool = False
 ) -> Iterator[TrainingData]:
     """Hold a survival table in blocks for the length of a `with` statement.
 
     With `collapse`, subjects with equal time and covariates are counted first. Indicators leave
     a contingency table whose size does not depend on the number of subjects, and if it fits one
-    task, the passes need no further Spark jobs. Anything else is cached on the executors.
+    task, the passes need no further Spark jobs.
 
-    With more than `max_times` distinct times, the rows are partitioned into ranges of time.
-    Otherwise they are packed where they lie, without a shuffle.
+    Anything else is cached on the executors where it lies, in one scan and without a shuffle. Only
+    `for_risk_sets`, and with many distinct times, is it read again into ranges of time.
     """
     limit = rows_per_task(table.sparkSession)
     rows = model_columns(tally(table, covariates) if collapse else table, covariates)
-    if collapse:
-        cells = rows.limit(limit + 1).toArrow()
-        if len(cells) <= limit:
-            yield TrainingData.in_memory(to_matrix(cells), covariates)
+    if collapse and len(counts := rows.limit(limit + 1).toArrow()) <= limit:
+        yield TrainingData.in_memory(counts, covariates)
+        return
+
+    with cached_blocks(rows, limit) as blocks:
+        profile = Profile.of(blocks, covariates)
+        if profile.few_times or not for_risk_sets:
+            yield TrainingData(profile, blocks, Layout.AS_READ)
             return
 
-    profile, size, times = _measure(rows, covariates)
-    slices = slice_count(table.sparkSession, size)
-    in_time_ranges = max_times is not None and times > max_times
-    if in_time_ranges:
-        # Further keys let a time that very many subjects share spread over several ranges.
-        rows = (
-            rows.selectExpr("*", "spark_partition_id() AS _origin")
-            .repartitionByRange(slices, "time", "_origin")
-            .sortWithinPartitions("time")
-            .drop("_origin")
-        )
-    with cached_blocks(rows, max(limit, size // slices)) as block_sum:
-        yield TrainingData(profile, block_sum, in_time_ranges)
-
-
-def _measure(rows: DataFrame, covariates: Sequence[str]) -> tuple[Profile, int, int]:
-    """The profile, the number of rows and the rough number of distinct times, in one pass."""
-    values = [f"double({quoted(name)})" for name in covariates]
-    weighted = (f"sum({value} * (events + censored))" for value in values)
-    found = rows.selectExpr(
-        "count(*) AS size",
-        "approx_count_distinct(time, 0.2) AS times",
-        "sum(events + censored) AS subjects",
-        "sum(events) AS total_events",
-        "min(time) AS min_time",
-        "sum(double(time) * (events + censored)) / sum(events + censored) AS mean_time",
-        f"array({', '.join(weighted)}) AS totals",
-        f"array({', '.join(f'max({value}) - min({value})' for value in values)}) AS spread",
-    ).first()
-    profile = Profile(
-        covariates=tuple(covariates),
-        subjects=found.subjects,
-        events=found.total_events,
-        min_time=found.min_time,
-        mean_time=found.mean_time,
-        centre=np.array(found.totals, dtype=float) / (found.subjects or 1),
-        spread=np.array(found.spread, dtype=float),
+    slices = slice_count(table.sparkSession, profile.rows)
+    # The second key lets a time that very many subjects share spread over several ranges.
+    ranges = (
+        rows.selectExpr("*", "spark_partition_id() AS _origin")
+        .repartitionByRange(slices, "time", "_origin")
+        .sortWithinPartitions("time")
+        .drop("_origin")
     )
-    return profile, found.size, found.times
+    with cached_blocks(ranges, max(limit, profile.rows // slices)) as blocks:
+        yield TrainingData(profile, blocks, Layout.TIME_RANGES if slices > 1 else Layout.ONE_BLOCK)
+
+
+def _sums(block: np.ndarray) -> np.ndarray:
+    _, events, censored = block[:, : len(OUTCOME)].T
+    subjects = events + censored
+    with np.errstate(invalid="ignore"):
+        return np.array([[0, len(block), subjects.sum(), events.sum(), *(subjects @ block)]])
+
+
+def _maxima(block: np.ndarray) -> np.ndarray:
+    slots = np.zeros(_TIME_SLOTS)
+    slots[pd.util.hash_array(np.unique(block[:, 0])) % _TIME_SLOTS] = 1
+    return np.concatenate([[0], slots, block.max(axis=0), -block.min(axis=0)])[None]

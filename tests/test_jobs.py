@@ -180,6 +180,7 @@ def test_churn_study(spark, run, export, tiny, tmp_path, schema):
     }.items():
         assert_matches_sql(read_csv(spark, str(output / name)), sql, exported)
     assert [len(records(output / name)) for name in ("cox_summary", "aft_summary")] == [4, 11]
+    assert len(list(output.glob("*_summary/*.csv"))) == 2
 
 
 def test_churn_study_writes_nothing_without_a_fit(spark, tiny, tmp_path):

@@ -1,8 +1,10 @@
 """What keeps the work spread out: slices, salted joins, sketches, pushdown and shared storage."""
 
 import re
+import threading
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,10 +14,12 @@ from cohortlens.cards import queries as cards
 from cohortlens.churn import queries as churn
 from cohortlens.courses import queries as courses
 from cohortlens.genes import queries as genes
+from cohortlens.plans.blocks import cached_blocks
 from cohortlens.plans.joins import join_lookup
 from cohortlens.plans.ordered import SLICE, OrderedTable
+from cohortlens.plans.overlap import run_together
 from cohortlens.plans.sketches import approx_distinct_counts, frequent_values
-from cohortlens.plans.storage import run_folder, shared_folder
+from cohortlens.plans.storage import run_folder, shared_folder, snapshot
 from cohortlens.retail import check_sql as retail_sql
 from cohortlens.retail import queries as retail
 from cohortlens.retail.orders import RULES
@@ -141,6 +145,40 @@ def test_segment_quantiles_are_real_totals_near_their_rank(spark, small):
         assert min(abs(p - row.quantile * len(ordered)) for p in places) <= 0.005 * len(ordered) + 1
 
 
+def test_blocks_are_rebuilt_when_the_executors_lose_them(spark):
+    def total(block):
+        return np.array([[0, block.sum()]])
+
+    with cached_blocks(spark.range(1000).repartitionByRange(5, "id"), 100) as blocks:
+        assert blocks.reduce(total).tolist() == [[0, 499_500]]
+        (cached,) = spark.sparkContext._jsc.getPersistentRDDs()
+        spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master().removeRdd(cached, True)
+        assert blocks.reduce(total).tolist() == [[0, 499_500]]
+
+
+def test_a_snapshot_depends_on_the_shared_folder_alone(spark):
+    lineage = snapshot(spark.range(100).distinct())._jdf.queryExecution().toRdd().toDebugString()
+    assert "ReliableCheckpointRDD" in lineage
+    assert "Shuffled" not in lineage
+
+
+def test_steps_run_together_in_the_callers_job_group(spark):
+    context, meeting = spark.sparkContext, threading.Barrier(2, timeout=30)
+
+    def meet(name):
+        meeting.wait()
+        return name, context.getLocalProperty("spark.jobGroup.id")
+
+    context.setLocalProperty("spark.jobGroup.id", "report")
+    try:
+        results = run_together(spark, lambda: meet("a"), lambda: meet("b"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert results == [("a", "report"), ("b", "report")]
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, lambda: 1, lambda: 1 / 0)
+
+
 def session_on(master, folder):
     """Stands in for a session on which no checkpoint folder has been used yet."""
     used = []

@@ -16,7 +16,7 @@ from cohortlens.plans.literals import literal_table
 from cohortlens.sources.csv_files import column_kinds, read_csv, read_csv_as_text, write_csv
 from cohortlens.sources.database import Database
 from cohortlens.sources.sqlite_file import SqliteFile
-from cohortlens.sources.tables import TableFolder
+from cohortlens.sources.tables import TableFolder, write_table
 from cohortlens.sources.text_files import read_data_lines
 from tests.helpers import assert_same_rows, executed_plan, settings
 
@@ -63,6 +63,16 @@ def test_csv_files_are_written_in_order(spark, tmp_path):
     assert lines == [str(number) for number in range(500)]
 
 
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_an_output_never_replaces_other_files(spark, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_a_file_without_line_breaks_in_values_is_split_among_tasks(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,text\n" + '1,"a,""b"""\n' * 1000)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):

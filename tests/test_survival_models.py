@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cohortlens.plans import blocks
-from cohortlens.survival import efron
+from cohortlens.survival import efron, training
 from cohortlens.survival.aft import fit_log_logistic
 from cohortlens.survival.cox import check_proportional_hazards, fit_cox
 from cohortlens.survival.cox_groups import cross_validate_cox, fit_cox_by_group
@@ -25,7 +25,7 @@ either_way = pytest.mark.parametrize("collapse", [True, False])
 @pytest.fixture
 def in_time_ranges(as_if_large, monkeypatch):
     """Treat even a few distinct times as too many to collect."""
-    monkeypatch.setattr(efron, "_MOMENT_BUDGET", 1)
+    monkeypatch.setattr(training, "_FEW_TIMES", 0)
     monkeypatch.setattr(efron, "_CHUNK_BUDGET", 100)
 
 
