@@ -1,8 +1,8 @@
 """DuckDB SQL that states what each card query returns. The tests compare the two."""
 
 from cohortlens.cards.queries import CARD_TABLES, FOREIGN_KEYS
-from cohortlens.inventory.check_sql import columns_of
-from cohortlens.survival.check_sql import curves_of
+from cohortlens.inventory.expected_sql import columns_of
+from cohortlens.survival.expected_sql import curves_of
 
 _CENTS = "if(isfinite({0}), {0}, NULL)::VARCHAR::DECIMAL(38, 2)"
 _CONSUMED = f"sum({_CENTS.format('consumption')})"

@@ -13,7 +13,7 @@ from cohortlens.functions.names import snake_case
 from cohortlens.operators.profiling import column_profile
 from cohortlens.plans.literals import literal_table
 from cohortlens.plans.overlap import run_together
-from cohortlens.plans.storage import counted_snapshot
+from cohortlens.plans.storage import summary_snapshot
 from cohortlens.sources.tables import TableSource
 
 log = logging.getLogger(__name__)
@@ -86,7 +86,7 @@ def report_gaps(tables: CardTables, scope: Scope) -> GapReport:
     spark = bills.sparkSession
     wide = gaps.wide_gaps_from_sql(bills, customers, scope)
     consumers = gaps.lowest_consumers(customer_totals(bills, customers, scope))
-    (lowest, _), from_sql = run_together(spark, lambda: counted_snapshot(consumers), wide.first)
+    lowest, from_sql = run_together(spark, lambda: summary_snapshot(consumers), wide.first)
     if (computed := gaps.wide_gaps(lowest).first()) != from_sql:
         raise RuntimeError(f"the gaps are {computed}, but from SQL they are {from_sql}")
 

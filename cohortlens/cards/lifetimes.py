@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import month_number
 from cohortlens.operators.groups import with_group_values
-from cohortlens.plans.storage import snapshot
+from cohortlens.plans.storage import summary_snapshot
 
 
 def account_lifetimes(bills: DataFrame, customers: DataFrame, idle_months: int = 3) -> DataFrame:
@@ -24,7 +24,7 @@ def account_lifetimes(bills: DataFrame, customers: DataFrame, idle_months: int =
         .agg(F.count("*").alias("accounts"))
     )
     ended = f"latest - last_month >= {idle_months:d}"
-    return with_group_values(snapshot(spans), {"latest": F.max("last_month")}).selectExpr(
+    return with_group_values(summary_snapshot(spans), {"latest": F.max("last_month")}).selectExpr(
         "segment",
         "last_month - first_month + 1 AS time",
         f"if({ended}, accounts, 0) AS events",

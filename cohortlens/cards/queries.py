@@ -101,12 +101,12 @@ def long_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wide_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The gaps of 2013 as one row."""
+    """The segment gaps of 2013 as one row."""
     return gaps.wide_gaps(gaps.lowest_consumers(_totals(spark, folder)))
 
 
 def wide_gaps_from_sql(spark: SparkSession, folder: str) -> DataFrame:
-    """The gaps of 2013 as one row, answered from SQL text over named tables."""
+    """The segment gaps of 2013 as one row, answered from SQL text over named tables."""
     return gaps.wide_gaps_from_sql(*_accounts(spark, folder), Scope())
 
 

@@ -5,7 +5,7 @@ Fitted models cannot be stated in SQL; the tests check them against plain NumPy
 
 from cohortlens.churn.cohort import FACTORS
 from cohortlens.churn.job import ENCODED_COLUMNS
-from cohortlens.survival.check_sql import concordance_of, curves_of, logrank_of, medians_of
+from cohortlens.survival.expected_sql import concordance_of, curves_of, logrank_of, medians_of
 
 _CODE = "CASE churn WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END"
 _CHARGES = r"""

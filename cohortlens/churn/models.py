@@ -12,7 +12,7 @@ from cohortlens.functions.names import quoted
 from cohortlens.functions.numbers import finite
 from cohortlens.operators.encoding import Indicator
 from cohortlens.operators.groups import with_group_values
-from cohortlens.plans.storage import counted_snapshot
+from cohortlens.plans.storage import summary_snapshot
 from cohortlens.survival.aft import LogLogisticModel, fit_log_logistic
 from cohortlens.survival.concordance import concordance
 from cohortlens.survival.cox import CoxModel, fit_cox
@@ -35,7 +35,7 @@ class CohortCounts:
         counts = silver.groupBy(F.col("tenure").alias("time"), *flags(indicators), *others).agg(
             F.sum("churn").alias("events"), F.expr("sum(1 - churn) AS censored")
         )
-        self._counts, _ = counted_snapshot(counts)
+        self._counts = summary_snapshot(counts)
 
     @property
     def from_zero(self) -> DataFrame:

@@ -1,12 +1,13 @@
 """Cohort, segment and time-to-event analysis on Spark: one command per job."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.analyses import ready_made
 from cohortlens.cards import job as cards
 from cohortlens.cards.consumption import Scope
 from cohortlens.cards.stream import maintain_yearly_totals
@@ -115,6 +116,14 @@ def build_parser() -> ArgumentParser:
     _add_feed(sub)
     _add_course_filter(sub)
     sub.add_argument("--instructors", required=True)
+
+    analyses = ready_made()
+    sub = command("analyse", _analyse)
+    sub.add_argument("name", choices=analyses, metavar="name", help="one of those listed below")
+    sub.add_argument("folder", help="where the <table>.parquet tables are")
+    sub.add_argument("--output", help="write the whole result here as Parquet")
+    sub.formatter_class = RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}: {f.__doc__.splitlines()[0]}" for name, f in analyses.items())
     return parser
 
 
@@ -238,6 +247,12 @@ def _watch_courses(spark: SparkSession, options: Namespace) -> None:
     _show(publish_matches(spark, feed, instructors, output, options.keyword, options.cut_off))
 
 
+def _analyse(spark: SparkSession, options: Namespace) -> None:
+    """Run one ready-made analysis on a folder of tables."""
+    result = ready_made()[options.name](spark, options.folder)
+    _show(write_table(result, options.output) if options.output else result)
+
+
 def _card_source(spark: SparkSession, options: Namespace) -> TableSource:
     if options.source.startswith("jdbc:"):
         if not options.jdbc_driver:

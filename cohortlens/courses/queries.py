@@ -92,7 +92,7 @@ def top_instructor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_instructor_from_sql(spark: SparkSession, folder: str) -> DataFrame:
-    """The same question, asked in SQL of the view `joined_courses`."""
+    """Who teaches the best recent Spark course, asked in SQL of the view `joined_courses`."""
     views = {"joined_courses": joined_courses(spark, folder)}
     return run_sql(
         spark, search.TOP_INSTRUCTOR_SQL, views, keyword=search.KEYWORD, cut_off=search.CUT_OFF

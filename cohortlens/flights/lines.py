@@ -10,7 +10,7 @@ from cohortlens.functions.text import matches_fully, split_field
 from cohortlens.operators.cleaning import first_failure
 from cohortlens.operators.groups import with_share
 from cohortlens.operators.numbering import number_by_position
-from cohortlens.plans.storage import snapshot
+from cohortlens.plans.storage import summary_snapshot
 from cohortlens.sources.tables import is_parquet
 from cohortlens.sources.text_files import read_data_lines
 
@@ -92,6 +92,6 @@ def delay_by_origin(lines: DataFrame) -> DataFrame:
             F.max("delay").alias("max_delay"),
         )
     )
-    return with_share(snapshot(origins), "flights").select(
+    return with_share(summary_snapshot(origins), "flights").select(
         "origin", "flights", "share", "known_delays", "avg_delay", "max_delay"
     )

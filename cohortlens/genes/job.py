@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.genes.pairs import HAS_BOTH_GENES, pair_counts, top_pairs
-from cohortlens.plans.storage import counted_snapshot
+from cohortlens.plans.storage import summary_snapshot
 from cohortlens.sources.tables import read_export
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ class PairReport:
 
 def count_gene_pairs(spark: SparkSession, source: str, pairs: int = LISTED_PAIRS) -> PairReport:
     """Find the most frequent combinations of V and J gene in one scan of the reads."""
-    counts, _ = counted_snapshot(pair_counts(read_export(spark, source)))
+    counts = summary_snapshot(pair_counts(read_export(spark, source)))
     lacking = counts.where(f"NOT ({HAS_BOTH_GENES})").agg(F.sum("read_count")).first()[0] or 0
     log.info("%d reads lack a V or J gene", lacking)
     return PairReport(top_pairs(counts, pairs), lacking)

@@ -6,7 +6,7 @@ from cohortlens.health.claims import CLAIMS, weigh_claims
 from cohortlens.health.profile import CLASS, class_profile, compare_means, means_from_sql
 from cohortlens.operators.classes import with_percentage
 from cohortlens.plans.overlap import run_together
-from cohortlens.plans.storage import counted_snapshot
+from cohortlens.plans.storage import summary_snapshot
 from cohortlens.sources.csv_files import write_csv
 from cohortlens.sources.files import write_text
 from cohortlens.sources.tables import read_export
@@ -30,10 +30,10 @@ def profile_health(
     answers = read_export(spark, source, schema)
     write_text(spark, f"{output}/schema.txt", answers.schema.treeString())
 
-    (classes, _), (sql_means, _) = run_together(
+    classes, sql_means = run_together(
         spark,
-        lambda: counted_snapshot(class_profile(answers)),
-        lambda: counted_snapshot(means_from_sql(answers)),
+        lambda: summary_snapshot(class_profile(answers)),
+        lambda: summary_snapshot(means_from_sql(answers)),
     )
     profile = with_percentage(classes).withColumnRenamed("row_count", "count")
     means = classes.drop("row_count")

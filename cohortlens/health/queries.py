@@ -10,7 +10,7 @@ from cohortlens.operators.classes import class_means, class_trend, with_percenta
 from cohortlens.operators.profiling import numeric_profile
 from cohortlens.operators.reconcile import join_suffixed
 from cohortlens.plans.literals import literal_table
-from cohortlens.plans.storage import run_folder, snapshot
+from cohortlens.plans.storage import run_folder, summary_snapshot
 from cohortlens.sources.tables import load, table_path
 from cohortlens.streaming.feeds import Feed
 
@@ -71,7 +71,7 @@ def means_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mean_differences(spark: SparkSession, folder: str) -> DataFrame:
-    """Only the differences, for every class that either computation finds."""
+    """How the programmatic means differ from those of SQL, for every class that either finds."""
     compared = profile.compare_means(*_both_means(spark, folder), how="full")
     return compared.select(CLASS, *(f"diff_{name}" for name in MAIN_INDICATORS))
 
@@ -102,4 +102,5 @@ def class_share_by_age_and_sex(spark: SparkSession, folder: str) -> DataFrame:
     """The class distribution and three indicator means within each age band and sex."""
     within, measures = ("age", "sex"), ("high_bp", "bmi", "phys_activity")
     answers = usable_answers(load(spark, folder, TABLE), within + measures)
-    return with_percentage(snapshot(class_means(answers, [*within, CLASS], measures)), within)
+    classes = summary_snapshot(class_means(answers, [*within, CLASS], measures))
+    return with_percentage(classes, within)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.health.profile import CLASS, MAIN_INDICATORS, SCHEMA, class_profile
 from cohortlens.operators.classes import with_percentage
-from cohortlens.plans.storage import counted_snapshot
+from cohortlens.plans.storage import summary_snapshot
 from cohortlens.streaming.feeds import Feed
 from cohortlens.streaming.tables import BatchTable
 
@@ -18,7 +18,7 @@ def maintain_profile(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
     table = BatchTable(spark, f"{output}/profile", PROFILE_SCHEMA)
 
     def publish(classes: DataFrame, batch_id: int) -> None:
-        stored, _ = counted_snapshot(classes)
+        stored = summary_snapshot(classes)
         table.replace(with_percentage(stored), batch_id)
 
     feed.run_batches(class_profile(feed.read(spark, SCHEMA)), "complete", publish, output)

@@ -53,3 +53,8 @@ def counted_snapshot(rows: DataFrame) -> tuple[DataFrame, int]:
     stored = snapshot(rows.observe(counter, F.count("*").alias("rows")))
     size = counter.get["rows"]
     return (stored.coalesce(1) if size <= rows_per_task(rows.sparkSession) else stored), size
+
+
+def summary_snapshot(rows: DataFrame) -> DataFrame:
+    """A snapshot of aggregated rows that several results read: one partition if they are few."""
+    return counted_snapshot(rows)[0]

@@ -1,6 +1,6 @@
 """DuckDB SQL that states what each shop query returns. The tests compare the two."""
 
-from cohortlens.survival.check_sql import curves_of, logrank_of
+from cohortlens.survival.expected_sql import curves_of, logrank_of
 
 CLEAN_LINES = """
     SELECT * FROM retail_lines

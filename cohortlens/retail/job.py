@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.names import ColumnOrName
 from cohortlens.operators.cleaning import CleaningRules
 from cohortlens.plans.overlap import run_together
-from cohortlens.plans.storage import counted_snapshot
+from cohortlens.plans.storage import summary_snapshot
 from cohortlens.retail.orders import RULES, SCHEMA, removed_lines, section_report, section_totals
 from cohortlens.sources.csv_files import write_csv
 from cohortlens.sources.files import write_text
@@ -59,7 +59,7 @@ def report_orders(
     `source` is Parquet, or CSV with a header and the columns of `SCHEMA`. All figures come from
     one pass over it. How many lines cleaning removed goes to `cleaning.txt`.
     """
-    totals, _ = counted_snapshot(section_totals(read_export(spark, source, SCHEMA), rules))
+    totals = summary_snapshot(section_totals(read_export(spark, source, SCHEMA), rules))
 
     def count_removed() -> int:
         removed = removed_lines(totals)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators.profiling import key_skew, union_all
 from cohortlens.plans.sketches import frequent_values
-from cohortlens.plans.storage import run_folder, snapshot
+from cohortlens.plans.storage import run_folder, snapshot, summary_snapshot
 from cohortlens.retail import job, orders, stream
 from cohortlens.retail.repurchase import FIRST_ORDER_COVARIATES, repurchase_table, shopper_countries
 from cohortlens.sources.tables import load, table_path
@@ -24,7 +24,7 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def _section(spark: SparkSession, folder: str, section: str, k: int | None = None) -> DataFrame:
     totals = orders.section_totals(load(spark, folder, TABLE), sections=(section,))
-    return orders.section_report(snapshot(totals), section, k).drop("section")
+    return orders.section_report(summary_snapshot(totals), section, k).drop("section")
 
 
 def order_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from cohortlens.plans.literals import arrow_table, literal_table
 from cohortlens.plans.overlap import run_together
-from cohortlens.plans.storage import counted_snapshot, rows_per_task
+from cohortlens.plans.storage import counted_snapshot, rows_per_task, summary_snapshot
 from cohortlens.survival.concordance import concordance
 from cohortlens.survival.cox import CoxModel, fit_cox, solve_cox
 from cohortlens.survival.newton import FitError
@@ -87,7 +87,7 @@ def cross_validate_cox(
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
     spark, held_out = table.sparkSession, F.col(fold)
-    cells, _ = counted_snapshot(tally(table, [fold, *covariates]))
+    cells = summary_snapshot(tally(table, [fold, *covariates]))
     fits = (partial(fit_cox, cells.where(held_out != n), covariates) for n in range(folds))
     models = run_together(spark, *fits)
 

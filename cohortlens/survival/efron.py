@@ -18,14 +18,18 @@ import numpy as np
 from cohortlens.survival.newton import Likelihood
 from cohortlens.survival.training import Layout, Profile, TrainingData
 
-# How many numbers the moments of a block's inner times may take at once.
+# How many numbers the moments of a block's times may take at once.
 _CHUNK_BUDGET = 2_000_000
 # Tied events beyond this many are summed in closed form.
 _DIRECT_TIES = 64
 
 
 class Moments(NamedTuple):
-    """Sums for each of several times, in rising order."""
+    """Sums for each of several times, in rising order.
+
+    `event_sums` is the plain sum of z over the events, so its first entry is their number.
+    `lumped` marks a row that stands for all inner times of a block.
+    """
 
     time: np.ndarray
     lumped: np.ndarray
@@ -51,8 +55,8 @@ class Moments(NamedTuple):
 def partial_likelihood(data: TrainingData, beta: np.ndarray, powers: int = 1) -> list[Likelihood]:
     """The likelihood at standardised coefficients `beta`, in one or two passes.
 
-    Entry k of the result weights each event time's terms by its distance from the mean time to the
-    power k. Entry 0 is the likelihood itself; the next two test for effects that change over time.
+    Entry k of the result weights each event time's terms by the k-th power of its distance from the
+    earliest time. Entry 0 is the likelihood itself; the next two test for effects that drift.
     """
     if data.layout is Layout.ONE_BLOCK:
         nobody = np.zeros((len(beta) + 1, len(beta) + 1))
@@ -69,7 +73,7 @@ def _terms_across_blocks(data: TrainingData, beta: np.ndarray, powers: int) -> n
     lumps = np.flatnonzero(outline.lumped)
     with np.errstate(all="ignore"):
         onward = outline.onward(np.zeros((width, width)))
-        sums = _terms(outline, onward, beta, profile.mean_time, powers)
+        sums = _terms(outline, onward, beta, profile.min_time, powers)
         if len(lumps):
             later = outline.time[lumps], onward[lumps + 1]
             sums += data.blocks.reduce(partial(_inner_terms, profile, beta, powers, *later))[:, 1:]
@@ -114,7 +118,7 @@ def _block_terms(
         with np.errstate(all="ignore"):
             moments = _moments(profile, beta, rows[start:stop])
             onward = moments.onward(beyond)
-            sums += _terms(moments, onward, beta, profile.mean_time, powers)
+            sums += _terms(moments, onward, beta, profile.min_time, powers)
         beyond = onward[0]
     return np.column_stack([np.arange(powers), sums])
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from cohortlens.churn import check_sql as churn_sql
+from cohortlens.churn import expected_sql as churn_sql
 from cohortlens.churn import queries as churn
 from cohortlens.churn.cohort import SCHEMA as CHURN_SCHEMA
 from cohortlens.churn.job import encode_cohort, run_study
@@ -15,8 +15,8 @@ from cohortlens.cli import build_parser
 from cohortlens.courses.job import search_courses
 from cohortlens.flights.job import isolate_hot_origin
 from cohortlens.genes.job import count_gene_pairs
-from cohortlens.health import check_sql as health_sql
-from cohortlens.retail import check_sql as retail_sql
+from cohortlens.health import expected_sql as health_sql
+from cohortlens.retail import expected_sql as retail_sql
 from cohortlens.sources.csv_files import read_csv, write_csv
 from cohortlens.sources.tables import load
 from cohortlens.survival.newton import FitError
@@ -255,3 +255,11 @@ def test_stream_commands(run, tiny, tmp_path):
     instructors = f"--instructors={tiny}/instructors.parquet"
     shown = run("watch-courses", f"{tiny}/courses.parquet", tmp_path / "b", instructors)
     assert "spark" in shown.lower()
+
+
+def test_ready_made_analyses_are_listed_and_run(spark, run, capsys, tiny, tmp_path):
+    with pytest.raises(SystemExit):
+        run("analyse", "--help")
+    assert "churn.cox_risk_scores: Every remaining customer" in capsys.readouterr().out
+    assert "bad_label" in run("analyse", "churn.cohort_funnel", tiny, "--output", tmp_path)
+    assert_matches_sql(spark.read.parquet(str(tmp_path)), churn_sql.COHORT_FUNNEL, tiny)

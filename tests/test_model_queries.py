@@ -6,10 +6,10 @@ import math
 import numpy as np
 import pytest
 
-from cohortlens.churn import check_sql as churn_sql
+from cohortlens.churn import expected_sql as churn_sql
 from cohortlens.churn import survival_queries as queries
 from cohortlens.churn.covariates import AFT, COX, WIDE, names
-from cohortlens.retail.check_sql import SHOPPERS
+from cohortlens.retail.expected_sql import SHOPPERS
 from cohortlens.retail.queries import repurchase_cox
 from cohortlens.retail.repurchase import FIRST_ORDER_COVARIATES
 from cohortlens.survival.newton import FitError

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cohortlens.cards import check_sql as cards_sql
+from cohortlens.cards import expected_sql as cards_sql
 from cohortlens.cards import queries as cards
 from cohortlens.churn import queries as churn
 from cohortlens.courses import queries as courses
@@ -20,7 +20,7 @@ from cohortlens.plans.ordered import SLICE, OrderedTable
 from cohortlens.plans.overlap import run_together
 from cohortlens.plans.sketches import approx_distinct_counts, frequent_values
 from cohortlens.plans.storage import run_folder, shared_folder, snapshot
-from cohortlens.retail import check_sql as retail_sql
+from cohortlens.retail import expected_sql as retail_sql
 from cohortlens.retail import queries as retail
 from cohortlens.retail.orders import RULES
 from cohortlens.retail.repurchase import repurchase_table

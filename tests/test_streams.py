@@ -6,18 +6,18 @@ from pathlib import Path
 
 import pytest
 
-from cohortlens.cards.check_sql import YEARLY_TOTALS
+from cohortlens.cards.expected_sql import YEARLY_TOTALS
 from cohortlens.cards.stream import maintain_yearly_totals
-from cohortlens.churn.check_sql import STREAMED_CURVE
+from cohortlens.churn.expected_sql import STREAMED_CURVE
 from cohortlens.churn.stream import maintain_curve
-from cohortlens.courses.check_sql import STREAMED_MATCHES
+from cohortlens.courses.expected_sql import STREAMED_MATCHES
 from cohortlens.courses.stream import publish_matches
-from cohortlens.flights.check_sql import STREAMED_ROUTING
+from cohortlens.flights.expected_sql import STREAMED_ROUTING
 from cohortlens.flights.stream import route_lines
-from cohortlens.health.check_sql import STREAMED_PROFILE
+from cohortlens.health.expected_sql import STREAMED_PROFILE
 from cohortlens.health.stream import maintain_profile
 from cohortlens.plans.literals import literal_table
-from cohortlens.retail.check_sql import HOURLY_ORDERS
+from cohortlens.retail.expected_sql import HOURLY_ORDERS
 from cohortlens.retail.stream import maintain_hourly_orders
 from cohortlens.session import STREAM_SETTINGS
 from cohortlens.sources.csv_files import write_csv

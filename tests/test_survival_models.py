@@ -193,6 +193,13 @@ def test_proportional_hazards_check(spark, request, layout):
     assert_same_rows(checked, expected, tolerance=1e-6)
 
 
+def test_proportional_hazards_check_ignores_how_long_the_last_survivor_lasts(spark):
+    trial = remission_trial()
+    stretched = Subjects(np.where(trial.time == 35, 2**31, trial.time), trial.event, trial.x)
+    checks = (check_proportional_hazards(each.table(spark), ["x0"]) for each in (trial, stretched))
+    assert_same_rows(*checks)
+
+
 @pytest.mark.parametrize("censored_at", [3, 7])
 def test_proportional_hazards_check_is_null_with_one_event_time(spark, censored_at):
     rows = [(3, 1, 0), (3, 1, 1), (3, 1, 1), (censored_at, 0, 0), (censored_at, 0, 1)]
