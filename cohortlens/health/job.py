@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.health.claims import CLAIMS, weigh_claims
-from cohortlens.health.profile import CLASS, class_profile, compare_means, means_from_sql
+from cohortlens.health.profile import CLASS, compare_means, profile_both_ways
 from cohortlens.operators.classes import with_percentage
 from cohortlens.plans.overlap import run_together
-from cohortlens.plans.storage import summary_snapshot
 from cohortlens.sources.csv_files import write_csv
 from cohortlens.sources.files import write_text
 from cohortlens.sources.tables import read_export
@@ -30,11 +29,7 @@ def profile_health(
     answers = read_export(spark, source, schema)
     write_text(spark, f"{output}/schema.txt", answers.schema.treeString())
 
-    classes, sql_means = run_together(
-        spark,
-        lambda: summary_snapshot(class_profile(answers)),
-        lambda: summary_snapshot(means_from_sql(answers)),
-    )
+    classes, sql_means = profile_both_ways(answers)
     profile = with_percentage(classes).withColumnRenamed("row_count", "count")
     means = classes.drop("row_count")
 

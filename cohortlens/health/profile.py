@@ -6,6 +6,8 @@ from cohortlens.functions.numbers import finite
 from cohortlens.operators.classes import class_means
 from cohortlens.operators.reconcile import reconcile
 from cohortlens.operators.sql import run_sql
+from cohortlens.plans.overlap import run_together
+from cohortlens.plans.storage import summary_snapshot
 
 CLASS = "diabetes_012"
 CLASS_NAMES = {0.0: "no diabetes", 1.0: "prediabetes", 2.0: "diabetes"}
@@ -41,6 +43,16 @@ def means_from_sql(answers: DataFrame) -> DataFrame:
     return run_sql(answers.sparkSession, MEANS_SQL, {"health_answers": usable_answers(answers)})
 
 
+def profile_both_ways(answers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`class_profile` and `means_from_sql`, as two jobs so that neither reuses the other's work."""
+    classes, from_sql = run_together(
+        answers.sparkSession,
+        lambda: summary_snapshot(class_profile(answers)),
+        lambda: summary_snapshot(means_from_sql(answers)),
+    )
+    return classes, from_sql
+
+
 def compare_means(programmatic: DataFrame, from_sql: DataFrame, how: str = "inner") -> DataFrame:
     """Both sets of means side by side, with their difference as `diff_<indicator>`."""
     differences = {f"diff_{name}": f"avg_{name}" for name in MAIN_INDICATORS}

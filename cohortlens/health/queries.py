@@ -77,8 +77,8 @@ def mean_differences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _both_means(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    answers = load(spark, folder, TABLE)
-    return class_profile(answers).drop("row_count"), profile.means_from_sql(answers)
+    classes, from_sql = profile.profile_both_ways(load(spark, folder, TABLE))
+    return classes.drop("row_count"), from_sql
 
 
 def indicator_trends(spark: SparkSession, folder: str) -> DataFrame:

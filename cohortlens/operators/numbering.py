@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.names import ColumnOrName
+from cohortlens.plans.joins import may_broadcast
 from cohortlens.plans.ordered import OrderedTable, slice_count
-from cohortlens.plans.storage import counted_snapshot, rows_per_task, snapshot
+from cohortlens.plans.storage import counted_snapshot, snapshot
 
+# `monotonically_increasing_id` counts the rows of a partition in this many low bits.
+ROW_BITS = 33
 # Unique positions that differ only in this many low bits form a chunk: a million rows at most.
 _CHUNK_BITS = 20
 
@@ -42,7 +45,13 @@ def number_as_read(rows: DataFrame, chunk: Sequence[str], name: str, start: int
     Each chunk must be one unbroken run of a partition, as a file split is.
     """
     stored = snapshot(rows.withColumn(name, F.monotonically_increasing_id()))
-    return _close_gaps(stored, _chunk_shifts(stored, chunk, F.min(name), start), chunk, name)
+    # An id begins with its partition, so chunks are found by id and their keys need not travel.
+    shifts = _chunk_shifts(stored, chunk, F.min(name), start).drop(*chunk)
+    in_chunk = F.expr(
+        f"shiftright({name}, {ROW_BITS}) = shiftright(_first, {ROW_BITS}) "
+        f"AND {name} - _first BETWEEN 0 AND _size - 1"
+    )
+    return _shifted(stored.join(shifts, in_chunk), name)
 
 
 def number_by_position(rows: DataFrame, position: str, name: str, start: int = 0) -> DataFrame:
@@ -53,17 +62,18 @@ def number_by_position(rows: DataFrame, position: str, name: str, start: int = 0
     chunked = rows.withColumn("_chunk", F.shiftright(position, _CHUNK_BITS))
     within = F.row_number().over(Window.partitionBy("_chunk").orderBy(position))
     shifts = _chunk_shifts(chunked, ["_chunk"], F.lit(1), start)
-    return _close_gaps(chunked.withColumn(name, within), shifts, ["_chunk"], name).drop("_chunk")
+    return _shifted(chunked.withColumn(name, within).join(shifts, "_chunk"), name).drop("_chunk")
 
 
 def _chunk_shifts(rows: DataFrame, chunk: Sequence[str], first: Column, start: int) -> DataFrame:
     """What to add to the numbers in each chunk, which begin at `first`."""
     sizes = rows.groupBy(*chunk).agg(F.count("*").alias("_size"), first.alias("_first"))
     chunks = OrderedTable.of(sizes, chunk).with_running_sums({"_through": F.col("_size")})
-    shifts = chunks.rows.selectExpr(*chunk, f"_through - _size - _first + {start:d} AS _shift")
-    return F.broadcast(shifts) if chunks.size <= rows_per_task(rows.sparkSession) else shifts
+    shifts = chunks.rows.selectExpr(
+        *sizes.columns, f"_through - _size - _first + {start:d} AS _shift"
+    )
+    return F.broadcast(shifts) if may_broadcast(shifts, chunks.size) else shifts
 
 
-def _close_gaps(rows: DataFrame, shifts: DataFrame, chunk: Sequence[str], name: str) -> DataFrame:
-    shifted = rows.join(shifts, list(chunk))
-    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift")
+def _shifted(rows: DataFrame, name: str) -> DataFrame:
+    return rows.withColumn(name, F.col(name) + F.col("_shift")).drop("_first", "_size", "_shift")

@@ -13,6 +13,8 @@ from cohortlens.plans.storage import rows_per_task
 
 # Keys below this share are left to Spark's adaptive skew handling, which bounds the hot key list.
 MIN_HOT_SHARE = 0.001
+# A counted table of a few narrow columns may be broadcast up to this many times a task's rows.
+_BROADCAST_FACTOR = 20
 
 
 def join_null_safe(
@@ -38,7 +40,7 @@ def join_lookup(
     it and by Spark's statistics otherwise. If it is not, the facts of each hot key are dealt out
     over several tasks, and only the lookup rows of those keys are copied.
     """
-    if _is_small(lookup, lookup_rows):
+    if may_broadcast(lookup, lookup_rows):
         return facts.join(F.broadcast(lookup), list(keys))
     key_hash = F.xxhash64(*(column(key).try_cast(facts.schema[key].dataType) for key in keys))
     plan = _salting_plan(facts.select(key_hash.alias("_hash")))
@@ -60,10 +62,11 @@ def join_lookup(
     return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
 
 
-def _is_small(rows: DataFrame, counted: int | None) -> bool:
+def may_broadcast(rows: DataFrame, counted: int | None = None) -> bool:
+    """Whether a table is small enough, by its `counted` rows or else by Spark's own threshold."""
     spark = rows.sparkSession
     if counted is not None:
-        return counted <= rows_per_task(spark)
+        return counted <= _BROADCAST_FACTOR * rows_per_task(spark)
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(estimate)) <= threshold

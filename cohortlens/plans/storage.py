@@ -13,7 +13,7 @@ DEFAULT_ROWS_PER_TASK = 100_000
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """How many counted rows may be sorted in one task, broadcast or collected.
+    """How many counted rows may be sorted in one task or collected.
 
     Every operator that relies on this bound switches to a partitioned plan beyond it.
     """

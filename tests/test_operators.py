@@ -29,7 +29,7 @@ def test_numbering_spreads_a_large_group_of_copies(spark, as_if_large):
 
 @pytest.mark.parametrize("stored_in_order", [True, False])
 def test_numbering_by_positions_with_any_gaps(spark, either_size, stored_in_order):
-    positions = sorted([-(2**63), -5, 2**63 - 1, *range(100), *(n << 33 for n in range(1, 200))])
+    positions = sorted([-(2**63), -5, 2**63 - 1, *range(100), *(n << 33 for n in range(1, 700))])
     stored = positions if stored_in_order else positions[::2] + positions[1::2]
     table = literal_table(spark, zip(stored), "position bigint")
     numbered = number_by_position(table, "position", "row_id").select("row_id", "position")

@@ -115,6 +115,11 @@ def test_text_lines_are_numbered_by_file_name_then_place(spark, tmp_path, either
         assert_same_rows(read_data_lines(spark, str(tmp_path)), enumerate(data))
 
 
+def test_text_lines_are_numbered_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("head\n" + "line\n" * 100)
+    assert "Exchange hashpartitioning" not in executed_plan(read_data_lines(spark, str(tmp_path)))
+
+
 @pytest.fixture(scope="module")
 def database(spark):
     """The card tables in the embedded database that ships with Spark."""
