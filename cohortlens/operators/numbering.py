@@ -16,8 +16,8 @@ from cohortlens.plans.storage import counted_snapshot, snapshot
 
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
 ROW_BITS = 33
-# Unique positions that differ only in this many low bits form a chunk: a million rows at most.
-_CHUNK_BITS = 20
+# Unique positions that differ only in this many low bits form a chunk: 65,536 rows at most.
+_CHUNK_BITS = 16
 
 
 def number_rows(

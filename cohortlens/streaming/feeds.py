@@ -4,11 +4,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cohortlens.plans.storage import is_local
 from cohortlens.sources.csv_files import DIALECT
 from cohortlens.sources.files import is_file
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_SUMMARY_PARTITIONS = 4
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -37,15 +41,39 @@ class Feed:
 
     def run(self, writer: DataStreamWriter, output: str) -> None:
         """Run a stream, resuming from where the last run into `output` stopped."""
-        pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**pace).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        _await(self._start(writer, output))
 
     def run_batches(
         self, rows: DataFrame, mode: str, store: Callable[[DataFrame, int], None], output: str
     ) -> None:
-        """Run a stream in an output mode, handing each batch and its id to `store`."""
-        self.run(rows.writeStream.outputMode(mode).foreachBatch(store), output)
+        """Run a stream like `run`, in an output mode, handing each batch and its id to `store`."""
+        spark = rows.sparkSession
+        configured = spark.conf.get(_PARTITIONS)
+        # A query copies the session's settings as it starts.
+        spark.conf.set(_PARTITIONS, _state_partitions(spark, mode, int(configured)))
+        try:
+            query = self._start(rows.writeStream.outputMode(mode).foreachBatch(store), output)
+        finally:
+            spark.conf.set(_PARTITIONS, configured)
+        _await(query)
+
+    def _start(self, writer: DataStreamWriter, output: str) -> StreamingQuery:
+        pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**pace).start()
+
+
+def _state_partitions(spark: SparkSession, mode: str, configured: int) -> int:
+    """Every partition of the state writes files in every batch, so use no more than can help.
+
+    A result that is published whole each time is small, however large the stream.
+    """
+    if mode == "complete":
+        return min(configured, _SUMMARY_PARTITIONS)
+    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
+
+
+def _await(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -75,6 +75,13 @@ def test_stream_before_any_file_has_arrived(spark, tmp_path, stream, rows):
     assert stream(spark, Feed(f"{tmp_path}/inbox"), f"{tmp_path}/output").count() == rows
 
 
+def test_a_small_state_takes_few_partitions_and_leaves_the_session_alone(spark, tiny, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": 500}):
+        maintain_curve(spark, Feed(f"{tiny}/churn_accounts.parquet"), str(tmp_path))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 4
+
+
 def test_upserts_survive_replays_and_compaction(spark, tmp_path):
     schema = "k int, v int"
     table, expected = BatchTable(spark, str(tmp_path), schema, ["k"], compact_every=3), {}
