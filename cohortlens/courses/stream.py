@@ -26,7 +26,7 @@ def publish_matches(
 
     The join runs batch by batch, so a publisher who floods one batch is split over several tasks.
     """
-    recent = created_after(feed.read(spark, COURSE_SCHEMA, multiline=True), cut_off)
+    recent = created_after(feed.read(spark, COURSE_SCHEMA), cut_off)
     table = BatchTable(spark, f"{output}/matches", MATCH_SCHEMA)
 
     def store(courses: DataFrame, batch_id: int) -> None:

@@ -19,12 +19,15 @@ SLICE = "_slice"
 
 
 def slice_count(spark: SparkSession, size: int) -> int:
-    """How many slices `size` rows need.
+    """How many slices `size` rows need: one if they fit a task, else at least one per core.
 
     At most half the square root, so that even a table of all pairs of slices is smaller than
     the rows themselves. A million million rows thus give slices of two million.
     """
-    return max(1, min(math.ceil(size / rows_per_task(spark)), math.isqrt(size) // 2))
+    needed = math.ceil(size / rows_per_task(spark))
+    if needed <= 1:
+        return 1
+    return max(1, min(max(needed, spark.sparkContext.defaultParallelism), math.isqrt(size) // 2))
 
 
 @dataclass(frozen=True)

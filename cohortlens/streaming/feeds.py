@@ -1,7 +1,9 @@
 """Arriving files as a stream, and the running of queries over them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +14,7 @@ from cohortlens.sources.files import is_file
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SUMMARY_PARTITIONS = 4
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -28,12 +31,12 @@ class Feed:
     files_per_batch: int = 1000
     interval: str | None = None
 
-    def read(self, spark: SparkSession, schema: str, multiline: bool = False) -> DataFrame:
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The stream of rows, under a declared schema."""
         reader = spark.readStream.format(self.file_format).schema(schema)
         reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if self.file_format == "csv":
-            reader = reader.options(**DIALECT, multiLine=multiline)
+            reader = reader.options(**DIALECT, multiLine=True)
         if is_file(spark, self.path):
             # Streams read folders and patterns only, so one file is named by a pattern.
             return reader.load(f"{self.path[:-1]}[{self.path[-1]}]")
@@ -47,14 +50,8 @@ class Feed:
         self, rows: DataFrame, mode: str, store: Callable[[DataFrame, int], None], output: str
     ) -> None:
         """Run a stream like `run`, in an output mode, handing each batch and its id to `store`."""
-        spark = rows.sparkSession
-        configured = spark.conf.get(_PARTITIONS)
-        # A query copies the session's settings as it starts.
-        spark.conf.set(_PARTITIONS, _state_partitions(spark, mode, int(configured)))
-        try:
+        with _sized_for_state(rows.sparkSession, mode):
             query = self._start(rows.writeStream.outputMode(mode).foreachBatch(store), output)
-        finally:
-            spark.conf.set(_PARTITIONS, configured)
         _await(query)
 
     def _start(self, writer: DataStreamWriter, output: str) -> StreamingQuery:
@@ -62,14 +59,24 @@ class Feed:
         return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**pace).start()
 
 
-def _state_partitions(spark: SparkSession, mode: str, configured: int) -> int:
-    """Every partition of the state writes files in every batch, so use no more than can help.
+@contextmanager
+def _sized_for_state(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Lower the session's shuffle partitions for the moment in which a starting query copies them.
 
-    A result that is published whole each time is small, however large the stream.
+    Every partition of the state writes files in every batch. A result that is published whole is
+    small however large the stream, and one machine gains nothing from more partitions than cores.
     """
-    if mode == "complete":
-        return min(configured, _SUMMARY_PARTITIONS)
-    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
+    with _STARTING:
+        configured = useful = int(spark.conf.get(_PARTITIONS))
+        if mode == "complete":
+            useful = _SUMMARY_PARTITIONS
+        elif is_local(spark):
+            useful = spark.sparkContext.defaultParallelism
+        spark.conf.set(_PARTITIONS, min(configured, useful))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, configured)
 
 
 def _await(query: StreamingQuery) -> None:

@@ -6,10 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from cohortlens.plans.storage import ROWS_PER_TASK_SETTING
 from cohortlens.session import build_session
 from tests import awkward_tables
-from tests.helpers import settings
+from tests.helpers import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -49,13 +48,8 @@ def empty(tiny, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make small tables take the plans meant for large ones: slices, blocks and salted joins."""
-    lowered = {
-        ROWS_PER_TASK_SETTING: 30,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.execution.arrow.maxRecordsPerBatch": 16,
-    }
-    with settings(spark, lowered):
+    """Run a test with the plans for large tables."""
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -9,6 +9,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.plans.storage import ROWS_PER_TASK_SETTING
+
+# Makes small tables take the plans meant for large ones: slices, blocks and salted joins.
+AS_IF_LARGE = {
+    ROWS_PER_TASK_SETTING: 30,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 16,
+}
+
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each Parquet table in the folder."""
@@ -19,11 +28,11 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str) -> None:
     """The result has the same column names, types and bag of rows as the SQL gives in DuckDB."""
     with duckdb_over(folder) as connection:
         expected = connection.sql(sql).to_arrow_table()
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(_tuples(actual), _tuples(expected))
 

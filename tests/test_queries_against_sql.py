@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives the rows that DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cohortlens.cards import expected_sql as cards_sql
@@ -19,7 +21,7 @@ from cohortlens.inventory import expected_sql as inventory_sql
 from cohortlens.inventory import queries as inventory
 from cohortlens.retail import expected_sql as retail_sql
 from cohortlens.retail import queries as retail
-from tests.helpers import assert_matches_sql, settings
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, settings
 
 # Queries whose plan depends on how large their tables are.
 SIZE_DEPENDENT = {
@@ -151,17 +153,41 @@ def for_each(queries):
     return pytest.mark.parametrize("query", list(queries), ids=names)
 
 
+def run_all(spark, queries, folder, session_settings):
+    """Run the queries side by side. Each future holds a query's rows or its error."""
+
+    def run(query):
+        return query(spark, folder).toArrow()
+
+    with settings(spark, session_settings), ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
+@pytest.fixture(scope="module")
+def on_awkward(spark, awkward):
+    return run_all(spark, EXPECTED, awkward, {"spark.sql.session.timeZone": "America/New_York"})
+
+
+@pytest.fixture(scope="module")
+def on_empty(spark, empty):
+    return run_all(spark, EXPECTED, empty, {})
+
+
+@pytest.fixture(scope="module")
+def with_large_plans(spark, awkward):
+    return run_all(spark, SIZE_DEPENDENT, awkward, AS_IF_LARGE)
+
+
 @for_each(EXPECTED)
-def test_awkward_rows_in_a_zone_with_summer_time(spark, awkward, query):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(query(spark, awkward), EXPECTED[query], awkward)
+def test_awkward_rows_in_a_zone_with_summer_time(on_awkward, awkward, query):
+    assert_matches_sql(on_awkward[query].result(), EXPECTED[query], awkward)
 
 
 @for_each(EXPECTED)
-def test_empty_tables(spark, empty, query):
-    assert_matches_sql(query(spark, empty), EXPECTED[query], empty)
+def test_empty_tables(on_empty, empty, query):
+    assert_matches_sql(on_empty[query].result(), EXPECTED[query], empty)
 
 
 @for_each(SIZE_DEPENDENT)
-def test_plans_for_large_tables(spark, awkward, as_if_large, query):
-    assert_matches_sql(query(spark, awkward), EXPECTED[query], awkward)
+def test_plans_for_large_tables(with_large_plans, awkward, query):
+    assert_matches_sql(with_large_plans[query].result(), EXPECTED[query], awkward)

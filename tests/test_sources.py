@@ -175,6 +175,12 @@ def test_case_and_trailing_spaces_matter_in_every_source(source):
     assert_same_rows(report.gaps_from_sql, [(17.0, None, None)])
 
 
+def test_months_that_look_like_numbers_are_still_text(csv_folder, tmp_path):
+    (tmp_path / "plain.csv").write_text("CustomerID,Date,Consumption\n1,201312,2.5\n1,201401,3\n")
+    bills = extract_bills(CardTables(csv_folder, "plain", "accounts"), Scope())
+    assert_same_rows(bills, [(1, "SME", "201312", 2.5)])
+
+
 @pytest.mark.parametrize("bounds", [None, (1, 4), (-900, -100), (2**41, 2**42)])
 def test_database_readers_see_each_row_once_whatever_their_ranges(database, bounds):
     bills = database.read("bills", "CustomerID", bounds=bounds)
