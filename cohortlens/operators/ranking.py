@@ -18,7 +18,8 @@ def top_k(
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     if not by:
-        best = rows.orderBy(*order).limit(k).sortWithinPartitions(*order)
+        # Spark drops a limit that it knows to be idle, so one partition has to be asked for.
+        best = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
         return best.withColumn("place", F.expr("int(monotonically_increasing_id()) + 1"))
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("place", place).where(f"place <= {k:d}")

@@ -3,11 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.names import column, quoted
 from cohortlens.plans.literals import literal_table
+from cohortlens.plans.overlap import run_together
 from cohortlens.plans.sketches import frequent_values
 from cohortlens.plans.storage import rows_per_task
 
@@ -34,32 +35,33 @@ def join_null_safe(
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int | None = None
 ) -> DataFrame:
-    """Inner join a large table that may have hot keys to a lookup table of any size.
+    """Inner join a large table to a lookup table of any size. Either may have hot keys.
 
     The lookup is broadcast if it is small, going by `lookup_rows` where the caller has counted
-    it and by Spark's statistics otherwise. If it is not, the facts of each hot key are dealt out
-    over several tasks, and only the lookup rows of those keys are copied.
+    it and by Spark's statistics otherwise. If it is not, the rows of each hot key are dealt out
+    over several tasks, and only that key's rows of the other table are copied to meet them.
     """
     if may_broadcast(lookup, lookup_rows):
         return facts.join(F.broadcast(lookup), list(keys))
     key_hash = F.xxhash64(*(column(key).try_cast(facts.schema[key].dataType) for key in keys))
-    plan = _salting_plan(facts.select(key_hash.alias("_hash")))
+    plan = _salting_plan(facts, lookup, key_hash)
     if plan is None:
         return facts.join(lookup, list(keys))
 
-    def with_ways(rows: DataFrame) -> DataFrame:
-        planned = rows.withColumn("_hash", key_hash).join(F.broadcast(plan), "_hash", "left")
-        return planned.fillna(1, "_ways").drop("_hash")
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # The partition id splits even identical rows, and unlike a random number survives a retry.
+        spread = f"xxhash64({', '.join(map(quoted, rows.columns))}, spark_partition_id())"
+        return (
+            rows.withColumn("_hash", key_hash)
+            .join(F.broadcast(plan), "_hash", "left")
+            .withColumn(f"{own}_salt", F.expr(f"if({own} > 1, int(pmod({spread}, {own})), 0)"))
+            .withColumn(f"{other}_salt", F.expr(f"explode(sequence(0, coalesce({other}, 1) - 1))"))
+            .drop(*plan.columns)
+        )
 
-    # The partition id splits even identical rows, and unlike a random number it survives a retry.
-    spread = F.xxhash64(*map(quoted, facts.columns), F.spark_partition_id())
-    dealt = with_ways(facts.withColumn("_spread", spread)).selectExpr(
-        "* EXCEPT (_spread, _ways)", "int(pmod(_spread, _ways)) AS _salt"
-    )
-    copied = with_ways(lookup).selectExpr(
-        "* EXCEPT (_ways)", "explode(sequence(0, _ways - 1)) AS _salt"
-    )
-    return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
+    salts = ["_facts_salt", "_lookup_salt"]
+    left, right = salted(facts, "_facts", "_lookup"), salted(lookup, "_lookup", "_facts")
+    return left.join(right, [*keys, *salts]).drop(*salts)
 
 
 def may_broadcast(rows: DataFrame, counted: int | None = None) -> bool:
@@ -72,10 +74,17 @@ def may_broadcast(rows: DataFrame, counted: int | None = None) -> bool:
     return int(str(estimate)) <= threshold
 
 
-def _salting_plan(hashes: DataFrame) -> DataFrame | None:
-    """The hot keys and how many ways to split each, aiming at a quarter of an average task."""
-    spark = hashes.sparkSession
+def _salting_plan(facts: DataFrame, lookup: DataFrame, key_hash: Column) -> DataFrame | None:
+    """For each hot key, into how many pieces each side is split: a quarter of a task each."""
+    spark = facts.sparkSession
     piece = 1 / (4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    hot = frequent_values(hashes, "_hash", max(piece, MIN_HOT_SHARE)).collect()
-    splits = [(row["_hash"], math.ceil(row.approx_share / piece)) for row in hot]
-    return literal_table(spark, splits, "_hash bigint, _ways int") if splits else None
+
+    def pieces(rows: DataFrame) -> dict[int, int]:
+        hashes = rows.select(key_hash.alias("key"))
+        hot = frequent_values(hashes, "key", max(piece, MIN_HOT_SHARE)).collect()
+        # With no more pieces than rows, the copies never outnumber the joined rows.
+        return {row.key: min(math.ceil(row.approx_share / piece), row.approx_rows) for row in hot}
+
+    of_facts, of_lookup = run_together(spark, lambda: pieces(facts), lambda: pieces(lookup))
+    plan = [(key, of_facts.get(key, 1), of_lookup.get(key, 1)) for key in of_facts | of_lookup]
+    return literal_table(spark, plan, "_hash bigint, _facts int, _lookup int") if plan else None

@@ -33,4 +33,6 @@ def _first_line(lines: DataFrame) -> str | None:
         first = lines.where(is_file & (F.col("split_start") == 0)).first()
         if first is not None:
             return first.line
+    if not lines.isEmpty():
+        raise RuntimeError("there are lines, but none could be traced to the start of a file")
     return None

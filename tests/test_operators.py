@@ -15,7 +15,7 @@ from cohortlens.operators.ranking import lowest_per_group, top_k
 from cohortlens.operators.reconcile import bag_difference, reconcile
 from cohortlens.operators.sql import check_candidates, run_sql
 from cohortlens.plans.literals import literal_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, settings
 
 
 def test_numbering_spreads_a_large_group_of_copies(spark, as_if_large):
@@ -72,6 +72,12 @@ def test_null_is_lowest_and_ties_are_broken(spark):
     assert_same_rows(lowest_per_group(table, ["segment"], "total", "id"), rows[::3] + rows[4:])
 
 
+def test_top_k_of_fewer_rows_than_k(spark):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        ranked = top_k(spark.range(0, 6, 1, 3), [F.desc("id")], 10)
+        assert_same_rows(ranked, [(6 - place, place) for place in range(1, 7)])
+
+
 def test_top_k_needs_a_positive_k(spark):
     with pytest.raises(ValueError, match="at least 1"):
         top_k(spark.range(3), ["id"], 0)

@@ -48,17 +48,25 @@ def test_sliced_running_sums_equal_a_window(spark, as_if_large, by, descending):
 
 
 @pytest.mark.parametrize("payload", ["id", "0"], ids=["different rows", "copies"])
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, as_if_large, payload):
-    facts = spark.range(0, 9000, 1, 64).selectExpr(
+@pytest.mark.parametrize("hot_side", ["facts", "lookup"])
+def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, as_if_large, hot_side, payload):
+    skewed = spark.range(0, 9000, 1, 64).selectExpr(
         "if(id % 3 = 0, 7, nullif(id % 500, 1)) AS k", f"{payload} AS payload"
     )
-    lookup = spark.range(800).selectExpr("id % 400 AS k", "id AS label")
+    even = spark.range(800).selectExpr("id % 400 AS k", "id AS label")
+    facts, lookup = (skewed, even) if hot_side == "facts" else (even, skewed)
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         joined = join_lookup(facts, lookup, ["k"])
         assert_same_rows(joined, facts.join(lookup, "k"))
         assert largest_share(joined, F.spark_partition_id()) < 0.25
 
 
+def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark, as_if_large):
+    facts = spark.range(150).selectExpr("if(id % 3 = 0, 7, id) AS k", "id AS payload")
+    lookup = spark.range(90).selectExpr("int(if(id % 3 = 0, 7, id)) AS k", "id AS label")
+    assert_same_rows(join_lookup(facts, lookup, ["k"]), facts.join(lookup, "k"))
+
+
 def test_a_small_lookup_is_joined_without_a_shuffle(spark, tiny):
     assert "Exchange hashpartitioning" not in executed_plan(courses.joined_courses(spark, tiny))
 
