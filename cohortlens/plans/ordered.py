@@ -77,8 +77,10 @@ class OrderedTable:
         )
         carried = {name: f"_carried_{name}" for name in terms}
         # Only the one group that straddles a cut carries sums over it: fewer rows than slices.
+        # Summed in the window's order, a total rounds exactly like its slice's last running sum.
         carries = (
-            self.rows.groupBy(SLICE, *self.by)
+            self.rows.sortWithinPartitions(*map(direction, self.order))
+            .groupBy(SLICE, *self.by)
             .agg(*(F.sum(term).alias(carried[name]) for name, term in terms.items()))
             .withColumns({total: F.sum(total).over(earlier) for total in carried.values()})
             .dropna(how="all", subset=list(carried.values()))

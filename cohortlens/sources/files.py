@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# How the names of Spark's data files, markers and work folders begin, after any dot or underscore.
+_WRITTEN_BY_SPARK = ("part-", "SUCCESS", "temporary", "spark-staging", "magic")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -20,21 +23,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, sorted and without hidden ones; none if it is not a folder."""
+def list_folder(spark: SparkSession, folder: str, hidden: bool = False) -> list[str]:
+    """The sorted names in a folder, hidden ones only on request; none if it is not a folder."""
     file_system, location = _locate(spark, folder)
     if not file_system.isDirectory(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything but the part files of an earlier run.
+    """Refuse an output path that holds anything but what an earlier write left there.
 
     Spark's overwrite mode would clear the path whatever it holds.
     """
-    if is_file(spark, path) or any(not n.startswith("part-") for n in list_folder(spark, path)):
+    names = (name.lstrip("._") for name in list_folder(spark, path, hidden=True))
+    if is_file(spark, path) or not all(name.startswith(_WRITTEN_BY_SPARK) for name in names):
         raise FileExistsError(f"{path} holds something other than an earlier output")
 
 

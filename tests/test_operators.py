@@ -104,6 +104,13 @@ def test_one_hot_keeps_levels_apart_that_differ_only_in_case(spark):
     assert_same_rows(encoded, expected)
 
 
+def test_one_hot_keeps_dotted_and_dotless_letters_apart(spark):
+    table = literal_table(spark, zip("iIıİ"), "letter string")
+    indicators = find_indicators(table, ["letter"])
+    encoded = one_hot(table, indicators)
+    assert [encoded.where(f"`{each.name}` = 1").count() for each in indicators] == [1] * 4
+
+
 def test_one_hot_refuses_a_column_of_ids(spark, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_INDICATORS", 10)
     with pytest.raises(ValueError, match="over 10 levels"):

@@ -64,8 +64,9 @@ def test_csv_files_are_written_in_order(spark, tmp_path):
 
 
 @pytest.mark.parametrize("write", [write_csv, write_table])
-def test_an_output_never_replaces_other_files(spark, tmp_path, write):
-    notes = tmp_path / "notes.txt"
+@pytest.mark.parametrize("name", ["notes.txt", ".hidden"])
+def test_an_output_never_replaces_other_files(spark, tmp_path, write, name):
+    notes = tmp_path / name
     notes.write_text("keep")
     for path in (tmp_path, notes):
         with pytest.raises(FileExistsError):

@@ -9,12 +9,13 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from cohortlens.plans.literals import literal_table
+from cohortlens.plans.storage import ROWS_PER_TASK_SETTING
 from cohortlens.survival.concordance import concordance, count_inversions
 from cohortlens.survival.kaplan_meier import kaplan_meier, median_survival
 from cohortlens.survival.logrank import pairwise_logrank
 from cohortlens.survival.tables import survival_table, tally
 from tests import textbook
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, settings
 from tests.textbook import Subjects, remission_trial, simulated
 
 COUNTS = "time double, events bigint, censored bigint"
@@ -47,6 +48,15 @@ def test_sliced_curve_never_rises_and_matches_the_definition(spark, as_if_large)
         assert row.survival == pytest.approx(textbook.survival(subjects, row.time))
 
 
+def test_rounding_never_lifts_a_curve_where_two_slices_meet(spark):
+    counts = spark.range(20_000).selectExpr(
+        "id AS time", "if(id % 5 = 0, 1 + id % 11, 0) AS events", "1L AS censored"
+    )
+    with settings(spark, {ROWS_PER_TASK_SETTING: 2000}):
+        curve = kaplan_meier(counts).toPandas().sort_values("time")
+    assert (curve["survival"].diff()[curve["events"] == 0] == 0).all()
+
+
 def test_curve_stays_at_zero_and_gets_rows_at_added_times(spark):
     counts = literal_table(spark, [(2, 1, 0), (4, 1, 0)], COUNTS)
     curve = kaplan_meier(counts, also_at=[0, 2, 9], alpha=0.05).where("time != 2")
