@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.flights.lines import numbered_lines, origin
-from cohortlens.operators.groups import with_group_values
-from cohortlens.operators.placement import Placement, audit_partitions
+from cohortlens.operators.groups import with_empty_groups, with_group_values
+from cohortlens.operators.numbering import ROW_BITS
+from cohortlens.operators.placement import Placement, audit_partitions, partition_ids
+from cohortlens.plans.storage import summary_snapshot
 
 HOT_ORIGIN = "ATL"
 PARTITIONS = 4
@@ -24,6 +26,29 @@ def audit_hot_origin(placed: DataFrame, hot_origin: str, partitions: int) -> Dat
     return audit_partitions(placed, partitions, hot_count=F.count_if(origin() == hot_origin))
 
 
+def audit_with_first_lines(
+    placed: DataFrame, hot_origin: str, partitions: int, k: int
+) -> tuple[DataFrame, list[str]]:
+    """The counts of `audit_hot_origin` and the first `k` placed lines, from one placement.
+
+    The first `k` lines of each partition are counted as groups of their own, so that they come out
+    of the same aggregate.
+    """
+    early = F.expr(f"if(position % {1 << ROW_BITS} < {k:d}, struct(position, line), NULL) AS early")
+    counts = summary_snapshot(
+        placed.selectExpr(
+            "line",
+            "spark_partition_id() AS partition_id",
+            "monotonically_increasing_id() AS position",
+        )
+        .groupBy("partition_id", early)
+        .agg(F.count("*").alias("row_count"), F.count_if(origin() == hot_origin).alias("hot_count"))
+    )
+    first = counts.where("early IS NOT NULL").orderBy("early").take(k)
+    audit = with_empty_groups(counts.drop("early"), partition_ids(placed.sparkSession, partitions))
+    return audit, [row.early.line for row in first]
+
+
 def plan_isolation(
     lines: DataFrame, min_share: Fraction, shared: int, balanced: bool = False
 ) -> Placement:

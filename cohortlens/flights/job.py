@@ -5,11 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.flights.isolation import HOT_ORIGIN, PARTITIONS, audit_hot_origin, place_lines
+from cohortlens.flights.isolation import HOT_ORIGIN, PARTITIONS, audit_with_first_lines, place_lines
 from cohortlens.flights.lines import read_numbered_lines, typed_fields, with_status
 from cohortlens.operators.placement import Placement
 from cohortlens.plans.overlap import run_together
-from cohortlens.plans.storage import snapshot
 from cohortlens.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -43,15 +42,16 @@ def isolate_hot_origin(
 ) -> Isolation:
     """Give the hot origin's lines the first partition, spread the rest evenly, and audit that.
 
-    The lines are placed once, and keep their file order within each partition. For large inputs,
-    raise `partitions` and `hot_partitions` until a partition suits one task.
+    Lines keep their file order within each partition. They are not stored, so using `placed`
+    places them again. For large inputs, raise `partitions` and `hot_partitions` until a partition
+    suits one task.
     """
     placement = Placement.isolating(hot_origin, partitions, hot_partitions)
     numbered = read_numbered_lines(spark, source)
-    placed = snapshot(place_lines(numbered, placement).sortWithinPartitions("row_id"))
-    first_lines = [row.line for row in placed.take(PREVIEW_LINES)]
+    placed = place_lines(numbered, placement).sortWithinPartitions("row_id")
+    audit, first_lines = audit_with_first_lines(placed, hot_origin, partitions, PREVIEW_LINES)
     log.info("First placed lines: %s", first_lines)
-    return Isolation(placed, audit_hot_origin(placed, hot_origin, partitions), first_lines)
+    return Isolation(placed, audit, first_lines)
 
 
 def load_typed(lines: DataFrame, output: str) -> TypedLoad:

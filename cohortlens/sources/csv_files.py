@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from cohortlens.functions.names import ColumnOrName, column, quoted
 from cohortlens.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
-from cohortlens.operators.cells import cells, summarise_columns
+from cohortlens.operators.cells import by_position, cells
 from cohortlens.sources.files import check_replaceable
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -31,18 +31,15 @@ _WRITING = {
 _TYPES = {"integer": LongType(), "double": DoubleType(), "string": StringType()}
 _LONG_DIGITS = 18
 _LEAVES_QUOTE_OPEN = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+_FIRST_LOOK_ROWS = 1000
 
-# Kinds are ranked so that the highest rank among a column's values fits them all. Words sort after
-# the digits, so most text is told from a number without running a pattern.
-_KIND = rf"""
-    element_at(array('integer', 'double', 'string'), max(CASE
-        WHEN value >= ':' THEN
-            if(octet_length(value) IN (3, 8) AND lower(value) IN ('nan', 'inf', 'infinity'), 2, 3)
-        WHEN value RLIKE r'\A{INTEGER_PATTERN}\z' THEN 1
-        WHEN value RLIKE r'\A(?:{DECIMAL_PATTERN}|[+-](?i:inf|infinity))\z' THEN 2
-        WHEN value IS NOT NULL THEN 3
-    END)) AS inferred_kind
-"""
+# The place among `_TYPES` of a value's narrowest kind, so that the highest fits a whole column.
+_RANK = rf"""CASE
+    WHEN {{0}} RLIKE r'\A{INTEGER_PATTERN}\z' THEN 0
+    WHEN {{0}} RLIKE r'\A(?:{DECIMAL_PATTERN}|(?i:nan|[+-]?inf(?:inity)?))\z' THEN 1
+    WHEN {{0}} IS NOT NULL THEN 2
+END"""
+_TEXT_RANK = 2
 
 
 def read_csv(
@@ -80,22 +77,46 @@ def column_kinds(texts: DataFrame) -> DataFrame:
 
     Spark's own inference is looser, in that it takes `7d` or a padded number for a double.
     """
-    return _kinds_with(texts, "count(value) AS filled_count")
+    return _measure_columns(texts).drop("width")
 
 
 def infer_schema(texts: DataFrame) -> StructType:
     """The types that the text columns convert to. Integers too long for a bigint stay text."""
     fields = []
-    for found in sorted(_kinds_with(texts, "max(octet_length(value)) AS width").collect()):
+    for found in sorted(_measure_columns(texts).collect()):
         too_long = found.inferred_kind == "integer" and found.width > _LONG_DIGITS
         kind = "string" if too_long else found.inferred_kind
         fields.append(StructField(found.column_name, _TYPES[kind]))
     return StructType(fields)
 
 
-def _kinds_with(texts: DataFrame, measure: str) -> DataFrame:
-    kinds = summarise_columns(cells(texts, texts.columns, "string"), texts.columns, _KIND, measure)
-    return kinds.fillna("string").fillna(0)
+def _measure_columns(texts: DataFrame) -> DataFrame:
+    """Each column's kind, number of values and longest value.
+
+    One value that is no number settles that a column is text. The first rows nearly always hold
+    one, so only the remaining columns need all their values matched against the patterns.
+    """
+    first_cells = cells(texts.limit(_FIRST_LOOK_ROWS), texts.columns, "string")
+    words = first_cells.where(f"{_RANK.format('value')} = {_TEXT_RANK}")
+    settled = words.agg(F.collect_set("column_position")).first()[0]
+
+    def measures(position: int, name: str) -> str:
+        rank = _TEXT_RANK if position in settled else f"max({_RANK.format(name)})"
+        return f"({rank} AS rank, count({name}) AS filled, max(octet_length({name})) AS width)"
+
+    found = ", ".join(measures(i, quoted(name)) for i, name in enumerate(texts.columns))
+    kind = F.get(F.lit(list(_TYPES)), F.coalesce("found.rank", F.lit(_TEXT_RANK)))
+    return (
+        texts.selectExpr(f"array({found}) AS found")
+        .selectExpr("posexplode(found) AS (column_position, found)")
+        .select(
+            "column_position",
+            by_position(texts.columns).alias("column_name"),
+            kind.alias("inferred_kind"),
+            F.col("found.filled").alias("filled_count"),
+            "found.width",
+        )
+    )
 
 
 def write_csv(

@@ -105,6 +105,12 @@ def test_kinds_come_from_all_values_of_all_files(spark, tmp_path):
     assert_same_rows(typed, [(-1, "1", 1.0, math.nan), (7, "9" * 30, 1000.0, -math.inf)])
 
 
+def test_the_very_last_value_can_decide_a_kind(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b,c,d\n" + "1,1,,x\n" * 5000 + "n/a,1.5,7,7\n")
+    expected = [("a", "string"), ("b", "double"), ("c", "bigint"), ("d", "string")]
+    assert read_csv(spark, str(tmp_path)).dtypes == expected
+
+
 @pytest.mark.parametrize("split_bytes", [100, 10**8])
 def test_text_lines_are_numbered_by_file_name_then_place(spark, tmp_path, either_size, split_bytes):
     data = ["", "HEAD", "head ", "", *(f"line {number % 400}" for number in range(900))]
