@@ -2,21 +2,29 @@
 
 import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import cohortlens
+_MODULES = (
+    "cards.queries",
+    "churn.queries",
+    "churn.survival_queries",
+    "courses.queries",
+    "flights.queries",
+    "genes.queries",
+    "health.queries",
+    "inventory.queries",
+    "retail.queries",
+)
 
 
 def ready_made() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every subject area's `queries` modules, as `<area>.<function>`."""
+    """The public functions of the subject areas' query modules, as `<area>.<function>`."""
     found = {}
-    for listed in pkgutil.walk_packages(cohortlens.__path__, "cohortlens."):
-        if listed.name.endswith("queries"):
-            module, area = importlib.import_module(listed.name), listed.name.split(".")[1]
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == listed.name and not name.startswith("_"):
-                    found[f"{area}.{name}"] = function
+    for listed in _MODULES:
+        module, area = importlib.import_module(f"cohortlens.{listed}"), listed.split(".")[0]
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                found[f"{area}.{name}"] = function
     return dict(sorted(found.items()))
