@@ -1,6 +1,7 @@
-"""Plan shapes that the corpus operators share. All of them are plain DataFrame code."""
+"""Plan shapes that the corpus operators share."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def shared[Tables](spark: SparkSession, tables: Tables) -> Callable[[], Tables]:
+    """Broadcast a dataclass of bounded size, and return a function that gives it to a task.
+
+    Only its fields are broadcast, because executors need not be able to import its class.
+    """
+    kind, fields = type(tables), spark.sparkContext.broadcast(vars(tables))
+    return lambda: kind(**fields.value)
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to the shared folder and read them back, with their true size known."""
     spark = rows.sparkSession
@@ -54,16 +64,12 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
     return (
         rows.join(keys.toDF("key"), "key", "left_semi")
-        .withColumn("copy", F.count("*").over(_up_to_each_copy()))
+        .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0))))
         .where("copy = 1")
         .select("row.*")
     )
 
 
-def _up_to_each_copy() -> Window:
-    return Window.partitionBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def attach(rows: DataFrame, lookup: DataFrame, key: str, spread: str) -> DataFrame:
     """Join each row to the one `lookup` row of its `key`, however many rows share that key.
 

@@ -1,14 +1,30 @@
 """Ready-made runs of the corpus operators over a folder of tables, with compact results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.bpe import Bpe
+from cohortlens.llm.decontamination import find_contamination
 from cohortlens.llm.exact_dedup import DigestIndex
+from cohortlens.llm.html_extraction import extract_main_text
+from cohortlens.llm.language import train_languages
+from cohortlens.llm.pieces import tokenizer_path
 from cohortlens.llm.simhash import near_duplicates
 from cohortlens.llm.substring_dedup import remove_repeated_passages
+from cohortlens.llm.token_files import read_token_files, write_token_files
+from cohortlens.llm.toxicity import THRESHOLD, train_from_labels
 from cohortlens.plans.storage import run_folder
 from cohortlens.sources.tables import load
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    texts = extract_main_text(load(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in a repeated passage, and a digest of the rest."""
@@ -18,6 +34,53 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and how closely at most."""
+    found = find_contamination(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
+    return found.selectExpr(
+        "doc_id",
+        "contaminated",
+        "size(matches) AS n_items",
+        "coalesce(array_max(matches.similarity), 0) AS similarity",
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, from a model that has seen nothing of one fifth of them."""
+    docs, held_out = load(spark, folder, "documents"), _fold(5) == 0
+    model = train_from_labels(docs.where(~held_out), load(spark, folder, "labels").where(~held_out))
+    scores = docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token shards, and read back each one's place, size and checksum."""
+    shards = run_folder(spark, "token-shards")
+    write_token_files(load(spark, folder, "documents"), shards, tokenizer_path(BYTE_TOKENIZER))
+    written = read_token_files(spark, shards, packed=True)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's main language, from a model that has seen nothing of a quarter of them."""
+    docs, held_out = load(spark, folder, "documents"), _fold(4) == 2
+    mixtures = train_languages(docs.where(~held_out)).identify(docs)
+    languages = F.size("proportions").alias("n_languages")
+    return mixtures.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", languages)
+
+
+def bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of their decoded text."""
+    bpe = Bpe(spark, tokenizer_path(WORD_TOKENIZER))
+    encoded = load(spark, folder, "documents").select("doc_id", bpe.encode().alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(), 256).alias("decoded_sha256"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
     groups = near_duplicates(load(spark, folder, "documents"))
@@ -29,3 +92,7 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     index = DigestIndex(spark, run_folder(spark, "digest-index"))
     groups = index.add(load(spark, folder, "documents"))
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds

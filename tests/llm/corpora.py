@@ -1,6 +1,5 @@
 """Small corpora for the tests. All their text is made up."""
 
-import os
 import random
 from collections.abc import Iterable
 
@@ -53,7 +52,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """The rows with extra columns of names that operators use, and one that needs quoting."""
-    return rows.select("*", *(F.lit("extra").alias(name) for name in [*CLASHING_NAMES, "a.b c"]))
+    names = (name for name in [*CLASHING_NAMES, "a.b c"] if name not in rows.columns)
+    return rows.select("*", *(F.lit("extra").alias(name) for name in names))
 
 
 def odd_rows(first_id: int = 1000) -> list[tuple]:
@@ -69,8 +69,3 @@ def odd_rows(first_id: int = 1000) -> list[tuple]:
         (first_id + 100, prose(55, 9003)),
         (2**62, prose(70_000, 9004)),
     ]
-
-
-def tokenizer_file(name: str) -> str:
-    """The path of a public tokenizer."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
