@@ -25,9 +25,9 @@ _STEM_BYTES = (None, 4, 6)
 # Occurrences of one feature beyond this many in a text add nothing.
 _SATURATION = 3
 _MIN_PRECISION = 0.4
-_MIN_EVIDENCE = 8.0
+_MIN_EVIDENCE = 5.0
 _FILTER_BITS = 18
-_STEPS, _LEARNING_RATE, _SPARSITY = 400, 0.1, 2e-5
+_STEPS, _LEARNING_RATE, _RIDGE = 300, 0.1, 10.0
 
 
 @dataclass(frozen=True)
@@ -76,9 +76,10 @@ def train_toxicity(
     """
     examples = _draw_examples(docs, confirmed, max_examples)
     positives, unlabelled = examples.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
-    cues = np.empty(0, np.uint64)
+    cues, evidence = np.empty(0, np.uint64), np.empty(0)
     if positives and unlabelled:
-        cues = _choose_cues(examples, positives / (positives + unlabelled), prior, max_cues)
+        expected = positives / (positives + unlabelled)
+        cues, evidence = _choose_cues(examples, expected, prior, max_cues)
     if not len(cues):
         return ToxicityModel(cues, np.empty(0), float(np.log(np.clip(prior, 1e-6, 0.5))))
 
@@ -97,28 +98,37 @@ def train_toxicity(
         .toArrow()
     )
     lists, *shares = (values.combine_chunks() for values in patterns.columns)
-    return ToxicityModel(cues, *minimise_pu_risk(lists, len(cues), *map(np.array, shares), prior))
+    ridge = _RIDGE * prior / positives / evidence
+    return ToxicityModel(cues, *minimise_pu_risk(lists, *map(np.array, shares), prior, ridge))
 
 
 def minimise_pu_risk(
-    patterns: pa.ListArray, width: int, positive: np.ndarray, unlabelled: np.ndarray, prior: float
+    patterns: pa.ListArray,
+    positive: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+    ridge: np.ndarray,
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise the non-negative risk under the sigmoid loss, by Adam.
+    """The weights and bias that minimise the non-negative risk under the logistic loss, by Adam.
 
     A pattern lists its features, and holds the given shares of the positive and of the unlabelled
     examples. The risk on harmless texts is that on unlabelled ones less `prior` times that on
     positives. When it falls below zero the model is overfitting, and the step raises it instead.
+    Each feature's weight is at least zero, and is drawn towards it by that feature's `ridge`.
     """
     rows, features = owners(patterns.offsets.to_numpy()), patterns.flatten().to_numpy()
     harmless = unlabelled - prior * positive
-    # Starting with each cue just decisive keeps rare cues out of the flat tail of the loss.
-    model = np.append(np.full(width, 2.0), -2.0)
-    mean, square = np.zeros(width + 1), np.zeros(width + 1)
+    model = np.append(np.ones(len(ridge)), -2.0)
+    mean, square = np.zeros_like(model), np.zeros_like(model)
     for step in range(1, _STEPS + 1):
-        scores = _sigmoid(np.bincount(rows, model[features], len(patterns)) + model[-1])
-        pull = harmless - prior * positive if harmless @ scores >= 0 else -harmless
-        slopes = pull * scores * (1 - scores)
-        gradient = np.append(np.bincount(features, slopes[rows], width) + _SPARSITY, slopes.sum())
+        logits = np.bincount(rows, model[features], len(patterns)) + model[-1]
+        scores = _sigmoid(logits)
+        if harmless @ np.logaddexp(0, logits) >= 0:
+            slopes = harmless * scores - prior * positive * (1 - scores)
+        else:
+            slopes = -harmless * scores
+        by_weight = np.bincount(features, slopes[rows], len(ridge)) + ridge * model[:-1]
+        gradient = np.append(by_weight, slopes.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.001 * (gradient**2 - square)
         scale = np.sqrt(square / (1 - 0.999**step)) + 1e-8
@@ -144,8 +154,10 @@ def _draw_examples(docs: DataFrame, confirmed: DataFrame, size: int) -> DataFram
     return stored(texts.groupBy("text").agg(*kinds), "toxicity-examples")
 
 
-def _choose_cues(examples: DataFrame, expected: float, prior: float, limit: int) -> np.ndarray:
-    """The features that occur in positives most significantly beyond their `expected` share."""
+def _choose_cues(
+    examples: DataFrame, expected: float, prior: float, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that positives hold beyond their `expected` share, with log-likelihood ratios."""
     counts = (
         examples.mapInArrow(_count_features, "feature long, texts long, p long, u long")
         .groupBy("feature")
@@ -157,10 +169,13 @@ def _choose_cues(examples: DataFrame, expected: float, prior: float, limit: int)
     chosen = (
         counts.where((F.col("texts") > 1) & (p / (p + u) > expected))
         .where((precision >= _MIN_PRECISION) & (evidence >= _MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "feature")
+        .select("feature", evidence.alias("evidence"))
+        .orderBy(F.desc("evidence"), "feature")
         .limit(limit)
+        .toArrow()
     )
-    return np.sort(np.array([row.feature for row in chosen.collect()], np.int64).view(np.uint64))
+    cues = chosen["feature"].to_numpy().view(np.uint64)
+    return np.sort(cues), chosen["evidence"].to_numpy()[np.argsort(cues)]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,7 +54,8 @@ def test_toxicity_is_learned_without_harmless_labels(spark, toxicity):
 def test_the_prior_decides_what_an_ambiguous_cue_means(prior, toxic):
     # The cue is in all positives and 40% of all texts, so it is right in prior / 0.4 of them.
     patterns = pa.array([[], [0]], pa.list_(pa.int32()))
-    weights, bias = minimise_pu_risk(patterns, 1, np.array([0, 1.0]), np.array([0.6, 0.4]), prior)
+    shares = np.array([0, 1.0]), np.array([0.6, 0.4])
+    weights, bias = minimise_pu_risk(patterns, *shares, prior, ridge=np.array([1e-4]))
     assert bias < 0
     assert (weights[0] + bias > 0) == toxic
 
