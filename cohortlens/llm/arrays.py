@@ -1,7 +1,7 @@
 """Moving between Arrow columns and NumPy arrays inside a task, without a loop over rows."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -10,16 +10,21 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 20
 
 
-def chunk_ranges(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Consecutive row ranges of about `limit` bytes. A longer text stays whole."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
-    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit)) + 1
-    return (slice(a, b) for a, b in pairwise([0, *cuts.tolist(), len(texts)]) if b > a)
+def chunks(batches: Iterable[pa.Array], limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Texts in chunks of about `limit` bytes, to bound a kernel's memory. No text is cut."""
+    return (texts[rows] for texts in batches for rows in _chunk_ranges(texts, limit))
 
 
-def chunks(batches: Iterable[pa.Array], limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Batches of texts cut to about `limit` bytes, which bounds the memory of a kernel."""
-    return (texts[rows] for texts in batches for rows in chunk_ranges(texts, limit))
+def row_chunks(
+    batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Whole rows in chunks of about `limit` bytes of their column `text`."""
+    return (batch[rows] for batch in batches for rows in _chunk_ranges(batch["text"], limit))
+
+
+def _chunk_ranges(texts: pa.Array, limit: int) -> Iterator[slice]:
+    starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)[:-1]
+    return starmap(slice, pairwise(run_offsets(starts // limit).tolist()))
 
 
 def raw_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -36,7 +36,7 @@ class BacktrackingEncoder:
     def of(
         cls, spellings: Mapping[int, str], merges: Sequence[tuple[int, int, int]]
     ) -> "BacktrackingEncoder":
-        """Build from each id's text, one character per base symbol, and (left, right, result) ids."""
+        """Build from each id's base symbols, and each merge's left, right and resulting id."""
         size = max(spellings) + 1
         length = [len(spellings.get(token, "")) for token in range(size)]
         pairs = [(left, right) for left, right, _ in merges]
@@ -56,7 +56,8 @@ class BacktrackingEncoder:
         for text, token in usable.items():
             automaton.add_word(text[::-1], token)
             prefixes = (text[:end] for end in range(len(text) - 1, 0, -1))
-            encoder.longest_prefix[token] = next((usable[p] for p in prefixes if p in usable), _NONE)
+            longest = next(filter(usable.__contains__, prefixes), None)
+            encoder.longest_prefix[token] = usable.get(longest, _NONE)
         automaton.make_automaton()
         return encoder
 

@@ -27,7 +27,7 @@ from cohortlens.functions.names import ColumnOrName, column
 from cohortlens.llm.arrays import binaries, chunks, offsets_of, raw_bytes, run_offsets
 from cohortlens.llm.backtracking import BacktrackingEncoder
 from cohortlens.llm.corpus import shared, whole_text
-from cohortlens.llm.pieces import CHUNK_BYTES, PieceCache, stands_alone
+from cohortlens.llm.pieces import CHUNK_BYTES, PieceCache, is_byte_level, stands_alone
 
 # Byte-level vocabularies spell printable bytes as themselves, and the others from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
@@ -105,18 +105,9 @@ class _Splitter:
 
     @classmethod
     def of(cls, settings: dict) -> _Splitter:
-        normalizer, splitter = settings["normalizer"] or {}, settings["pre_tokenizer"] or {}
-        *before, last = splitter.get("pretokenizers", [splitter])
-        word_split = {"pattern": {"Regex": _LOWER_CASE_WORDS}, "behavior": "Removed", "invert": True}
-        layout = normalizer.get("normalizers", normalizer), before, last.get("use_regex", True)
-        if (
-            layout not in (({}, [], True), (_LOWER_CASE_STEPS, [{"type": "Split", **word_split}], False))
-            or last.get("type") != "ByteLevel"
-            or last["add_prefix_space"]
-            or not all(map(stands_alone, settings["added_tokens"]))
-            or (normalizer and any(token["normalized"] for token in settings["added_tokens"]))
-        ):
-            raise ValueError("the tokenizer normalises or splits text in a way that is not supported")
+        lower_case = _is_lower_case(settings)
+        if not lower_case and not is_byte_level(settings):
+            raise ValueError("this way of normalising and splitting text is not supported")
         specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
         special = "|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or "(?!)"
         without_model = settings | {"model": {"type": "BPE", "vocab": {}, "merges": []}}
@@ -124,8 +115,8 @@ class _Splitter:
             specials,
             re.compile(f"({special})"),
             re.compile(f"{_NOT_PLAIN_LATIN}|{special}"),
-            regex.compile(_LOWER_CASE_WORDS if normalizer else _BYTE_LEVEL_WORDS),
-            bool(normalizer),
+            regex.compile(_LOWER_CASE_WORDS if lower_case else _BYTE_LEVEL_WORDS),
+            lower_case,
             bool(settings["model"]["end_of_word_suffix"]),
             Tokenizer.from_str(json.dumps(without_model | {"added_tokens": []})),
         )
@@ -182,6 +173,19 @@ class _OffsetTable:
         return pa.array(decoded, pa.string())
 
 
+def _is_lower_case(settings: dict) -> bool:
+    normalizer, splitter = settings["normalizer"] or {}, settings["pre_tokenizer"] or {}
+    *before, last = splitter.get("pretokenizers") or [{}]
+    words = {"pattern": {"Regex": _LOWER_CASE_WORDS}, "behavior": "Removed", "invert": True}
+    only_spells = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+    return (
+        normalizer.get("normalizers") == _LOWER_CASE_STEPS
+        and before == [{"type": "Split", **words}]
+        and last | only_spells == last
+        and all(stands_alone(one) and not one["normalized"] for one in settings["added_tokens"])
+    )
+
+
 def _with_word_end(word: str) -> str:
     return word[:-1] + chr(ord(word[-1]) + _WORD_END)
 

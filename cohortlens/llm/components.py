@@ -16,8 +16,8 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     `links` has two columns of nodes. Their order, repeated links and loops do not matter.
     """
-    ends = links.toDF("a", "b").where("a != b")
-    edges = _tidy(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent", "true AS moved"))
+    ends = links.toDF("a", "b").where("a != b").withColumn("moved", F.lit(True))
+    edges = _tidy(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent", "moved"))
     while not edges.where("moved").isEmpty():
         edges = _tidy(_small_star(_large_star(edges)))
     return edges.select("node", F.col("parent").alias("root"))

@@ -84,10 +84,9 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, spread: str) -> DataFra
 
 def sample_ids(rows: DataFrame, size: int) -> DataFrame:
     """At most `size` distinct `doc_id`s, drawn by hash, so the same ones under any partitioning."""
-    ids = rows.select("doc_id").dropna().distinct()
-    draw = F.xxhash64("doc_id")
+    ids, draw = rows.select("doc_id").dropna(), F.xxhash64("doc_id")
     # Thinning first keeps the task that takes the lowest draws from hearing `size` from each task.
     share = (2 * size + 100) / max(ids.count(), 1)
     if share < 1:
         ids = ids.where(draw < int(share * _HASHES) - _HASHES // 2)
-    return ids.orderBy(draw).limit(size)
+    return ids.distinct().orderBy(draw).limit(size)

@@ -39,7 +39,7 @@ class CountMin:
         return _sketch_rows(np.full(len(stripes), block), stripes, cells, offsets)
 
     def merge_stripe(self, sketches: pa.Table) -> pa.Table:
-        """Add up all blocks' counters in one stripe, and list each block's cells that exceed one."""
+        """Add up the blocks' counters in a stripe, and list each block's cells that exceed one."""
         cells, rows = _listed_cells(sketches)
         ordered = np.sort(cells)
         exceeds_one = np.zeros(self.stripe_cells, bool)
@@ -48,8 +48,8 @@ class CountMin:
         told[1:] &= (cells[1:] != cells[:-1]) | (rows[1:] != rows[:-1])
         cells, rows = cells[told], rows[told]
         offsets = run_offsets(rows)
-        asked = sketches.select(["block", "stripe"]).take(rows[offsets[:-1]])
-        return _sketch_rows(asked["block"], asked["stripe"], cells, offsets)
+        askers = (sketches[name].to_numpy()[rows[offsets[:-1]]] for name in ("block", "stripe"))
+        return _sketch_rows(*askers, cells, offsets)
 
     def estimated_repeated(self, hashes: np.ndarray, merged: pa.Table) -> np.ndarray:
         """The indices of a block's items whose least counter exceeds one. No repeat is missing."""
@@ -65,7 +65,9 @@ class CountMin:
         return (mix(hashes, row) % width).view(np.int64) + row * width
 
 
-def _sketch_rows(blocks, stripes, cells: np.ndarray, offsets: np.ndarray) -> pa.Table:
+def _sketch_rows(
+    blocks: np.ndarray, stripes: np.ndarray, cells: np.ndarray, offsets: np.ndarray
+) -> pa.Table:
     """One row for each stretch of ascending cells, which it holds as the gaps between them."""
     gaps = np.diff(cells, prepend=0)
     gaps[offsets[:-1]] = cells[offsets[:-1]]

@@ -141,9 +141,9 @@ class _ItemIndex:
             window, entry = index.search(prints)
             text = np.searchsorted(words.offsets, window, "right") - 1
             first, last = words.offsets[text], words.offsets[text + 1]
-            start = window - offsets[entry]
-            end = start + self._lengths[items[entry]]
-            placed = np.column_stack([text, items[entry], start.clip(min=first), end.clip(max=last)])
+            item, start = items[entry], window - offsets[entry]
+            end = start + self._lengths[item]
+            placed = np.column_stack([text, item, start.clip(min=first), end.clip(max=last)])
             found.update(map(tuple, placed[window + size <= last].tolist()))
         return found
 

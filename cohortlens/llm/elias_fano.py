@@ -1,7 +1,8 @@
 """Elias-Fano coding of rising integers (Elias 1974; Fano 1971), with sampled select.
 
 Of n values up to u, the low log2(u / n) bits are stored as they are. The rest of the i-th value is
-the number of zeros before the i-th one of a bit vector. That takes about 2 + log2(u / n) bits a value.
+the number of zeros before the i-th one of a bit vector. A value takes about
+2 + log2(u / n) bits.
 """
 
 import struct
@@ -35,16 +36,18 @@ class EliasFano:
         ones = (values >> low_bits).astype(np.int64) + np.arange(count)
         highs = np.zeros(ones.max(initial=-1) + 1, bool)
         highs[ones] = True
-        return cls(count, low_bits, _packed(lows), _packed(highs), ones[::SAMPLE_EVERY].astype("<u4"))
+        samples = ones[::SAMPLE_EVERY].astype("<u4")
+        return cls(count, low_bits, _packed(lows), _packed(highs), samples)
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "EliasFano":
         """Read what `to_bytes` wrote."""
         count, low_bits, high_bytes = struct.unpack_from(_HEADER, data)
-        highs_at = struct.calcsize(_HEADER) + (count * low_bits + 7) // 8
+        lows_at = struct.calcsize(_HEADER)
+        highs_at = lows_at + (count * low_bits + 7) // 8
         samples_at = highs_at + high_bytes
         samples = np.frombuffer(data[samples_at:], "<u4")
-        return cls(count, low_bits, data[struct.calcsize(_HEADER) : highs_at], data[highs_at:samples_at], samples)
+        return cls(count, low_bits, data[lows_at:highs_at], data[highs_at:samples_at], samples)
 
     def to_bytes(self) -> bytes:
         """The header, the low bits, the bit vector and its samples."""

@@ -15,6 +15,7 @@ from cohortlens.sources.files import list_folder
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BUCKETS_FOLDER = "buckets-"
+_ENTRY = "digest BINARY, keep_id BIGINT, batch STRING"
 
 
 def text_digest() -> Column:
@@ -49,14 +50,14 @@ class DigestIndex:
         self._table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
         escaped = location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT, batch STRING)"
-            f" USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets:d} BUCKETS"
+            f"CREATE TABLE IF NOT EXISTS {self._table} ({_ENTRY}) USING parquet"
+            f" CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets:d} BUCKETS"
             f" LOCATION '{escaped}'"
         )
         spark.catalog.refreshTable(self._table)
 
     def entries(self) -> DataFrame:
-        """One row per known text: its `digest`, the `keep_id` that stayed and that row's `batch`."""
+        """One row per known text: its `digest`, the `keep_id` that stayed and its `batch`."""
         return self._spark.table(self._table)
 
     def unseen(self, digests: DataFrame) -> DataFrame:

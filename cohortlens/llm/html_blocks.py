@@ -27,7 +27,8 @@ _ENDS |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(_HEADINGS, _H
 # The elements, roles and words in class names or ids that set a part off from the article.
 _FURNITURE_TAGS = set("aside dialog footer form menu nav".split())
 _FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation"
+    " search".split()
 )
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent"
@@ -191,7 +192,8 @@ class _PageParser(HTMLParser):
 
 
 def _open_element(parent: _Element, tag: str, values: dict[str, str]) -> _Element:
-    role, names = values.get("role", "").lower(), f"{values.get('class', '')} {values.get('id', '')}"
+    role = values.get("role", "").lower()
+    names = [*values.get("class", "").split(), values.get("id", "")]
     element = _Element(tag, parent, in_link=parent.in_link or (tag == "a" and "href" in values))
     element.block = element if tag in _BLOCKS else parent.block
     element.is_main = "main" in (tag, role)
@@ -200,7 +202,7 @@ def _open_element(parent: _Element, tag: str, values: dict[str, str]) -> _Elemen
     element.set_off = (
         tag in _FURNITURE_TAGS
         or role in _FURNITURE_ROLES
-        or (tag not in ("html", "body", *_HEADINGS) and any(map(_names_furniture, names.split())))
+        or (tag not in ("html", "body", *_HEADINGS) and any(map(_names_furniture, names)))
     )
     hidden = "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "")) is not None
     element.unseen = parent.unseen or hidden or tag in _UNSEEN

@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -90,7 +90,8 @@ def _parsed_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
     @F.arrow_udf(blocks_type)
     def html_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for some in chunks(batches):
-            yield pa.array([parse_blocks(html) for html in some.to_pylist()], to_arrow_type(blocks_type))
+            parsed = [parse_blocks(html) for html in some.to_pylist()]
+            yield pa.array(parsed, to_arrow_type(blocks_type))
 
     shards = F.coalesce("shards", F.lit(1))
     return rows.join(large, "host", "left").select(
@@ -111,7 +112,7 @@ def _host_repeats(found: DataFrame, boilerplate: Repetition, template: Repetitio
     summed = found.groupBy("host", "shards", "substring").agg(F.sum("pages").alias("pages"))
     totals = summed.where("substring IS NULL").selectExpr("host", "pages AS host_pages")
 
-    def reaches(level: Repetition):
+    def reaches(level: Repetition) -> Column:
         return F.col("pages") >= F.greatest(F.lit(level.pages), level.share * F.col("host_pages"))
 
     return (
@@ -126,7 +127,7 @@ def _host_repeats(found: DataFrame, boilerplate: Repetition, template: Repetitio
 
 
 class _Shard:
-    """The concatenated token streams of some pages of one host: each block's tags, then its words."""
+    """The concatenated tokens of some pages of one host: each block's tags, then its words."""
 
     def __init__(self, pages: pa.Table) -> None:
         self._host = pages.select(["host", "shards"])[:1]

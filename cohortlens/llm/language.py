@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.arrays import chunk_ranges, offsets_of, owners, ranges, raw_bytes
+from cohortlens.llm.arrays import chunks, offsets_of, owners, ranges, raw_bytes, row_chunks
 from cohortlens.llm.corpus import ids_and_texts, shared, whole_text
 from cohortlens.llm.words import SPACE
 
@@ -39,7 +39,7 @@ _RESULT = "doc_id long, lang_pred string, score double, proportions map<string,
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages in alphabetical order, and each one's log-probability of every n-gram bucket."""
+    """The languages in alphabetical order, and their log-probabilities of each n-gram bucket."""
 
     languages: list[str]
     log_probabilities: np.ndarray
@@ -55,7 +55,7 @@ class LanguageModel:
         model = shared(docs.sparkSession, self)
 
         def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (batch[rows] for batch in batches for rows in chunk_ranges(batch["text"])):
+            for part in row_chunks(batches):
                 found = model()._mixtures(part["text"], penalty)
                 yield pa.record_batch({"doc_id": part["doc_id"], **found})
 
@@ -72,11 +72,9 @@ class LanguageModel:
             scores[known] = mixtures.max(axis=0) * _confidence(evidence, offsets, mixtures)
         rows, present = np.nonzero(shares)
         bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
-        return {
-            "lang_pred": names.take(np.where(shares.any(axis=1), shares.argmax(axis=1), len(names) - 1)),
-            "score": pa.array(scores.clip(0, 1)),
-            "proportions": pa.MapArray.from_arrays(bounds, names.take(present), shares[rows, present]),
-        }
+        proportions = pa.MapArray.from_arrays(bounds, names.take(present), shares[rows, present])
+        main = names.take(np.where(shares.any(axis=1), shares.argmax(axis=1), len(names) - 1))
+        return {"lang_pred": main, "score": pa.array(scores.clip(0, 1)), "proportions": proportions}
 
     def _segment_evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Log-likelihoods by language and segment, relative to the best, and the texts' offsets."""
@@ -184,9 +182,8 @@ def _count_ngrams(
 
     for batch in batches:
         for language in pc.unique(batch["lang"]).to_pylist():
-            texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for rows in chunk_ranges(texts):
-                for buckets in _ngram_buckets(texts[rows])[0]:
+            for texts in chunks([batch["text"].filter(pc.equal(batch["lang"], language))]):
+                for buckets in _ngram_buckets(texts)[0]:
                     counts[language] += np.bincount(buckets, minlength=_BUCKETS)
             if len(counts) > _LANGUAGES_AT_ONCE:
                 yield from drained()

@@ -88,27 +88,21 @@ class ByteLevelTokenizer:
         """Read a tokenizer file. One that alters text or splits it another way is refused."""
         content = Path(path).read_text("utf-8")
         settings = json.loads(content)
-        splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        if (
-            settings["normalizer"]
-            or splitter.get("type") != "ByteLevel"
-            or splitter["add_prefix_space"]
-            or not splitter.get("use_regex", True)
-            or not all(map(stands_alone, added))
-        ):
+        if not is_byte_level(settings):
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
         tokenizer = Tokenizer.from_str(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
-        sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+        sizes |= {added["id"]: len(added["content"].encode()) for added in settings["added_tokens"]}
         return cls(tokenizer, np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)]))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text, without any that a post-processor would add."""
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
 
     def encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each piece. Pieces are encoded many to a string and told apart by length."""
@@ -123,6 +117,18 @@ class ByteLevelTokenizer:
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
 
+def is_byte_level(settings: dict) -> bool:
+    """Whether a tokenizer splits the unchanged text by the usual byte-level pattern."""
+    splitter = settings["pre_tokenizer"] or {}
+    return (
+        not settings["normalizer"]
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and all(map(stands_alone, settings["added_tokens"]))
+    )
+
+
 def stands_alone(added_token: dict) -> bool:
     """Whether a special token is matched without regard to white space in or around it."""
     content = added_token["content"]

@@ -52,7 +52,7 @@ class SegmentTree:
     def replace(self, first: int, end: int, leaves: list[tuple[int, int]]) -> None:
         """Put new leaves in place of those from `first` up to `end`.
 
-        If they fit, only the sums above them change. If not, the tree is summed anew from its leaves.
+        If they fit, only the sums above them change. If not, all leaves are summed anew.
         """
         spare = end - first - len(leaves)
         if spare < 0:

@@ -8,7 +8,8 @@ large task.
 
 An odd radius 2t + 1 has no middle: one side has to flip t + 1 bits. Of 2t + 1 differing bits, t + 1
 are set in the same fingerprint, so beyond the ball of t flips it is enough to emit the variants
-that clear t + 1 bits. At radius 3 that makes about 570 variants in place of 2,081, and loses no pair.
+that clear t + 1 bits. At radius 3 that makes about 570 variants in place of 2,081, and no pair is
+lost.
 """
 
 import math

@@ -18,7 +18,7 @@ from itertools import compress, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortlens.llm.arrays import covered, owners, pack, run_offsets, unpack
@@ -62,7 +62,7 @@ def remove_repeated_passages(
     stripes = pieces_for(spark, width, MAX_STRIPE_CELLS)
     sketch = CountMin(sketch_depth, stripes, math.ceil(width / stripes))
 
-    def blocks():
+    def blocks() -> GroupedData:
         # The three plans are equal, so Spark runs their shuffle once.
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count))
         return ids_and_texts(docs).withColumn("block", block).groupBy("block")
@@ -84,7 +84,8 @@ def remove_repeated_passages(
 
     sketches = blocks().applyInArrow(sketch_block, SKETCH_SCHEMA)
     merged = sketches.groupBy("stripe").applyInArrow(merge_stripe, SKETCH_SCHEMA)
-    suspects = blocks().cogroup(merged.groupBy("block")).applyInArrow(name_suspects, _SUSPECTS_SCHEMA)
+    estimated = blocks().cogroup(merged.groupBy("block"))
+    suspects = estimated.applyInArrow(name_suspects, _SUSPECTS_SCHEMA)
     repeats = suspects.groupBy("shard").applyInArrow(_confirm_repeats, _REPEATS_SCHEMA)
     return blocks().cogroup(repeats.groupBy("block")).applyInArrow(cut, _RESULT_SCHEMA)
 
@@ -105,7 +106,7 @@ class _Block:
         return starts, window_hashes(self._words.hashes(), self._width)[starts]
 
     def suspects(self, starts: np.ndarray, shards: int) -> pa.Table:
-        """The distinct suspects by shard of digests, and a row with the repeats within the block."""
+        """The distinct suspects by shard of digests, and a row with the block's own repeats."""
         suspects = np.empty(len(starts), _SUSPECT)
         suspects["high"], suspects["low"] = self._digests(starts).T
         suspects["start"] = starts

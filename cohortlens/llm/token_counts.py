@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
-from cohortlens.llm.arrays import chunk_ranges, owners, raw_bytes, run_offsets
+from cohortlens.llm.arrays import owners, raw_bytes, row_chunks, run_offsets
 from cohortlens.llm.corpus import ids_and_texts, shared, whole_text
 from cohortlens.llm.pieces import (
     CHUNK_BYTES,
@@ -54,7 +54,7 @@ def build_count_trees(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = PieceCache(tokenizer().encode_pieces)
-        for part in (b[rows] for b in batches for rows in chunk_ranges(b["text"], CHUNK_BYTES)):
+        for part in row_chunks(batches, CHUNK_BYTES):
             trees = [SegmentTree.of(leaves) for leaves in _leaves_of_texts(cache, part["text"])]
             counted = part.append_column("n_tokens", [tree.tokens for tree in trees])
             yield counted.append_column("tree", [tree.to_bytes() for tree in trees])
@@ -81,7 +81,7 @@ def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer_file: str) -> Data
     )
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[rows].to_pylist() for batch in batches for rows in chunk_ranges(batch["text"]))
+        parts = (part.to_pylist() for part in row_chunks(batches))
         pending, size = [], 0
         for document in _edited_documents(tokenizer(), chain.from_iterable(parts)):
             pending.append(document.row())
@@ -110,11 +110,11 @@ class _Document:
         self._doc_id, self._tree = row["doc_id"], SegmentTree.from_bytes(row["tree"])
         self._tokens_before, self._edits, self._chars_encoded = self._tree.tokens, 0, 0
 
-    def edit(self, tokenizer: ByteLevelTokenizer, start: int, length: int, replacement: str) -> None:
+    def edit(self, tokenizer: ByteLevelTokenizer, start: int, length: int, new: str) -> None:
         start, end = (max(0, min(place, len(self.text))) for place in (start, start + length))
         first, left, _ = self._tree.locate(start - 1)
         last, _, right = self._tree.locate(end)
-        region = self.text[left:start] + replacement + self.text[end:right]
+        region = self.text[left:start] + new + self.text[end:right]
         parts = _cut_into_leaves(region)
         sums = zip(map(len, parts), map(len, tokenizer.encode(parts)), strict=True)
         self._tree.replace(first, last + 1, list(sums))

@@ -14,7 +14,7 @@ of task attempts that succeeded, so what a lost executor left behind is never re
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.arrays import binaries, chunk_ranges, offsets_of, run_offsets
+from cohortlens.llm.arrays import binaries, offsets_of, row_chunks, run_offsets
 from cohortlens.llm.corpus import ids_and_texts, pieces_for, shared, text_bytes
 from cohortlens.llm.elias_fano import EliasFano
 from cohortlens.llm.pieces import CHUNK_BYTES, ByteLevelTokenizer, PieceCache
@@ -58,7 +58,7 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = PieceCache(tokenizer().encode_pieces)
-        parts = (batch[rows] for batch in batches for rows in chunk_ranges(batch["text"], CHUNK_BYTES))
+        parts = row_chunks(batches, CHUNK_BYTES)
         encoded = ((part["doc_id"], cache.text_ids(part["text"])) for part in parts)
         if (first := next(encoded, None)) is None:
             return
@@ -132,7 +132,8 @@ class TokenShard:
     def ids(self, start: int, stop: int) -> np.ndarray:
         """A stretch of the shard's ids."""
         width = self._id_type.itemsize
-        return np.frombuffer(self._file.read_at((stop - start) * width, start * width), self._id_type)
+        stretch = self._file.read_at((stop - start) * width, start * width)
+        return np.frombuffer(stretch, self._id_type)
 
     def doc_ids(self, first: int, end: int) -> pa.Array:
         """The `doc_id` of the documents from `first` up to `end`."""
@@ -166,7 +167,7 @@ def _write_shard(
 
 def _document_batches(shard: TokenShard, start: int, packed: bool) -> Iterator[pa.RecordBatch]:
     cuts = run_offsets(shard.offsets(0, len(shard))[:-1] // _IDS_PER_BATCH).tolist()
-    for first, end in zip(cuts, cuts[1:], strict=False):
+    for first, end in pairwise(cuts):
         offsets = shard.offsets(first, end)
         ids, bounds = shard.ids(offsets[0], offsets[-1]).astype("<i4"), offsets - offsets[0]
         yield pa.record_batch(

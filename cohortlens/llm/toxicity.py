@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.names import ColumnOrName
-from cohortlens.llm.arrays import chunk_ranges, chunks, owners, run_offsets
+from cohortlens.llm.arrays import chunks, owners, row_chunks, run_offsets
 from cohortlens.llm.corpus import sample_ids, stored, whole_text
 from cohortlens.llm.words import Words, mix
 
@@ -51,7 +51,7 @@ class ToxicityModel:
         return toxicity(whole_text(text))
 
     def drop_toxic(self, docs: DataFrame) -> DataFrame:
-        """The rows, with all their columns, that score below the threshold. Each is judged alone."""
+        """The rows, repeated or not and with all their columns, that score below the threshold."""
         return docs.where(self.score() < THRESHOLD)
 
 
@@ -157,7 +157,7 @@ def _draw_examples(docs: DataFrame, confirmed: DataFrame, size: int) -> DataFram
 def _choose_cues(
     examples: DataFrame, expected: float, prior: float, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features that positives hold beyond their `expected` share, with log-likelihood ratios."""
+    """Features that positives hold beyond their `expected` share, with log-likelihood ratios."""
     counts = (
         examples.mapInArrow(_count_features, "feature long, texts long, p long, u long")
         .groupBy("feature")
@@ -180,7 +180,7 @@ def _choose_cues(
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each feature: its positive texts, and its occurrences in each kind of example."""
-    for part in (batch[rows] for batch in batches for rows in chunk_ranges(batch["text"])):
+    for part in row_chunks(batches):
         rows, features = _features(part["text"])
         distinct, numbers = np.unique(features, return_inverse=True)
         rows, numbers, counts = _saturated_counts(rows, numbers, len(distinct))

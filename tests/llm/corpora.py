@@ -17,9 +17,9 @@ ODD_TEXTS = (
     "one",
     "Two  WORDS",
     "ÉCOLE école Straße İstanbul ΟΔΟΣ ǅ ﬁn",
-    "é ́x a b   c  d  e　 f\u0085 g᠎ h\x1c i",
-    "日本語のテキスト、そして中文。 한국어 \U0001f600\U0001f468‍\U0001f469",
-    "nul\x00byte \x00 and \x7f ﻿ �",
+    "e\u0301 \u0301x a\u00a0b \u00a0 c\u2003 d\u2028 e\u3000 f\u0085 g\u180e h\x1c i",
+    "日本語のテキスト、そして中文。 한국어 \U0001f600\U0001f468\u200d\U0001f469",
+    "nul\x00byte \x00 and \x7f \ufeff \ufffd",
     "it's they'RE we'll 'd ''s 1234567 3.14 ²½",
     "a<|endoftext|>b  <|endoftext|> \n\n <|startoftext|> <|ENDOFTEXT|> </w> x</w>",
     "trailing spaces   \n\n\n  indented\r\nline\t\ttab  ",

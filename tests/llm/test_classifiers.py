@@ -35,7 +35,8 @@ def toxicity(spark):
 def languages(spark):
     rows = [(prose(200, n, LANGUAGES[name]), name) for name in LANGUAGES for n in range(20)]
     rows += [(prose(500, 1, "xyz"), None), (None, "aa"), ("", "bb")]
-    return train_languages(with_clashing_columns(literal_table(spark, rows, "text string, lang string")))
+    labelled = literal_table(spark, rows, "text string, lang string")
+    return train_languages(with_clashing_columns(labelled))
 
 
 def test_toxicity_is_learned_without_harmless_labels(spark, toxicity):
@@ -92,8 +93,8 @@ def test_a_language_joins_only_if_it_gains_more_than_the_penalty():
 
 def test_odd_texts_are_identified_alike_in_any_company(spark, languages):
     rows = [(1, "12 + 34 = 46 …"), (2, "ж"), *odd_rows()]
-    columns = "doc_id", "lang_pred", "score"
-    together, apart = (languages.identify(documents(spark, rows, n)).select(*columns) for n in (1, 7))
+    tables = (documents(spark, rows, partitions) for partitions in (1, 7))
+    together, apart = (languages.identify(docs).drop("proportions") for docs in tables)
     found = together.collect()
     assert_same_rows(apart, found, 1e-6)
     letterless = [(i, "und", 0.0) for i, text in rows if not any(map(str.isalpha, text or ""))]

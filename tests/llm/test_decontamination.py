@@ -44,7 +44,7 @@ def test_the_index_returns_exactly_the_pairs_within_the_radius(radius):
 def test_items_are_found_in_any_place_case_and_spacing(spark, max_index_bytes):
     rows, expected = odd_rows(), []
     for n, (item_id, text) in enumerate([*ITEMS, ODD_ITEMS[3]]):
-        size, shouted = len(text.split()), text.upper().replace(" ", ", \n")
+        size, shouted = len(text.split()), text.upper().replace(" ", ",\u00a0\n")
         rows += [(n, text), (n + 20, f"{prose(5000 + n, 77)} “{shouted}” {prose(n, 78)}")]
         expected += [(n, item_id, 0, size, 1.0), (n + 20, item_id, 5000 + n, 5000 + n + size, 1.0)]
     docs, items = documents(spark, rows), benchmark(spark, ITEMS + ODD_ITEMS)
@@ -63,7 +63,8 @@ def test_edited_items_get_their_exact_similarity(spark):
     similarity = {row.doc_id: match.similarity for row in found.collect() for match in row.matches}
     assert len(similarity) >= 0.9 * len(edited)
     assert max(similarity) < len(edited)
-    assert similarity == {n: pytest.approx(best_similarity(ITEMS[4][1], texts[n])) for n in similarity}
+    expected = {n: best_similarity(ITEMS[4][1], texts[n]) for n in similarity}
+    assert similarity == pytest.approx(expected)
 
 
 def test_clean_rows_stay_whole_after_one_pass(spark):

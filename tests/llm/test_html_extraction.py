@@ -17,6 +17,8 @@ from cohortlens.sources.tables import load
 from tests.helpers import assert_same_rows, executed_plan
 from tests.llm.corpora import prose, with_clashing_columns
 
+SOUP = "< > </ <! <![ --> & &# <p> </p> <li> <td> <h1> <br> <svg> <article> </a> a = \" ' x".split()
+
 
 def check_extraction(spark, cases, **options):
     """`cases` are url, html and the blocks that should come out."""
@@ -52,7 +54,7 @@ def test_suffix_array_and_its_shared_substrings(pages, length):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ --> & &# p li td h1 br svg article a = \" ' x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_can_be_parsed(fragments):
     assert all(block.text == block.text.strip() != "" for block in parse_blocks("".join(fragments)))
 
@@ -66,7 +68,7 @@ def test_repetition_alone_removes_a_template_that_markup_does_not_show(spark, sh
         html = paragraphs([top, "Home", *blocks[:2], middle, *blocks[2:], f"{bottom} {n}"])
         cases.append((f"https://user@Plain.example:80/{n}", html, blocks))
     elsewhere = [top, *story(5)]
-    cases += [(url, paragraphs(elsewhere), elsewhere) for url in ("http://other.example", None, "?")]
+    cases += [(url, paragraphs(elsewhere), elsewhere) for url in ("//other.example", None, "?")]
     check_extraction(spark, cases, shard_bytes=shard_bytes)
 
 
@@ -108,7 +110,7 @@ def test_single_pages_by_their_markup(spark):
             "last",
         ],
         "<title>T</title><header><h1>Site</h1></header><p>Story</p><footer>F": ["Story"],
-        "<div id=cookieNotice>C</div><p hidden>H</p><form>F</form><p>Story<aside>A</aside>": ["Story"],
+        "<div id=cookieNotice>C</div><p hidden>H</p><form>F</form><p>Story<aside>A": ["Story"],
         "<form><div class='has-sidebar'><h1>Title</h1><p>Story</div></form>": ["Title", "Story"],
         "<p>Lead<article><header><h1>Title</h1></header><ul><li>One<li>Two</ul>"
         "<ul><li><a href=a>Older</a><li><a href=b>Newer</a></ul><article>Reply</article>"

@@ -48,7 +48,8 @@ def by_all_pairs(rows):
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     values = [value for _, value in prints]
     root = plain_components(values, all_pairs(values, 3))
-    smallest = {root[value]: i for i, value in sorted((p for p in prints if p[0] is not None))[::-1]}
+    named = sorted((pair for pair in prints if pair[0] is not None), reverse=True)
+    smallest = {root[value]: doc_id for doc_id, value in named}
     return [(doc_id, value, smallest.get(root[value])) for doc_id, value in prints]
 
 

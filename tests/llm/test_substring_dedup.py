@@ -18,7 +18,8 @@ from tests.llm.corpora import documents, odd_rows, prose
 
 def by_dictionary(rows, width):
     texts = [tuple(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for _, text in rows]
-    counts = Counter(words[at : at + width] for words in texts for at in range(len(words) - width + 1))
+    windows = (words[at : at + width] for words in texts for at in range(len(words) - width + 1))
+    counts = Counter(windows)
     for (doc_id, _), words in zip(rows, texts, strict=True):
         starts = (at for at in range(len(words)) if counts[words[at : at + width]] > 1)
         gone = {at + step for at in starts for step in range(width)}

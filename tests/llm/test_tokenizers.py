@@ -23,8 +23,8 @@ from cohortlens.plans.literals import literal_table
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
-FRAGMENTS = [*" \n\t\r'!.9aAséİΣ日", "  ", " ", " ", "\u0085", "́", "'ll", "the"]
-FRAGMENTS += ["<|endoftext|>", "\x1f", "　", "\U0001f600", "\n\n", " word"]
+FRAGMENTS = [*" \n\t\r'!.9aAséİΣ日", "  ", "\u00a0", "\u2003", "\u0085", "\u0301", "'ll", "the"]
+FRAGMENTS += ["<|endoftext|>", "\x1f", "\u3000", "\U0001f600", "\n\n", " word"]
 EDITS = "doc_id long, sequence long, start long, length long, replacement string"
 
 
@@ -99,7 +99,8 @@ def test_a_full_cache_starts_afresh(byte_file, library, monkeypatch):
     pick, cache = random.Random(2), PieceCache(ByteLevelTokenizer.load(byte_file).encode_pieces)
     for _ in range(60):
         texts = [jumble(pick, pick.randrange(30)) for _ in range(pick.randint(1, 20))]
-        assert cache.text_ids(pa.array(texts)).to_pylist() == [library_ids(library, t) for t in texts]
+        expected = [library_ids(library, text) for text in texts]
+        assert cache.text_ids(pa.array(texts)).to_pylist() == expected
 
 
 @settings(deadline=None)
@@ -121,15 +122,17 @@ def test_token_files_hold_every_document_in_order(spark, byte_file, library, tmp
     rows = [(n * 3, prose(n % 9, n)) for n in range(-1200, 300)]
     rows += [(-(2**63), "lowest"), (2**63 - 1, "highest"), *odd_rows()]
     folder = tmp_path / "token shards"
-    manifest = write_token_files(documents(spark, rows), str(folder), byte_file).sort("shard").collect()
+    manifest = write_token_files(documents(spark, rows), str(folder), byte_file).collect()
     # A made-up leftover of a task attempt that was lost.
     (folder / "shard-00000000-lost.tokens").write_bytes(b"half")
 
     found = sorted(read_token_files(spark, str(folder)).collect(), key=lambda row: row.start)
     expected = [(doc_id, [*library_ids(library, text), 0]) for doc_id, text in rows]
     assert_same_rows([(row.doc_id, row.ids) for row in found], expected)
-    assert [row.doc_id for row in found] == [None, None, *sorted(i for i, _ in rows if i is not None)]
-    assert [row.start + row.n_tokens for row in found] == list(np.cumsum([len(r.ids) for r in found]))
+    named = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in found] == [None, None, *named]
+    ends = np.cumsum([len(row.ids) for row in found]).tolist()
+    assert [row.start + row.n_tokens for row in found] == ends
 
     for listed in manifest:
         with pa.OSFile(str(folder / listed.file)) as file:
@@ -151,22 +154,22 @@ def test_counts_follow_two_series_of_edits(spark, byte_file, library):
     pick = random.Random(3)
     rows = [*((n, jumble(pick, 12 * n)) for n in range(60)), *odd_rows()]
     trees = build_count_trees(documents(spark, rows), byte_file)
+    rows = [(doc_id, text or "") for doc_id, text in rows]
     for _ in range(2):
         before, edits = rows, []
         for doc_id, text in dict(rows).items():
             for sequence in range(pick.choice([0, 1, 25])):
-                start, length = pick.randint(-3, len(text or "") + 3), pick.choice([0, 1, 2, 9, 400])
-                edits.append((doc_id, sequence, start, length, jumble(pick, pick.choice([0, 1, 3, 300]))))
+                start, length = pick.randint(-3, len(text) + 3), pick.choice([0, 1, 2, 9, 400])
+                new = jumble(pick, pick.choice([0, 1, 3, 300]))
+                edits.append((doc_id, sequence, start, length, new))
         for edited, _, start, length, new in edits:
             left, right = max(start, 0), max(start + length, 0)
-            rows = [
-                (i, (t or "")[:left] + new + (t or "")[right:] if i == edited and i is not None else t)
-                for i, t in rows
-            ]
+            if edited is not None:
+                rows = [(i, t[:left] + new + t[right:] if i == edited else t) for i, t in rows]
         log = with_clashing_columns(literal_table(spark, edits, EDITS))
         trees = apply_edits(trees, log, byte_file)
         expected = [
-            (i, new or "", len(library_ids(library, new)), len(library_ids(library, old)))
+            (i, new, len(library_ids(library, new)), len(library_ids(library, old)))
             for (i, new), (_, old) in zip(rows, before, strict=True)
         ]
         assert_same_rows(trees.select("doc_id", "text", "n_tokens", "n_tokens_before"), expected)
