@@ -31,7 +31,8 @@ from cohortlens.llm.pieces import CHUNK_BYTES, PieceCache, is_byte_level, stands
 
 # Byte-level vocabularies spell printable bytes as themselves, and the others from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
+_SPELLING = {byte: byte for byte in range(256)}
+_SPELLING |= {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
 _BYTE_OF = {letter: byte for byte, letter in _SPELLING.items()}
 # A symbol that ends a word is told from its plain form by this shift.
 _WORD_END = 0x400
@@ -46,7 +47,7 @@ _LOWER_CASE_STEPS = [
 ]
 _NOT_PLAIN_LATIN = "[^\t\n\r -~\u00a1-\u024f]"
 _CACHED_WORDS = 1 << 17
-_IDS_AT_ONCE = 1 << 20
+_IDS_AT_ONCE = 1 << 17
 
 
 class Bpe:
@@ -60,13 +61,10 @@ class Bpe:
 
     def encode(self, text: ColumnOrName = "text") -> Column:
         """The ids of each whole text; none for null. A special token's text gives its id."""
-        splitter, encoder = self._splitter, self._encoder
 
         @F.arrow_udf("array<int>")
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode_word = lru_cache(_CACHED_WORDS)(encoder().encode)
-            cache = PieceCache(partial(_encode_pieces, splitter(), encode_word))
-            yield from map(cache.text_ids, chunks(batches, CHUNK_BYTES))
+            return self._encoded(batches)
 
         return bpe_encode(whole_text(text))
 
@@ -75,17 +73,29 @@ class Bpe:
 
         A null array is empty, null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
         """
-        table = self._table
 
         @F.arrow_udf("string")
         def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in batches:
-                starts = lists.offsets.to_numpy()[:-1]
-                for first, end in pairwise(run_offsets(starts // _IDS_AT_ONCE).tolist()):
-                    yield table().decode(lists[first:end])
+            return map(self._table().decode, _id_chunks(batches))
 
         return bpe_decode(F.coalesce(column(ids), F.array()).cast("array<int>"))
 
+    def round_trip(self, text: ColumnOrName = "text") -> Column:
+        """A struct of `ids` and their `decoded` text, from one Python worker in place of two."""
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+        def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            table = self._table()
+            for ids in self._encoded(batches):
+                yield pa.StructArray.from_arrays([ids, table.decode(ids)], ["ids", "decoded"])
+
+        return bpe_round_trip(whole_text(text))
+
+    def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        encode_word = lru_cache(_CACHED_WORDS)(self._encoder().encode)
+        cache = PieceCache(partial(_encode_pieces, self._splitter(), encode_word))
+        return _id_chunks(map(cache.text_ids, chunks(batches, CHUNK_BYTES)))
+
 
 @dataclass(frozen=True)
 class _Splitter:
@@ -123,8 +133,10 @@ class _Splitter:
 
     def split(self, text: str) -> list[str | int]:
         if not self.unusual.search(text):
+            if self.lower_case and (word := text.lstrip().lower()).isalpha():
+                return [self._ended(_spelled(word))]
             words = self.pattern.findall(text.lower() if self.lower_case else text)
-            return [self._ended(w.encode().decode("latin-1").translate(_SPELLING)) for w in words]
+            return [self._ended(_spelled(word)) for word in words]
         found: list[str | int] = []
         for part in self.around_specials.split(text):
             if part in self.specials:
@@ -173,6 +185,12 @@ class _OffsetTable:
         return pa.array(decoded, pa.string())
 
 
+def _id_chunks(batches: Iterator[pa.ListArray]) -> Iterator[pa.ListArray]:
+    for lists in batches:
+        cuts = run_offsets(lists.offsets.to_numpy()[:-1] // _IDS_AT_ONCE).tolist()
+        yield from (lists[first:end] for first, end in pairwise(cuts))
+
+
 def _is_lower_case(settings: dict) -> bool:
     normalizer, splitter = settings["normalizer"] or {}, settings["pre_tokenizer"] or {}
     *before, last = splitter.get("pretokenizers") or [{}]
@@ -186,6 +204,10 @@ def _is_lower_case(settings: dict) -> bool:
     )
 
 
+def _spelled(word: str) -> str:
+    return word.encode().decode("latin-1").translate(_SPELLING)
+
+
 def _with_word_end(word: str) -> str:
     return word[:-1] + chr(ord(word[-1]) + _WORD_END)
 

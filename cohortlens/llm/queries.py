@@ -72,12 +72,12 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     bpe = Bpe(spark, tokenizer_path(WORD_TOKENIZER))
-    encoded = load(spark, folder, "documents").select("doc_id", bpe.encode().alias("ids"))
-    return encoded.select(
+    coded = load(spark, folder, "documents").select("doc_id", bpe.round_trip().alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -20,7 +20,7 @@ from cohortlens.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from cohortlens.llm.token_counts import apply_edits, build_count_trees
 from cohortlens.llm.token_files import TokenShard, read_token_files, write_token_files
 from cohortlens.plans.literals import literal_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, executed_plan
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
 FRAGMENTS = [*" \n\t\r'!.9aAséİΣ日", "  ", "\u00a0", "\u2003", "\u0085", "\u0301", "'ll", "the"]
@@ -58,10 +58,11 @@ def test_encoding_and_decoding_equal_the_library(spark, name):
     bpe = Bpe(spark, tokenizer_path(name))
     encoded = documents(spark, rows).select("doc_id", bpe.encode().alias("ids"))
     expected = [(doc_id, library_ids(library, text)) for doc_id, text in rows]
-    assert_same_rows(
-        encoded.withColumn("decoded", bpe.decode()),
-        [(*row, library.decode(row[1], skip_special_tokens=False)) for row in expected],
-    )
+    decoded = [(*row, library.decode(row[1], skip_special_tokens=False)) for row in expected]
+    assert_same_rows(encoded.withColumn("decoded", bpe.decode()), decoded)
+    both = documents(spark, rows).select("doc_id", bpe.round_trip().alias("coded"))
+    assert_same_rows(both.select("doc_id", "coded.*"), decoded)
+    assert executed_plan(both.select("coded.*")).count("bpe_round_trip") == 1
 
     # Made-up ids: unknown ones, a null, and half of a character.
     broken = literal_table(spark, [([64, -1, None, 10**6, 127],), (None,)], "ids array<int>")
