@@ -55,10 +55,10 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `ids`, `n_tokens` and the `decoded` text of every row. Null has no tokens."""
+    """`doc_id`, `ids`, their `decoded` text and `n_tokens` of every row. Null has no tokens."""
     bpe = Bpe(spark, tokenizer_path(WORD_TOKENIZER))
-    encoded = docs.select("doc_id", bpe.encode().alias("ids"))
-    return encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "decoded": bpe.decode()})
+    coded = docs.select("doc_id", bpe.round_trip().alias("coded"))
+    return coded.select("doc_id", "coded.*", F.size("coded.ids").cast("long").alias("n_tokens"))
 
 
 STAGES = [
