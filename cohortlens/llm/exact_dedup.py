@@ -95,9 +95,9 @@ class DigestIndex:
                 text_digest().alias("digest"),
             )
         )
-        groups = rows.groupBy("digest").agg(
-            F.max(F.struct("key", "serial")).alias("best"), F.count("*").alias("group_size")
-        )
+        best = F.max(F.struct("key", "serial")).alias("best")
+        # Without this snapshot Spark may join before it aggregates, with all copies in one task.
+        groups = snapshot(rows.groupBy("digest").agg(best, F.count("*").alias("group_size")))
         offered = groups.select("digest", F.col("best.key.doc_id").cast("long"), name)
         self.unseen(offered).write.insertInto(self._table)
         owned = self.entries().select("digest", "keep_id", (F.col("batch") == name).alias("is_new"))
