@@ -27,7 +27,7 @@ _SATURATION = 3
 _MIN_PRECISION = 0.4
 _MIN_EVIDENCE = 5.0
 _FILTER_BITS = 18
-_STEPS, _LEARNING_RATE, _RIDGE = 300, 0.1, 10.0
+_STEPS, _LOGISTIC_STEPS, _LEARNING_RATE, _RIDGE = 300, 100, 0.1, 2.0
 
 
 @dataclass(frozen=True)
@@ -109,12 +109,15 @@ def minimise_pu_risk(
     prior: float,
     ridge: np.ndarray,
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise the non-negative risk under the logistic loss, by Adam.
+    """The weights and bias that minimise the non-negative risk, found by Adam.
 
     A pattern lists its features, and holds the given shares of the positive and of the unlabelled
     examples. The risk on harmless texts is that on unlabelled ones less `prior` times that on
-    positives. When it falls below zero the model is overfitting, and the step raises it instead.
-    Each feature's weight is at least zero, and is drawn towards it by that feature's `ridge`.
+    positives, but never below zero, where only overfitting could take it. Each feature's weight is
+    at least zero, and is drawn towards it by that feature's `ridge`.
+
+    The loss is the sigmoid, under which a prior that is a little off does no harm. The first steps
+    use the logistic loss, which does not give up on examples that start out on the wrong side.
     """
     rows, features = owners(patterns.offsets.to_numpy()), patterns.flatten().to_numpy()
     harmless = unlabelled - prior * positive
@@ -123,10 +126,11 @@ def minimise_pu_risk(
     for step in range(1, _STEPS + 1):
         logits = np.bincount(rows, model[features], len(patterns)) + model[-1]
         scores = _sigmoid(logits)
-        if harmless @ np.logaddexp(0, logits) >= 0:
-            slopes = harmless * scores - prior * positive * (1 - scores)
+        if step <= _LOGISTIC_STEPS:
+            loss, rise, fall = np.logaddexp(0, logits), scores, 1 - scores
         else:
-            slopes = -harmless * scores
+            loss, rise, fall = scores, scores * (1 - scores), scores * (1 - scores)
+        slopes = (harmless @ loss >= 0) * harmless * rise - prior * positive * fall
         by_weight = np.bincount(features, slopes[rows], len(ridge)) + ridge * model[:-1]
         gradient = np.append(by_weight, slopes.sum())
         mean += 0.1 * (gradient - mean)
