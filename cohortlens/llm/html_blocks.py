@@ -79,7 +79,7 @@ def parse_blocks(html: str) -> list[Block]:
     page.end_block()
     _assign_regions(page.elements, sum(len(run.text) for run in page.runs if not run.is_link))
     titles = (run for run in page.runs if run.element.tag == "h1" and run.element.region)
-    headline = max(titles, key=lambda run: (run.element.region, not run.is_link), default=None)
+    headline = max(titles, key=_prominence, default=None)
     lineage = set()
     ancestor = headline and headline.element
     while ancestor:
@@ -109,7 +109,9 @@ class _Element:
     set_off: bool = False
     is_main: bool = False
     is_article: bool = False
+    is_header: bool = False
     holds_lead: bool = False
+    holds_furniture: bool = False
     chars: int = 0
     region: int = Region.UNMARKED
     kinship: int = 0
@@ -194,37 +196,53 @@ class _PageParser(HTMLParser):
 def _open_element(parent: _Element, tag: str, values: dict[str, str]) -> _Element:
     role = values.get("role", "").lower()
     names = [*values.get("class", "").split(), values.get("id", "")]
+    words = set() if tag in ("html", "body", *_HEADINGS) else set().union(*map(_name_words, names))
     element = _Element(tag, parent, in_link=parent.in_link or (tag == "a" and "href" in values))
     element.block = element if tag in _BLOCKS else parent.block
     element.is_main = "main" in (tag, role)
     element.is_article = "article" in (tag, role)
     element.holds_lead = element.is_main or tag == "h1"
+    element.is_header = tag == "header" or "header" in words
     element.set_off = (
-        tag in _FURNITURE_TAGS
-        or role in _FURNITURE_ROLES
-        or (tag not in ("html", "body", *_HEADINGS) and any(map(_names_furniture, names)))
+        tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words)
     )
     hidden = "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "")) is not None
     element.unseen = parent.unseen or hidden or tag in _UNSEEN
     return element
 
 
-def _names_furniture(name: str) -> bool:
+def _name_words(name: str) -> list[str]:
     words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
-    return not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _QUALIFIERS
+    return [] if words and words[0] in _QUALIFIERS else words
+
+
+def _prominence(title: _Run) -> tuple[int, bool, int]:
+    """A site's name is often a first-level heading too, but is a link or shorter."""
+    return title.element.region, not title.is_link, len(title.text)
+
+
+def _wraps_article(element: _Element, page_chars: int) -> bool:
+    """Layouts wrap whole pages in a form, or in a box that is named after the sidebar in it."""
+    if element.holds_lead:
+        return element.is_main or element.is_article or element.chars > 0.5 * page_chars
+    is_box = element.tag in ("div", "form", "table")
+    return is_box and element.holds_furniture and element.chars > 0.9 * page_chars
 
 
 def _assign_regions(elements: list[_Element], page_chars: int) -> None:
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.holds_lead |= element.holds_lead
+        element.parent.holds_furniture |= element.holds_furniture or element.tag in _FURNITURE_TAGS
     for element in elements[1:]:
         around = element.parent.region
-        # Layouts wrap whole pages in a form, or in a box that is named after its sidebar.
-        wraps_page = element.holds_lead and 2 * element.chars > page_chars
-        page_header = element.tag == "header" and around == Region.UNMARKED
+        # A header belongs to the article if it is inside one, or holds a headline and no menu.
+        heads_article = element.holds_lead and not element.holds_furniture
+        heads_article &= element.parent.tag not in ("", "html", "body")
+        page_header = element.is_header and around == Region.UNMARKED and not heads_article
+        set_off = (element.set_off or page_header) and not _wraps_article(element, page_chars)
         nested = element.is_article and around == Region.ARTICLE and not element.holds_lead
-        if not around or nested or ((element.set_off or page_header) and not wraps_page):
+        if not around or nested or set_off:
             element.region = Region.FURNITURE
         elif element.is_article:
             element.region = Region.ARTICLE
