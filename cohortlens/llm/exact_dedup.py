@@ -85,6 +85,12 @@ class DigestIndex:
         _, groups = self._append(docs, batch)
         return keep_rows(docs, groups.where("is_new").select("best.key"))
 
+    def compacted(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in a new folder with one file per bucket, where each batch has added its own."""
+        copy = DigestIndex(self._spark, folder, buckets or self.buckets)
+        copy.unseen(self.entries()).write.insertInto(copy._table)
+        return copy
+
     def _append(self, docs: DataFrame, batch: str | None) -> tuple[DataFrame, DataFrame]:
         """The batch's digests row by row, and its groups beside their entries in the index."""
         name = F.lit(batch or uuid.uuid4().hex)

@@ -94,7 +94,7 @@ class LanguageModel:
         return relative.clip(min=_LEAST_LOG_RATIO), offsets_of(counts)
 
 
-def train_languages(docs: DataFrame, max_languages: int = 512) -> LanguageModel:
+def train_languages(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
     """Count the n-grams of every whole `text` by its `lang`. Rows without one teach nothing.
 
     The model takes half a megabyte per language and is broadcast, so more than `max_languages`

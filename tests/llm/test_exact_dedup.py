@@ -46,6 +46,8 @@ def test_later_batches_meet_the_reopened_index(spark, tmp_path):
     assert index.buckets == 5
     assert_same_rows(index.entries().select("keep_id"), [(1,), (2,), (9,)])
     assert first.where("kept").count() == 2
+    assert_same_rows(index.compacted(f"{tmp_path}/compact", buckets=1).entries(), index.entries())
+    assert len(list(tmp_path.glob("compact/*/*.parquet"))) == 1
 
 
 def test_the_index_is_merged_without_being_shuffled(spark, tmp_path):
