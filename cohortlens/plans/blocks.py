@@ -5,6 +5,7 @@ NumPy kernel to every block and merges the results, so only sums and extremes ev
 executors. A lost block is rebuilt from its lineage.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,12 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Maps a block, sorted by its first column, to rows of results whose first column is their key.
 Kernel = Callable[[np.ndarray], np.ndarray]
 
 # With more tasks than this, their results are merged by a shuffle before they are collected.
 MAX_COLLECTED_TASKS = 16
+# With more than this, a shuffle before that one merges them in groups of the square root.
+MAX_MERGED_TASKS = 256
 _RESULTS = "key double, result binary"
 
 
@@ -48,8 +52,13 @@ class _CachedBlocks:
 
     def reduce(self, kernel: Kernel, merge: np.ufunc = np.add) -> np.ndarray:
         results = self.packed.mapInArrow(partial(_apply, kernel, merge), _RESULTS)
+        gather = partial(_gather, merge)
+        if self.tasks > MAX_MERGED_TASKS:
+            groups = math.isqrt(self.tasks)
+            grouped = results.withColumn("group", F.spark_partition_id() % groups)
+            results = grouped.repartitionById(groups, "group").mapInArrow(gather, _RESULTS)
         if self.tasks > MAX_COLLECTED_TASKS:
-            results = results.repartition("key").mapInArrow(partial(_gather, merge), _RESULTS)
+            results = results.repartition("key").mapInArrow(gather, _RESULTS)
         return _merge_by_key(merge, [np.frombuffer(row.result)[None] for row in results.collect()])
 
 

@@ -42,26 +42,28 @@ class Optimum(NamedTuple):
 def maximise(
     evaluate: Callable[[np.ndarray], Likelihood], start: np.ndarray, events: float
 ) -> Optimum:
-    """Climb from `start` to the maximum. Covariates should be scaled to a range of about 1."""
+    """Climb from `start` to the maximum. The events' covariates should span a range of about 1."""
     parameters = start
     initial = current = evaluate(start)
     scale = np.diag(initial.information)
     if np.any(scale <= _NO_INFORMATION * events) or is_singular(initial.information, scale):
         raise FitError("the covariates are collinear, so their effects cannot be told apart")
+    # On that range the events carry no more information than their number. Any excess comes from
+    # outliers, and its fading as they lose their weight is no sign of a diverging estimate.
+    scale = np.minimum(scale, events)
 
     for _ in range(MAX_STEPS):
         step = np.linalg.solve(current.information, current.gradient)
         length, reach = np.abs(step).max(), np.abs(parameters).max()
-        if length < _STEP_TOLERANCE * max(reach, 1):
+        # While an outlier still has weight, steps are tiny although there is much left to gain.
+        remaining = max(length, np.sqrt(abs(step @ current.gradient) / events))
+        if remaining < _STEP_TOLERANCE * max(reach, 1):
             return Optimum(parameters, current, initial)
         # A long early step can land on a plateau that would be mistaken for divergence.
         step *= min(1, max(reach, _FIRST_STEP_LIMIT) / length)
         parameters, current = _advance(evaluate, parameters, step, current.value)
         if is_singular(current.information, scale):
-            raise FitError(
-                "an estimate grows without bound: a covariate separates the outcomes perfectly, "
-                "or has an outlier millions of times beyond its other values"
-            )
+            raise FitError("an estimate grows without bound: a covariate separates the outcomes")
     raise FitError(f"the fit did not converge in {MAX_STEPS} steps")
 
 

@@ -3,25 +3,25 @@
 The columns of a block are time, events and censored, followed by the covariates.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import Enum, auto
+from typing import Any
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortlens.functions.names import quoted
+from cohortlens.functions.names import column, quoted
 from cohortlens.plans.blocks import Blocks, SingleBlock, cached_blocks
 from cohortlens.plans.ordered import slice_count
-from cohortlens.plans.storage import rows_per_task
+from cohortlens.plans.storage import rows_per_task, snapshot
 from cohortlens.survival.newton import FitError
 from cohortlens.survival.tables import OUTCOME, tally
 
-# Distinct times are counted roughly, by how many of these slots their hashes fill.
-_TIME_SLOTS = 4096
+# Up to about this many distinct times, the sums of each can be collected in every pass.
 _FEW_TIMES = 400
 
 
@@ -49,36 +49,35 @@ class Profile:
     spread: np.ndarray
 
     @classmethod
-    def of(cls, blocks: Blocks, covariates: Sequence[str]) -> "Profile":
-        """Measure the rows, and raise `FitError` if it is plain that no model fits them."""
-        sums = blocks.reduce(_sums)
-        _, rows, subjects, events, *weighted = sums[0] if len(sums) else np.zeros(4)
-        if not events:
+    def of(cls, found: Mapping[str, Any], covariates: Sequence[str]) -> "Profile":
+        """Read the rows' measures, and raise `FitError` if it is plain that no model fits them.
+
+        Covariates are centred and scaled by their values among the events. A censored subject far
+        outside those loses all weight in the fit, and must not set the scale for everyone else.
+        """
+        if not found["events"]:
             raise FitError("there are no events to fit")
-        maxima = blocks.reduce(_maxima, np.maximum)[0, 1:]
-        highest, negated_lowest = maxima[_TIME_SLOTS:].reshape(2, -1)
-        spread = (highest + negated_lowest)[len(OUTCOME) :]
-        for fault, found in (
-            ("constant covariates have no effect to estimate", spread == 0),
-            ("covariates must be finite", ~np.isfinite(spread)),
+        overall, among_events = (np.array(found[name], float) for name in ("range", "event_range"))
+        for fault, affected in (
+            ("constant covariates have no effect to estimate", overall == 0),
+            ("covariates must be finite", ~np.isfinite(overall)),
         ):
-            if found.any():
-                raise FitError(f"{fault}: {', '.join(np.array(covariates)[found])}")
-        means = np.array(weighted) / subjects
+            if affected.any():
+                raise FitError(f"{fault}: {', '.join(np.array(covariates)[affected])}")
         return cls(
             covariates=tuple(covariates),
-            rows=int(rows),
-            subjects=int(subjects),
-            events=int(events),
-            few_times=maxima[:_TIME_SLOTS].sum() <= _FEW_TIMES,
-            min_time=-negated_lowest[0],
-            mean_time=means[0],
-            centre=means[len(OUTCOME) :],
-            spread=spread,
+            rows=int(found["rows"]),
+            subjects=int(found["subjects"]),
+            events=int(found["events"]),
+            few_times=found["times"] <= _FEW_TIMES,
+            min_time=float(found["min_time"]),
+            mean_time=found["time_sum"] / found["subjects"],
+            centre=np.array(found["event_sum"], float) / found["events"],
+            spread=np.where(among_events > 0, among_events, overall),
         )
 
     def standardised(self, block: np.ndarray) -> np.ndarray:
-        """A block's covariates, centred and scaled to a range of 1, behind a column of ones."""
+        """A block's covariates, centred and scaled, behind a column of ones."""
         design = np.ones((len(block), len(self.covariates) + 1), order="F")
         np.subtract(block[:, len(OUTCOME) :], self.centre, out=design[:, 1:])
         design[:, 1:] /= self.spread
@@ -96,8 +95,9 @@ class TrainingData:
     @classmethod
     def in_memory(cls, counts: pa.Table, covariates: Sequence[str]) -> "TrainingData":
         """Wrap a table of counts whose size has been checked."""
-        block = SingleBlock(counts.select([*OUTCOME, *covariates]))
-        return cls(Profile.of(block, covariates), block, Layout.ONE_BLOCK)
+        counts = counts.select([*OUTCOME, *covariates])
+        profile = Profile.of(_measure_counts(counts), covariates)
+        return cls(profile, SingleBlock(counts), Layout.ONE_BLOCK)
 
 
 def model_columns(table: DataFrame, covariates: Sequence[str], *others: str) -> DataFrame:
@@ -116,8 +116,8 @@ def training_data(
     a contingency table whose size does not depend on the number of subjects, and if it fits one
     task, the passes need no further Spark jobs.
 
-    Anything else is cached on the executors where it lies, in one scan and without a shuffle. Only
-    `for_risk_sets`, and with many distinct times, is it read again into ranges of time.
+    Anything else is measured and then cached once on the executors, where it lies. Only
+    `for_risk_sets`, and with many distinct times, is it first shuffled into ranges of time.
     """
     limit = rows_per_task(table.sparkSession)
     rows = model_columns(tally(table, covariates) if collapse else table, covariates)
@@ -125,11 +125,12 @@ def training_data(
         yield TrainingData.in_memory(counts, covariates)
         return
 
-    with cached_blocks(rows, limit) as blocks:
-        profile = Profile.of(blocks, covariates)
-        if profile.few_times or not for_risk_sets:
+    rows = snapshot(rows) if collapse else rows
+    profile = Profile.of(_measure_table(rows, covariates), covariates)
+    if profile.few_times or not for_risk_sets:
+        with cached_blocks(rows, limit) as blocks:
             yield TrainingData(profile, blocks, Layout.AS_READ)
-            return
+        return
 
     slices = slice_count(table.sparkSession, profile.rows)
     # The second key lets a time that very many subjects share spread over several ranges.
@@ -143,14 +144,39 @@ def training_data(
         yield TrainingData(profile, blocks, Layout.TIME_RANGES if slices > 1 else Layout.ONE_BLOCK)
 
 
-def _sums(block: np.ndarray) -> np.ndarray:
-    _, events, censored = block[:, : len(OUTCOME)].T
-    subjects = events + censored
+def _measure_table(rows: DataFrame, covariates: Sequence[str]) -> dict[str, Any]:
+    """The measures for a profile from one aggregate, to which each task sends one short row."""
+    values = [column(name).cast("double") for name in covariates]
+    of_events = [F.when(F.col("events") > 0, value) for value in values]
+    measures = {
+        "rows": F.count("*"),
+        "subjects": F.expr("sum(events + censored)"),
+        "events": F.sum("events"),
+        "times": F.approx_count_distinct("time", 0.1),
+        "min_time": F.min("time"),
+        "time_sum": F.expr("sum(double(time) * (events + censored))"),
+        "range": F.array(*(F.max(value) - F.min(value) for value in values)),
+        "event_range": F.array(*(F.max(value) - F.min(value) for value in of_events)),
+        "event_sum": F.array(*(F.sum(value * F.col("events")) for value in values)),
+    }
+    return dict(zip(measures, rows.agg(*measures.values()).first(), strict=True))
+
+
+def _measure_counts(counts: pa.Table) -> dict[str, Any]:
+    """The same measures for a table of counts that is in memory."""
+    block = np.array([values.to_numpy() for values in counts.columns], float)
+    (time, events, censored), values = block[: len(OUTCOME)], block[len(OUTCOME) :]
+    if not events.any():
+        return {"events": 0}
     with np.errstate(invalid="ignore"):
-        return np.array([[0, len(block), subjects.sum(), events.sum(), *(subjects @ block)]])
-
-
-def _maxima(block: np.ndarray) -> np.ndarray:
-    slots = np.zeros(_TIME_SLOTS)
-    slots[pd.util.hash_array(np.unique(block[:, 0])) % _TIME_SLOTS] = 1
-    return np.concatenate([[0], slots, block.max(axis=0), -block.min(axis=0)])[None]
+        return {
+            "rows": len(time),
+            "subjects": (events + censored).sum(),
+            "events": events.sum(),
+            "times": len(np.unique(time)),
+            "min_time": time.min(),
+            "time_sum": time @ (events + censored),
+            "range": np.ptp(values, axis=1),
+            "event_range": np.ptp(values[:, events > 0], axis=1),
+            "event_sum": values @ events,
+        }

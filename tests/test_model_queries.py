@@ -108,12 +108,21 @@ def test_cox_calibration(spark, awkward, cox):
     _, subjects, beta, _, _ = cox
     hazards = np.exp(risk_of(subjects, beta))
     baseline = textbook.cumulative_hazard(subjects, beta, 12)
+
+    def observed(group):
+        survival = textbook.survival(group, 12)
+        if survival in (0, 1):
+            return survival, survival, survival
+        times, events = np.unique(group.time[group.event & (group.time <= 12)], return_counts=True)
+        at_risk = (group.time >= times[:, None]).sum(axis=1)
+        error = math.sqrt((events / at_risk / (at_risk - events)).sum()) / -math.log(survival)
+        return survival, *(survival ** math.exp(z * error) for z in (1.959964, -1.959964))
+
     expected = [
-        (hazard, math.exp(-hazard * baseline), textbook.survival(subjects[hazards == hazard], 12))
+        (hazard, math.exp(-hazard * baseline), *observed(subjects[hazards == hazard]))
         for hazard in np.unique(hazards)
     ]
-    calibration = queries.cox_calibration(spark, awkward).drop("ci_lower", "ci_upper")
-    assert_same_rows(calibration, expected, TOLERANCE)
+    assert_same_rows(queries.cox_calibration(spark, awkward), expected, TOLERANCE)
 
 
 def test_cox_cross_validation(spark, awkward, cox):

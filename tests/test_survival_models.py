@@ -73,12 +73,23 @@ def test_cox_fit_over_time_ranges(spark, in_time_ranges, ties):
     assert_cox_matches(fit_cox(subjects.table(spark), subjects.names, collapse=False), subjects)
 
 
-def test_cox_fit_with_sums_merged_by_a_shuffle(spark, in_time_ranges, monkeypatch):
+@pytest.mark.parametrize("merged_tasks", [1, 256], ids=["two levels", "one level"])
+def test_cox_fit_with_sums_merged_by_a_shuffle(spark, in_time_ranges, monkeypatch, merged_tasks):
+    monkeypatch.setattr(blocks, "MAX_MERGED_TASKS", merged_tasks)
     monkeypatch.setattr(blocks, "MAX_COLLECTED_TASKS", 1)
     subjects = simulated(300, seed=7, ties="hot")
     assert_cox_matches(fit_cox(subjects.table(spark), subjects.names, collapse=False), subjects)
 
 
+@both_models
+@pytest.mark.parametrize(("outlier", "collapse"), [(-999_999_999, False), (-1e14, True)])
+def test_a_censored_outlier_leaves_the_fit_unchanged(spark, fit, outlier, collapse):
+    trial = remission_trial().table(spark)
+    spoilt = trial.union(Subjects.of([(20, 0, outlier)]).table(spark)).coalesce(1)
+    summaries = (fit(table, ["x0"], collapse).summary(spark) for table in (spoilt, trial))
+    assert_same_rows(*summaries, tolerance=1e-6)
+
+
 def test_cox_fit_of_a_rare_and_very_strong_effect(spark):
     common = [(time, 1, 0) for time in [2.5, *range(10, 1500)]]
     subjects = Subjects.of([(1, 1, 1), (2, 1, 1), (3, 1, 1), *common])
