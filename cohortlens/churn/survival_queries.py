@@ -9,7 +9,7 @@ from cohortlens.churn.covariates import AFT, COX, flags, names
 from cohortlens.churn.models import CohortCounts, fit_churn_aft, fit_churn_cox
 from cohortlens.churn.queries import TABLE, silver_table
 from cohortlens.functions.names import ColumnOrName
-from cohortlens.functions.numbers import finite
+from cohortlens.functions.numbers import checked_bigint, finite
 from cohortlens.plans.storage import run_folder
 from cohortlens.sources.csv_files import read_csv
 from cohortlens.sources.tables import load, table_path
@@ -31,9 +31,9 @@ def _cohort(spark: SparkSession, folder: str, *others: ColumnOrName) -> DataFram
 
 
 def _with_bigint_pairs(scores: DataFrame) -> DataFrame:
-    """A count beyond the range of a bigint becomes null; the concordance itself stays exact."""
+    """The exact decimal counts as bigints, which hold the pairs of four billion subjects."""
     counts = (name for name in scores.columns if name.endswith("_pairs"))
-    return scores.withColumns({name: F.col(name).try_cast("bigint") for name in counts})
+    return scores.withColumns({name: checked_bigint(name) for name in counts})
 
 
 def saved_study(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,9 +139,9 @@ def cox_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cox_concordance(spark: SparkSession, folder: str) -> DataFrame:
-    """Harrell's concordance of the Cox model on its training rows."""
+    """Harrell's concordance of the Cox model on its training rows, with pair counts as decimals."""
     counts = CohortCounts(silver_table(spark, folder), COX)
-    return _with_bigint_pairs(models.cox_concordance(counts, fit_churn_cox(counts)))
+    return models.cox_concordance(counts, fit_churn_cox(counts))
 
 
 def cox_fit_statistics(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,8 @@ from cohortlens.functions.text import matches_fully
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _CENTS_PER_LOT = 1_000_000
+# The lots of amounts that add up to less than this fit a bigint.
+_MAX_MONEY = 9e22
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -24,7 +26,8 @@ def money_sum(name: str) -> Column:
     """Sum a column's finite values, each rounded half up to cents, as an exact decimal.
 
     Summing decimals is three times slower than summing bigints, but one bigint of cents could
-    overflow. So whole lots of cents and the remaining cents are summed apart.
+    overflow. So whole lots of cents and the remaining cents are summed apart. Amounts too large
+    even for that are an error.
     """
     amount = f"try_cast({quoted(name)} AS DOUBLE)"
 
@@ -36,7 +39,16 @@ def money_sum(name: str) -> Column:
                 THEN bigint((CAST({amount} AS DECIMAL(30, 2)) * 100) {operator} {_CENTS_PER_LOT})
         END) AS DECIMAL(19))"""
 
-    return F.expr(f"({total('DIV')} * {_CENTS_PER_LOT} + {total('%')}) * 0.01")
+    exact = F.expr(f"({total('DIV')} * {_CENTS_PER_LOT} + {total('%')}) * 0.01")
+    too_large = F.raise_error(F.lit(f"the amounts in {name} are too large to be summed exactly"))
+    return F.when(F.sum(F.abs(finite(name))) >= _MAX_MONEY, too_large).otherwise(exact)
+
+
+def checked_bigint(name: str) -> Column:
+    """A column of whole numbers as bigints. One out of range is an error, in any ANSI mode."""
+    value, narrowed = column(name), column(name).try_cast("bigint")
+    fault = F.concat(F.lit(f"{name} exceeds the range of a bigint: "), value.cast("string"))
+    return F.when(value.isNotNull() & narrowed.isNull(), F.raise_error(fault)).otherwise(narrowed)
 
 
 def parse_decimal(text: ColumnOrName) -> Column:

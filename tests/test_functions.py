@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from cohortlens.functions import dates, numbers, text
 from cohortlens.functions.distributions import critical_value, log_chi_square_tail, significance
@@ -73,6 +74,17 @@ def test_money_sums_are_exact(spark, values, total):
     assert found == (total and Decimal(total))
 
 
+@pytest.mark.parametrize("ansi", [True, False])
+def test_numbers_out_of_range_are_errors(spark, ansi):
+    counts = spark.sql("SELECT * FROM VALUES (1BD, 1e19BD), (NULL, NULL) AS pairs(few, many)")
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        with pytest.raises(PySparkException, match="too large to be summed"):
+            literal_table(spark, [(1e24,)], "v double").agg(numbers.money_sum("v")).first()
+        assert counts.select(numbers.checked_bigint("few")).collect() == [(1,), (None,)]
+        with pytest.raises(PySparkException, match="many exceeds the range"):
+            counts.select(numbers.checked_bigint("many")).collect()
+
+
 def test_split_field(check):
     expected = {"a,b,c,d,e": "d", "a,b,c,": "", "a,b,c": None, '"a,b",c,d,e': "d", "": None}
     check(text.split_field("v", 3), expected)
