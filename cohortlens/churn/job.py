@@ -87,7 +87,11 @@ def conduct_study(accounts: DataFrame) -> Study:
 
 
 def run_study(
-    spark: SparkSession, source: str, output: str, schema: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    schema: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Run the whole study, save every result and return one row of key metrics.
 
@@ -98,7 +102,7 @@ def run_study(
     * `silver`, `survival_curve`, `logrank_gender`, `cox_summary` and `aft_summary`, as CSV;
     * `median.txt` and `key_metrics.txt`.
     """
-    study = conduct_study(read_export(spark, source, schema))
+    study = conduct_study(read_export(spark, source, schema, multiline=multiline))
     run_together(
         spark,
         lambda: save_csv(study.silver, output, "silver"),

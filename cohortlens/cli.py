@@ -28,14 +28,14 @@ from cohortlens.operators.sql import check_candidates
 from cohortlens.retail.job import clean_lines, report_orders
 from cohortlens.retail.orders import RULES
 from cohortlens.retail.stream import maintain_hourly_orders
-from cohortlens.session import STREAM_SETTINGS, build_session
+from cohortlens.session import build_session
 from cohortlens.sources.database import Database
-from cohortlens.sources.sqlite_file import SqliteFile
 from cohortlens.sources.tables import TableFolder, TableSource, read_export, read_table, write_table
 from cohortlens.streaming.feeds import Feed
 from cohortlens.survival.newton import FitError
 
 SHOWN_ROWS = 100
+SQLITE_JDBC_CLASS = "org.sqlite.JDBC"
 STREAMS = {
     "flights": route_lines,
     "bills": maintain_yearly_totals,
@@ -50,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("cohortlens").setLevel(logging.INFO)
-    spark = build_session(f"cohortlens {options.command}", STREAM_SETTINGS)
+    spark = build_session(f"cohortlens {options.command}")
     try:
         options.run(spark, options)
     except FitError as error:
@@ -64,19 +64,21 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cohortlens", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *paths: str) -> ArgumentParser:
+    def command(name: str, run: Callable, *paths: str, reads_csv: bool = True) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for path in paths:
             sub.add_argument(path)
+        if reads_csv:
+            sub.add_argument("--multiline", action="store_true", help="CSV values hold line breaks")
         return sub
 
-    sub = command("isolate-flights", _isolate_flights, "source")
+    sub = command("isolate-flights", _isolate_flights, "source", reads_csv=False)
     sub.add_argument("--hot-origin", default=isolation.HOT_ORIGIN)
     sub.add_argument("--partitions", type=int, default=isolation.PARTITIONS)
     sub.add_argument("--hot-partitions", type=int, default=1)
     sub.add_argument("--output", help="write the placed lines here, one file per partition")
-    command("load-flights", _load_flights, "source", "output")
+    command("load-flights", _load_flights, "source", "output", reads_csv=False)
 
     sub = command("search-courses", _search_courses, "courses", "instructors")
     _add_course_filter(sub)
@@ -118,7 +120,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--instructors", required=True)
 
     analyses = ready_made()
-    sub = command("analyse", _analyse)
+    sub = command("analyse", _analyse, reads_csv=False)
     sub.add_argument("name", choices=analyses, metavar="name", help="one of those listed below")
     sub.add_argument("folder", help="where the <table>.parquet tables are")
     sub.add_argument("--output", help="write the whole result here as Parquet")
@@ -179,6 +181,7 @@ def _search_courses(spark: SparkSession, options: Namespace) -> None:
         options.keyword,
         options.pattern,
         options.cut_off,
+        multiline=options.multiline,
     )
     _show(report.top_course, report.ranking)
 
@@ -201,36 +204,39 @@ def _extract_bills(spark: SparkSession, options: Namespace) -> None:
 
 def _profile_health(spark: SparkSession, options: Namespace) -> None:
     """Profile health answers by diabetes class and save the report."""
-    _show(profile_health(spark, options.source, options.output, options.schema))
+    _show(profile_health(spark, options.source, options.output, options.schema, options.multiline))
 
 
 def _study_churn(spark: SparkSession, options: Namespace) -> None:
     """Estimate retention, compare genders, fit two survival models and save every result."""
-    _show(run_study(spark, options.source, options.output, options.schema))
+    _show(run_study(spark, options.source, options.output, options.schema, options.multiline))
 
 
 def _clean_orders(spark: SparkSession, options: Namespace) -> None:
     """Write clean and rejected invoice lines as two tables."""
     rules = CleaningRules(options.required, options.positive)
-    cleaned = clean_lines(spark, options.source, options.output, rules)
+    cleaned = clean_lines(spark, options.source, options.output, rules, options.multiline)
     _show(cleaned.rejected.groupBy("reason").count().orderBy("reason"))
 
 
 def _report_orders(spark: SparkSession, options: Namespace) -> None:
     """Report a shop's orders by hour and by country, and its top products."""
     rules = CleaningRules(options.required, options.positive)
-    report = report_orders(spark, options.source, options.output, rules)
+    report = report_orders(spark, options.source, options.output, rules, options.multiline)
     _show(report.orders_by_hour, report.orders_by_country, report.top_products)
 
 
 def _gene_pairs(spark: SparkSession, options: Namespace) -> None:
     """List the most frequent combinations of V gene and J gene."""
-    count_gene_pairs(spark, options.source, options.pairs).pairs.show(options.pairs, truncate=False)
+    report = count_gene_pairs(spark, options.source, options.pairs, options.multiline)
+    report.pairs.show(options.pairs, truncate=False)
 
 
 def _check_sql(spark: SparkSession, options: Namespace) -> None:
     """Compare the results of SQL files with that of a trusted one."""
-    tables = {name: read_table(spark, path) for name, path in options.table}
+    tables = {
+        name: read_table(spark, path, multiline=options.multiline) for name, path in options.table
+    }
     candidates = {str(path): path.read_text("utf-8") for path in options.candidates}
     _show(check_candidates(spark, options.trusted.read_text("utf-8"), candidates, tables))
 
@@ -242,7 +248,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _watch_courses(spark: SparkSession, options: Namespace) -> None:
     """Publish arriving courses that have a keyword in their title, with their instructor."""
-    instructors = read_export(spark, options.instructors)
+    instructors = read_export(spark, options.instructors, multiline=options.multiline)
     feed, output = _feed(options), options.output
     _show(publish_matches(spark, feed, instructors, output, options.keyword, options.cut_off))
 
@@ -259,8 +265,8 @@ def _card_source(spark: SparkSession, options: Namespace) -> TableSource:
             raise SystemExit("A JDBC URL needs --jdbc-driver")
         return Database(spark, options.source, options.jdbc_driver, options.readers)
     if options.source.endswith((".sqlite", ".db")):
-        return SqliteFile(spark, options.source, options.readers)
-    return TableFolder(spark, options.source)
+        return Database(spark, f"jdbc:sqlite:{options.source}", SQLITE_JDBC_CLASS, options.readers)
+    return TableFolder(spark, options.source, options.multiline)
 
 
 def _card_question(spark: SparkSession, options: Namespace) -> tuple[cards.CardTables, Scope]:
@@ -269,7 +275,8 @@ def _card_question(spark: SparkSession, options: Namespace) -> tuple[cards.CardT
 
 
 def _feed(options: Namespace) -> Feed:
-    return Feed(options.source, options.format, options.files_per_batch, options.interval)
+    pace = options.files_per_batch, options.interval
+    return Feed(options.source, options.format, *pace, options.multiline)
 
 
 def _show(*tables: DataFrame) -> None:

@@ -4,15 +4,9 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens.courses import search
-from cohortlens.courses.catalogue import (
-    course_details,
-    instructor_names,
-    typed_courses,
-    with_instructors,
-)
+from cohortlens.courses.catalogue import typed_courses, with_instructors
 from cohortlens.operators.sql import register_views
 from cohortlens.sources.tables import read_export
 
@@ -20,7 +14,6 @@ log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
 LISTED_COURSES = 5
-_PREVIEW_COURSES = 100
 
 
 @dataclass(frozen=True)
@@ -41,17 +34,18 @@ def search_courses(
     cut_off: str = search.CUT_OFF,
     courses_schema: str | None = None,
     instructors_schema: str | None = None,
+    multiline: bool = False,
 ) -> SearchReport:
     """Name who teaches the best `keyword` course since `cut_off`, and rank `pattern` courses.
 
     The sources are Parquet or CSV with a header, whose types are inferred unless a schema is
     given. The views `courses` and `joined_courses` stay available for further questions in SQL.
     """
-    courses = typed_courses(read_export(spark, courses_source, courses_schema))
-    instructors = read_export(spark, instructors_source, instructors_schema)
+    courses = typed_courses(read_export(spark, courses_source, courses_schema, multiline=multiline))
+    instructors = read_export(spark, instructors_source, instructors_schema, multiline=multiline)
     joined = with_instructors(courses, instructors)
     register_views({"courses": courses, "joined_courses": joined})
-    preview = _preview(courses, instructors, joined)
+    preview = joined.take(PREVIEW_ROWS)
     log.info("First joined rows: %s", preview)
 
     recent = search.created_after(courses, cut_off)
@@ -60,11 +54,3 @@ def search_courses(
         top_course=search.top_instructors(recent, instructors, [keyword], 1, ["title", "created"]),
         ranking=search.rank_by_pattern(courses, pattern, LISTED_COURSES),
     )
-
-
-def _preview(courses: DataFrame, instructors: DataFrame, joined: DataFrame) -> list[Row]:
-    """Any few joined rows. The first courses nearly always yield them without the whole join."""
-    first = F.broadcast(course_details(courses).limit(_PREVIEW_COURSES))
-    pairs = first.join(instructor_names(instructors), "instructors_id").select(*joined.columns)
-    rows = pairs.take(PREVIEW_ROWS)
-    return rows if len(rows) == PREVIEW_ROWS else joined.take(PREVIEW_ROWS)

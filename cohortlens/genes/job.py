@@ -23,9 +23,11 @@ class PairReport:
     reads_without_gene: int
 
 
-def count_gene_pairs(spark: SparkSession, source: str, pairs: int = LISTED_PAIRS) -> PairReport:
+def count_gene_pairs(
+    spark: SparkSession, source: str, pairs: int = LISTED_PAIRS, multiline: bool = False
+) -> PairReport:
     """Find the most frequent combinations of V and J gene in one scan of the reads."""
-    counts = summary_snapshot(pair_counts(read_export(spark, source)))
+    counts = summary_snapshot(pair_counts(read_export(spark, source, multiline=multiline)))
     lacking = counts.where(f"NOT ({HAS_BOTH_GENES})").agg(F.sum("read_count")).first()[0] or 0
     log.info("%d reads lack a V or J gene", lacking)
     return PairReport(top_pairs(counts, pairs), lacking)

@@ -15,7 +15,11 @@ _VERDICTS = {True: "holds", False: "does not hold", None: "cannot be judged"}
 
 
 def profile_health(
-    spark: SparkSession, source: str, output: str, schema: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    schema: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Profile the answers by diabetes class, save the report and return sizes and means.
 
@@ -26,7 +30,7 @@ def profile_health(
     * `class_distribution`, `means_programmatic`, `means_sql` and `means_comparison`, as CSV;
     * `schema.txt`, `observations.txt` and `previews.txt`.
     """
-    answers = read_export(spark, source, schema)
+    answers = read_export(spark, source, schema, multiline=multiline)
     write_text(spark, f"{output}/schema.txt", answers.schema.treeString())
 
     classes, sql_means = profile_both_ways(answers)

@@ -25,10 +25,11 @@ def first_failure(checks: Mapping[str, Column]) -> Column:
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """Columns that must have a value, and columns that must be finite and above 0."""
+    """Columns that must have a value, be finite and above 0, or be null as they list faults."""
 
     required: Sequence[str] = ()
     positive: Sequence[str] = ()
+    faults: Sequence[str] = ()
 
     def checks(self) -> dict[str, Column]:
         """The conditions for keeping a row, each named for the fault that it catches."""
@@ -36,7 +37,7 @@ class CleaningRules:
         positive = {
             f"bad_{name}": (column(name) > 0) & (column(name) < math.inf) for name in self.positive
         }
-        return present | positive
+        return {name: column(name).isNull() for name in self.faults} | present | positive
 
     def kept(self, rows: DataFrame) -> DataFrame:
         """The rows that meet all rules, unchanged. Works on streams too."""

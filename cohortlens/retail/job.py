@@ -1,7 +1,7 @@
 """Entry points for invoice lines: cleaning them, and reporting order patterns."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from cohortlens.plans.overlap import run_together
 from cohortlens.plans.storage import summary_snapshot
 from cohortlens.retail.orders import RULES, SCHEMA, removed_lines, section_report, section_totals
 from cohortlens.sources.csv_files import write_csv
+from cohortlens.sources.csv_types import UNREADABLE
 from cohortlens.sources.files import write_text
 from cohortlens.sources.tables import read_export, write_table
 
@@ -39,32 +40,46 @@ class OrderReport:
 
 
 def clean_lines(
-    spark: SparkSession, source: str, output: str, rules: CleaningRules = RULES
+    spark: SparkSession,
+    source: str,
+    output: str,
+    rules: CleaningRules = RULES,
+    multiline: bool = False,
 ) -> CleanedLines:
-    """Write the tables `clean` and, with a reason per line, `rejected`, replacing earlier ones."""
-    lines = read_export(spark, source, SCHEMA)
+    """Write the tables `clean` and, with a reason per line, `rejected`, replacing earlier ones.
+
+    A CSV line with a value that its column cannot hold is rejected as `unreadable`, and the column
+    of that name keeps the value's text.
+    """
+    lines, rules = _read_lines(spark, source, rules, multiline)
     clean, rejected = run_together(
         spark,
-        lambda: write_table(rules.kept(lines), f"{output}/clean"),
+        lambda: write_table(rules.kept(lines).drop(UNREADABLE), f"{output}/clean"),
         lambda: write_table(rules.rejected(lines), f"{output}/rejected"),
     )
     return CleanedLines(clean, rejected)
 
 
 def report_orders(
-    spark: SparkSession, source: str, output: str, rules: CleaningRules = RULES
+    spark: SparkSession,
+    source: str,
+    output: str,
+    rules: CleaningRules = RULES,
+    multiline: bool = False,
 ) -> OrderReport:
     """Clean the lines and write orders by hour, orders by country and top products as CSV.
 
     `source` is Parquet, or CSV with a header and the columns of `SCHEMA`. All figures come from
-    one pass over it. How many lines cleaning removed goes to `cleaning.txt`.
+    one pass over it. How many lines were unreadable, and how many cleaning removed in all, goes to
+    `cleaning.txt`.
     """
-    totals = summary_snapshot(section_totals(read_export(spark, source, SCHEMA), rules))
+    totals = summary_snapshot(section_totals(*_read_lines(spark, source, rules, multiline)))
 
     def count_removed() -> int:
-        removed = removed_lines(totals)
-        log.info("Cleaning removed %d lines", removed)
-        write_text(spark, f"{output}/cleaning.txt", f"Lines removed by cleaning: {removed}\n")
+        removed, unreadable = removed_lines(totals)
+        log.info("Cleaning removed %d lines, of which %d were unreadable", removed, unreadable)
+        text = f"Lines with unreadable values: {unreadable}\nLines removed by cleaning: {removed}\n"
+        write_text(spark, f"{output}/cleaning.txt", text)
         return removed
 
     def save(name: str, report: DataFrame, *order: ColumnOrName) -> DataFrame:
@@ -80,3 +95,13 @@ def report_orders(
         lambda: save("top_products", section_report(totals, "product", LISTED_PRODUCTS), *by_size),
     )
     return OrderReport(*results)
+
+
+def _read_lines(
+    spark: SparkSession, source: str, rules: CleaningRules, multiline: bool
+) -> tuple[DataFrame, CleaningRules]:
+    """The lines and the rules for them, which for CSV also reject unreadable values."""
+    lines = read_export(spark, source, SCHEMA, multiline=multiline, keep_unreadable=True)
+    if UNREADABLE in lines.columns:
+        rules = replace(rules, faults=(UNREADABLE, *rules.faults))
+    return lines, rules

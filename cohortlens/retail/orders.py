@@ -1,6 +1,6 @@
 """Order patterns by time, country and product."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import month_label
@@ -9,7 +9,7 @@ from cohortlens.operators.groups import with_share
 from cohortlens.operators.ranking import top_k
 from cohortlens.plans.joins import join_lookup
 from cohortlens.plans.sketches import approx_distinct_counts
-from cohortlens.plans.storage import counted_snapshot
+from cohortlens.plans.storage import counted_snapshot, summary_snapshot
 
 SCHEMA = (
     "invoice_no string, stock_code string, description string, quantity int, "
@@ -28,30 +28,31 @@ SECTIONS = {
 }
 
 
-def section_totals(
-    lines: DataFrame, rules: CleaningRules = RULES, sections: tuple[str, ...] = tuple(SECTIONS)
-) -> DataFrame:
+def section_totals(lines: DataFrame, rules: CleaningRules = RULES) -> DataFrame:
     """Total raw lines by `section`, `label` and whether they are `clean`, all in one scan.
 
     `total` is the number of distinct orders for an hour or a country, and the units for a product.
-    `lines` counts the lines, each of which is in every section once.
+    `lines` counts the lines and `faulty` those with faults. A line is in every section once.
     """
     clean = passes_all(rules.checks()).eqNullSafe(True)
-    sets = [["clean", *SECTIONS[name]] for name in sections]
+    faulty = ~passes_all(CleaningRules(faults=rules.faults).checks())
+    sets = [["clean", *keys] for keys in SECTIONS.values()]
     section = "if(grouping(hour) = 0, 'hour', if(grouping(country) = 0, 'country', 'product'))"
     label = "coalesce(lpad(string(hour), 2, '0'), country, stock_code)"
     return (
-        lines.withColumns({"clean": clean, "hour": F.hour("invoice_date")})
+        lines.withColumns({"clean": clean, "faulty": faulty, "hour": F.hour("invoice_date")})
         .groupingSets(sets, "clean", "hour", "country", "stock_code", "invoice_no")
         .agg(
             F.expr(section).alias("section"),
             F.sum("quantity").alias("units"),
             F.count("*").alias("lines"),
+            F.count_if("faulty").alias("faulty"),
         )
         .groupBy("section", F.expr(label).alias("label"), "clean")
         .agg(
             F.expr("if(section = 'product', sum(units), count(invoice_no)) AS total"),
             F.sum("lines").alias("lines"),
+            F.sum("faulty").alias("faulty"),
         )
     )
 
@@ -63,10 +64,24 @@ def section_report(totals: DataFrame, section: str, k: int | None = None) -> Dat
     return with_share(listed, "total", among=rows).select("section", "label", "total", "share")
 
 
-def removed_lines(totals: DataFrame) -> int:
-    """How many lines cleaning removed."""
+def removed_lines(totals: DataFrame) -> tuple[int, int]:
+    """How many lines cleaning removed, and how many of them came with faults."""
     rejected = totals.where("NOT clean AND section = 'product'")
-    return rejected.agg(F.sum("lines")).first()[0] or 0
+    removed, faulty = rejected.agg(F.sum("lines"), F.sum("faulty")).first()
+    return removed or 0, faulty or 0
+
+
+def orders_by(clean: DataFrame, key: Column) -> DataFrame:
+    """The distinct orders for each value of `key`, and their `share` of all these counts."""
+    counts = clean.groupBy(key).agg(F.count_distinct("invoice_no").alias("order_count"))
+    return with_share(summary_snapshot(counts), "order_count")
+
+
+def top_products(clean: DataFrame, k: int) -> DataFrame:
+    """The `k` products with the most `units`, ties going by code, and their `share` of all."""
+    products = summary_snapshot(clean.groupBy("stock_code").agg(F.sum("quantity").alias("units")))
+    best = top_k(products, [F.desc("units"), "stock_code"], k).drop("place")
+    return with_share(best, "units", among=products)
 
 
 def peak_hours_by_country(clean: DataFrame) -> DataFrame:

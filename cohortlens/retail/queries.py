@@ -1,10 +1,11 @@
 """Ready-made shop analyses over a folder that holds the table `retail_lines`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.operators.profiling import key_skew, union_all
 from cohortlens.plans.sketches import frequent_values
-from cohortlens.plans.storage import run_folder, snapshot, summary_snapshot
+from cohortlens.plans.storage import run_folder, snapshot
 from cohortlens.retail import job, orders, stream
 from cohortlens.retail.repurchase import FIRST_ORDER_COVARIATES, repurchase_table, shopper_countries
 from cohortlens.sources.tables import load, table_path
@@ -22,11 +23,6 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return orders.RULES.kept(load(spark, folder, TABLE))
 
 
-def _section(spark: SparkSession, folder: str, section: str, k: int | None = None) -> DataFrame:
-    totals = orders.section_totals(load(spark, folder, TABLE), sections=(section,))
-    return orders.section_report(summary_snapshot(totals), section, k).drop("section")
-
-
 def order_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the order job and return its three reports as sections of one table."""
     report = job.report_orders(spark, table_path(folder, TABLE), run_folder(spark, "order-report"))
@@ -45,19 +41,17 @@ def valued_clean_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct orders per hour of day, and their share."""
-    hours = _section(spark, folder, "hour")
-    return hours.selectExpr("int(label) AS hour_of_day", "total AS order_count", "share")
+    return orders.orders_by(_clean(spark, folder), F.hour("invoice_date").alias("hour_of_day"))
 
 
 def orders_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct orders per country, and their share."""
-    return _section(spark, folder, "country").toDF("country", "order_count", "share")
+    return orders.orders_by(_clean(spark, folder), F.col("country"))
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the most units, and their share of all units."""
-    products = _section(spark, folder, "product", job.LISTED_PRODUCTS)
-    return products.toDF("stock_code", "units", "share")
+    return orders.top_products(_clean(spark, folder), job.LISTED_PRODUCTS)
 
 
 def peak_hours_by_country(spark: SparkSession, folder: str) -> DataFrame:

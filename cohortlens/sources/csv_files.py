@@ -2,18 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from cohortlens.functions.names import ColumnOrName, column, quoted
-from cohortlens.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
-from cohortlens.operators.cells import by_position, cells
+from cohortlens.functions.names import ColumnOrName, quoted
+from cohortlens.sources.csv_types import infer_schema, with_schema
 from cohortlens.sources.files import check_replaceable
 
 BYTE_ORDER_MARK = "\ufeff"
 
-DIALECT = {
+_DIALECT = {
     "header": True,
     "escape": '"',
     # Left unset, this is the NUL character, which the reader would then drop from quoted text.
@@ -28,95 +27,49 @@ _WRITING = {
     # A file with line breaks in its values is read by one task, so none may grow large.
     "maxRecordsPerFile": 1_000_000,
 }
-_TYPES = {"integer": LongType(), "double": DoubleType(), "string": StringType()}
-_LONG_DIGITS = 18
-_LEAVES_QUOTE_OPEN = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-_FIRST_LOOK_ROWS = 1000
+# Spark pads a task's number in file names to five digits, so more would not sort by name.
+_MAX_ORDERED_TASKS = 100_000
 
-# The place among `_TYPES` of a value's narrowest kind, so that the highest fits a whole column.
-_RANK = rf"""CASE
-    WHEN {{0}} RLIKE r'\A{INTEGER_PATTERN}\z' THEN 0
-    WHEN {{0}} RLIKE r'\A(?:{DECIMAL_PATTERN}|(?i:nan|[+-]?inf(?:inity)?))\z' THEN 1
-    WHEN {{0}} IS NOT NULL THEN 2
-END"""
-_TEXT_RANK = 2
+
+def reading_options(multiline: bool) -> dict[str, object]:
+    """The options of Spark's CSV reader, for batches and streams alike."""
+    # Across lines, a quote that closes in mid-field means that it has swallowed other records.
+    strict = {"unescapedQuoteHandling": "RAISE_ERROR"} if multiline else {}
+    return {**_DIALECT, "multiLine": multiline, **strict}
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
-    multiline: bool | None = None,
+    multiline: bool = False,
+    keep_unreadable: bool = False,
 ) -> DataFrame:
     """Read CSV files with headers. Empty fields are null.
 
-    `multiline` says whether values hold line breaks, in which case a file cannot be split among
-    tasks. That and the schema are found from the data unless given, at the cost of a scan each.
-    """
-    if schema is not None:
-        return _reader(spark, path, multiline).schema(schema).csv(path)
-    texts = read_csv_as_text(spark, path, multiline)
-    fields = infer_schema(texts)
-    return texts.select(*(column(f.name).try_cast(f.dataType).alias(f.name) for f in fields))
-
-
-def read_csv_as_text(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
-    """Read CSV files with every column as text, named by the header."""
-    texts = _reader(spark, path, multiline).csv(path)
-    return texts.toDF(*(name.removeprefix(BYTE_ORDER_MARK) for name in texts.columns))
-
-
-def _reader(spark: SparkSession, path: str, multiline: bool | None) -> DataFrameReader:
-    if multiline is None:
-        multiline = not spark.read.text(path).where(_LEAVES_QUOTE_OPEN).isEmpty()
-    return spark.read.options(**DIALECT, multiLine=multiline)
-
+    The columns of a `schema` are found by name, as in `with_schema`, and must be in the same order
+    in all files. Without one, types are inferred from all values at the cost of a scan.
 
-def column_kinds(texts: DataFrame) -> DataFrame:
-    """Classify each text column by all of its values: `integer`, `double` or `string`.
-
-    Spark's own inference is looser, in that it takes `7d` or a padded number for a double.
+    Each line is one record, so a stray quote spoils only its own. With `multiline`, quoted values
+    may hold line breaks; files are then not split among tasks, and an unclosed quote is an error.
     """
-    return _measure_columns(texts).drop("width")
-
+    texts = read_csv_as_text(spark, path, multiline, same_headers=schema is not None)
+    return with_schema(texts, infer_schema(texts) if schema is None else schema, keep_unreadable)
 
-def infer_schema(texts: DataFrame) -> StructType:
-    """The types that the text columns convert to. Integers too long for a bigint stay text."""
-    fields = []
-    for found in sorted(_measure_columns(texts).collect()):
-        too_long = found.inferred_kind == "integer" and found.width > _LONG_DIGITS
-        kind = "string" if too_long else found.inferred_kind
-        fields.append(StructField(found.column_name, _TYPES[kind]))
-    return StructType(fields)
 
+def read_csv_as_text(
+    spark: SparkSession, path: str, multiline: bool = False, same_headers: bool = False
+) -> DataFrame:
+    """Read CSV files with every column as text. With `same_headers`, a file that differs fails."""
+    if multiline:
+        _check_quotes_close(spark, path)
+    reader = spark.read.options(**reading_options(multiline), enforceSchema=not same_headers)
+    return without_byte_order_mark(reader.csv(path))
 
-def _measure_columns(texts: DataFrame) -> DataFrame:
-    """Each column's kind, number of values and longest value.
 
-    One value that is no number settles that a column is text. The first rows nearly always hold
-    one, so only the remaining columns need all their values matched against the patterns.
-    """
-    first_cells = cells(texts.limit(_FIRST_LOOK_ROWS), texts.columns, "string")
-    words = first_cells.where(f"{_RANK.format('value')} = {_TEXT_RANK}")
-    settled = words.agg(F.collect_set("column_position")).first()[0]
-
-    def measures(position: int, name: str) -> str:
-        rank = _TEXT_RANK if position in settled else f"max({_RANK.format(name)})"
-        return f"({rank} AS rank, count({name}) AS filled, max(octet_length({name})) AS width)"
-
-    found = ", ".join(measures(i, quoted(name)) for i, name in enumerate(texts.columns))
-    kind = F.get(F.lit(list(_TYPES)), F.coalesce("found.rank", F.lit(_TEXT_RANK)))
-    return (
-        texts.selectExpr(f"array({found}) AS found")
-        .selectExpr("posexplode(found) AS (column_position, found)")
-        .select(
-            "column_position",
-            by_position(texts.columns).alias("column_name"),
-            kind.alias("inferred_kind"),
-            F.col("found.filled").alias("filled_count"),
-            "found.width",
-        )
-    )
+def without_byte_order_mark(texts: DataFrame) -> DataFrame:
+    """The same columns, without the mark that may have been read as part of the first name."""
+    return texts.toDF(*(name.removeprefix(BYTE_ORDER_MARK) for name in texts.columns))
 
 
 def write_csv(
@@ -128,14 +81,26 @@ def write_csv(
     break becomes a line feed. With `order`, the files taken by name hold the rows in that order.
     With `byte_order_mark`, each file starts with the mark that spreadsheets need to detect UTF-8.
     """
-    check_replaceable(rows.sparkSession, path)
-    if order:
+    spark = rows.sparkSession
+    check_replaceable(spark, path)
+    if order and int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_ORDERED_TASKS:
+        rows = rows.repartitionByRange(_MAX_ORDERED_TASKS, *order).sortWithinPartitions(*order)
+    elif order:
         rows = rows.orderBy(*order)
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
     rows = rows.withColumns({name: _with_line_feeds(quoted(name)) for name in texts})
     if byte_order_mark:
         rows = rows.toDF(BYTE_ORDER_MARK + rows.columns[0], *rows.columns[1:])
-    rows.write.options(**DIALECT, **_WRITING).csv(path, mode="overwrite")
+    rows.write.options(**_DIALECT, **_WRITING).csv(path, mode="overwrite")
+
+
+def _check_quotes_close(spark: SparkSession, path: str) -> None:
+    """Quotes at the edge of a field open or close it, so each file needs an even number of them."""
+    at_edges = """regexp_count(replace(value, '""'), '(?<![^,])"|"(?![^,])')"""
+    lines = spark.read.text(path).where(F.col("value").contains('"'))
+    files = lines.groupBy("_metadata.file_path").agg(F.expr(f"sum({at_edges}) AS quotes"))
+    if unclosed := files.where("quotes % 2 = 1").first():
+        raise ValueError(f"a quote is never closed in {unclosed.file_path}")
 
 
 def _with_line_feeds(text: str) -> Column:

@@ -29,6 +29,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def has_files(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or pattern matches a file, or a folder with visible entries."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location) or ()
+    return any(one.isFile() or list_folder(spark, one.getPath().toString()) for one in matches)
+
+
 def list_folder(spark: SparkSession, folder: str, hidden: bool = False) -> list[str]:
     """The sorted names in a folder, hidden ones only on request; none if it is not a folder."""
     file_system, location = _locate(spark, folder)

@@ -37,10 +37,14 @@ class TableSource(Protocol):
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A folder with one `<name>.parquet` or `<name>.csv` file or subfolder per table."""
+    """A folder with one `<name>.parquet` or `<name>.csv` file or subfolder per table.
+
+    `multiline` says that quoted values in its CSV files may hold line breaks.
+    """
 
     spark: SparkSession
     folder: str
+    multiline: bool = False
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def table_names(self) -> list[str]:
@@ -62,7 +66,7 @@ class TableFolder:
             path = next((path for path in paths if exists(self.spark, path)), None)
             if path is None:
                 raise LookupError(f"there is no table {name!r} in {self.folder}")
-            self._opened[name] = read_table(self.spark, path)
+            self._opened[name] = read_table(self.spark, path, multiline=self.multiline)
         return self._opened[name]
 
 
@@ -96,16 +100,20 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return any(name.endswith(".parquet") for name in list_folder(spark, path))
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read Parquet under its own schema, and anything else as CSV with a header."""
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, **csv_options: bool
+) -> DataFrame:
+    """Read Parquet under its own schema, and anything else as `read_csv` does."""
     if is_parquet(spark, path):
         return spark.read.parquet(path)
-    return read_csv(spark, path, schema)
+    return read_csv(spark, path, schema, **csv_options)
 
 
-def read_export(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, schema: str | None = None, **csv_options: bool
+) -> DataFrame:
     """Read a job's input with its column names in snake case, whatever style they came in."""
-    rows = read_table(spark, path, schema)
+    rows = read_table(spark, path, schema, **csv_options)
     return rows.toDF(*map(snake_case, rows.columns))
 
 

@@ -22,17 +22,16 @@ def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
     concatenated exports repeat it. `row_id` counts from 0 by file name, then place in the file.
     """
     lines = read_lines(spark, path)
-    data = lines.where(F.col("line") != F.lit(_first_line(lines)))
+    data = lines.where(F.col("line") != F.lit(_first_line(lines, path)))
     return number_as_read(data, _SPLIT, "row_id").select("row_id", "line")
 
 
-def _first_line(lines: DataFrame) -> str | None:
-    for file in sorted(lines.inputFiles()):
-        # The listing and the rows spell a URI without a host differently.
-        is_file = F.col("file").isin(file, file.replace(":///", ":/", 1))
-        first = lines.where(is_file & (F.col("split_start") == 0)).first()
-        if first is not None:
+def _first_line(lines: DataFrame, path: str) -> str | None:
+    # Without its `content` column, this source lists files and opens none.
+    listed = lines.sparkSession.read.format("binaryFile").load(path)
+    files = listed.where("length > 0").selectExpr("_metadata.file_path AS file")
+    while (file := files.agg(F.min("file")).first()[0]) is not None:
+        if first := lines.where((F.col("file") == file) & (F.col("split_start") == 0)).first():
             return first.line
-    if not lines.isEmpty():
-        raise RuntimeError("there are lines, but none could be traced to the start of a file")
+        files = files.where(F.col("file") > file)
     return None

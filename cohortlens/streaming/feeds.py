@@ -1,20 +1,24 @@
 """Arriving files as a stream, and the running of queries over them."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StringType, StructField, StructType
 
+from cohortlens.functions.names import column
 from cohortlens.plans.storage import is_local
-from cohortlens.sources.csv_files import DIALECT
-from cohortlens.sources.files import is_file
+from cohortlens.sources.csv_files import reading_options, without_byte_order_mark
+from cohortlens.sources.csv_types import with_schema
+from cohortlens.sources.files import has_files, is_file
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CHANGELOGS = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SUMMARY_PARTITIONS = 4
-_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -23,64 +27,83 @@ class Feed:
 
     `path` is a folder, a pattern or one file, in the format `parquet` or `csv`. Without an
     `interval` such as "1 minute", a run takes what has arrived and then ends. `files_per_batch`
-    cuts a backlog into batches, each of which is committed by itself.
+    cuts a backlog into batches, each of which is committed by itself. With `multiline`, quoted CSV
+    values may hold line breaks, and a quote that swallows other records stops the stream.
     """
 
     path: str
     file_format: str = "parquet"
     files_per_batch: int = 1000
     interval: str | None = None
+    multiline: bool = False
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The stream of rows, under a declared schema."""
-        reader = spark.readStream.format(self.file_format).schema(schema)
+        """The stream of rows under a declared schema, in a session of its own.
+
+        That session starts with the caller's settings, so the stream's can change without touching
+        other queries. CSV columns are found by the header of the files that are there already, or
+        else expected as the schema has them. A file with another header stops the stream.
+        """
+        session = _copy_of(spark)
+        reader = session.readStream.format(self.file_format)
         reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        if self.file_format == "csv":
-            reader = reader.options(**DIALECT, multiLine=True)
-        if is_file(spark, self.path):
-            # Streams read folders and patterns only, so one file is named by a pattern.
-            return reader.load(f"{self.path[:-1]}[{self.path[-1]}]")
-        return reader.load(self.path)
+        # Streams read folders and patterns only, so one file is named by a pattern.
+        path = f"{self.path[:-1]}[{self.path[-1]}]" if is_file(spark, self.path) else self.path
+        if self.file_format != "csv":
+            return reader.schema(schema).load(path)
+
+        options, names = reading_options(self.multiline), StructType.fromDDL(schema).names
+        if has_files(spark, path):
+            names = session.read.options(**options).csv(path).columns
+        reader = reader.schema(StructType([StructField(name, StringType()) for name in names]))
+        texts = without_byte_order_mark(reader.options(**options, enforceSchema=False).load(path))
+        return with_schema(texts.where(_quotes_close(texts)) if self.multiline else texts, schema)
 
     def run(self, writer: DataStreamWriter, output: str) -> None:
         """Run a stream, resuming from where the last run into `output` stopped."""
-        _await(self._start(writer, output))
+        pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**pace).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def run_batches(
         self, rows: DataFrame, mode: str, store: Callable[[DataFrame, int], None], output: str
     ) -> None:
-        """Run a stream like `run`, in an output mode, handing each batch and its id to `store`."""
-        with _sized_for_state(rows.sparkSession, mode):
-            query = self._start(rows.writeStream.outputMode(mode).foreachBatch(store), output)
-        _await(query)
+        """Run rows derived from `read` in an output mode, handing `store` each batch and its id."""
+        _suit_state(rows.sparkSession, mode)
+        self.run(rows.writeStream.outputMode(mode).foreachBatch(store), output)
 
-    def _start(self, writer: DataStreamWriter, output: str) -> StreamingQuery:
-        pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**pace).start()
 
+def _copy_of(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
 
-@contextmanager
-def _sized_for_state(spark: SparkSession, mode: str) -> Iterator[None]:
-    """Lower the session's shuffle partitions for the moment in which a starting query copies them.
 
-    Every partition of the state writes files in every batch. A result that is published whole is
-    small however large the stream, and one machine gains nothing from more partitions than cores.
-    """
-    with _STARTING:
-        configured = useful = int(spark.conf.get(_PARTITIONS))
-        if mode == "complete":
-            useful = _SUMMARY_PARTITIONS
-        elif is_local(spark):
-            useful = spark.sparkContext.defaultParallelism
-        spark.conf.set(_PARTITIONS, min(configured, useful))
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS, configured)
+def _suit_state(session: SparkSession, mode: str) -> None:
+    """Choose where a stream keeps its state, unless the caller has, and in how many partitions.
 
-
-def _await(query: StreamingQuery) -> None:
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    Updated results count rows however late, so their state only grows and belongs on disk. Every
+    partition of the state writes files in every batch. A result that is published whole is small
+    however large the stream, and one machine gains nothing from more partitions than cores.
+    """
+    if mode == "update" and session.conf.get(STATE_STORE_SETTING, None) is None:
+        session.conf.set(STATE_STORE_SETTING, _ROCKSDB)
+        session.conf.set(_CHANGELOGS, True)
+    configured = useful = int(session.conf.get(_PARTITIONS))
+    if mode == "complete":
+        useful = _SUMMARY_PARTITIONS
+    elif is_local(session):
+        useful = session.sparkContext.defaultParallelism
+    session.conf.set(_PARTITIONS, min(configured, useful))
+
+
+def _quotes_close(texts: DataFrame) -> Column:
+    """True, or an error where a record ends in a value that holds a line as wide as a record."""
+    last_value = F.coalesce(*map(column, reversed(texts.columns)))
+    swallows = last_value.rlike(rf"\n(?:[^,\n]*,){{{len(texts.columns) - 1}}}")
+    fault = F.concat(F.lit("a quote is never closed before "), F.substring(last_value, 1, 80))
+    return F.when(swallows, F.raise_error(fault).isNull()).otherwise(True)

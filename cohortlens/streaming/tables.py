@@ -1,9 +1,9 @@
 """Parquet tables that a stream can update exactly once.
 
-Every batch writes a folder of its own, named by its id, with either the whole table or only the
-rows it changed. A batch that is replayed after a crash writes the same folder again, and readers
-skip folders that are unfinished. Folders before the second newest whole table are never read
-again and can be left to the storage's retention rules.
+Every batch writes a folder of its own, named by its id, with the whole table, the rows it changed,
+or all rows appended since an earlier batch. A batch that is replayed after a crash writes the same
+folder again, and readers skip folders that are unfinished. Once a later batch has finished, the
+folders that a batch merged are never read again and can be left to the storage's retention rules.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from cohortlens.operators.ranking import top_k
 from cohortlens.sources.files import exists, list_folder
 
-_WHOLE, _CHANGES = "whole", "changes"
+_WHOLE, _CHANGES, _SINCE = "whole", "changes", "since-"
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,21 @@ class BatchTable:
         self._write(rows, batch_id, _WHOLE)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows, without touching what is stored."""
-        self._write(rows, batch_id, _CHANGES)
+        """Add the rows to a table without keys.
+
+        Every `compact_every` folders of one span are merged into one. So the folders to read, and
+        the times that a row is rewritten, grow only with the logarithm of the number of batches.
+        """
+        span = 1
+        while (batch_id + 1) % (wider := span * max(self.compact_every, 2)) == 0:
+            span = wider
+        if span == 1:
+            self._write(rows, batch_id, _CHANGES)
+            return
+        first = batch_id + 1 - span
+        merged = [name for name in self._live_versions(batch_id) if name >= _version(first, "")]
+        earlier = self._scan(merged).drop("_version")
+        self._write(rows.unionByName(earlier), batch_id, f"{_SINCE}{first}")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows by key.
@@ -47,7 +60,7 @@ class BatchTable:
         if not earlier:
             self.replace(rows, batch_id)
         elif len(earlier) < self.compact_every:
-            self.append(rows, batch_id)
+            self._write(rows, batch_id, _CHANGES)
         else:
             newest = rows.withColumn("_version", F.lit(_version(batch_id, _CHANGES)))
             self.replace(self._latest(newest.unionByName(self._scan(earlier))), batch_id)
@@ -63,7 +76,7 @@ class BatchTable:
         writer.parquet(f"{self.folder}/{_version(batch_id, kind)}", mode="overwrite")
 
     def _live_versions(self, before: int | None = None) -> list[str]:
-        """The newest finished whole table and all finished changes since."""
+        """The finished folders, newest first, that no later one has merged."""
         live = []
         for name in reversed(list_folder(self.spark, self.folder)):
             batch_id, _, kind = name.partition("-")
@@ -72,6 +85,8 @@ class BatchTable:
                 live.append(name)
                 if kind == _WHOLE:
                     break
+                if kind.startswith(_SINCE):
+                    before = int(kind.removeprefix(_SINCE))
         return live
 
     def _scan(self, versions: Sequence[str]) -> DataFrame:

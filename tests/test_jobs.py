@@ -118,13 +118,13 @@ def test_typed_flight_load_replaces_both_outputs(spark, file, run, tmp_path):
 
 def test_course_search_with_rating_and_date_as_text(spark, file, run):
     sources = file("courses.csv", COURSES), file("instructors.csv", INSTRUCTORS)
-    report = search_courses(spark, *sources)
+    report = search_courses(spark, *sources, multiline=True)
     assert_same_rows(report.top_course.select("title", "display_name"), [('PySpark, "fast"', "Bo")])
     ranking = report.ranking.select("place", "id", "course_rating")
     assert_same_rows(ranking, [(1, 7, 4.4), (2, 6, 4.3), (3, 5, 4.3)])
     assert len(report.joined_preview) == 5
     assert [spark.table(view).count() for view in ("courses", "joined_courses")] == [7, 5]
-    assert "Analyst" in run("search-courses", *sources, "--cut-off=2017-12-31")
+    assert "Analyst" in run("search-courses", *sources, "--cut-off=2017-12-31", "--multiline")
 
 
 def test_card_commands(spark, run, tiny, tmp_path):
@@ -211,9 +211,9 @@ def test_order_report_and_cleaning(spark, run, export, tiny, tmp_path):
 
     run("report-orders", source, output)
     assert (output / "cleaning.txt").read_text().endswith(f": {rejected.count()}\n")
-    schema = "stock_code string, units bigint, share double"
+    schema = "label string, total bigint, share double"
     products = read_csv(spark, f"{output}/top_products", schema)
-    assert_matches_sql(products, retail_sql.TOP_PRODUCTS, tiny)
+    assert_matches_sql(products.toDF("stock_code", "units", "share"), retail_sql.TOP_PRODUCTS, tiny)
     for name in ("orders_by_hour", "orders_by_country"):
         assert sum(float(row["share"]) for row in records(output / name)) == pytest.approx(1)
 
@@ -221,6 +221,23 @@ def test_order_report_and_cleaning(spark, run, export, tiny, tmp_path):
     assert (output / "cleaning.txt").read_text().endswith(": 0\n")
 
 
+def test_every_line_of_a_damaged_export_is_accounted_for(spark, run, file, tmp_path):
+    # A made-up export with its columns reordered, an unclosed quote and a date in another format.
+    header = "InvoiceNo,StockCode,Description,UnitPrice,InvoiceDate,Quantity,CustomerID,Country\n"
+    good = "1,A,mug,2,2021-03-04 08:26:00,11,17850.0,Peru\n"
+    damaged = good.replace("mug", '"mug') + good.replace("2021-03-04 08:26:00", "12/1/2010 8:26")
+    source, output = file("lines.csv", header + damaged + good * 9998), tmp_path / "report"
+    run("clean-orders", source, output)
+    clean, rejected = (spark.read.parquet(f"{output}/{name}") for name in ("clean", "rejected"))
+    assert clean.where("quantity = 11 AND customer_id = 17850").count() == 9998
+    expected = [("missing_invoice_date", None), ("unreadable", {"invoice_date": "12/1/2010 8:26"})]
+    assert_same_rows(rejected.select("reason", "unreadable"), expected)
+
+    run("report-orders", source, output)
+    assert re.findall(r"\d+", (output / "cleaning.txt").read_text()) == ["1", "2"]
+    assert records(output / "top_products")[0]["total"] == str(11 * 9998)
+
+
 def test_gene_pairs(spark, file, run):
     report = count_gene_pairs(spark, file("reads.csv", READS), pairs=1)
     assert_same_rows(report.pairs, [(1, "V1", "J1", 2, 2 / 3)])

@@ -3,19 +3,19 @@
 import math
 import random
 import re
-import sqlite3
-from contextlib import closing
-from datetime import datetime
+from datetime import date, datetime
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from cohortlens.cards.consumption import Scope
 from cohortlens.cards.job import CardTables, check_schema, extract_bills, report_gaps
 from cohortlens.plans.literals import literal_table
-from cohortlens.sources.csv_files import column_kinds, read_csv, read_csv_as_text, write_csv
+from cohortlens.sources import csv_files
+from cohortlens.sources.csv_files import read_csv, read_csv_as_text, write_csv
+from cohortlens.sources.csv_types import column_kinds
 from cohortlens.sources.database import Database
-from cohortlens.sources.sqlite_file import SqliteFile
 from cohortlens.sources.tables import TableFolder, write_table
 from cohortlens.sources.text_files import read_data_lines
 from tests.helpers import assert_same_rows, executed_plan, settings
@@ -51,8 +51,9 @@ def test_any_text_survives_csv(spark, tmp_path, byte_order_mark):
 
     kept = [(row[0] and re.sub("\r\n?", "\n", row[0])) or None for row in rows]
     expected = [(title, 0.1 + 0.2, instant, title) for title in kept]
-    assert_same_rows(read_csv(spark, str(tmp_path), table.schema), expected, tolerance=0)
-    assert read_csv(spark, str(tmp_path)).columns == table.columns
+    read = read_csv(spark, str(tmp_path), table.schema, multiline=True)
+    assert_same_rows(read, expected, tolerance=0)
+    assert read_csv(spark, str(tmp_path), multiline=True).columns == table.columns
     for file in tmp_path.glob("*.csv"):
         assert file.read_bytes().startswith(b"\xef\xbb\xbf" if byte_order_mark else b"first,")
 
@@ -63,6 +64,13 @@ def test_csv_files_are_written_in_order(spark, tmp_path):
     assert lines == [str(number) for number in range(500)]
 
 
+def test_ordered_files_stay_few_enough_to_sort_by_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_MAX_ORDERED_TASKS", 3)
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        test_csv_files_are_written_in_order(spark, tmp_path)
+    assert len(list(tmp_path.glob("*.csv"))) == 3
+
+
 @pytest.mark.parametrize("write", [write_csv, write_table])
 @pytest.mark.parametrize("name", ["notes.txt", ".hidden"])
 def test_an_output_never_replaces_other_files(spark, tmp_path, write, name):
@@ -82,6 +90,55 @@ def test_a_file_without_line_breaks_in_values_is_split_among_tasks(spark, tmp_pa
         assert_same_rows(rows, [(1, 'a,"b"')] * 1000)
 
 
+@pytest.mark.parametrize("schema", [None, "n int, text string"])
+@pytest.mark.parametrize("stray", ['"unclosed', '12" ruler'])
+def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path, schema, stray):
+    # A made-up file with one damaged line.
+    (tmp_path / "a.csv").write_text("n,text\n" + "1,a\n" * 10 + f"2,{stray}\n" + "1,a\n" * 9989)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        rows = read_csv(spark, str(tmp_path), schema)
+        assert rows.rdd.getNumPartitions() > 1
+        assert_same_rows(rows.groupBy("n").count(), [(1, 9999), (2, 1)])
+
+
+def test_an_unclosed_quote_fails_where_values_may_span_lines(spark, tmp_path):
+    # Made-up files: one quote left open, two that would pair up, and a harmless one.
+    files = {"one": '1,"a\n2,b\n', "two": '1,"a\n2,"b\n', "inch": '1,12" ruler\n'}
+    for name, text in files.items():
+        (tmp_path / name).write_text(f"n,text\n{text}")
+    with pytest.raises(ValueError, match="never closed in .*one"):
+        read_csv(spark, f"{tmp_path}/one", multiline=True)
+    with pytest.raises(Py4JJavaError, match="Unescaped quote"):
+        read_csv(spark, f"{tmp_path}/two", multiline=True).collect()
+    assert_same_rows(read_csv(spark, f"{tmp_path}/inch", multiline=True), [(1, '12" ruler')])
+
+
+def test_a_schema_is_bound_by_header_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",Unit Price,CustomerID\n0,2.5,17850.0\n1,free,7.5\n2,,\n")
+    path, schema = str(tmp_path), "customer_id bigint, unit_price double"
+    faults = {"customer_id": "7.5", "unit_price": "free"}
+    expected = [(17850, 2.5, None), (None, None, faults), (None, None, None)]
+    assert read_csv(spark, path, schema, keep_unreadable=True).collect() == expected
+    with pytest.raises(ValueError, match="one column 'quantity'"):
+        read_csv(spark, path, "quantity int")
+    (tmp_path / "b.csv").write_text(",CustomerID,Unit Price\n0,1,2\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_csv(spark, path, schema).collect()
+
+
+def test_wide_integers_times_and_booleans_are_inferred(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(
+        "id,at,day,flag,never\n"
+        "1000000000000000000,2018-01-01T01:00:00+01:00,2020-02-29,TRUE,2020-02-29\n"
+        "-9223372036854775808,2019-05-06 07:08:09.5,,false,2021-02-29\n"
+    )
+    expected = [
+        (10**18, datetime(2018, 1, 1), date(2020, 2, 29), True, "2020-02-29"),
+        (-(2**63), datetime(2019, 5, 6, 7, 8, 9, 500_000), None, False, "2021-02-29"),
+    ]
+    assert_same_rows(read_csv(spark, str(tmp_path)), expected)
+
+
 def test_kinds_come_from_all_values_of_all_files(spark, tmp_path):
     columns = {
         "whole": ("-1", "+007", "integer"),
@@ -137,16 +194,6 @@ def database(spark):
     return Database(spark, url, DERBY, readers=3)
 
 
-@pytest.fixture
-def sqlite_file(spark, tmp_path):
-    path = tmp_path / "cards.sqlite"
-    with closing(sqlite3.connect(path)) as connection, connection:
-        for name, (schema, rows) in CARDS.items():
-            connection.execute(f"CREATE TABLE {name} ({schema.replace('string', 'text')})")
-            connection.executemany(f"INSERT INTO {name} VALUES (?, ?, ?)", rows)
-    return SqliteFile(spark, str(path), readers=3)
-
-
 @pytest.fixture
 def csv_folder(spark, tmp_path):
     for name, (schema, rows) in CARDS.items():
@@ -154,7 +201,7 @@ def csv_folder(spark, tmp_path):
     return TableFolder(spark, str(tmp_path))
 
 
-@pytest.fixture(params=["database", "sqlite_file", "csv_folder"])
+@pytest.fixture(params=["database", "csv_folder"])
 def source(request):
     return request.getfixturevalue(request.param)
 
@@ -202,19 +249,6 @@ def test_only_prefixes_of_text_are_left_to_the_database(database):
     assert "EqualTo" not in pushed
 
 
-def test_sqlite_readers_share_tables_with_and_without_row_ids(sqlite_file):
-    rows = [(f"k{number}", number**3, 0.5) for number in range(-9, 9)]
-    with closing(sqlite3.connect(sqlite_file.path)) as connection, connection:
-        connection.execute("CREATE TABLE t (k text PRIMARY KEY, n int, x real) WITHOUT ROWID")
-        connection.executemany("INSERT INTO t VALUES (?, ?, ?)", [*rows, ("odd", None, "n/a")])
-        connection.execute("CREATE TABLE unused (n int)")
-    assert sqlite_file.read("bills").rdd.getNumPartitions() == 3
-    for split_on in (None, "n"):
-        assert_same_rows(sqlite_file.read("t", split_on), [*rows, ("odd", None, None)])
-    assert sqlite_file.read("unused").isEmpty()
-
-
-def test_a_missing_table_is_named(sqlite_file, csv_folder):
-    for source in (sqlite_file, csv_folder):
-        with pytest.raises(LookupError, match="no table 'absent'"):
-            source.read("absent")
+def test_a_missing_table_is_named(csv_folder):
+    with pytest.raises(LookupError, match="no table 'absent'"):
+        csv_folder.read("absent")

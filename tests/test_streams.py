@@ -5,8 +5,10 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cohortlens.cards.expected_sql import YEARLY_TOTALS
+from cohortlens.cards.queries import streamed_year_totals
 from cohortlens.cards.stream import maintain_yearly_totals
 from cohortlens.churn.expected_sql import STREAMED_CURVE
 from cohortlens.churn.stream import maintain_curve
@@ -17,12 +19,13 @@ from cohortlens.flights.stream import route_lines
 from cohortlens.health.expected_sql import STREAMED_PROFILE
 from cohortlens.health.stream import maintain_profile
 from cohortlens.plans.literals import literal_table
+from cohortlens.plans.storage import shared_folder
 from cohortlens.retail.expected_sql import HOURLY_ORDERS
+from cohortlens.retail.queries import streamed_hourly_orders
 from cohortlens.retail.stream import maintain_hourly_orders
-from cohortlens.session import STREAM_SETTINGS
 from cohortlens.sources.csv_files import write_csv
 from cohortlens.sources.tables import load
-from cohortlens.streaming.feeds import Feed
+from cohortlens.streaming.feeds import STATE_STORE_SETTING, Feed
 from cohortlens.streaming.tables import BatchTable
 from tests.helpers import assert_matches_sql, assert_same_rows, settings
 
@@ -54,13 +57,12 @@ def test_stream_resumes_after_a_crash_without_losing_or_doubling(spark, awkward,
     inbox.mkdir()
     first, *later = sorted(Path(awkward, f"{table}.parquet").iterdir())
 
-    with settings(spark, STREAM_SETTINGS):
-        for arrivals in ([first], later):
-            for file in arrivals:
-                shutil.copy(file, inbox)
-            result = stream(spark, Feed(str(inbox), files_per_batch=1), output=str(output))
-            assert_matches_sql(result, expected, str(tmp_path))
-            forget_last_commit(output)
+    for arrivals in ([first], later):
+        for file in arrivals:
+            shutil.copy(file, inbox)
+        result = stream(spark, Feed(str(inbox), files_per_batch=1), output=str(output))
+        assert_matches_sql(result, expected, str(tmp_path))
+        forget_last_commit(output)
 
 
 def test_stream_of_csv_files(spark, awkward, tmp_path):
@@ -69,6 +71,36 @@ def test_stream_of_csv_files(spark, awkward, tmp_path):
     assert_matches_sql(profile, STREAMED_PROFILE, awkward)
 
 
+def test_a_stray_quote_costs_a_stream_one_line_or_stops_it(spark, tmp_path):
+    # Made-up bills, in another column order and with one damaged line.
+    bills = tmp_path / "bills.csv"
+    bills.write_text('Consumption,YearMonth,CustomerID\n1,"201301,7\n' + "2,201301,7\n" * 9999)
+    totals = maintain_yearly_totals(spark, Feed(str(bills), "csv"), f"{tmp_path}/by-line")
+    assert_same_rows(totals, [(7, 2013, 9999, 19998.0), (None, 2013, 1, 1.0)])
+    across_lines = Feed(str(bills), "csv", multiline=True)
+    with pytest.raises(StreamingQueryException, match="never closed"):
+        maintain_yearly_totals(spark, across_lines, f"{tmp_path}/across")
+    bills.write_text('\ufeffNote,Consumption,YearMonth,CustomerID\n"two\nlines",2,201301,7\n')
+    totals = maintain_yearly_totals(spark, across_lines, f"{tmp_path}/ok")
+    assert_same_rows(totals, [(7, 2013, 1, 2.0)])
+
+
+@pytest.mark.parametrize("query", [streamed_hourly_orders, streamed_year_totals])
+def test_growing_state_is_kept_in_rocksdb(spark, tiny, query):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("*/checkpoint/offsets/0"))
+    query(spark, tiny)
+    [offsets] = set(shared.glob("*/checkpoint/offsets/0")) - before
+    assert "RocksDBStateStoreProvider" in offsets.read_text()
+    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+
+
+def test_a_stream_has_a_copy_of_the_callers_settings(spark, tiny):
+    with settings(spark, {"spark.sql.shuffle.partitions": 77}):
+        rows = Feed(f"{tiny}/courses.parquet").read(spark, "id bigint")
+    assert rows.sparkSession.conf.get("spark.sql.shuffle.partitions") == "77"
+
+
 @pytest.mark.parametrize(("stream", "rows"), [(maintain_curve, 0), (route_lines, 4)])
 def test_stream_before_any_file_has_arrived(spark, tmp_path, stream, rows):
     (tmp_path / "inbox").mkdir()
@@ -94,6 +126,15 @@ def test_upserts_survive_replays_and_compaction(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_appends_survive_replays_and_are_merged(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint", compact_every=2)
+    for batch_id in range(7):
+        for _ in range(2):
+            table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        assert_same_rows(table.read(), zip(range(batch_id + 1)))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+
 def test_readers_skip_an_unfinished_batch(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     table.replace(spark.range(2), 0)
