@@ -50,6 +50,7 @@ def double_bookings(payments: DataFrame) -> DataFrame:
     """Payments that agree in everything but their id, which is a common cause of disagreements.
 
     Each gets one row with its first id, its `bookings` and the `excess` that the repeats charge.
+    Payments without a time are left out, since two of them may well be separate purchases.
     """
     details = [name for name in payments.columns if name != "transaction_id"]
     return (

@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from cohortlens.churn import cohort, job
 from cohortlens.churn.covariates import AFT, COX, plainly_named
-from cohortlens.functions.names import quoted
 from cohortlens.functions.numbers import finite, parse_decimal
 from cohortlens.functions.text import map_labels
-from cohortlens.operators.encoding import design_matrix, find_indicators, one_hot
+from cohortlens.operators.encoding import (
+    design_matrix,
+    find_indicators,
+    one_hot,
+    with_indicator_digits,
+)
 from cohortlens.operators.groups import with_share
 from cohortlens.operators.profiling import level_counts
 from cohortlens.operators.sql import check_candidates
@@ -60,9 +64,10 @@ def encoded_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 def indicator_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Save the encoded cohort and its legend; return each row's indicators as one text."""
-    encoded, indicators = job.encode_cohort(silver_table(spark, folder), run_folder(spark, "churn"))
-    digits = F.concat_ws("", *(quoted(indicator.name) for indicator in indicators))
-    return encoded.select("customer_id", "tenure", "churn", digits.alias("indicators"))
+    silver = silver_table(spark, folder)
+    _, indicators = job.encode_cohort(silver, run_folder(spark, "churn"))
+    digits = with_indicator_digits(silver, indicators, "indicators")
+    return digits.select("customer_id", "tenure", "churn", "indicators")
 
 
 def cox_design_matrix(spark: SparkSession, folder: str) -> DataFrame:

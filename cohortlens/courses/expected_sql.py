@@ -15,7 +15,10 @@ COURSE_LISTING = f"""
     FROM ({JOINED_COURSES})
 """
 
-COURSE_TEACHERS = f"SELECT course_id, instructors_id, display_name FROM ({JOINED_COURSES})"
+COURSE_TEACHERS = """
+    SELECT courses.id AS course_id, instructors_id, instructors.id, display_name
+    FROM courses JOIN instructors ON instructors_id = instructors.id
+"""
 
 JOINED_PREVIEW = f"{JOINED_COURSES} ORDER BY ALL LIMIT 5"
 

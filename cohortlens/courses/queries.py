@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortlens.courses import catalogue, job, search, stream
 from cohortlens.functions.text import contains_keyword, matches_pattern
 from cohortlens.operators.sql import run_sql
+from cohortlens.plans.joins import join_on
 from cohortlens.plans.storage import run_folder
 from cohortlens.sources.csv_files import read_csv, write_csv
 from cohortlens.sources.tables import load, table_path
@@ -152,8 +153,10 @@ def course_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def course_teachers(spark: SparkSession, folder: str) -> DataFrame:
-    """Who teaches which course: both tables' ids, and the instructor's name."""
-    return joined_courses(spark, folder).select("course_id", "instructors_id", "display_name")
+    """Who teaches which course: both tables' key columns, and the instructor's name."""
+    taught = _courses(spark, folder).selectExpr("id AS course_id", "instructors_id")
+    teachers = _instructors(spark, folder).select("id", "display_name")
+    return join_on(taught, teachers, "instructors_id", "id")
 
 
 def joined_preview(spark: SparkSession, folder: str) -> DataFrame:

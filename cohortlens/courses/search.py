@@ -11,6 +11,7 @@ from cohortlens.functions.numbers import finite
 from cohortlens.functions.text import matches_pattern
 from cohortlens.operators.numbering import number_rows
 from cohortlens.operators.ranking import top_k
+from cohortlens.plans.storage import counted_snapshot, rows_per_task
 
 KEYWORD = "spark"
 PATTERN = "interviews?"
@@ -42,7 +43,8 @@ def top_instructors(
 
     Ties go by `course_id`, then the course columns in `details`, then name and job title. Only an
     instructor's first `k` courses and first `k` listings can be in a winning pair. Both sides are
-    cut to those before the join, which is exact and leaves the join without a hot key.
+    cut to those before the join, which is exact and leaves the join without a hot key. Instructors
+    without a matching course are dropped before their listings are ranked.
     """
     title = F.col("lower_title")
     found = (F.when(title.contains(word.lower()), word) for word in dict.fromkeys(keywords))
@@ -60,8 +62,12 @@ def top_instructors(
 
     by_course = [F.desc_nulls_last("rating"), *map(F.asc_nulls_last, ["course_id", *details])]
     by_name = [F.asc_nulls_last("display_name"), F.asc_nulls_last("job_title")]
-    contenders = top_k(matches, by_course, k, ["keyword", "instructors_id"]).drop("place")
-    listings = top_k(instructor_names(instructors), by_name, k, ["instructors_id"]).drop("place")
+    leading = top_k(matches, by_course, k, ["keyword", "instructors_id"]).drop("place")
+    contenders, size = counted_snapshot(leading)
+    if size <= rows_per_task(courses.sparkSession):
+        contenders = F.broadcast(contenders)
+    teaching = instructor_names(instructors).join(contenders, "instructors_id", "left_semi")
+    listings = top_k(teaching, by_name, k, ["instructors_id"]).drop("place")
     pairs = contenders.join(listings, "instructors_id")
     return top_k(pairs, by_course + by_name, k, ["keyword"]).select(
         "keyword", "place", "course_id", "rating", *details, "display_name", "job_title"

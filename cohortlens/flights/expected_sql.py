@@ -29,9 +29,27 @@ _AUDIT = """
 
 HOT_ORIGIN_AUDIT = _AUDIT.format(placed=PARTITION_ASSIGNMENT)
 
-PARTITION_SIZES = f"SELECT partition_id, row_count FROM ({HOT_ORIGIN_AUDIT})"
+_SIZED_AUDIT = f"""
+    WITH numbered AS ({_NUMBERED}),
+    layout AS (
+        SELECT greatest(1, ceil(count(*) FILTER (origin = 'ATL') / 4e6))::BIGINT AS hot,
+               greatest(3, ceil(count(*) FILTER (origin IS DISTINCT FROM 'ATL') / 4e6))::BIGINT
+                   AS shared
+        FROM numbered
+    ), placed AS (
+        SELECT origin, if(origin = 'ATL', row_id % hot, hot + row_id % shared) AS id
+        FROM numbered, layout
+    )
+    SELECT ids.id::INT AS partition_id, count(placed.id) AS row_count,
+           count(*) FILTER (origin = 'ATL') AS hot_count
+    FROM (SELECT unnest(range(hot + shared)) AS id FROM layout) ids
+    LEFT JOIN placed ON placed.id = ids.id
+    GROUP BY ids.id
+"""
+
+PARTITION_SIZES = f"SELECT partition_id, row_count FROM ({_SIZED_AUDIT})"
 
-HOT_LINES_BY_PARTITION = f"SELECT partition_id, hot_count FROM ({HOT_ORIGIN_AUDIT})"
+HOT_LINES_BY_PARTITION = f"SELECT partition_id, hot_count FROM ({_SIZED_AUDIT})"
 
 STREAMED_ROUTING = _AUDIT.format(
     placed="""
@@ -50,8 +68,11 @@ _ISOLATION = """
     ), reserved AS (
         SELECT origin, width, sum(width) OVER (ORDER BY flights DESC, origin) - width AS first_id
         FROM hot
-    ), layout AS (SELECT coalesce(sum(width), 0)::BIGINT AS first_shared FROM hot),
-    placed AS (
+    ), layout AS (
+        SELECT coalesce(sum(width), 0)::BIGINT AS first_shared,
+               (SELECT count(*) FROM numbered) - coalesce(sum(flights), 0) AS other_flights
+        FROM hot
+    ), placed AS (
         SELECT origin, coalesce(first_id + row_id % width, first_shared + row_id % {shared}) AS id
         FROM numbered LEFT JOIN reserved USING (origin), layout
     )
@@ -66,8 +87,8 @@ AUTO_ISOLATION = _ISOLATION.format(numbered=_NUMBERED, shared=8, width="1")
 
 BALANCED_ISOLATION = _ISOLATION.format(
     numbered=_NUMBERED,
-    shared=32,
-    width="ceil(count(*) * 32 / (SELECT count(*) FROM numbered))::BIGINT",
+    shared="greatest(8, ceil(other_flights / 4e6))::BIGINT",
+    width="ceil(count(*) / 4e6)::BIGINT",
 )
 
 DELAY_BY_ORIGIN = f"""

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.flights.lines import numbered_lines, origin
-from cohortlens.operators.groups import with_empty_groups, with_group_values
-from cohortlens.operators.numbering import ROW_BITS
-from cohortlens.operators.placement import Placement, audit_partitions, partition_ids
+from cohortlens.operators.placement import Placement, audit_partitions
 from cohortlens.plans.storage import summary_snapshot
 
 HOT_ORIGIN = "ATL"
 PARTITIONS = 4
+# So many lines make a partition of about 128 MB.
+PARTITION_ROWS = 4_000_000
 
 
 def place_lines(numbered: DataFrame, placement: Placement) -> DataFrame:
@@ -29,51 +29,48 @@ def audit_hot_origin(placed: DataFrame, hot_origin: str, partitions: int) -> Dat
 def audit_with_first_lines(
     placed: DataFrame, hot_origin: str, partitions: int, k: int
 ) -> tuple[DataFrame, list[str]]:
-    """The counts of `audit_hot_origin` and the first `k` placed lines, from one placement.
+    """The counts of `audit_hot_origin`, and the first `k` lines by partition and `row_id`.
 
-    The first `k` lines of each partition are counted as groups of their own, so that they come out
-    of the same aggregate.
+    Both are parts of one plan, so the lines are placed once, and they are never sorted.
     """
-    early = F.expr(f"if(position % {1 << ROW_BITS} < {k:d}, struct(position, line), NULL) AS early")
-    counts = summary_snapshot(
-        placed.selectExpr(
-            "line",
-            "spark_partition_id() AS partition_id",
-            "monotonically_increasing_id() AS position",
-        )
-        .groupBy("partition_id", early)
-        .agg(F.count("*").alias("row_count"), F.count_if(origin() == hot_origin).alias("hot_count"))
-    )
-    first = counts.where("early IS NOT NULL").orderBy("early").take(k)
-    audit = with_empty_groups(counts.drop("early"), partition_ids(placed.sparkSession, partitions))
-    return audit, [row.early.line for row in first]
+    located = placed.withColumn("partition_id", F.spark_partition_id())
+    first = located.orderBy("partition_id", "row_id").limit(k)
+    audit = audit_hot_origin(placed, hot_origin, partitions)
+    both = summary_snapshot(audit.unionByName(first, allowMissingColumns=True))
+    lines = both.where("row_id IS NOT NULL").select("partition_id", "row_id", "line").collect()
+    return both.where("row_id IS NULL").select(*audit.columns), [row.line for row in sorted(lines)]
+
+
+def plan_hot_origin(
+    lines: DataFrame, hot_origin: str = HOT_ORIGIN, partition_rows: int = PARTITION_ROWS
+) -> Placement:
+    """Keep one origin apart, in as many partitions of about `partition_rows` as the lines need."""
+    total, hot = lines.agg(F.count("*"), F.count_if(origin() == hot_origin)).first()
+    return Placement.sized({hot_origin: hot}, total, partition_rows, PARTITIONS - 1)
 
 
 def plan_isolation(
-    lines: DataFrame, min_share: Fraction, shared: int, balanced: bool = False
+    lines: DataFrame, min_share: Fraction, shared: int, partition_rows: int | None = None
 ) -> Placement:
     """Reserve partitions, busiest first, for the origins with at least `min_share` of the lines.
 
-    At most 1 / `min_share` origins qualify. Each gets one partition or, if `balanced`, as many as
-    keep them no larger than the `shared` partitions would be if those held all lines.
+    At most 1 / `min_share` origins qualify. Each gets one partition, and the other lines `shared`.
+    With `partition_rows`, both get as many more as keep every partition to about that size.
     """
     if not 0 < min_share <= 1:
         raise ValueError(f"min_share must lie above 0 and up to 1, not {min_share}")
-    counts = lines.groupBy(origin()).agg(F.count("*").alias("flights"))
-    frequent = with_group_values(counts, {"total": F.sum("flights")}).where(
-        f"flights * {min_share.denominator} >= total * {min_share.numerator}"
-    )
-    hot = [row for row in frequent.collect() if row.origin is not None]
-    reserved = {
-        row.origin: math.ceil(Fraction(row.flights * shared, row.total)) if balanced else 1
-        for row in sorted(hot, key=lambda row: (-row.flights, row.origin))
-    }
-    return Placement(reserved, shared)
+    counts = summary_snapshot(lines.groupBy(origin()).agg(F.count("*").alias("flights")))
+    total = counts.agg(F.sum("flights")).first()[0] or 0
+    frequent = counts.where(F.col("flights") >= math.ceil(total * min_share)).dropna()
+    hot = dict(sorted(frequent.collect(), key=lambda row: (-row.flights, row.origin)))
+    if partition_rows is None:
+        return Placement(dict.fromkeys(hot, 1), shared)
+    return Placement.sized(hot, total, partition_rows, shared)
 
 
 def isolate_and_audit(lines: DataFrame, placement: Placement) -> DataFrame:
     """Place data lines; report each partition's `hot_origin`, lines and distinct origins."""
     placed = place_lines(numbered_lines(lines), placement)
     audit = audit_partitions(placed, placement.partitions, origin_count=F.count_distinct(origin()))
-    owner = F.get(F.lit(placement.owners).cast("array<string>"), "partition_id")
+    owner = placement.owner("partition_id").cast("string")
     return audit.select("partition_id", owner.alias("hot_origin"), "row_count", "origin_count")

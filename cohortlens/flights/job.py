@@ -42,16 +42,15 @@ def isolate_hot_origin(
 ) -> Isolation:
     """Give the hot origin's lines the first partition, spread the rest evenly, and audit that.
 
-    Lines keep their file order within each partition. They are not stored, so using `placed`
-    places them again. For large inputs, raise `partitions` and `hot_partitions` until a partition
-    suits one task.
+    The lines are not stored. Using `placed` places them again, and only then sorts each partition
+    into file order. For large inputs, `plan_hot_origin` finds how many partitions are needed.
     """
     placement = Placement.isolating(hot_origin, partitions, hot_partitions)
     numbered = read_numbered_lines(spark, source)
-    placed = place_lines(numbered, placement).sortWithinPartitions("row_id")
+    placed = place_lines(numbered, placement)
     audit, first_lines = audit_with_first_lines(placed, hot_origin, partitions, PREVIEW_LINES)
     log.info("First placed lines: %s", first_lines)
-    return Isolation(placed, audit, first_lines)
+    return Isolation(placed.sortWithinPartitions("row_id"), audit, first_lines)
 
 
 def load_typed(lines: DataFrame, output: str) -> TypedLoad:

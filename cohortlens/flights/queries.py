@@ -13,7 +13,6 @@ from cohortlens.streaming.feeds import Feed
 
 MIN_HOT_SHARE = Fraction(1, 20)
 SHARED_PARTITIONS = 8
-BALANCED_SHARED_PARTITIONS = 32
 
 
 def data_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,27 +30,33 @@ def line_origins(spark: SparkSession, folder: str) -> DataFrame:
     return data_lines(spark, folder).select("line_pos", lines.origin())
 
 
-def _placed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    placement = Placement.isolating(isolation.HOT_ORIGIN, isolation.PARTITIONS)
-    return isolation.place_lines(numbered_lines(spark, folder), placement)
+def _placed_by_size(spark: SparkSession, folder: str, partition_rows: int) -> tuple[DataFrame, int]:
+    data = data_lines(spark, folder)
+    placement = isolation.plan_hot_origin(data, partition_rows=partition_rows)
+    return isolation.place_lines(lines.numbered_lines(data), placement), placement.partitions
 
 
 def partition_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Every line with its number, its origin and which of four partitions it was placed in."""
+    placement = Placement.isolating(isolation.HOT_ORIGIN, isolation.PARTITIONS)
+    placed = isolation.place_lines(numbered_lines(spark, folder), placement)
     held_by = F.spark_partition_id().alias("partition_id")
-    return _placed_lines(spark, folder).select("row_id", lines.origin(), held_by, "line")
+    return placed.select("row_id", lines.origin(), held_by, "line")
 
 
-def partition_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """How many lines each partition holds, which shows how evenly they are spread."""
-    return audit_partitions(_placed_lines(spark, folder), isolation.PARTITIONS)
+def partition_sizes(
+    spark: SparkSession, folder: str, partition_rows: int = isolation.PARTITION_ROWS
+) -> DataFrame:
+    """How many lines each partition holds, when there are as many partitions as the lines need."""
+    return audit_partitions(*_placed_by_size(spark, folder, partition_rows))
 
 
-def hot_lines_by_partition(spark: SparkSession, folder: str) -> DataFrame:
+def hot_lines_by_partition(
+    spark: SparkSession, folder: str, partition_rows: int = isolation.PARTITION_ROWS
+) -> DataFrame:
     """How many of the hot origin's lines each partition holds, which shows their isolation."""
-    placed = _placed_lines(spark, folder)
-    audit = isolation.audit_hot_origin(placed, isolation.HOT_ORIGIN, isolation.PARTITIONS)
-    return audit.drop("row_count")
+    placed, partitions = _placed_by_size(spark, folder, partition_rows)
+    return isolation.audit_hot_origin(placed, isolation.HOT_ORIGIN, partitions).drop("row_count")
 
 
 def hot_origin_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,11 +71,12 @@ def auto_isolation(spark: SparkSession, folder: str) -> DataFrame:
     return isolation.isolate_and_audit(data, placement)
 
 
-def balanced_isolation(spark: SparkSession, folder: str) -> DataFrame:
+def balanced_isolation(
+    spark: SparkSession, folder: str, partition_rows: int = isolation.PARTITION_ROWS
+) -> DataFrame:
     """Isolate the hot origins without leaving a large partition: each gets as many as it needs."""
     data = data_lines(spark, folder)
-    shared = BALANCED_SHARED_PARTITIONS
-    placement = isolation.plan_isolation(data, MIN_HOT_SHARE, shared, balanced=True)
+    placement = isolation.plan_isolation(data, MIN_HOT_SHARE, SHARED_PARTITIONS, partition_rows)
     return isolation.isolate_and_audit(data, placement)
 
 

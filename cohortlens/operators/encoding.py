@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.names import column, quoted
 from cohortlens.operators.profiling import level_counts
+from cohortlens.plans.joins import may_broadcast
 from cohortlens.plans.literals import literal_table
 
-# Every level becomes a column, and Spark cannot plan much wider tables than this.
-MAX_INDICATORS = 10_000
-
 
 @dataclass(frozen=True)
 class Indicator:
@@ -31,16 +31,19 @@ class Indicator:
         return self.flag().cast(data_type).alias(self.name)
 
 
-def find_indicators(rows: DataFrame, columns: Sequence[str]) -> list[Indicator]:
+def find_indicators(
+    rows: DataFrame, columns: Sequence[str], max_levels: int | None = None
+) -> list[Indicator]:
     """One indicator per non-null level in the data, by column and then in code point order.
 
     Indicators are named `<column>_<level>`. Spark ignores case in names, so where a name is taken
-    in that sense, a number is appended: `partner_Yes`, `partner_yes_2`.
+    in that sense, a number is appended: `partner_Yes`, `partner_yes_2`. Give `max_levels` to get
+    an error, rather than a very wide table, from a column that turns out to hold ids.
     """
     levels = level_counts(rows, columns).where("level IS NOT NULL").select("column_name", "level")
-    found = levels.take(MAX_INDICATORS + 1)
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(f"{list(columns)} hold over {MAX_INDICATORS} levels; are they categories?")
+    found = levels.collect() if max_levels is None else levels.take(max_levels + 1)
+    if max_levels is not None and len(found) > max_levels:
+        raise ValueError(f"{list(columns)} hold over {max_levels} levels; are they categories?")
 
     taken = {name.casefold() for name in rows.columns}
     indicators = []
@@ -61,6 +64,21 @@ def one_hot(rows: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
     return rows.select(*others, *(indicator.number("int") for indicator in indicators))
 
 
+def with_indicator_digits(rows: DataFrame, indicators: Sequence[Indicator], name: str) -> DataFrame:
+    """Add any number of indicators as one text of digits, without a column for each."""
+    digits, places = [], []
+    for source, run in groupby(indicators, attrgetter("source")):
+        levels = [(str(each.level), place) for place, each in enumerate(run, start=1)]
+        places.append(place := f"_place_{len(places)}")
+        lookup = literal_table(rows.sparkSession, levels, f"_level string, {place} int")
+        if may_broadcast(lookup, len(levels)):
+            lookup = F.broadcast(lookup)
+        rows = rows.join(lookup, column(source).cast("string") == lookup["_level"], "left")
+        zeros = F.repeat(F.lit("0"), len(levels))
+        digits.append(F.coalesce(F.overlay(zeros, F.lit("1"), place), zeros))
+    return rows.withColumn(name, F.concat_ws("", *digits)).drop("_level", *places)
+
+
 def indicator_legend(spark: SparkSession, indicators: Sequence[Indicator]) -> DataFrame:
     """The position, source column and level of each indicator."""
     entries = [(i, each.name, each.source, str(each.level)) for i, each in enumerate(indicators)]

@@ -1,5 +1,6 @@
 """Explicit placement of rows in partitions, and audits of where they ended up."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import accumulate
@@ -33,16 +34,25 @@ class Placement:
             raise ValueError(f"isolating a key takes at least two partitions, not {partitions}")
         return cls({key: hot_partitions}, partitions - hot_partitions)
 
-    @property
-    def owners(self) -> list[object]:
-        """The hot key of each partition, or None where it is shared."""
-        reserved = [key for key, count in self.hot.items() for _ in range(count)]
-        return reserved + [None] * self.shared
+    @classmethod
+    def sized(
+        cls, hot_rows: Mapping[object, int], total_rows: int, partition_rows: int, min_shared: int
+    ) -> "Placement":
+        """Give each hot key, and the other rows, one partition for every `partition_rows` rows."""
+        hot = {key: max(1, math.ceil(rows / partition_rows)) for key, rows in hot_rows.items()}
+        others = total_rows - sum(hot_rows.values())
+        return cls(hot, max(min_shared, math.ceil(others / partition_rows)))
 
     @property
     def partitions(self) -> int:
         return sum(self.hot.values()) + self.shared
 
+    def owner(self, partition_id: ColumnOrName) -> Column:
+        """The hot key that a partition is reserved for, or null where it is shared."""
+        ends = zip(self.hot, accumulate(self.hot.values()), strict=True)
+        keys = (F.when(column(partition_id) < end, key) for key, end in ends)
+        return F.coalesce(*keys, F.lit(None))
+
     def partition_id(self, key: ColumnOrName, spread: ColumnOrName) -> Column:
         """A row's partition. The integer `spread` picks among those open to its key, in turn."""
         *firsts, first_shared = accumulate(self.hot.values(), initial=0)

@@ -3,8 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from cohortlens.operators.reconcile import bag_difference, same_shape
@@ -15,6 +14,9 @@ from cohortlens.plans.storage import snapshot
 _VERDICTS = (
     "candidate string, verdict string, missing_rows bigint, extra_rows bigint, detail string"
 )
+# The SQLSTATE classes that blame a query: unsupported feature, cardinality, bad data, syntax or
+# access, a program limit, and an error that the query raised itself.
+_QUERY_FAULTS = ("0A", "21", "22", "42", "54", "P0")
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
@@ -40,9 +42,9 @@ def check_candidates(
     """Run each candidate query and compare its rows with those of the trusted query.
 
     The verdict is `match`, `mismatch` or, for a candidate that cannot be planned or fails while
-    running, `error`. One failure does not stop the others. Candidates run as subqueries, so a
-    command such as `DROP TABLE` is an error and has no effect. This is no sandbox, though: a
-    candidate can read whatever the session can.
+    running, `error`. That does not stop the others, but a failure of the cluster or the storage
+    is raised. Candidates run as subqueries, so a command such as `DROP TABLE` is an error and has
+    no effect. This is no sandbox, though: a candidate can read whatever the session can.
     """
     register_views(tables)
     expected = snapshot(_as_query(spark, trusted))
@@ -59,7 +61,9 @@ def _verdict(expected: DataFrame, text: str) -> tuple[str, int | None, int | Non
     try:
         actual = _as_query(expected.sparkSession, text)
         counts = bag_difference(expected, actual).first()
-    except (PySparkException, Py4JJavaError) as error:
+    except PySparkException as error:
+        if not _is_query_fault(error):
+            raise
         return "error", None, None, str(error).strip().splitlines()[0]
     if counts.missing_rows == counts.extra_rows == 0:
         return "match", 0, 0, f"all {counts.expected_rows} rows agree"
@@ -67,6 +71,11 @@ def _verdict(expected: DataFrame, text: str) -> tuple[str, int | None, int | Non
     return "mismatch", counts.missing_rows, counts.extra_rows, cause
 
 
+def _is_query_fault(error: PySparkException) -> bool:
+    state = error.getSqlState() or ""
+    return isinstance(error, AnalysisException) or state.startswith(_QUERY_FAULTS)
+
+
 def _shapes(expected: DataFrame, actual: DataFrame) -> str:
     return f"returns {actual.schema.simpleString()} instead of {expected.schema.simpleString()}"
 

@@ -64,6 +64,13 @@ def join_lookup(
     return left.join(right, [*keys, *salts]).drop(*salts)
 
 
+def join_on(facts: DataFrame, lookup: DataFrame, facts_key: str, lookup_key: str) -> DataFrame:
+    """Join like `join_lookup` on keys of different names, keeping both key columns."""
+    left = facts.withColumn("_key", column(facts_key))
+    right = lookup.withColumn("_key", column(lookup_key))
+    return join_lookup(left, right, ["_key"]).drop("_key")
+
+
 def may_broadcast(rows: DataFrame, counted: int | None = None) -> bool:
     """Whether a table is small enough, by its `counted` rows or else by Spark's own threshold."""
     spark = rows.sparkSession

@@ -1,6 +1,8 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 
@@ -26,13 +28,17 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without naming one."""
+    """The folder that every executor can reach.
+
+    Only a local session may go without naming one. It gets a new folder that ends with the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cohortlens-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

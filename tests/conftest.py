@@ -11,12 +11,19 @@ from tests import awkward_tables
 from tests.helpers import AS_IF_LARGE, settings
 
 
+def tables_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     local = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("cohortlens tests", local)
@@ -26,12 +33,12 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def tiny() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return tables_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

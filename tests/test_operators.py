@@ -3,12 +3,19 @@
 import math
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from cohortlens.operators import encoding
 from cohortlens.operators.classes import class_trend
 from cohortlens.operators.cleaning import CleaningRules
-from cohortlens.operators.encoding import Indicator, design_matrix, find_indicators, one_hot
+from cohortlens.operators.encoding import (
+    Indicator,
+    design_matrix,
+    find_indicators,
+    indicator_legend,
+    one_hot,
+    with_indicator_digits,
+)
 from cohortlens.operators.numbering import number_by_position, number_rows
 from cohortlens.operators.placement import Placement, audit_partitions
 from cohortlens.operators.ranking import lowest_per_group, top_k
@@ -55,7 +62,8 @@ def test_rows_really_land_in_their_partitions(spark, keys, sizes):
 def test_a_hot_key_can_have_several_partitions(spark):
     rows = spark.range(-30, 30).selectExpr("id", "if(id < 0, 'hot', 'cold') AS key")
     placement = Placement.isolating("hot", 5, hot_partitions=3)
-    assert placement.owners == ["hot", "hot", "hot", None, None]
+    owners = spark.range(5).select("id", placement.owner("id"))
+    assert_same_rows(owners, enumerate(["hot", "hot", "hot", None, None]))
     audit = audit_partitions(placement.apply(rows, "key", "id"), 5)
     assert_same_rows(audit, enumerate([10, 10, 10, 15, 15]))
 
@@ -111,10 +119,17 @@ def test_one_hot_keeps_dotted_and_dotless_letters_apart(spark):
     assert [encoded.where(f"`{each.name}` = 1").count() for each in indicators] == [1] * 4
 
 
-def test_one_hot_refuses_a_column_of_ids(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_INDICATORS", 10)
+def test_legend_and_digits_take_any_number_of_levels(spark):
+    table = spark.range(10_001).selectExpr("id", "lpad(string(id), 5, '0') AS code")
+    indicators = find_indicators(table, ["code"])
+    assert indicator_legend(spark, indicators).count() == 10_001
+    digits = with_indicator_digits(table.where("id = 9000"), indicators, "digits")
+    assert_same_rows(digits, [(9000, "09000", "0" * 9000 + "1" + "0" * 1000)])
+
+
+def test_one_hot_refuses_a_column_of_ids_on_request(spark):
     with pytest.raises(ValueError, match="over 10 levels"):
-        find_indicators(spark.range(11), ["id"])
+        find_indicators(spark.range(11), ["id"], max_levels=10)
 
 
 def test_design_matrix_fills_absent_levels_with_zeros(spark):
@@ -160,6 +175,14 @@ def test_sql_parameters_are_values_not_text(spark):
     assert found.count() == 1
 
 
+def test_a_failure_of_the_storage_is_not_blamed_on_the_sql(spark, tmp_path):
+    # A made-up file that is not what its name says.
+    (tmp_path / "a.parquet").write_text("not a Parquet file")
+    tables = {"damaged": spark.read.schema("id int").parquet(str(tmp_path))}
+    with pytest.raises(Py4JJavaError):
+        check_candidates(spark, "SELECT 1", {"fine": "SELECT id FROM damaged"}, tables)
+
+
 def test_each_kind_of_faulty_sql_gets_its_verdict(spark):
     candidates = {
         "WITH n AS (FROM numbers) SELECT id AS a, id AS a FROM n ORDER BY 1 DESC;": ("match", 0, 0),

@@ -1,5 +1,6 @@
 """What keeps the work spread out: slices, salted joins, sketches, pushdown and shared storage."""
 
+import math
 import re
 import threading
 from types import SimpleNamespace
@@ -12,15 +13,18 @@ from pyspark.sql import functions as F
 from cohortlens.cards import expected_sql as cards_sql
 from cohortlens.cards import queries as cards
 from cohortlens.churn import queries as churn
+from cohortlens.courses import expected_sql as courses_sql
 from cohortlens.courses import queries as courses
+from cohortlens.flights import queries as flights
 from cohortlens.genes import queries as genes
 from cohortlens.plans.blocks import cached_blocks
-from cohortlens.plans.joins import join_lookup
+from cohortlens.plans.joins import join_lookup, join_on
 from cohortlens.plans.ordered import SLICE, OrderedTable
 from cohortlens.plans.overlap import run_together
 from cohortlens.plans.sketches import approx_distinct_counts, frequent_values
 from cohortlens.plans.storage import run_folder, shared_folder, snapshot
 from cohortlens.retail import expected_sql as retail_sql
+from cohortlens.retail import orders
 from cohortlens.retail import queries as retail
 from cohortlens.retail.orders import RULES
 from cohortlens.retail.repurchase import repurchase_table
@@ -67,6 +71,52 @@ def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark, as_if_large
     assert_same_rows(join_lookup(facts, lookup, ["k"]), facts.join(lookup, "k"))
 
 
+def test_keys_of_different_names_both_come_back_from_a_split_join(spark, as_if_large):
+    owner = "if(id % 3 = 0, 7, id % 500) AS owner"
+    facts, lookup = spark.range(0, 9000, 1, 64).selectExpr(owner, "id AS n"), spark.range(400)
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = join_on(facts, lookup, "owner", "id")
+        assert_same_rows(joined, facts.join(lookup, F.col("owner") == F.col("id")))
+        assert largest_share(joined, F.spark_partition_id()) < 0.25
+
+
+@pytest.mark.parametrize("query", [flights.balanced_isolation, flights.partition_sizes])
+def test_partitions_stay_bounded_when_the_lines_grow_tenfold(spark, tiny, small, query):
+    few, many = (query(spark, folder, partition_rows=500).collect() for folder in (tiny, small))
+    assert max(row.row_count for row in few + many) < 550
+    assert sum(row.row_count for row in many) > 9 * sum(row.row_count for row in few)
+
+
+def test_a_hot_origin_is_split_but_stays_apart(spark, small):
+    audit = sorted(flights.hot_lines_by_partition(spark, small, partition_rows=500).collect())
+    hot = [row.hot_count for row in audit if row.hot_count]
+    assert 1 < len(hot) == math.ceil(sum(hot) / 500)
+    assert not any(row.hot_count for row in audit[len(hot) :])
+
+
+def test_the_catalogue_comes_back_in_order(spark, awkward):
+    with duckdb_over(awkward) as connection:
+        order = "course_rating DESC NULLS LAST, created DESC NULLS LAST, id, title NULLS LAST"
+        expected = connection.sql(courses_sql.SORTED_CATALOGUE).order(order).fetchall()
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert courses.sorted_catalogue(spark, awkward).collect() == expected
+
+
+@pytest.mark.parametrize(
+    "query", [retail.orders_by_hour, retail.orders_by_country, retail.top_products]
+)
+def test_cleaning_rules_reach_the_scan(spark, tiny, monkeypatch, query):
+    monkeypatch.setattr(orders, "summary_snapshot", lambda rows: rows)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        pushed = re.search("PushedFilters: (.*?)]", executed_plan(query(spark, tiny)))[1]
+    assert "GreaterThan(quantity,0)" in pushed and "IsNotNull(invoice_date)" in pushed
+
+
+def test_instructors_are_cut_to_the_contenders_before_they_are_ranked(spark, tiny):
+    plan = executed_plan(courses.top_instructors_by_topic(spark, tiny))
+    assert plan.rindex("WindowGroupLimit") < plan.index("LeftSemi") < plan.index("FileScan")
+
+
 def test_a_small_lookup_is_joined_without_a_shuffle(spark, tiny):
     assert "Exchange hashpartitioning" not in executed_plan(courses.joined_courses(spark, tiny))
 
