@@ -71,15 +71,19 @@ def train_toxicity(
     """Train on the documents whose `doc_id` is `confirmed` toxic, against all as unlabelled.
 
     `prior` is the share of toxic documents. At most `max_examples` of each kind are drawn, by a
-    hash of their id, and copies of a text count once. Rows without an id are not drawn. With no
-    examples, or nothing that sets them apart, the model calls nothing toxic.
+    hash of their id; rows without one are not. Copies of a text all weigh in the risk, as they do
+    in the prior, but are one piece of evidence for a cue. With no examples, or nothing that sets
+    them apart, the model calls nothing toxic.
     """
     examples = _draw_examples(docs, confirmed, max_examples)
-    positives, unlabelled = examples.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
+    positives, unlabelled, expected = examples.agg(
+        F.sum("positive"),
+        F.sum("unlabelled"),
+        F.expr("sum(sign(positive)) / sum(sign(positive) + sign(unlabelled))"),
+    ).first()
     cues, evidence = np.empty(0, np.uint64), np.empty(0)
     if positives and unlabelled:
-        expected = positives / (positives + unlabelled)
-        cues, evidence = _choose_cues(examples, expected, prior, max_cues)
+        cues, evidence = _choose_cues(examples, expected, prior * unlabelled / positives, max_cues)
     if not len(cues):
         return ToxicityModel(cues, np.empty(0), float(np.log(np.clip(prior, 1e-6, 0.5))))
 
@@ -93,7 +97,7 @@ def train_toxicity(
     patterns = (
         examples.withColumn("cues", cue_numbers("text"))
         .groupBy("cues")
-        .agg(F.count_if("positive") / positives, F.count_if("unlabelled") / unlabelled)
+        .agg(F.sum("positive") / positives, F.sum("unlabelled") / unlabelled)
         .orderBy("cues")
         .toArrow()
     )
@@ -142,6 +146,7 @@ def minimise_pu_risk(
 
 
 def _draw_examples(docs: DataFrame, confirmed: DataFrame, size: int) -> DataFrame:
+    """Each drawn `text`, and how often it was drawn as `positive` and as `unlabelled`."""
     drawn = (
         sample_ids(confirmed, size)
         .selectExpr("doc_id", "true AS positive")
@@ -154,21 +159,24 @@ def _draw_examples(docs: DataFrame, confirmed: DataFrame, size: int) -> DataFram
         .groupBy("doc_id", "positive")
         .agg(F.min("text").alias("text"))
     )
-    kinds = F.max("positive").alias("positive"), (~F.min("positive")).alias("unlabelled")
-    return stored(texts.groupBy("text").agg(*kinds), "toxicity-examples")
+    counts = texts.groupBy("text").agg(F.count_if("positive"), F.count_if(~F.col("positive")))
+    return stored(counts.toDF("text", "positive", "unlabelled"), "toxicity-examples")
 
 
 def _choose_cues(
-    examples: DataFrame, expected: float, prior: float, limit: int
+    examples: DataFrame, expected: float, hidden: float, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Features that positives hold beyond their `expected` share, with log-likelihood ratios."""
+    """Features that positives hold beyond their `expected` share, with log-likelihood ratios.
+
+    Each positive stands for `hidden` toxic texts among the unlabelled, which gives a precision.
+    """
     counts = (
         examples.mapInArrow(_count_features, "feature long, texts long, p long, u long")
         .groupBy("feature")
         .agg(*(F.sum(name).alias(name) for name in ("texts", "p", "u")))
     )
     p, u = F.col("p"), F.col("u") + 0.5
-    precision = prior * (p / expected) / (u / (1 - expected))
+    precision = hidden * p / u
     evidence = p * F.log(p / (p + u) / expected) + u * F.log(u / (p + u) / (1 - expected))
     chosen = (
         counts.where((F.col("texts") > 1) & (p / (p + u) > expected))
@@ -188,7 +196,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         rows, features = _features(part["text"])
         distinct, numbers = np.unique(features, return_inverse=True)
         rows, numbers, counts = _saturated_counts(rows, numbers, len(distinct))
-        positive, unlabelled = (np.array(part[kind])[rows] for kind in ("positive", "unlabelled"))
+        positive, unlabelled = np.array([part["positive"], part["unlabelled"]])[:, rows] > 0
         terms = {"texts": positive, "p": positive * counts, "u": unlabelled * counts}
         sums = {name: np.bincount(numbers, term).astype(np.int64) for name, term in terms.items()}
         yield pa.record_batch({"feature": distinct.view(np.int64), **sums})

@@ -15,6 +15,7 @@ from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 # Made-up insults, and the consonants of three made-up languages.
 INSULTS = ["xwyq", "quxjy", "jywxqq", "wwyjxqu", "yxyxqj"]
 LANGUAGES = {"aa": "bdgl", "bb": "ptkr", "cc": "мнжш"}
+LABELS = "doc_id long, toxic int"
 
 
 def insulting(seed, words=80):
@@ -51,6 +52,15 @@ def test_toxicity_is_learned_without_harmless_labels(spark, toxicity):
     assert toxicity.drop_toxic(documents(spark, [])).isEmpty()
 
 
+def test_a_toxic_text_that_is_a_third_of_the_corpus_misleads_nothing(spark):
+    rows = [(n, insulting(n) if n % 8 == 0 else prose(80, n)) for n in range(800)]
+    rows += [(n, insulting(1)) for n in range(800, 4000, 8)]
+    labels = literal_table(spark, [(n, int(n % 8 == 0)) for n, _ in rows[::3]], LABELS)
+    docs = documents(spark, rows)
+    kept = train_from_labels(docs, labels).drop_toxic(docs)
+    assert_same_rows(kept.select("doc_id"), [(n,) for n, _ in rows if n % 8])
+
+
 @pytest.mark.parametrize(("prior", "toxic"), [(0.1, False), (0.3, True)])
 def test_the_prior_decides_what_an_ambiguous_cue_means(prior, toxic):
     # The cue is in all positives and 40% of all texts, so it is right in prior / 0.4 of them.
@@ -64,7 +74,7 @@ def test_the_prior_decides_what_an_ambiguous_cue_means(prior, toxic):
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, None), (None, 1), (99, 1)], [(1, 1)]])
 def test_nothing_is_toxic_without_evidence(spark, labels):
     docs = documents(spark, [(1, "some text"), (2, None)])
-    model = train_from_labels(docs, literal_table(spark, labels, "doc_id long, toxic int"))
+    model = train_from_labels(docs, literal_table(spark, labels, LABELS))
     assert model.drop_toxic(docs).count() == 2
 
 
