@@ -4,18 +4,18 @@ Every window of every document gets a fingerprint of its word pairs. A Hamming i
 item fingerprints within the radius, and each such candidate is verified by the exact weighted
 Jaccard similarity between the item's shingles and those of an equally long window.
 
-Fingerprinting costs one pass per window size. So sizes are taken from a ladder that rises by a
-quarter at a time: an item is indexed by its stretches of the largest such size that it can fill.
-The corpus is never shuffled.
+Fingerprinting costs one pass per window size, so items of nearly the same length share a size and
+are indexed by their stretches of that many words. The corpus is never shuffled.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -34,44 +34,65 @@ _STRETCHES_PER_ITEM = 8
 _WINDOWS_AT_ONCE = 1 << 12
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+@dataclass(frozen=True)
+class Search:
+    """What counts as a match, and how it is looked for.
+
+    Case, punctuation and spacing are ignored. A shingle weighs its characters times its
+    occurrences, so that runs of short common words prove less. A verbatim item is always found, and
+    an edited one if a stretch of it stays within `radius` bits. With many thousands of items, a
+    radius of 7 or 3 leaves 8 or 137 times fewer fingerprints to compare.
+
+    Window sizes rise by the share `size_step` at a time; with 0, each item length has its own.
+    About `max_index_bytes` of items are broadcast at once. A larger benchmark is cut into slices of
+    that size, each of which takes a pass over the documents.
+    """
+
+    shingle_words: int = 5
+    min_similarity: float = 0.8
+    radius: int = 11
+    size_step: float = 0.25
+    max_index_bytes: int = 2 << 20
+
+    def window_size(self, item_words: int) -> int:
+        """The largest window size that an item can fill."""
+        size = 2
+        while (larger := size + max(1, int(size * self.size_step))) <= item_words:
+            size = larger
+        return size
+
+
+DEFAULT_SEARCH = Search()
+
+
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, search: Search = DEFAULT_SEARCH
+) -> DataFrame:
     """`doc_id`, `contaminated` and `matches` for every row of `docs`, repeated ones too.
 
-    `matches` has each item's best window: `item_id`, the words `start` up to `end`, and their
-    `similarity`; of equally good windows, the first. The options are those of `with_matches`.
+    The `benchmark` has an `item_id` and a `text`. `matches` has each item's best window: `item_id`,
+    the words `start` up to `end`, and their `similarity`; of equally good windows, the first. Items
+    that are null or shorter than a shingle match nothing, nor do null and empty documents. A
+    repeated item counts once, ids may be null, and either table may be empty.
     """
-    return with_matches(docs.select("doc_id", "text"), benchmark, **options).selectExpr(
+    return _with_matches(docs.select("doc_id", "text"), benchmark, search).selectExpr(
         "row.doc_id", "size(matches) > 0 AS contaminated", "matches"
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of `docs`, with all their columns, that hold no benchmark item."""
-    return with_matches(docs, benchmark, **options).where("size(matches) = 0").select("row.*")
-
-
-def with_matches(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    shingle_words: int = 5,
-    min_similarity: float = 0.8,
-    radius: int = 7,
-    max_index_bytes: int = 4 << 20,
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = DEFAULT_SEARCH
 ) -> DataFrame:
-    """Each document as a struct `row`, beside its `matches` among `item_id` and `text`.
+    """The rows of `docs`, with all their columns, that hold no benchmark item."""
+    return _with_matches(docs, benchmark, search).where("size(matches) = 0").select("row.*")
 
-    Case, punctuation and spacing are ignored. A shingle weighs its characters times its
-    occurrences, so that runs of short common words prove less. A verbatim item is always found, and
-    an edited one if a stretch of it stays within `radius` bits. Items that are null or shorter than
-    a shingle match nothing, nor do null and empty documents. Either table may be empty.
 
-    About `max_index_bytes` of items are broadcast at once. A larger benchmark is cut into slices of
-    that size, each of which takes a pass over the documents.
-    """
+def _with_matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
+    """Each document as a struct `row`, beside its `matches`."""
     rows = docs.select(F.struct("*").alias("row"), F.array().cast(from_arrow_type(_MATCHES)))
     rows = rows.toDF("row", "matches")
-    for done, items in enumerate(_item_slices(benchmark, max_index_bytes)):
-        more = _matches_among(docs, items, shingle_words, min_similarity, radius)
+    for done, items in enumerate(_item_slices(benchmark, search.max_index_bytes)):
+        more = _matches_among(docs.sparkSession, items, search)
         rows = stored(rows, "contamination") if done else rows
         rows = rows.withColumn("matches", F.sort_array(F.array_union("matches", more)))
     return rows
@@ -86,16 +107,14 @@ def _item_slices(benchmark: DataFrame, slice_bytes: int) -> Iterator[pa.Table]:
         yield sliced.where(F.col("slice") == number).toArrow()
 
 
-def _matches_among(
-    docs: DataFrame, items: pa.Table, shingle_words: int, min_similarity: float, radius: int
-) -> Column:
-    sent = docs.sparkSession.sparkContext.broadcast(items)
+def _matches_among(spark: SparkSession, items: pa.Table, search: Search) -> Column:
+    sent = spark.sparkContext.broadcast(items)
 
     @F.arrow_udf(from_arrow_type(_MATCHES))
     def benchmark_matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = _ItemIndex(sent.value, shingle_words, radius)
+        index = _ItemIndex(sent.value, search)
         for texts in chunks(batches):
-            yield pa.array(index.matches(texts, min_similarity), _MATCHES)
+            yield pa.array(index.matches(texts), _MATCHES)
 
     # Marked so that a filter on the result does not make Spark compute it a second time.
     return benchmark_matches.asNondeterministic()(whole_text(F.col("row.text")))
@@ -104,31 +123,31 @@ def _matches_among(
 class _ItemIndex:
     """For each window size, a Hamming index of item stretches, with their items and offsets."""
 
-    def __init__(self, items: pa.Table, shingle_words: int, radius: int) -> None:
-        self._ids, self._shingle_words = items["item_id"].to_pylist(), shingle_words
+    def __init__(self, items: pa.Table, search: Search) -> None:
+        self._ids, self._search = items["item_id"].to_pylist(), search
         self._words = words = Words.folded(items["text"])
         self._lengths = np.diff(words.offsets)
         stretches = defaultdict(list)
         for item, length in enumerate(self._lengths.tolist()):
-            if length >= max(shingle_words, 2):
-                size = _ladder_size(length)
+            if length >= max(search.shingle_words, 2):
+                size = search.window_size(length)
                 step = math.ceil((length - size + 1) / _STRETCHES_PER_ITEM)
                 offsets = [*range(0, length - size, step), length - size]
                 stretches[size] += [(item, offset) for offset in offsets]
         self._by_size = {}
         for size, prints in _window_fingerprints(words, list(stretches)).items():
             item, offset = np.array(stretches[size]).T
-            index = HammingIndex(prints[words.offsets[item] + offset], radius)
+            index = HammingIndex(prints[words.offsets[item] + offset], search.radius)
             self._by_size[size] = index, item, offset
 
-    def matches(self, texts: pa.Array, min_similarity: float) -> list[list[tuple]]:
+    def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the best window of each item that is similar enough."""
-        words = Words.folded(texts)
+        words, search = Words.folded(texts), self._search
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         for text, item, start, end in sorted(self._candidates(words)):
             wanted = self._words.between(*self._words.offsets[item : item + 2])
-            similarity = weighted_jaccard(wanted, words.between(start, end), self._shingle_words)
-            if similarity >= min_similarity and similarity > best[text].get(item, [-1])[-1]:
+            similarity = weighted_jaccard(wanted, words.between(start, end), search.shingle_words)
+            if similarity >= search.min_similarity and similarity > best[text].get(item, [-1])[-1]:
                 first = int(words.offsets[text])
                 best[text][item] = self._ids[item], start - first, end - first, similarity
         return [list(found.values()) for found in best]
@@ -162,13 +181,6 @@ def weighted_jaccard(first: list[bytes], second: list[bytes], shingle_words: int
     return weight(one & other) / (weight(one | other) or 1)
 
 
-def _ladder_size(length: int) -> int:
-    size = 2
-    while (larger := size + max(1, size // 4)) <= length:
-        size = larger
-    return size
-
-
 def _window_fingerprints(words: Words, sizes: list[int]) -> dict[int, np.ndarray]:
     """For each size, the SimHash of the word pairs in every window of so many words.
 

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cohortlens.llm.decontamination import drop_contaminated, find_contamination
+from cohortlens.llm.decontamination import Search, drop_contaminated, find_contamination
 from cohortlens.llm.hamming_index import HammingIndex
 from cohortlens.plans.literals import literal_table
 from tests.helpers import assert_same_rows, executed_plan
@@ -40,15 +40,15 @@ def test_the_index_returns_exactly_the_pairs_within_the_radius(radius):
     assert np.array_equal(HammingIndex(indexed, radius).search(queries), expected)
 
 
-@pytest.mark.parametrize("max_index_bytes", [4 << 20, 900])
-def test_items_are_found_in_any_place_case_and_spacing(spark, max_index_bytes):
+@pytest.mark.parametrize("search", [Search(), Search(max_index_bytes=900), Search(size_step=0)])
+def test_items_are_found_in_any_place_case_and_spacing(spark, search):
     rows, expected = odd_rows(), []
     for n, (item_id, text) in enumerate([*ITEMS, ODD_ITEMS[3]]):
         size, shouted = len(text.split()), text.upper().replace(" ", ",\u00a0\n")
         rows += [(n, text), (n + 20, f"{prose(5000 + n, 77)} “{shouted}” {prose(n, 78)}")]
         expected += [(n, item_id, 0, size, 1.0), (n + 20, item_id, 5000 + n, 5000 + n + size, 1.0)]
     docs, items = documents(spark, rows), benchmark(spark, ITEMS + ODD_ITEMS)
-    found = find_contamination(docs, items, max_index_bytes=max_index_bytes).collect()
+    found = find_contamination(docs, items, search).collect()
     assert len(found) == len(rows)
     assert all(row.contaminated == bool(row.matches) for row in found)
     assert_same_rows([(row.doc_id, *match) for row in found for match in row.matches], expected)
