@@ -2,7 +2,7 @@
 
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
@@ -14,6 +14,7 @@ _UNSEEN = set(
     "audio button canvas datalist iframe noscript object script select style svg template textarea"
     " title video".split()
 )
+_FORMATTING = set("b big code em font i s small span strike strong tt u".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset"
@@ -38,6 +39,8 @@ _FURNITURE_WORDS = set(
 )
 # Class names that start with these words describe a state or a topic, as in `has-sidebar`.
 _QUALIFIERS = set("category has is no tag with without".split())
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -74,8 +77,10 @@ BLOCK_SCHEMA = (
 def parse_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed."""
     page = _PageParser()
-    page.feed(html)
-    page.close()
+    page.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+    # Markup that never ends is dropped, as in browsers. Reading it as text takes quadratic time.
+    if not _MARKUP_START.match(page.rawdata):
+        page.close()
     page.end_block()
     _assign_regions(page.elements, sum(len(run.text) for run in page.runs if not run.is_link))
     titles = (run for run in page.runs if run.element.tag == "h1" and run.element.region)
@@ -133,7 +138,7 @@ class _PageParser(HTMLParser):
         self._open = root = _Element("")
         root.block = root
         self.elements, self.runs = [root], []
-        self._open_tags: Counter[str] = Counter()
+        self._open_by_tag: dict[str, list[_Element]] = defaultdict(list)
         self._parts, self._markup, self._link_chars, self._after_break = [], [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -150,14 +155,15 @@ class _PageParser(HTMLParser):
         if tag not in _VOID:
             self._open = _open_element(self._open, tag, values)
             self._open.path = zlib.crc32(name, self._open.parent.block.path) >> 1
-            self._open_tags[tag] += 1
+            self._open_by_tag[tag].append(self._open)
             self.elements.append(self._open)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
         self._markup.append(zlib.crc32(tag.encode()) >> 1)
-        if self._open_tags[tag]:
+        opened = self._open_by_tag[tag]
+        if opened and (tag not in _FORMATTING or opened[-1].block is self._open.block):
             while self._close().tag != tag:
                 pass
 
@@ -184,7 +190,7 @@ class _PageParser(HTMLParser):
         if closed.block is closed:
             self.end_block()
         self._open = closed.parent
-        self._open_tags[closed.tag] -= 1
+        self._open_by_tag[closed.tag].pop()
         return closed
 
     def _end_implied(self, tags: set[str]) -> None:

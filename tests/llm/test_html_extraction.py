@@ -122,6 +122,8 @@ def test_single_pages_by_their_markup(spark):
         "<div id=sidebar-left><nav><a href=/>Home</a></nav><p>Story</div>": ["Story"],
         "<div id=header>Site</div><div><header><h1>Title</h1></header><p>Story": ["Title", "Story"],
         f"<article class=comments-open><h1>Title</h1></article><p>{prose(99, 2)}": ["Title"],
+        "<b><article><p>Mis</b>nested<p>Cut off</p><div cla": ["Misnested", "Cut off"],
+        "<p>&#" + "9" * 5000 + ";</p>" + "<a " * 50_000: ["\N{REPLACEMENT CHARACTER}"],
         "<div>" * 5000 + long: [long],
     }
     cases = [(f"http://{n}.example", *page) for n, page in enumerate(pages.items())]
