@@ -7,8 +7,10 @@ until one is compatible with its predecessor, and steps back from a place where
 such sequence reaches any place, so no place is tried twice.
 """
 
+from collections import deque
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import starmap
 
 import ahocorasick
 
@@ -68,7 +70,8 @@ class BacktrackingEncoder:
             compatible.clear()
         # Places count down to -1 as the reversed word has them. Of the matches that end at one
         # place the longest is reported first, so it is the one that stays.
-        longest = dict(reversed(list(self.automaton.iter(word[::-1]))))
+        longest: dict[int, int] = {}
+        deque(starmap(longest.setdefault, self.automaton.iter(word[::-1])), maxlen=0)
         tokens: list[int] = []
         place, size = len(word) - 1, len(length)
         token = longest.get(place)

@@ -57,8 +57,9 @@ class ToxicityModel:
 
 def train_from_labels(docs: DataFrame, labels: DataFrame, **options) -> ToxicityModel:
     """Train from a table of `doc_id` and `toxic`. Its zeros serve only to estimate the prior."""
-    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
-    return train_toxicity(docs, labels.where("toxic = 1"), prior, **options)
+    toxic = F.col("toxic").cast("boolean")
+    prior = labels.agg(F.avg(toxic.cast("int"))).first()[0] or 0.0
+    return train_toxicity(docs, labels.where(toxic), prior, **options)
 
 
 def train_toxicity(
