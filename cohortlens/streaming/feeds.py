@@ -44,7 +44,7 @@ class Feed:
         other queries. CSV columns are found by the header of the files that are there already, or
         else expected as the schema has them. A file with another header stops the stream.
         """
-        session = _copy_of(spark)
+        session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
         reader = session.readStream.format(self.file_format)
         reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # Streams read folders and patterns only, so one file is named by a pattern.
@@ -76,13 +76,6 @@ class Feed:
         self.run(rows.writeStream.outputMode(mode).foreachBatch(store), output)
 
 
-def _copy_of(spark: SparkSession) -> SparkSession:
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
-    return session
-
-
 def _suit_state(session: SparkSession, mode: str) -> None:
     """Choose where a stream keeps its state, unless the caller has, and in how many partitions.
 
