@@ -11,17 +11,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.names import ColumnOrName
 from cohortlens.llm.arrays import chunks, owners, row_chunks, run_offsets
 from cohortlens.llm.corpus import sample_ids, stored, whole_text
-from cohortlens.llm.words import Words, mix
+from cohortlens.llm.words import Words
 
 THRESHOLD = 0.5
 # A word is seen whole and by its first bytes, so that unseen forms of a known stem count too.
-_STEM_BYTES = (None, 4, 6)
+# The lowest bits of a feature hold its place in this list, which gets ever less specific.
+_STEM_BYTES = (None, 6, 4)
+_KIND_BITS = 2
 # Occurrences of one feature beyond this many in a text add nothing.
 _SATURATION = 3
 _MIN_PRECISION = 0.4
@@ -170,19 +172,24 @@ def _choose_cues(
     """Features that positives hold beyond their `expected` share, with log-likelihood ratios.
 
     Each positive stands for `hidden` toxic texts among the unlabelled, which gives a precision.
+    Of features in the very same positives only the most specific count, as the stem of a single
+    insult would otherwise condemn every harmless word that begins like it.
     """
     counts = (
-        examples.mapInArrow(_count_features, "feature long, texts long, p long, u long")
+        examples.withColumn("mark", F.hash("text"))
+        .mapInArrow(_count_features, "feature long, texts long, marks long, p long, u long")
         .groupBy("feature")
-        .agg(*(F.sum(name).alias(name) for name in ("texts", "p", "u")))
+        .agg(*(F.sum(name).alias(name) for name in ("texts", "marks", "p", "u")))
     )
     p, u = F.col("p"), F.col("u") + 0.5
     precision = hidden * p / u
     evidence = p * F.log(p / (p + u) / expected) + u * F.log(u / (p + u) / (1 - expected))
+    alike = Window.partitionBy("marks", "p").orderBy(F.pmod("feature", F.lit(1 << _KIND_BITS)))
     chosen = (
         counts.where((F.col("texts") > 1) & (p / (p + u) > expected))
         .where((precision >= _MIN_PRECISION) & (evidence >= _MIN_EVIDENCE))
-        .select("feature", evidence.alias("evidence"))
+        .select("feature", evidence.alias("evidence"), F.rank().over(alike).alias("place"))
+        .where("place = 1")
         .orderBy(F.desc("evidence"), "feature")
         .limit(limit)
         .toArrow()
@@ -192,13 +199,14 @@ def _choose_cues(
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each feature: its positive texts, and its occurrences in each kind of example."""
+    """For each feature: its positive texts, their summed marks, and its occurrences by kind."""
     for part in row_chunks(batches):
         rows, features = _features(part["text"])
         distinct, numbers = np.unique(features, return_inverse=True)
         rows, numbers, counts = _saturated_counts(rows, numbers, len(distinct))
         positive, unlabelled = np.array([part["positive"], part["unlabelled"]])[:, rows] > 0
-        terms = {"texts": positive, "p": positive * counts, "u": unlabelled * counts}
+        terms = {"texts": positive, "marks": positive * part["mark"].to_numpy()[rows]}
+        terms |= {"p": positive * counts, "u": unlabelled * counts}
         sums = {name: np.bincount(numbers, term).astype(np.int64) for name, term in terms.items()}
         yield pa.record_batch({"feature": distinct.view(np.int64), **sums})
 
@@ -206,7 +214,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of every word and stem."""
     words = Words.folded(texts)
-    hashes = [mix(words.hashes(size), kind) for kind, size in enumerate(_STEM_BYTES)]
+    hashes = [words.hashes(size) << _KIND_BITS | kind for kind, size in enumerate(_STEM_BYTES)]
     return np.tile(owners(words.offsets), len(hashes)), np.concatenate(hashes)
 
 
