@@ -56,7 +56,8 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 def row_key() -> Column:
     """What tells documents apart even where ids are null or used twice. It sorts by id first."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # A stored key has this same nullable type. A join that had to cast would cost a second shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:

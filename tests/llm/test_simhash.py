@@ -10,7 +10,7 @@ import xxhash
 from cohortlens.llm.components import component_roots
 from cohortlens.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicates
 from cohortlens.plans.literals import literal_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, executed_plan
 from tests.llm.corpora import documents, odd_rows, prose
 
 
@@ -68,10 +68,12 @@ def test_components_equal_those_of_all_pairs(spark, rows):
     assert_same_rows(near_duplicates(documents(spark, rows)), expected)
 
 
-def test_one_row_of_each_component_stays(spark, rows):
+def test_one_row_of_each_component_stays_after_one_shuffle(spark, as_if_large, rows):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
+    shuffles = re.findall(r"Exchange hashpartitioning\((?:cast\()?(key#\d+)", executed_plan(kept))
+    assert len(shuffles) == len(set(shuffles)) == 2
     leaders = {row for row in by_all_pairs(rows) if row[0] == row[2]}
     assert_same_rows(kept.select("doc_id"), [row[:1] for row in leaders])
 
