@@ -39,6 +39,7 @@ _FURNITURE_WORDS = set(
 )
 # Class names that start with these words describe a state or a topic, as in `has-sidebar`.
 _QUALIFIERS = set("category has is no tag with without".split())
+_TELLING_ATTRIBUTES = {"class", "hidden", "id", "role", "style"}
 _MARKUP_START = re.compile("<[A-Za-z/!?]")
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -150,7 +151,7 @@ class _PageParser(HTMLParser):
             self._parts.append(" ")
             self._after_break = True
         values = {name: value or "" for name, value in attrs}
-        name = f"<{tag} {re.sub(r'[0-9]+', '', values.get('class', ''))}".encode()
+        name = f"<{tag} ".encode() + values.get("class", "").encode().translate(None, b"0123456789")
         self._markup.append(zlib.crc32(name) >> 1)
         if tag not in _VOID:
             self._open = _open_element(self._open, tag, values)
@@ -178,6 +179,8 @@ class _PageParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def end_block(self) -> None:
+        if not self._parts:
+            return
         if text := " ".join("".join(self._parts).split()):
             is_link = self._link_chars > 0.6 * len(text)
             self.runs.append(_Run(text, self._markup, self._open.block, is_link))
@@ -200,23 +203,30 @@ class _PageParser(HTMLParser):
 
 
 def _open_element(parent: _Element, tag: str, values: dict[str, str]) -> _Element:
-    role = values.get("role", "").lower()
-    names = [*values.get("class", "").split(), values.get("id", "")]
-    words = set() if tag in ("html", "body", *_HEADINGS) else set().union(*map(_name_words, names))
-    element = _Element(tag, parent, in_link=parent.in_link or (tag == "a" and "href" in values))
+    element = _Element(tag, parent)
     element.block = element if tag in _BLOCKS else parent.block
-    element.is_main = "main" in (tag, role)
-    element.is_article = "article" in (tag, role)
+    element.unseen = parent.unseen or tag in _UNSEEN
+    element.in_link = parent.in_link or (tag == "a" and "href" in values)
+    element.set_off = tag in _FURNITURE_TAGS
+    element.is_header = tag == "header"
+    element.is_main, element.is_article = tag == "main", tag == "article"
+    if not _TELLING_ATTRIBUTES.isdisjoint(values):
+        _read_attributes(element, values)
     element.holds_lead = element.is_main or tag == "h1"
-    element.is_header = tag == "header" or "header" in words
-    element.set_off = (
-        tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words)
-    )
-    hidden = "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "")) is not None
-    element.unseen = parent.unseen or hidden or tag in _UNSEEN
     return element
 
 
+def _read_attributes(element: _Element, values: dict[str, str]) -> None:
+    role, words = values.get("role", "").lower(), set()
+    if element.tag not in ("html", "body", *_HEADINGS):
+        words.update(*map(_name_words, [*values.get("class", "").split(), values.get("id", "")]))
+    element.unseen |= "hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style", "")))
+    element.set_off |= role in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words)
+    element.is_header |= "header" in words
+    element.is_main |= role == "main"
+    element.is_article |= role == "article"
+
+
 def _name_words(name: str) -> list[str]:
     words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
     return [] if words and words[0] in _QUALIFIERS else words

@@ -110,14 +110,14 @@ def _host_repeats(found: DataFrame, boilerplate: Repetition, template: Repetitio
     As each is on a fixed share of the pages, their number depends on the size of a page alone.
     """
     summed = found.groupBy("host", "shards", "substring").agg(F.sum("pages").alias("pages"))
-    totals = summed.where("substring IS NULL").selectExpr("host", "pages AS host_pages")
+    # The null substring is on every page. Filtering for it would run the search a second time.
+    totals = summed.groupBy("host").agg(F.max("pages").alias("host_pages"))
 
     def reaches(level: Repetition) -> Column:
         return F.col("pages") >= F.greatest(F.lit(level.pages), level.share * F.col("host_pages"))
 
     return (
-        summed.where("substring IS NOT NULL")
-        .join(totals, "host")
+        summed.join(totals, "host")
         .withColumns({"boilerplate": reaches(boilerplate), "template": reaches(template)})
         .where("boilerplate OR template")
         .repartition("substring")
@@ -164,8 +164,8 @@ class _Shard:
         facts["words"] = np.diff(self._words.offsets)
         windows = window_hashes(self._tokens, min_tokens).view(np.int64)
         for level in ("boilerplate", "template"):
-            substrings = np.sort(repeats["substring"].filter(repeats[level]).to_numpy())
-            starts = np.flatnonzero(is_among(windows, substrings))
+            substrings = repeats["substring"].filter(repeats[level]).drop_null().to_numpy()
+            starts = np.flatnonzero(is_among(windows, np.sort(substrings)))
             under = covered(starts, min_tokens, len(self._tokens))[self._word_places]
             words_under = np.diff(offsets_of(under)[self._words.offsets])
             facts[level] = words_under >= _COVERED_SHARE * facts["words"]

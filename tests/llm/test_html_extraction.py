@@ -134,6 +134,7 @@ def test_no_pages(spark):
     check_extraction(spark, [])
 
 
-def test_pages_are_parsed_and_shuffled_once(spark, tiny):
+def test_pages_are_parsed_and_searched_once(spark, tiny):
     plan = executed_plan(extract_main_text(load(spark, tiny, "pages")))
     assert len(re.findall(r"ArrowEvalPython \[html_blocks", plan)) == 1
+    assert plan.count("find_repeats") == 1
