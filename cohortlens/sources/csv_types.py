@@ -60,7 +60,7 @@ def with_schema(
     """
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     sources = {field.name: column(_header_of(field.name, texts.columns)) for field in fields}
-    values = {field.name: _converted(sources[field.name], field.dataType) for field in fields}
+    values = {field.name: converted(sources[field.name], field.dataType) for field in fields}
     if keep_unreadable:
         lost = (F.when(value.isNull(), sources[name]) for name, value in values.items())
         by_name = F.map_from_arrays(F.lit(list(values)), F.array(*lost))
@@ -86,18 +86,13 @@ def infer_schema(texts: DataFrame) -> StructType:
     return StructType([StructField(name, DataType.fromDDL(kind)) for _, name, kind, _ in found])
 
 
-def _header_of(name: str, headers: list[str]) -> str:
-    alike = [one for one in headers if _letters(one) == _letters(name)]
-    if name not in headers and len(alike) != 1:
-        raise ValueError(f"expected one column {name!r}, but the header has {', '.join(headers)}")
-    return name if name in headers else alike[0]
-
-
-def _letters(name: str) -> str:
+def header_key(name: str) -> str:
+    """What all spellings of a column name have in common."""
     return snake_case(name).replace("_", "")
 
 
-def _converted(text: Column, data_type: DataType) -> Column:
+def converted(text: Column, data_type: DataType) -> Column:
+    """The text as a value of the type, or null if the type cannot hold it."""
     if isinstance(data_type, TimestampNTZType):
         return parse_instant(text)
     if isinstance(data_type, IntegralType):
@@ -106,6 +101,13 @@ def _converted(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
+def _header_of(name: str, headers: list[str]) -> str:
+    alike = [one for one in headers if header_key(one) == header_key(name)]
+    if name not in headers and len(alike) != 1:
+        raise ValueError(f"expected one column {name!r}, but the header has {', '.join(headers)}")
+    return name if name in headers else alike[0]
+
+
 def _classify_columns(texts: DataFrame, names: dict[_Kind, str]) -> DataFrame:
     """Each column's number of values, and the first of `names` that admits them, or `string`.
 

@@ -1,5 +1,7 @@
 """Plain text files, read in parallel but numbered in file order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +10,19 @@ from cohortlens.operators.numbering import number_as_read
 _SPLIT = ["file", "split_start"]
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per `line`, with its `file` and the byte offset `split_start` of its split."""
-    return spark.read.text(path).selectExpr(
+    return spark.read.text(paths if isinstance(paths, str) else list(paths)).selectExpr(
         "value AS line", "_metadata.file_path AS file", "_metadata.file_block_start AS split_start"
     )
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The first `line` of each `file` that has any, among rows straight from `read_lines`."""
+    starts = lines.where("split_start = 0").withColumn("place", F.monotonically_increasing_id())
+    return starts.groupBy("file").agg(F.min_by("line", "place").alias("line"))
+
+
 def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
     """`row_id` and `line` for all lines but the header, without shuffling them.
 
