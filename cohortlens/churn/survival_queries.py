@@ -8,6 +8,7 @@ from cohortlens.churn.cohort import FACTORS, tenure_table, with_outcome
 from cohortlens.churn.covariates import AFT, COX, flags, names
 from cohortlens.churn.models import CohortCounts, fit_churn_aft, fit_churn_cox
 from cohortlens.churn.queries import TABLE, silver_table
+from cohortlens.churn.value import value_customers
 from cohortlens.functions.names import ColumnOrName
 from cohortlens.functions.numbers import checked_bigint, finite
 from cohortlens.plans.storage import run_folder
@@ -36,6 +37,11 @@ def _with_bigint_pairs(scores: DataFrame) -> DataFrame:
     return scores.withColumns({name: checked_bigint(name) for name in counts})
 
 
+def saved_customer_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each remaining customer's expected months and revenue over the next five years."""
+    return value_customers(spark, table_path(folder, TABLE), run_folder(spark, "customer-values"))
+
+
 def saved_study(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole churn study, saving every result, and return its key metrics."""
     return job.run_study(spark, table_path(folder, TABLE), run_folder(spark, "churn-study"))

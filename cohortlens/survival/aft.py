@@ -63,6 +63,22 @@ class LogLogisticModel:
         now = F.coalesce(_softplus(self._log_odds(time)), F.lit(0.0))
         return F.exp(now - _softplus(self._log_odds(time + horizon)))
 
+    def expected_periods(self, time: ColumnOrName, periods: int) -> Column:
+        """How many of the next whole `periods` a subject who has lasted until `time` should last.
+
+        This is the sum of `retention` over the horizons from 1 to `periods`. Both must be above 0.
+        """
+        time, steps = column(time), F.sequence(F.lit(1), F.lit(periods))
+
+        def summed(now: Column) -> Column:
+            def add(total: Column, step: Column) -> Column:
+                return total + 1 / (now + (1 - now) * F.pow(1 + step / time, self.shape))
+
+            return F.aggregate(steps, F.lit(0.0), add)
+
+        # As an array's element, the survival so far is computed once per row, not once per step.
+        return F.transform(F.array(F.exp(-_softplus(self._log_odds(time)))), summed)[0]
+
     def log_likelihood_parts(self, table: DataFrame) -> DataFrame:
         """The log-likelihood of any survival table, split between its events and the censored."""
         log_odds, minus_log_survival = F.col("log_odds"), _softplus(F.col("log_odds"))
