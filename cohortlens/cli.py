@@ -13,7 +13,9 @@ from cohortlens.cards.consumption import Scope
 from cohortlens.cards.stream import maintain_yearly_totals
 from cohortlens.churn.job import run_study
 from cohortlens.churn.stream import maintain_curve
+from cohortlens.churn.value import HORIZON_MONTHS, value_customers
 from cohortlens.courses import search
+from cohortlens.courses.ingest import COURSES_KEY, INSTRUCTORS_KEY, ingest_catalogue
 from cohortlens.courses.job import search_courses
 from cohortlens.courses.stream import publish_matches
 from cohortlens.flights import isolation
@@ -27,8 +29,10 @@ from cohortlens.operators.cleaning import CleaningRules
 from cohortlens.operators.sql import check_candidates
 from cohortlens.retail.job import clean_lines, report_orders
 from cohortlens.retail.orders import RULES
+from cohortlens.retail.orders import SCHEMA as ORDER_SCHEMA
 from cohortlens.retail.stream import maintain_hourly_orders
 from cohortlens.session import build_session
+from cohortlens.sources.csv_lines import ingest_csv
 from cohortlens.sources.database import Database
 from cohortlens.sources.tables import TableFolder, TableSource, read_export, read_table, write_table
 from cohortlens.streaming.feeds import Feed
@@ -83,6 +87,10 @@ def build_parser() -> ArgumentParser:
     sub = command("search-courses", _search_courses, "courses", "instructors")
     _add_course_filter(sub)
     sub.add_argument("--pattern", default=search.PATTERN, help="for the lower-cased title")
+    sub = command("ingest-courses", _ingest_courses, "courses", "instructors", "output")
+    sub.add_argument("--courses-key", default=COURSES_KEY)
+    sub.add_argument("--instructors-key", default=INSTRUCTORS_KEY)
+    sub.add_argument("--cut-off", default=search.CUT_OFF, help="an ISO 8601 instant")
 
     sub = command("check-cards", _check_cards)
     _add_card_source(sub)
@@ -98,6 +106,14 @@ def build_parser() -> ArgumentParser:
     for name, run in (("profile-health", _profile_health), ("study-churn", _study_churn)):
         sub = command(name, run, "source", "output")
         sub.add_argument("--schema", help="the CSV columns as DDL, which spares a scan")
+    sub = command("value-customers", _value_customers, "source", "output")
+    sub.add_argument("--horizon", type=int, default=HORIZON_MONTHS, help="in months")
+    sub.add_argument("--schema", help="the CSV columns as DDL, which spares a scan")
+
+    sub = command("ingest-orders", _ingest_orders, reads_csv=False)
+    sub.add_argument("exports", nargs="+")
+    sub.add_argument("output")
+    sub.add_argument("--schema", default=ORDER_SCHEMA, help="the table's columns as DDL")
     for name, run in (("clean-orders", _clean_orders), ("report-orders", _report_orders)):
         sub = command(name, run, "source", "output")
         sub.add_argument("--required", nargs="*", default=RULES.required, metavar="COLUMN")
@@ -186,6 +202,14 @@ def _search_courses(spark: SparkSession, options: Namespace) -> None:
     _show(report.top_course, report.ranking)
 
 
+def _ingest_courses(spark: SparkSession, options: Namespace) -> None:
+    """Load untyped catalogue exports, and write the recent courses with their instructors."""
+    sources = options.courses, options.instructors
+    keys = options.courses_key, options.instructors_key
+    catalogue = ingest_catalogue(spark, *sources, *keys, options.cut_off, options.multiline)
+    _show(write_table(catalogue.joined, f"{options.output}/recent_courses"))
+
+
 def _check_cards(spark: SparkSession, options: Namespace) -> None:
     """List the card database's tables, and every column with its type and nulls."""
     _show(cards.check_schema(_card_source(spark, options), options.tables).columns)
@@ -212,6 +236,18 @@ def _study_churn(spark: SparkSession, options: Namespace) -> None:
     _show(run_study(spark, options.source, options.output, options.schema, options.multiline))
 
 
+def _value_customers(spark: SparkSession, options: Namespace) -> None:
+    """Value every remaining subscriber by the revenue expected within a horizon."""
+    reading = options.schema, options.multiline
+    _show(value_customers(spark, options.source, options.output, options.horizon, *reading))
+
+
+def _ingest_orders(spark: SparkSession, options: Namespace) -> None:
+    """Load damaged CSV exports of invoice lines into a typed table and a quarantine."""
+    loaded = ingest_csv(spark, options.exports, options.schema, options.output)
+    _show(loaded.status_counts.orderBy("status"))
+
+
 def _clean_orders(spark: SparkSession, options: Namespace) -> None:
     """Write clean and rejected invoice lines as two tables."""
     rules = CleaningRules(options.required, options.positive)
