@@ -5,8 +5,9 @@ array finds the long substrings that distinct pages share. Blocks that these cov
 and the unique runs between them are the text. Markup adds what repetition cannot show: reader
 comments and adverts differ on every page, and a host may have only one page.
 
-A large host is dealt over shards of a few megabytes, each with its own suffix array. Their counts
-are summed, so that all of the host's pages are judged by the same template.
+A large host is dealt over shards of a few megabytes, each with its own suffix array. These only
+nominate substrings, from a quarter of the share that matters. The nominees are then counted on
+every distinct page of the host, so their counts do not depend on how the pages were dealt.
 """
 
 from collections.abc import Iterator
@@ -16,6 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -26,11 +28,14 @@ from cohortlens.llm.corpus import stored, whole_text
 from cohortlens.llm.html_blocks import BLOCK_SCHEMA, Region, parse_blocks
 from cohortlens.llm.suffix_array import shared_substrings
 from cohortlens.llm.words import Words, mix, window_hashes
+from cohortlens.plans.literals import arrow_table
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _PAGE_OVERHEAD_BYTES = 200
 _COVERED_SHARE = 0.8
+_NOMINATING_FACTOR = 0.25
 _REPEATS_SCHEMA = "host string, shards long, substring long, pages long"
+_DIGESTS_SCHEMA = "host string, shard long, digest binary"
 _RESULT_SCHEMA = "page_id long, url string, text string"
 
 
@@ -61,18 +66,37 @@ def extract_main_text(
     text. Null or textless html gives an empty text, a page whose url names no host is judged by its
     markup alone, ids may be null or repeat, and no rows give no rows.
     """
-    parsed = _parsed_shards(pages, shard_bytes)
+    shards = _parsed_shards(pages, shard_bytes).groupBy("host", "shard")
+    nominated = Repetition(2, _NOMINATING_FACTOR * min(boilerplate.share, template.share))
+    no_counts, no_digests = _empty_table(_REPEATS_SCHEMA), _empty_table(_DIGESTS_SCHEMA)
+
+    def search(shard: pa.Table) -> pa.Table:
+        return _Shard(shard).repeats(min_tokens, nominated.share)
 
     def find_repeats(shard: pa.Table) -> pa.Table:
-        return _Shard(shard).repeats(min_tokens, min(boilerplate.share, template.share) / 4)
+        return search(shard) if _is_split(shard) else no_counts
+
+    def list_pages(shard: pa.Table) -> pa.Table:
+        return _Shard(shard).digests() if _is_split(shard) else no_digests
+
+    def count(shard: pa.Table, asked: pa.Table) -> pa.Table:
+        if not shard.num_rows:
+            return no_counts
+        return _Shard(shard).counts(min_tokens, asked) if _is_split(shard) else search(shard)
 
     def extract(shard: pa.Table, repeats: pa.Table) -> pa.Table:
         texts = _Shard(shard).main_texts(min_tokens, repeats)
         return shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    found = parsed.groupBy("host", "shard").applyInArrow(find_repeats, _REPEATS_SCHEMA)
-    repeats = _host_repeats(found, boilerplate, template).groupBy("host", "shard")
-    return parsed.groupBy("host", "shard").cogroup(repeats).applyInArrow(extract, _RESULT_SCHEMA)
+    found = shards.applyInArrow(find_repeats, _REPEATS_SCHEMA)
+    nominees = _host_repeats(found, nominated=nominated)
+    # Of the shards that hold copies of a page, the first counts it.
+    digests = shards.applyInArrow(list_pages, _DIGESTS_SCHEMA)
+    assigned = digests.groupBy("host", "digest").agg(F.min("shard").alias("shard"))
+    asked = nominees.unionByName(assigned, allowMissingColumns=True).groupBy("host", "shard")
+    counted = shards.cogroup(asked).applyInArrow(count, _REPEATS_SCHEMA)
+    repeats = _host_repeats(counted, boilerplate=boilerplate, template=template)
+    return shards.cogroup(repeats.groupBy("host", "shard")).applyInArrow(extract, _RESULT_SCHEMA)
 
 
 def _parsed_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
@@ -104,8 +128,16 @@ def _parsed_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
     )
 
 
-def _host_repeats(found: DataFrame, boilerplate: Repetition, template: Repetition) -> DataFrame:
-    """The substrings that each host repeats, copied to each of its shards.
+def _empty_table(schema: str) -> pa.Table:
+    return arrow_table([], DataType.fromDDL(schema))
+
+
+def _is_split(shard: pa.Table) -> bool:
+    return shard["shards"][0].as_py() > 1
+
+
+def _host_repeats(found: DataFrame, **levels: Repetition) -> DataFrame:
+    """The substrings that a host repeats, with a flag per level, copied to each of its shards.
 
     As each is on a fixed share of the pages, their number depends on the size of a page alone.
     """
@@ -118,11 +150,11 @@ def _host_repeats(found: DataFrame, boilerplate: Repetition, template: Repetitio
 
     return (
         summed.join(totals, "host")
-        .withColumns({"boilerplate": reaches(boilerplate), "template": reaches(template)})
-        .where("boilerplate OR template")
+        .withColumns({name: reaches(level) for name, level in levels.items()})
+        .where(" OR ".join(levels))
         .repartition("substring")
         .withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
-        .select("host", "shard", "substring", "boilerplate", "template")
+        .select("host", "shard", "substring", *levels)
     )
 
 
@@ -130,7 +162,7 @@ class _Shard:
     """The concatenated tokens of some pages of one host: each block's tags, then its words."""
 
     def __init__(self, pages: pa.Table) -> None:
-        self._host = pages.select(["host", "shards"])[:1]
+        self._host = pages.select(["host", "shards", "shard"])[:1]
         lists = pages["blocks"].combine_chunks()
         self._blocks = lists.flatten()
         self._page_offsets = offsets_of(pc.list_value_length(lists).to_numpy())
@@ -144,18 +176,29 @@ class _Shard:
 
     def repeats(self, min_tokens: int, min_share: float) -> pa.Table:
         """The distinct pages of each shared substring, and under a null one those of the shard."""
-        bounds = pairwise(self._token_offsets) if self._host["host"][0].as_py() else ()
-        streams = list(dict.fromkeys(self._tokens[a:b].tobytes() for a, b in bounds if b > a))
-        tokens = np.frombuffer(b"".join(streams), np.uint64)
-        offsets = offsets_of(np.array([len(stream) // tokens.itemsize for stream in streams]))
+        streams = list(self._distinct_pages().values())
+        tokens = np.concatenate([self._tokens[:0], *streams])
+        offsets = offsets_of(np.array([len(stream) for stream in streams]))
         starts, pages = shared_substrings(tokens, offsets, min_tokens)
         common = pages >= min_share * len(streams)
-        hashes = pa.array(window_hashes(tokens, min_tokens)[starts[common]].view(np.int64))
-        return (
-            self._host.take(np.zeros(len(hashes) + 1, int))
-            .append_column("substring", pa.concat_arrays([hashes, pa.nulls(1, pa.int64())]))
-            .append_column("pages", pa.array(np.append(pages[common], len(streams))))
-        )
+        hashes = window_hashes(tokens, min_tokens)[starts[common]].view(np.int64)
+        return self._counts_table(hashes, pages[common], len(streams))
+
+    def digests(self) -> pa.Table:
+        """The `digest` of each distinct page."""
+        digests = pa.array(list(self._distinct_pages()), pa.binary())
+        return self._labels("shard", len(digests)).append_column("digest", digests)
+
+    def counts(self, min_tokens: int, asked: pa.Table) -> pa.Table:
+        """Like `repeats`, for each `substring` asked for, on the pages whose `digest` is."""
+        substrings = np.sort(asked["substring"].drop_null().to_numpy())
+        streams, digests = self._distinct_pages(), asked["digest"].drop_null().to_pylist()
+        pages = np.zeros(len(substrings), np.int64)
+        for digest in digests:
+            windows = window_hashes(streams[digest], min_tokens).view(np.int64)
+            # An index that repeats is raised only once.
+            pages[np.searchsorted(substrings, windows[is_among(windows, substrings)])] += 1
+        return self._counts_table(substrings, pages, len(digests))
 
     def main_texts(self, min_tokens: int, repeats: pa.Table) -> list[str]:
         """The main text of each page, given the substrings that its host repeats."""
@@ -174,6 +217,23 @@ class _Shard:
         bounds = pairwise(self._page_offsets.tolist())
         return ["\n\n".join(texts[a:b][_main_blocks(blocks[a:b])]) for a, b in bounds]
 
+    def _distinct_pages(self) -> dict[bytes, np.ndarray]:
+        """The non-empty token streams by digest. Pages without a host are not compared."""
+        bounds = pairwise(self._token_offsets) if self._host["host"][0].as_py() else ()
+        streams = (self._tokens[a:b] for a, b in bounds if b > a)
+        return {xxhash.xxh3_128_digest(stream.tobytes()): stream for stream in streams}
+
+    def _labels(self, name: str, rows: int) -> pa.Table:
+        return self._host.select(["host", name]).take(np.zeros(rows, int))
+
+    def _counts_table(self, substrings: np.ndarray, pages: np.ndarray, total: int) -> pa.Table:
+        with_null = pa.concat_arrays([pa.array(substrings), pa.nulls(1, pa.int64())])
+        return (
+            self._labels("shards", len(with_null))
+            .append_column("substring", with_null)
+            .append_column("pages", pa.array(np.append(pages, total)))
+        )
+
 
 def _main_blocks(blocks: np.ndarray) -> np.ndarray:
     """Which of a page's blocks are its main text."""

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortlens.llm.html_blocks import parse_blocks
-from cohortlens.llm.html_extraction import extract_main_text
+from cohortlens.llm.html_extraction import Repetition, extract_main_text
 from cohortlens.llm.suffix_array import shared_substrings, suffix_array
 from cohortlens.plans.literals import literal_table
 from cohortlens.sources.tables import load
@@ -72,6 +72,25 @@ def test_repetition_alone_removes_a_template_that_markup_does_not_show(spark, sh
     check_extraction(spark, cases, shard_bytes=shard_bytes)
 
 
+@pytest.mark.parametrize("shard_bytes", [4 << 20, 30_000])
+def test_a_share_is_counted_to_the_page_however_a_host_is_split(spark, shard_bytes):
+    banner, quote = prose(40, 7001), prose(40, 7002)
+    cases = []
+    for n in range(200):
+        boxed = banner * (n < 10) + quote * (n >= 191)
+        html = f"{paragraphs(story(n))}<div>{boxed}</div>"
+        cases.append((f"http://big.example/{n}", html, story(n) + [quote] * (n >= 191)))
+    # Copies add neither to the nine pages of the quote nor to the two hundred of the host.
+    cases += cases[-9:] * 12
+    check_extraction(spark, cases, boilerplate=Repetition(2, 10 / 200), shard_bytes=shard_bytes)
+
+
+def test_a_host_may_have_more_shards_than_pages(spark):
+    urls = "//a.example", None
+    cases = [(url, paragraphs(story(n)), story(n)) for n in range(3) for url in urls]
+    check_extraction(spark, [*cases, ("//a.example", None, [])], shard_bytes=100)
+
+
 def test_comments_and_rotating_adverts_go_and_shared_quotes_stay(spark):
     cases = []
     for n in range(30):
@@ -135,6 +154,7 @@ def test_no_pages(spark):
 
 
 def test_pages_are_parsed_and_searched_once(spark, tiny):
-    plan = executed_plan(extract_main_text(load(spark, tiny, "pages")))
+    plan = executed_plan(extract_main_text(load(spark, tiny, "pages"), shard_bytes=4000))
     assert len(re.findall(r"ArrowEvalPython \[html_blocks", plan)) == 1
-    assert plan.count("find_repeats") == 1
+    for step in ("find_repeats", "list_pages", "count", "extract"):
+        assert plan.count(f" {step}(page_id") == 1
