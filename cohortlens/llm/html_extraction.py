@@ -5,9 +5,11 @@ array finds the long substrings that distinct pages share. Blocks that these cov
 and the unique runs between them are the text. Markup adds what repetition cannot show: reader
 comments and adverts differ on every page, and a host may have only one page.
 
-A large host is dealt over shards of a few megabytes, each with its own suffix array. These only
-nominate substrings, from a quarter of the share that matters. The nominees are then counted on
-every distinct page of the host, so their counts do not depend on how the pages were dealt.
+A large host is dealt over shards of a few megabytes, each with its own suffix array, and each
+distinct page counts in just one of them. A shard reports what reaches a quarter of the share that
+matters among those pages, even on a single one. All shards together thus withhold less than a
+quarter of the pages that a repeat needs, so every repeat is nominated. The nominees are then
+counted on every distinct page of the host, and the texts do not depend on how pages were dealt.
 """
 
 from collections.abc import Iterator
@@ -70,29 +72,30 @@ def extract_main_text(
     nominated = Repetition(2, _NOMINATING_FACTOR * min(boilerplate.share, template.share))
     no_counts, no_digests = _empty_table(_REPEATS_SCHEMA), _empty_table(_DIGESTS_SCHEMA)
 
-    def search(shard: pa.Table) -> pa.Table:
-        return _Shard(shard).repeats(min_tokens, nominated.share)
-
-    def find_repeats(shard: pa.Table) -> pa.Table:
-        return search(shard) if _is_split(shard) else no_counts
-
     def list_pages(shard: pa.Table) -> pa.Table:
         return _Shard(shard).digests() if _is_split(shard) else no_digests
 
+    def find_repeats(shard: pa.Table, asked: pa.Table) -> pa.Table:
+        if not asked.num_rows:
+            return no_counts
+        return _Shard(shard).repeats(min_tokens, Repetition(1, nominated.share), asked)
+
     def count(shard: pa.Table, asked: pa.Table) -> pa.Table:
         if not shard.num_rows:
             return no_counts
-        return _Shard(shard).counts(min_tokens, asked) if _is_split(shard) else search(shard)
+        if _is_split(shard):
+            return _Shard(shard).counts(min_tokens, asked)
+        return _Shard(shard).repeats(min_tokens, nominated)
 
     def extract(shard: pa.Table, repeats: pa.Table) -> pa.Table:
         texts = _Shard(shard).main_texts(min_tokens, repeats)
         return shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    found = shards.applyInArrow(find_repeats, _REPEATS_SCHEMA)
-    nominees = _host_repeats(found, nominated=nominated)
     # Of the shards that hold copies of a page, the first counts it.
     digests = shards.applyInArrow(list_pages, _DIGESTS_SCHEMA)
     assigned = digests.groupBy("host", "digest").agg(F.min("shard").alias("shard"))
+    found = shards.cogroup(assigned.groupBy("host", "shard"))
+    nominees = _host_repeats(found.applyInArrow(find_repeats, _REPEATS_SCHEMA), nominated=nominated)
     asked = nominees.unionByName(assigned, allowMissingColumns=True).groupBy("host", "shard")
     counted = shards.cogroup(asked).applyInArrow(count, _REPEATS_SCHEMA)
     repeats = _host_repeats(counted, boilerplate=boilerplate, template=template)
@@ -149,7 +152,8 @@ def _host_repeats(found: DataFrame, **levels: Repetition) -> DataFrame:
         return F.col("pages") >= F.greatest(F.lit(level.pages), level.share * F.col("host_pages"))
 
     return (
-        summed.join(totals, "host")
+        summed.where(F.col("pages") >= min(level.pages for level in levels.values()))
+        .join(totals, "host")
         .withColumns({name: reaches(level) for name, level in levels.items()})
         .where(" OR ".join(levels))
         .repartition("substring")
@@ -174,15 +178,20 @@ class _Shard:
         self._word_places = np.arange(len(words)) + tag_offsets[owners(words.offsets) + 1]
         self._token_offsets = (words.offsets + tag_offsets)[self._page_offsets]
 
-    def repeats(self, min_tokens: int, min_share: float) -> pa.Table:
-        """The distinct pages of each shared substring, and under a null one those of the shard."""
-        streams = list(self._distinct_pages().values())
+    def repeats(
+        self, min_tokens: int, level: Repetition, asked: pa.Table | None = None
+    ) -> pa.Table:
+        """The distinct pages of each substring that reaches `level`, and under a null one all.
+
+        With `asked`, only the pages whose `digest` it lists count.
+        """
+        streams = self._streams(asked)
         tokens = np.concatenate([self._tokens[:0], *streams])
         offsets = offsets_of(np.array([len(stream) for stream in streams]))
-        starts, pages = shared_substrings(tokens, offsets, min_tokens)
-        common = pages >= min_share * len(streams)
-        hashes = window_hashes(tokens, min_tokens)[starts[common]].view(np.int64)
-        return self._counts_table(hashes, pages[common], len(streams))
+        min_pages = max(level.pages, level.share * len(streams))
+        starts, pages = shared_substrings(tokens, offsets, min_tokens, min_pages)
+        hashes = window_hashes(tokens, min_tokens)[starts].view(np.int64)
+        return self._counts_table(hashes, pages, len(streams))
 
     def digests(self) -> pa.Table:
         """The `digest` of each distinct page."""
@@ -192,13 +201,13 @@ class _Shard:
     def counts(self, min_tokens: int, asked: pa.Table) -> pa.Table:
         """Like `repeats`, for each `substring` asked for, on the pages whose `digest` is."""
         substrings = np.sort(asked["substring"].drop_null().to_numpy())
-        streams, digests = self._distinct_pages(), asked["digest"].drop_null().to_pylist()
+        streams = self._streams(asked)
         pages = np.zeros(len(substrings), np.int64)
-        for digest in digests:
-            windows = window_hashes(streams[digest], min_tokens).view(np.int64)
+        for stream in streams:
+            windows = window_hashes(stream, min_tokens).view(np.int64)
             # An index that repeats is raised only once.
             pages[np.searchsorted(substrings, windows[is_among(windows, substrings)])] += 1
-        return self._counts_table(substrings, pages, len(digests))
+        return self._counts_table(substrings, pages, len(streams))
 
     def main_texts(self, min_tokens: int, repeats: pa.Table) -> list[str]:
         """The main text of each page, given the substrings that its host repeats."""
@@ -206,9 +215,12 @@ class _Shard:
         facts = {name: np.array(self._blocks.field(name)) for name in names}
         facts["words"] = np.diff(self._words.offsets)
         windows = window_hashes(self._tokens, min_tokens).view(np.int64)
+        page_ends = np.repeat(self._token_offsets[1:], np.diff(self._token_offsets))
         for level in ("boilerplate", "template"):
             substrings = repeats["substring"].filter(repeats[level]).drop_null().to_numpy()
             starts = np.flatnonzero(is_among(windows, np.sort(substrings)))
+            # A window that runs into the next page would depend on which page that happens to be.
+            starts = starts[starts + min_tokens <= page_ends[starts]]
             under = covered(starts, min_tokens, len(self._tokens))[self._word_places]
             words_under = np.diff(offsets_of(under)[self._words.offsets])
             facts[level] = words_under >= _COVERED_SHARE * facts["words"]
@@ -223,6 +235,12 @@ class _Shard:
         streams = (self._tokens[a:b] for a, b in bounds if b > a)
         return {xxhash.xxh3_128_digest(stream.tobytes()): stream for stream in streams}
 
+    def _streams(self, asked: pa.Table | None) -> list[np.ndarray]:
+        """The distinct pages whose `digest` is asked for, or all of them."""
+        streams = self._distinct_pages()
+        digests = streams if asked is None else asked["digest"].drop_null().to_pylist()
+        return [streams[digest] for digest in digests]
+
     def _labels(self, name: str, rows: int) -> pa.Table:
         return self._host.select(["host", name]).take(np.zeros(rows, int))
 

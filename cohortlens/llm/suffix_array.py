@@ -27,9 +27,9 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
 
 
 def shared_substrings(
-    tokens: np.ndarray, offsets: np.ndarray, length: int
+    tokens: np.ndarray, offsets: np.ndarray, length: int, min_pages: float = 2
 ) -> tuple[np.ndarray, np.ndarray]:
-    """One start of each substring of `length` tokens that is on several pages, and on how many.
+    """One start of each substring of `length` tokens on `min_pages` or more, and on how many.
 
     `offsets` bound the pages. Suffixes with such a common prefix are neighbours in the array, and
     every longer repeat is covered by repeats of this length.
@@ -44,4 +44,4 @@ def shared_substrings(
     opens_group[agreeing] = False
     sightings = np.sort((np.cumsum(opens_group) - 1) * len(offsets) + page_of[order])
     pages = np.bincount(sightings[run_offsets(sightings)[:-1]] // len(offsets))
-    return order[opens_group][pages > 1], pages[pages > 1]
+    return order[opens_group][pages >= min_pages], pages[pages >= min_pages]

@@ -85,6 +85,37 @@ def test_a_share_is_counted_to_the_page_however_a_host_is_split(spark, shard_byt
     check_extraction(spark, cases, boilerplate=Repetition(2, 10 / 200), shard_bytes=shard_bytes)
 
 
+@pytest.mark.parametrize("shard_bytes", [4 << 20, 30_000])
+def test_copies_hide_no_boilerplate_however_a_host_is_split(spark, shard_bytes):
+    # Of 210 distinct pages, the banner's five reach 2% and the quote's four do not.
+    banner, quote = prose(40, 7001), prose(40, 7002)
+    cases = []
+    for n in range(210):
+        html = f"{paragraphs(story(n))}<div>{banner * (n < 5)}{quote * (n >= 206)}</div>"
+        cases.append((f"http://copies.example/{n}", html, story(n) + [quote] * (n >= 206)))
+    check_extraction(spark, cases + cases[-10:] * 100, shard_bytes=shard_bytes)
+
+
+@pytest.mark.parametrize("shard_bytes", [4 << 20, 10_000])
+def test_boilerplate_is_found_on_pages_as_large_as_a_shard(spark, shard_bytes):
+    cases = []
+    for n in range(20):
+        blocks = [*story(n), prose(2000, n + 4000)]
+        html = f"{paragraphs(blocks)}<div>{prose(40, 7000 + n // 2)}</div>"
+        cases.append((f"http://large.example/{n}", html, blocks))
+    check_extraction(spark, cases, shard_bytes=shard_bytes)
+
+
+def test_a_repeat_does_not_run_from_one_page_into_the_next(spark):
+    end, start, cases = prose(4, 7001), prose(3, 7002), []
+    for n in range(2):
+        cases.append(("//a.example", f"{paragraphs(story(n))}<div>{end}<p>{start}", story(n)))
+    for n in range(2, 8):
+        lead = f"{start} {prose(40, n)}"
+        cases.append(("//a.example", f"<p>{lead}</p><div>{end}", [lead, end]))
+    check_extraction(spark, cases)
+
+
 def test_a_host_may_have_more_shards_than_pages(spark):
     urls = "//a.example", None
     cases = [(url, paragraphs(story(n)), story(n)) for n in range(3) for url in urls]
