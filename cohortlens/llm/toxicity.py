@@ -65,28 +65,22 @@ def train_from_labels(docs: DataFrame, labels: DataFrame, **options) -> Toxicity
 
 
 def train_toxicity(
-    docs: DataFrame,
-    confirmed: DataFrame,
-    prior: float,
-    max_examples: int = 10_000,
-    max_cues: int = 2048,
+    docs: DataFrame, confirmed: DataFrame, prior: float, max_examples: int = 10_000
 ) -> ToxicityModel:
     """Train on the documents whose `doc_id` is `confirmed` toxic, against all as unlabelled.
 
-    `prior` is the share of toxic documents. At most `max_examples` of each kind are drawn, by a
-    hash of their id; rows without one are not. Copies of a text all weigh in the risk, as they do
-    in the prior, but are one piece of evidence for a cue. With no examples, or nothing that sets
-    them apart, the model calls nothing toxic.
+    `prior` is the share of toxic documents. To fit the weights, at most `max_examples` of each kind
+    are drawn, by a hash of their id; rows without one are not. Every word and stem that sets the
+    drawn positives apart from all of `docs` is a cue. Copies of a text all weigh in the risk, as
+    they do in the prior, but are one piece of evidence for a cue. With no examples, or nothing that
+    sets them apart, the model calls nothing toxic.
     """
     examples = _draw_examples(docs, confirmed, max_examples)
-    positives, unlabelled, expected = examples.agg(
-        F.sum("positive"),
-        F.sum("unlabelled"),
-        F.expr("sum(sign(positive)) / sum(sign(positive) + sign(unlabelled))"),
-    ).first()
+    positives, unlabelled = examples.agg(F.sum("positive"), F.sum("unlabelled")).first()
     cues, evidence = np.empty(0, np.uint64), np.empty(0)
     if positives and unlabelled:
-        cues, evidence = _choose_cues(examples, expected, prior * unlabelled / positives, max_cues)
+        toxic, hidden = examples.where("positive > 0"), prior * docs.count() / positives
+        cues, evidence = _choose_cues(toxic, _distinct_texts(docs), hidden)
     if not len(cues):
         return ToxicityModel(cues, np.empty(0), float(np.log(np.clip(prior, 1e-6, 0.5))))
 
@@ -166,17 +160,30 @@ def _draw_examples(docs: DataFrame, confirmed: DataFrame, size: int) -> DataFram
     return stored(counts.toDF("text", "positive", "unlabelled"), "toxicity-examples")
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each `text` once. Only those whose hash recurs have to be brought together and compared."""
+    texts = docs.select(whole_text().alias("text")).withColumn("hash", F.xxhash64("text"))
+    recurring = texts.groupBy("hash").count().where("count > 1").select("hash")
+    recurring = stored(recurring, "toxicity-copies")
+    copied = texts.join(recurring, "hash", "left_semi").select("text").distinct()
+    return texts.join(recurring, "hash", "left_anti").select("text").union(copied)
+
+
 def _choose_cues(
-    examples: DataFrame, expected: float, hidden: float, limit: int
+    positives: DataFrame, unlabelled: DataFrame, hidden: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Features that positives hold beyond their `expected` share, with log-likelihood ratios.
+    """All features that positive texts hold beyond their share, with log-likelihood ratios.
 
     Each positive stands for `hidden` toxic texts among the unlabelled, which gives a precision.
     Of features in the very same positives only the most specific count, as the stem of a single
     insult would otherwise condemn every harmless word that begins like it.
     """
+    known = positives.count()
+    expected = known / (known + unlabelled.count())
     counts = (
-        examples.withColumn("mark", F.hash("text"))
+        positives.selectExpr("text", "1 AS positive", "0 AS unlabelled")
+        .union(unlabelled.selectExpr("text", "0", "1"))
+        .withColumn("mark", F.hash("text"))
         .mapInArrow(_count_features, "feature long, texts long, marks long, p long, u long")
         .groupBy("feature")
         .agg(*(F.sum(name).alias(name) for name in ("texts", "marks", "p", "u")))
@@ -190,8 +197,6 @@ def _choose_cues(
         .where((precision >= _MIN_PRECISION) & (evidence >= _MIN_EVIDENCE))
         .select("feature", evidence.alias("evidence"), F.rank().over(alike).alias("place"))
         .where("place = 1")
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(limit)
         .toArrow()
     )
     cues = chosen["feature"].to_numpy().view(np.uint64)

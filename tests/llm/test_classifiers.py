@@ -61,6 +61,33 @@ def test_a_toxic_text_that_is_a_third_of_the_corpus_misleads_nothing(spark):
     assert_same_rows(kept.select("doc_id"), [(n,) for n, _ in rows if n % 8])
 
 
+def test_every_cue_is_kept_however_many_there_are(spark):
+    # Made-up insults: 3,000 that ten texts each use, and 30 rarer ones that six use.
+    wordings = [" ".join(f"{30 * group + n:04d}" for n in range(30)) for group in range(101)]
+    toxic = [f"{wordings[n // 10]} {prose(5, n)}" for n in range(1006)]
+    clean = [prose(30, n) for n in range(2000, 11_054)]
+    confirmed = spark.range(len(toxic)).toDF("doc_id")
+    model = train_toxicity(documents(spark, enumerate(toxic + clean)), confirmed, 0.1)
+    assert len(model.cues) >= 3030
+    unseen = documents(spark, enumerate([prose(30, 20_000), *wordings]))
+    assert_same_rows(model.drop_toxic(unseen).select("doc_id"), [(0,)])
+
+
+def test_cues_are_judged_against_every_distinct_text(spark, either_size):
+    rows = [(n, f"{prose(20, n)} {INSULTS[0] * (n < 20)}") for n in range(200)]
+    confirmed = spark.range(20).toDF("doc_id")
+
+    def is_cue(more_texts):
+        # Rows without an id are never drawn as examples.
+        docs = documents(spark, rows + [(None, text) for text in more_texts])
+        model = train_toxicity(docs, confirmed, 0.1)
+        scores = documents(spark, enumerate([INSULTS[0], ""])).select(model.score())
+        return len(set(scores.collect())) > 1
+
+    assert not is_cue(f"{prose(20, n)} {INSULTS[0]}" for n in range(1000, 1400))
+    assert is_cue([f"{prose(20, 1000)} {INSULTS[0]}"] * 400)
+
+
 @pytest.mark.parametrize(("prior", "toxic"), [(0.1, False), (0.3, True)])
 def test_the_prior_decides_what_an_ambiguous_cue_means(prior, toxic):
     # The cue is in all positives and 40% of all texts, so it is right in prior / 0.4 of them.
