@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.bpe import Bpe
+from cohortlens.llm.corpus import attach
 from cohortlens.llm.decontamination import find_contamination
 from cohortlens.llm.exact_dedup import DigestIndex
 from cohortlens.llm.html_extraction import extract_main_text
@@ -13,7 +14,7 @@ from cohortlens.llm.simhash import near_duplicates
 from cohortlens.llm.substring_dedup import remove_repeated_passages
 from cohortlens.llm.token_files import read_token_files, write_token_files
 from cohortlens.llm.toxicity import THRESHOLD, train_from_labels
-from cohortlens.plans.storage import run_folder
+from cohortlens.plans.storage import run_folder, snapshot
 from cohortlens.sources.tables import load
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -88,10 +89,22 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Which document stays for each document's text, when all are added to a new digest index."""
+    """Which document stays for each document's text, when all are added to a new digest index.
+
+    They arrive in two batches, so the second is deduplicated against a filled index. The higher
+    ids go first, which lets the largest id of each text stay. `group_size` counts both batches.
+    """
+    docs = load(spark, folder, "documents")
     index = DigestIndex(spark, run_folder(spark, "digest-index"))
-    groups = index.add(load(spark, folder, "documents"))
-    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+    # Any dividing id gives the same result; one near the median makes the batches even.
+    middle = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    higher = F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(False))
+    added = index.add(docs.where(higher)).union(index.add(docs.where(~higher)))
+    rows = snapshot(added.drop("group_size").withColumn("serial", F.monotonically_increasing_id()))
+    sizes = snapshot(rows.groupBy("digest").agg(F.count("*").alias("group_size")))
+    return attach(rows, sizes, "digest", spread="serial").select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    )
 
 
 def _fold(folds: int) -> Column:

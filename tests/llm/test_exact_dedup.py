@@ -3,6 +3,9 @@
 import hashlib
 from collections import defaultdict
 
+import pytest
+
+from cohortlens.llm import queries
 from cohortlens.llm.exact_dedup import DigestIndex, text_digest
 from tests.helpers import assert_same_rows, executed_plan
 from tests.llm.corpora import documents, odd_rows
@@ -50,6 +53,19 @@ def test_later_batches_meet_the_reopened_index(spark, tmp_path):
     assert len(list(tmp_path.glob("compact/*/*.parquet"))) == 1
 
 
+@pytest.mark.parametrize(
+    ("rows", "batches"),
+    [([(1, "Same"), (2, "same"), (5000, "SAME"), *odd_rows()], 2), ([(None, "a")] * 2, 1), ([], 0)],
+)
+def test_two_batches_give_the_groups_of_the_table(spark, tmp_path, monkeypatch, rows, batches):
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(queries, "run_folder", lambda *_: f"{tmp_path}/index")
+    expected = [(*row, digest.hex()) for *row, digest in by_dictionary(rows)]
+    assert_same_rows(queries.exact_duplicate_groups(spark, str(tmp_path)), expected)
+    entries = DigestIndex(spark, f"{tmp_path}/index").entries()
+    assert entries.select("batch").distinct().count() == batches
+
+
 def test_the_index_is_merged_without_being_shuffled(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path), buckets=3)
     index.add(documents(spark, [(1, "a"), (2, "b")]))
