@@ -67,6 +67,16 @@ def test_edited_items_get_their_exact_similarity(spark):
     assert similarity == pytest.approx(expected)
 
 
+def test_similarity_is_to_the_whole_item(spark):
+    item = ITEMS[2][1].split()
+    # Made-up leaks of a short item: whole, with one word changed, and in part.
+    leaks = [item, [*item[:18], "changed", *item[19:]], item[:31]]
+    texts = [f"{prose(9, 80)} {' '.join(words)} {prose(9, 81)}" for words in leaks]
+    assert [best_similarity(ITEMS[2][1], text) >= 0.8 for text in texts] == [True, False, False]
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, ITEMS))
+    assert_same_rows(found.where("contaminated").select("doc_id"), [(0,)])
+
+
 def test_clean_rows_stay_whole_after_one_pass(spark):
     docs = documents(spark, [(1, ITEMS[2][1]), *odd_rows()])
     kept = drop_contaminated(docs, benchmark(spark, ITEMS))
